@@ -3,72 +3,43 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.operators.joins import lookup
+from lexitally.operators.joins import joined_repeatedly, lookup
 from lexitally.operators.neighbors import neighbor_counts
 from lexitally.operators.postings import held_words
 from lexitally.operators.tokenize import document_names
-from lexitally.session import shuffle_partitions
-from lexitally.sources.scratch import cached, checkpoint, materialize
+from lexitally.sources.scratch import checkpoint, materialize
 
 _STEPS_PER_PLAN = 5
 
 
-def word_centrality(
-    lines: DataFrame, iterations: int = 20, damping: float = 0.85, links_per_part: int = 4096
-) -> DataFrame:
+def word_centrality(lines: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """(word, score): weighted PageRank over the words that stand next to a different word.
 
-    The links are partitioned once and stay in place; each iteration moves only one score per
-    word. The links of a hub are cut into parts of about `links_per_part`, each of which gets its
-    own copy of the hub's score.
+    The links stay in place, those of a hub spread over several tasks, and each iteration moves
+    only the scores.
     """
     adjacent = neighbor_counts(lines, reach=1).where(F.col("word") != F.col("neighbor"))
     nodes = materialize(
         adjacent.groupBy("word")
-        .agg(
-            F.sum("together").alias("strength"),
-            F.ceil(F.count("*") / links_per_part).cast("int").alias("parts"),
-        )
+        .agg(F.sum("together").alias("strength"))
         .withColumn("node", F.monotonically_increasing_id())
     )
+    targets = nodes.select(F.col("word").alias("neighbor"), F.col("node").alias("target"))
+    links = materialize(
+        lookup(lookup(adjacent, nodes, "word"), targets, "neighbor").select(
+            "node", "target", (F.col("together") / F.col("strength")).alias("share")
+        )
+    )
     uniform = 1 / max(nodes.count(), 1)
-    scores = nodes.select("node", "parts", F.lit(uniform).alias("score"))
-    each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    scores = nodes.select("node", F.lit(uniform).alias("score"))
     new_score = (1 - damping) * uniform + damping * F.sum(F.col("score") * F.col("share"))
-    with cached(_link_lists(adjacent, nodes)) as links:
+    with joined_repeatedly(links, "node") as links_with:
         for step in range(1, iterations + 1):
-            senders = scores.select("node", each_part, "score").hint("shuffle_hash")
-            scores = (
-                links.join(senders, ["node", "part"])
-                .select("score", F.inline("targets"))
-                .groupBy("node", "parts")
-                .agg(new_score.alias("score"))
-            )
+            received = links_with(scores).groupBy(F.col("target").alias("node"))
+            scores = received.agg(new_score.alias("score"))
             if step % _STEPS_PER_PLAN == 0 or step == iterations:
                 scores = materialize(scores)
-    return nodes.select("node", "word").join(scores, "node").select("word", "score")
-
-
-def _link_lists(adjacent: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node, part, targets), where a target is (node, parts, share of the sender's strength)."""
-    targets = nodes.select(
-        F.col("word").alias("neighbor"),
-        F.col("node").alias("target"),
-        F.col("parts").alias("target_parts"),
-    )
-    target = F.struct(
-        F.col("target").alias("node"),
-        F.col("target_parts").alias("parts"),
-        (F.col("together") / F.col("strength")).alias("share"),
-    )
-    part = F.pmod(F.hash("target"), "parts").alias("part")
-    return (
-        lookup(lookup(adjacent, nodes, "word"), targets, "neighbor")
-        .select("node", part, target.alias("target"))
-        .repartition(shuffle_partitions(nodes.sparkSession), "node", "part")
-        .groupBy("node", "part")
-        .agg(F.collect_list("target").alias("targets"))
-    )
+    return nodes.join(scores, "node").select("word", "score")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Joins that stay balanced when one word, document or folder holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from lexitally.session import BROADCAST_LIMIT, limit_bytes, shuffle_partitions
-from lexitally.sources.scratch import checkpoint
+from lexitally.sources.scratch import cached, checkpoint
 
 JoinKind = Literal["inner", "left", "semi", "anti"]
 
@@ -58,17 +59,51 @@ def salted_join(
     Only the hot keys' rows of `table` are copied, once per piece. The salt is a hash of the row,
     so a task that is run again sends every row to the same place.
     """
+    hot_keys = _hot_keys(rows, keys)
+    copies = _copy_per_piece(table, keys, hot_keys).hint("merge")
+    return _deal_to_pieces(rows, keys, hot_keys).join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+@contextmanager
+def joined_repeatedly(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For iterations: yield a function that inner-joins `rows` to a table of one row per `key`.
+
+    `rows` are salted as in `salted_join`, partitioned and cached once. Each join then moves only
+    the table.
+    """
+    hot_keys = checkpoint(_hot_keys(rows, [key]))
+    on = [key, "_salt"]
+    salted = _deal_to_pieces(rows, [key], hot_keys)
+    placed = salted.repartition(shuffle_partitions(rows.sparkSession), *on).sortWithinPartitions(key)
+
+    def join(table: DataFrame) -> DataFrame:
+        copies = _copy_per_piece(table, [key], hot_keys)
+        return placed.join(copies.hint("shuffle_hash"), on).drop("_salt")
+
+    with cached(placed):
+        # The planner relies on a cache's partitioning only once the cache is filled.
+        placed.count()
+        yield join
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """(_key_hash, _pieces) of the keys that hold more than one share of the rows."""
     shares = _SHARES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    sizes = rows.groupBy(key_hash).count()
-    pieces = F.ceil(F.col("count") / sizes.select(F.sum("count")).scalar() * shares)
-    # Fewer than `shares` keys can each hold more than one share of the rows.
-    hot_keys = F.broadcast(sizes.select("_key_hash", pieces.alias("_pieces")).where("_pieces > 1"))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        tagged = side.select("*", key_hash).join(hot_keys, "_key_hash", "left")
-        return tagged.fillna({"_pieces": 1}).select(*side.columns, salt.alias("_salt"))
-
-    left = salted(rows, F.pmod(F.xxhash64(*rows.columns), "_pieces") + 1)
-    right = salted(table, F.explode(F.sequence(F.lit(1), "_pieces")))
-    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+    pieces = F.ceil(F.col("count") / sizes.select(F.sum("count")).scalar() * shares).cast("int")
+    return sizes.select("_key_hash", pieces.alias("_pieces")).where(F.col("_pieces") > 1)
+
+
+def _deal_to_pieces(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:
+    return _with_salt(rows, keys, hot_keys, F.pmod(F.hash(*rows.columns), "_pieces") + 1)
+
+
+def _copy_per_piece(table: DataFrame, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:
+    return _with_salt(table, keys, hot_keys, F.explode(F.sequence(F.lit(1), "_pieces")))
+
+
+def _with_salt(side: DataFrame, keys: Sequence[str], hot_keys: DataFrame, salt: Column) -> DataFrame:
+    hashed = side.withColumn("_key_hash", F.xxhash64(*keys))
+    # Hot keys number at most a few per task, whatever the size of the data.
+    tagged = hashed.join(F.broadcast(hot_keys), "_key_hash", "left").fillna({"_pieces": 1})
+    return tagged.select(*side.columns, salt.alias("_salt"))

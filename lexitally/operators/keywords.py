@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitally.functions.numeric import exact_product, score_key
-from lexitally.operators.counts import word_count
 from lexitally.operators.joins import lookup
 from lexitally.operators.ranking import top_per_group
 from lexitally.sources.scratch import checkpoint, materialize
@@ -26,31 +25,32 @@ def document_keywords(postings: DataFrame, k: int = 10) -> DataFrame:
     return best.select("doc", "place", "word", "occurrences", "score")
 
 
-def folder_keywords(lines: DataFrame, k: int = 25) -> DataFrame:
-    """(folder, place, word, occurrences, score): the words most overused in each folder.
+def distinctive_words(counts: DataFrame, group: str, k: int = 25) -> DataFrame:
+    """(`group`, place, word, occurrences, score): the words most overused in each group.
 
-    The score is the log-likelihood ratio of the word's rate there against its rate elsewhere.
+    `counts` has one row (`group`, word, occurrences) per group and word. The score is the
+    log-likelihood ratio of the word's rate in the group against its rate elsewhere.
     """
-    counts = materialize(word_count(lines, ["folder"]))
-    sizes = counts.groupBy("folder").agg(F.sum("occurrences").alias("folder_size"))
-    sizes = sizes.withColumn("corpus_size", sizes.select(F.sum("folder_size")).scalar())
-    # A word has one row per folder, so this window is small however common the word is.
+    counts = materialize(counts)
+    sizes = counts.groupBy(group).agg(F.sum("occurrences").alias("group_size"))
+    sizes = sizes.withColumn("corpus_size", sizes.select(F.sum("group_size")).scalar())
+    # A word has one row per group, so this window is small however common the word is.
     totals = counts.withColumn("total", F.sum("occurrences").over(Window.partitionBy("word")))
 
     here, elsewhere = F.col("occurrences"), F.col("total") - F.col("occurrences")
-    size_here, size_elsewhere = F.col("folder_size"), F.col("corpus_size") - F.col("folder_size")
+    size_here, size_elsewhere = F.col("group_size"), F.col("corpus_size") - F.col("group_size")
     rate = F.col("total") / F.col("corpus_size")
 
     def surprise(count: Column, size: Column) -> Column:
         return F.when(count > 0, count * F.ln(count / (size * rate))).otherwise(0.0)
 
     scored = (
-        lookup(totals, sizes, "folder")
+        lookup(totals, sizes, group)
         .where(exact_product(here, size_elsewhere) > exact_product(elsewhere, size_here))
         .withColumn("score", 2 * (surprise(here, size_here) + surprise(elsewhere, size_elsewhere)))
     )
-    best = top_per_group(scored, ["folder"], [score_key("score", 4).desc(), "word"], k)
-    return best.select("folder", "place", "word", "occurrences", "score")
+    best = top_per_group(scored, [group], [score_key("score", 4).desc(), "word"], k)
+    return best.select(group, "place", "word", "occurrences", "score")
 
 
 def related_words(

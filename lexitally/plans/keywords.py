@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lexitally.operators import keywords
+from lexitally.operators.counts import word_count
 from lexitally.operators.postings import held_words, postings
 from lexitally.plans.inputs import corpus_lines, word_list
 from lexitally.plans.sql_parts import LINES, POSTINGS, WORD_LISTS
@@ -24,7 +25,8 @@ QUALIFY place <= 10"""
 
 def folder_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 25 words that set each folder apart from the rest of the corpus."""
-    return keywords.folder_keywords(corpus_lines(spark, tables_dir, spread=True))
+    counts = word_count(corpus_lines(spark, tables_dir, spread=True), ["folder"])
+    return keywords.distinctive_words(counts, "folder")
 
 
 FOLDER_KEYWORDS_SQL = f"""
