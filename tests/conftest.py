@@ -1,11 +1,33 @@
-"""One local Spark session for all tests."""
+"""One local Spark session, and the tables that several test modules share."""
+
+from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
+from lexitally.session import BROADCAST_LIMIT, DOCUMENT_LIMIT, session_settings
+from tests.odd_tables import odd_tables, write_tables
 from tests.support import start_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     return start_session(tmp_path_factory.mktemp("checkpoints"))
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def as_if_large(spark) -> Iterator[None]:
+    """Lower the size limits so far that small inputs take the paths meant for large ones."""
+    limits = {BROADCAST_LIMIT: "64", DOCUMENT_LIMIT: "4096"}
+    with session_settings(spark, {**limits, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

@@ -1,7 +1,10 @@
 """Helpers for building small inputs and for comparing results."""
 
+import io
 import os
+import re
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -48,7 +51,11 @@ def run_sql(sql: str, tables_dir: str) -> pa.Table:
 
 
 def sql_rows(sql: str, tables_dir: str) -> list[tuple]:
-    return list(zip(*run_sql(sql, tables_dir).to_pydict().values()))
+    return _tuples(run_sql(sql, tables_dir))
+
+
+def _tuples(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def _plain_type(kind: pa.DataType) -> pa.DataType:
@@ -79,7 +86,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def rows(frame: DataFrame) -> list[tuple]:
     """All rows as tuples, in the order of `ordered`."""
-    return ordered(map(tuple, frame.collect()))
+    return ordered(_tuples(frame.toArrow()))
 
 
 def ordered(items: Iterable[tuple]) -> list[tuple]:
@@ -93,11 +100,26 @@ def corpus_of(spark: SparkSession, lines: Iterable[tuple[str | None, str | None]
     return frame_of(spark, numbered, "line_id bigint, doc string, text string")
 
 
-def frame_of(spark: SparkSession, data: Iterable[tuple], schema: str) -> DataFrame:
-    """A small DataFrame that lives in the JVM, so that reading it starts no Python worker."""
+def arrow_table(data: Iterable[tuple], schema: str) -> pa.Table:
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row)) for row in data]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return pa.Table.from_pylist(records, to_arrow_schema(fields))
+
+
+def frame_of(spark: SparkSession, data: Iterable[tuple], schema: str) -> DataFrame:
+    """A small DataFrame that lives in the JVM, so that reading it starts no Python worker."""
+    return spark.createDataFrame(arrow_table(data, schema), StructType.fromDDL(schema))
+
+
+def split_words(text: str | None) -> list[str]:
+    """The definition of a word, in plain Python."""
+    return re.findall(r"[^ \t\n\r\f]+", text or "")
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
 
 
 def write_files(root: Path, files: Mapping[str, str | bytes]) -> str:
