@@ -5,9 +5,9 @@ The names below are the everyday interface; the subpackages hold the rest.
 
 from lexitally.jobs.top_words import top_words_via_doc_freq, top_words_via_index
 from lexitally.jobs.word_count import word_count_job
-from lexitally.operators.counts import Layout, document_frequency, frequency_buckets, word_count
+from lexitally.operators.counts import document_frequency, frequency_buckets, word_count
 from lexitally.operators.index import inverted_index, posting_lengths
-from lexitally.operators.postings import held_words, postings
+from lexitally.operators.postings import Layout, held_words, postings
 from lexitally.operators.ranking import sort_by_frequency, sort_by_word, top_k, top_words
 from lexitally.operators.tokenize import as_corpus, tokens, word_doc_pairs
 from lexitally.sources.listings import read_tsv, write_tsv

@@ -12,7 +12,7 @@ from lexitally.jobs import top_words
 from lexitally.jobs.load import load_text_files
 from lexitally.jobs.resumable import resume_top_words
 from lexitally.jobs.word_count import word_count_job
-from lexitally.operators.counts import Layout
+from lexitally.operators.postings import Layout
 from lexitally.operators.ranking import TOP_WORDS
 from lexitally.session import build_session
 from lexitally.sources.text_files import read_corpus, watch_files

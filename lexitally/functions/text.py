@@ -1,5 +1,7 @@
 """What a word is, and the expressions derived from that."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,12 +30,17 @@ def distinct_words(text: Column | str) -> Column:
     return F.array_distinct(words(text))
 
 
-def ngrams(word_array: Column, n: int) -> Column:
-    """Every run of `n` consecutive words, joined by single spaces."""
-    count = F.greatest(F.size(word_array) - (n - 1), F.lit(0))
-    runs = F.slice(word_array, 1, count)
+def ngrams(text: Column | str, sizes: Sequence[int]) -> Column:
+    """For each n in `sizes`, every run of n consecutive words, joined by single spaces."""
+    # Passing the words through a lambda splits the text once rather than once per use.
+    return F.transform(F.array(words(text)), lambda line: F.concat(*(_runs(line, n) for n in sizes)))[0]
+
+
+def _runs(line: Column, n: int) -> Column:
+    count = F.greatest(F.size(line) - (n - 1), F.lit(0))
+    runs = F.slice(line, 1, count)
     for start in range(2, n + 1):
-        following = F.slice(word_array, start, count)
+        following = F.slice(line, start, count)
         runs = F.zip_with(runs, following, lambda run, word: F.concat(run, F.lit(" "), word))
     return runs
 

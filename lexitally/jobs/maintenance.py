@@ -42,11 +42,12 @@ class ChangingIndex:
 
     def postings(self) -> DataFrame:
         """The current index as (word, doc, occurrences)."""
-        return feed.entry_postings(self.entries.read())
+        return feed.current_postings(self.entries.read_unmerged())
 
-    def differences(self, since: int) -> DataFrame:
-        """(word, doc, step): 1 for a pair gained after version `since`, -1 for one lost."""
-        return feed.pair_differences(self.entries.read(as_of=since), self.entries.read())
+    def compared_with(self, version: int) -> DataFrame:
+        """(word, doc, held_before, held_now) for the pairs of an earlier `version` or later."""
+        earlier, added = self.entries.read(as_of=version), self.entries.appended_after(version)
+        return feed.pair_history(earlier, added)
 
 
 def _unseen(changes: DataFrame, table: VersionedTable) -> DataFrame:
@@ -69,17 +70,19 @@ class FrequencyTable:
             pairs = index.postings().select("word", F.lit(1).alias("doc_freq"))
             self.frequencies.replace(target, _net_frequencies(pairs))
         else:
-            steps = index.differences(reached).withColumnRenamed("step", "doc_freq")
-            self.frequencies.append(target, _net_frequencies(steps))
+            moved = index.compared_with(reached).where(F.col("held_before") != F.col("held_now"))
+            step = F.when(F.col("held_now"), 1).otherwise(-1).alias("doc_freq")
+            self.frequencies.append(target, _net_frequencies(moved.select("word", step)))
 
     def report(self, since: int) -> DataFrame:
         """(word, old_doc_freq, new_doc_freq, outcome) of the words that differ from `since`."""
-        before = self.frequencies.read(as_of=since).toDF("word", "old_doc_freq")
-        after = self.frequencies.read().toDF("word", "new_doc_freq")
-        old, new = F.col("old_doc_freq"), F.col("new_doc_freq")
+        before = self.frequencies.read(as_of=since)
+        steps = _net_frequencies(self.frequencies.appended_after(since)).toDF("word", "step")
+        old = F.coalesce("doc_freq", F.lit(0))
+        new = old + F.col("step")
         outcome = F.when(old == 0, "inserted").when(new == 0, "deleted").otherwise("updated")
-        both = before.join(after, "word", "full").fillna(0)
-        return both.where(old != new).withColumn("outcome", outcome)
+        report = steps.join(before, "word", "left").select("word", old, new, outcome)
+        return report.toDF("word", "old_doc_freq", "new_doc_freq", "outcome")
 
 
 def _net_frequencies(rows: DataFrame) -> DataFrame:

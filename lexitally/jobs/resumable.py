@@ -4,7 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexitally.operators.counts import Layout, document_frequency
+from lexitally.operators.counts import document_frequency
+from lexitally.operators.postings import Layout
 from lexitally.operators.ranking import TOP_WORDS, sort_by_frequency, top_k
 from lexitally.sources import filesystem
 from lexitally.sources.listings import write_tsv

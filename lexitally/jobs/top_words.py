@@ -6,8 +6,9 @@ index, or every word's document frequency.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexitally.operators.counts import Layout, document_frequency
+from lexitally.operators.counts import document_frequency
 from lexitally.operators.index import index_frequencies, index_segments
+from lexitally.operators.postings import Layout, held_words
 from lexitally.operators.ranking import (
     LISTING_ORDER,
     TOP_WORDS,
@@ -18,7 +19,6 @@ from lexitally.operators.ranking import (
     top_words,
     with_places,
 )
-from lexitally.operators.tokenize import word_doc_pairs
 from lexitally.session import shuffle_partitions
 from lexitally.sources.filesystem import require_absent
 from lexitally.sources.listings import read_tsv, write_tsv, write_tsv_per_group
@@ -27,13 +27,15 @@ from lexitally.sources.stored import TableFormat, save_doc_freq, save_index
 from lexitally.sources.text_files import read_corpus
 
 
-def top_words_via_index(corpus: DataFrame, index_path: str, k: int = TOP_WORDS) -> DataFrame:
+def top_words_via_index(
+    corpus: DataFrame, index_path: str, k: int = TOP_WORDS, layout: Layout = Layout.SCATTERED
+) -> DataFrame:
     """Store the inverted index of `corpus` and rank from what was stored.
 
     The index has as many segments as a shuffle has tasks, so no word's list lands on one of them.
     """
     segments = shuffle_partitions(corpus.sparkSession)
-    index = save_index(index_segments(word_doc_pairs(corpus), segments), index_path)
+    index = save_index(index_segments(held_words(corpus, layout=layout), segments), index_path)
     return sort_by_frequency(top_k(index_frequencies(index), k))
 
 
@@ -62,7 +64,8 @@ def top_words_via_index_job(
 ) -> None:
     """From text files to a listing of the top `k`, keeping the inverted index."""
     require_absent(spark, output_path, index_path)
-    write_tsv(top_words_via_index(read_corpus(spark, input_path), index_path, k), output_path)
+    corpus = read_corpus(spark, input_path)
+    write_tsv(top_words_via_index(corpus, index_path, k, Layout.FILES), output_path)
 
 
 def top_words_via_doc_freq_job(

@@ -4,7 +4,9 @@ Learning each topic from the words of all *other* topics holds up where topics d
 The model has a row for every training word, so no vocabulary has to be cut to fit one machine.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.operators.joins import lookup
@@ -18,39 +20,47 @@ def train_classifier(
     stored_postings: DataFrame,
     labels: DataFrame,
     model_path: str,
-    smoothing: float = 1.0,
+    smoothing: float = 5.0,
     max_votes: int = 500,
 ) -> None:
     """Learn from the documents named in `labels` (doc, topic) and store the model.
 
-    The words of a document longer than `max_votes` are scaled down to that many in all, so that no
+    A word's weight for a topic is the log of its overall rate over its rate in the other topics.
+    Both get `smoothing` made-up occurrences at the overall rate, so a rare word says little. The
+    words of a document longer than `max_votes` are scaled down to that many in all, so that no
     single document decides what its topic looks like.
     """
     sizes = labels.groupBy("topic").agg(F.count("*").alias("documents"))
     topics = _topics_by_size(save_table(sizes, f"{model_path}/topics"))
     lengths = stored_postings.groupBy("doc").agg(F.sum("occurrences").alias("length"))
     votes = F.col("occurrences") * F.least(F.lit(1.0), max_votes / F.col("length"))
-    votes_against = (F.sum(F.when(F.col("topic") != t, votes).otherwise(0.0)) for t in topics)
+    elsewhere = _doubles(F.sum(F.when(F.col("topic") != t, votes).otherwise(0.0)) for t in topics)
     counts = materialize(
         lookup(stored_postings, labels.join(lengths, "doc"), "doc")
         .groupBy("word")
-        .agg(F.array(*(v + smoothing for v in votes_against)).cast("array<double>").alias("against"))
+        .agg(F.sum(votes).alias("votes"), elsewhere.alias("elsewhere"))
+    )
+    shares = _doubles(F.sum(F.col("elsewhere")[i]) / F.sum("votes") for i in range(len(topics)))
+
+    def weight(votes_elsewhere: Column, share_elsewhere: Column) -> Column:
+        scaled_up = F.coalesce(F.try_divide(votes_elsewhere, share_elsewhere), F.lit(0.0))
+        return F.ln((F.col("votes") + smoothing) / (scaled_up + smoothing))
+
+    weights = counts.withColumn("shares", counts.agg(shares).scalar()).select(
+        "word", F.zip_with("elsewhere", "shares", weight).alias("weights")
     )
-    totals = F.array(*(F.sum(F.col("against")[i]) for i in range(len(topics))))
-    weights = F.zip_with("totals", "against", lambda total, count: F.ln(total / count))
-    totaled = counts.withColumn("totals", counts.agg(totals.cast("array<double>")).scalar())
-    save_table(totaled.select("word", weights.alias("weights")), f"{model_path}/weights")
+    save_table(weights, f"{model_path}/weights")
 
 
 def predict_topics(stored_postings: DataFrame, docs: DataFrame, model_path: str) -> DataFrame:
     """Add `predicted_topic` to `docs`; without a known word it is the commonest training topic."""
-    read = docs.sparkSession.read
-    topics = _topics_by_size(read.parquet(f"{model_path}/topics"))
-    scores = F.array(*(F.sum(F.col("occurrences") * F.col("weights")[i]) for i in range(len(topics))))
+    spark = docs.sparkSession
+    topics = _topics_by_size(spark.read.parquet(f"{model_path}/topics"))
+    scores = _doubles(F.sum(F.col("occurrences") * F.col("weights")[i]) for i in range(len(topics)))
     choices = (
-        lookup(stored_postings, read.parquet(f"{model_path}/weights"), "word")
+        lookup(stored_postings, spark.read.parquet(f"{model_path}/weights"), "word")
         .groupBy("doc")
-        .agg(scores.cast("array<double>").alias("scores"))
+        .agg(scores.alias("scores"))
         .select("doc", (F.array_position("scores", F.array_max("scores")) - 1).alias("choice"))
     )
     topic = F.get(F.lit(topics).cast("array<string>"), F.coalesce("choice", F.lit(0)).cast("int"))
@@ -65,6 +75,10 @@ def accuracy_report(predictions: DataFrame, truth: DataFrame) -> DataFrame:
     )
 
 
+def _doubles(values: Iterable[Column]) -> Column:
+    return F.array(*values).cast("array<double>")
+
+
 def _topics_by_size(sizes: DataFrame) -> list[str]:
     topics = [row.topic for row in sizes.orderBy(F.desc("documents"), "topic").head(MAX_TOPICS + 1)]
     if len(topics) > MAX_TOPICS:

@@ -9,7 +9,7 @@ from lexitally.operators.ranking import top_per_group
 
 
 def similar_documents(
-    matrix: TermMatrix, k: int = 5, probes: int = 64, champions: int = 8, shortlist: int = 8
+    matrix: TermMatrix, k: int = 5, probes: int = 64, champions: int = 8, shortlist: int = 6
 ) -> DataFrame:
     """(doc, similar_doc, similarity): up to `k` close documents each, with their true cosines.
 
@@ -20,10 +20,13 @@ def similar_documents(
     """
     shared = matrix.entries.where(F.col("doc_freq") > 1).drop("doc_freq")
     candidates = _shortlists(shared, probes, champions, max(shortlist, k))
-    cosines = _cosines(candidates, shared, matrix.docs)
 
     both_ways = F.stack(F.lit(2), "doc_id", "other_id", "other_id", "doc_id")
-    offers = cosines.select(both_ways.alias("doc_id", "other_id"), "similarity")
+    offers = (
+        _cosines(candidates, shared)
+        .select(both_ways.alias("doc_id", "other_id"), "similarity")
+        .dropDuplicates(["doc_id", "other_id"])
+    )
     best = top_per_group(offers, ["doc_id"], [F.desc("similarity"), "other_id"], k)
     names = matrix.docs.select("doc", "doc_id")
     named = lookup(best.join(names, "doc_id"), names.toDF("similar_doc", "other_id"), "other_id")
@@ -43,20 +46,13 @@ def _shortlists(entries: DataFrame, probes: int, champions: int, shortlist: int)
     return best.select("doc_id", "other_id")
 
 
-def _cosines(pairs: DataFrame, entries: DataFrame, docs: DataFrame) -> DataFrame:
-    """Each unordered pair once. Its shorter document's words are looked up in the longer one.
+def _cosines(shortlists: DataFrame, entries: DataFrame) -> DataFrame:
+    """Look each document's own words up in the documents on its shortlist.
 
     A huge document that is on every shortlist thus costs no more than any other.
     """
-    sizes = docs.select("doc_id", "size")
-    sized = lookup(pairs.join(sizes, "doc_id"), sizes.toDF("other_id", "other_size"), "other_id")
-    ends = [
-        F.struct(F.col(size).alias("size"), F.col(doc).alias("id"))
-        for size, doc in [("size", "doc_id"), ("other_size", "other_id")]
-    ]
-    shorter_first = sized.select(F.least(*ends)["id"], F.greatest(*ends)["id"]).toDF(*pairs.columns)
     return (
-        entries.join(shorter_first.distinct(), "doc_id")
+        lookup(entries, shortlists, "doc_id")
         .join(_as_other(entries).hint("shuffle_hash"), ["other_id", "word_id"])
         .groupBy("doc_id", "other_id")
         .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("similarity"))

@@ -80,38 +80,42 @@ def change_entries(accepted: DataFrame) -> DataFrame:
     return added.unionByName(accepted.where(_resets()).select(*origin), allowMissingColumns=True)
 
 
+def _against_resets(entries: DataFrame) -> DataFrame:
+    """Add the newest `reset` of the entry's document, and whether it has `changed` at all."""
+    changed_docs = (
+        entries.where(F.col("change_id").isNotNull())
+        .groupBy("doc", F.when(F.col("word").isNull(), _moment()).alias("reset"))
+        .count()
+        .groupBy("doc")
+        .agg(F.max("reset").alias("reset"), F.lit(True).alias("changed"))
+    )
+    return lookup(entries, changed_docs, "doc", "left").fillna({"changed": False})
+
+
 def live_entries(entries: DataFrame) -> DataFrame:
     """Drop overridden entries. Each document's newest reset stays, to override late arrivals."""
-    resets = entries.where(F.col("word").isNull())
-    newest = resets.groupBy("doc").agg(F.max(_moment()).alias("reset"))
-    return lookup(entries, newest, "doc", "left").where(_outlasts_reset()).select(*entries.columns)
-
-
-def entry_postings(live: DataFrame) -> DataFrame:
-    """(word, doc, occurrences) of live entries; only the changed documents' rows are shuffled."""
-    changed_docs = live.where(F.col("change_id").isNotNull()).select("doc").distinct()
-    held = live.dropna(subset="word")
-    tagged = lookup(held, changed_docs.withColumn("changed", F.lit(True)), "doc", "left")
-    summed = tagged.where("changed").groupBy("word", "doc").agg(
-        F.sum("occurrences").alias("occurrences")
-    )
-    return tagged.where(F.col("changed").isNull()).select(*summed.columns).unionByName(summed)
+    return _against_resets(entries).where(_outlasts_reset()).select(*entries.columns)
 
 
-def pair_differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    """(word, doc, step) between two sets of live entries: 1 for a gained pair, -1 for a lost one."""
+def current_postings(entries: DataFrame) -> DataFrame:
+    """(word, doc, occurrences) after all changes; only changed documents' rows are shuffled."""
+    live = _against_resets(entries).where(_outlasts_reset() & F.col("word").isNotNull())
+    changed = live.where("changed").groupBy("word", "doc")
+    summed = changed.agg(F.sum("occurrences").alias("occurrences"))
+    return live.where(~F.col("changed")).select(*summed.columns).unionByName(summed)
 
-    def applied(entries: DataFrame) -> DataFrame:
-        return entries.where(F.col("change_id").isNotNull()).select("doc", "change_id").distinct()
 
-    changed_docs = applied(after).subtract(applied(before)).select("doc").distinct()
-    both = before.withColumn("side", F.lit(-1)).unionByName(after.withColumn("side", F.lit(1)))
-    return (
-        lookup(both.dropna(subset="word"), changed_docs, "doc", "semi")
-        .groupBy("word", "doc")
-        .agg(F.when(F.min("side") == F.max("side"), F.max("side")).alias("step"))
-        .dropna(subset="step")
+def pair_history(earlier: DataFrame, added: DataFrame) -> DataFrame:
+    """(word, doc, held_before, held_now) for live `earlier` entries and those `added` since."""
+    entries = earlier.withColumn("is_earlier", F.lit(True)).unionByName(
+        added.withColumn("is_earlier", F.lit(False))
+    )
+    tagged = _against_resets(entries).where(F.col("word").isNotNull())
+    compared = tagged.where("changed").groupBy("word", "doc").agg(
+        F.bool_or("is_earlier").alias("held_before"), F.bool_or(_outlasts_reset()).alias("held_now")
     )
+    unchanged = tagged.where(~F.col("changed")).select("word", "doc", F.lit(True), F.lit(True))
+    return compared.union(unchanged)
 
 
 def top_words_history(corpus: DataFrame, changes: DataFrame, k: int = TOP_WORDS) -> DataFrame:

@@ -1,28 +1,15 @@
 """The two measures of a word: how often it occurs, and in how many documents."""
 
 from collections.abc import Sequence
-from enum import Enum, auto
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.numeric import best_by
-from lexitally.functions.text import distinct_words, fold
+from lexitally.functions.text import fold, words
 from lexitally.operators.ordering import paginate
-from lexitally.operators.postings import held_words
+from lexitally.operators.postings import Layout, held_words
 from lexitally.operators.tokenize import named_rows, tokens
-from lexitally.sources.scratch import materialize
-
-
-class Layout(Enum):
-    """How documents lie in a corpus, which decides the cheapest way to count each of them once."""
-
-    # A document's rows may be anywhere in a table. Right for any corpus.
-    SCATTERED = auto()
-    # The rows come from text files, which are costly to scan twice. Right for any corpus.
-    FILES = auto()
-    # Every document is exactly one row, so no text is shuffled. Overcounts on any other corpus.
-    ONE_ROW = auto()
 
 
 def word_count(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -34,12 +21,7 @@ def document_frequency(
     corpus: DataFrame, within: Sequence[str] = (), layout: Layout = Layout.SCATTERED
 ) -> DataFrame:
     """One row (*within, word, doc_freq) per word: the exact number of documents holding it."""
-    if layout is Layout.ONE_ROW:
-        held = named_rows(corpus).select(*within, F.explode(distinct_words("text")).alias("word"))
-    elif layout is Layout.FILES:
-        held = tokens(named_rows(corpus), *within, "doc").distinct()
-    else:
-        held = held_words(corpus, within)
+    held = held_words(corpus, within, layout)
     return held.groupBy(*within, "word").agg(F.count("*").alias("doc_freq"))
 
 
@@ -53,13 +35,13 @@ def word_dispersion(postings: DataFrame) -> DataFrame:
     )
 
 
-def folded_word_count(postings: DataFrame) -> DataFrame:
+def folded_word_count(corpus: DataFrame) -> DataFrame:
     """(folded, occurrences, doc_freq, forms, usual_form), ignoring case and outer punctuation."""
-    folded = materialize(postings.withColumn("folded", fold("word"))).where("folded != ''")
-    reach = folded.groupBy("folded").agg(F.count_distinct("doc").alias("doc_freq"))
+    held = held_words(corpus, terms=lambda text: F.transform(words(text), fold))
+    reach = held.groupBy(F.col("word").alias("folded")).agg(F.count("*").alias("doc_freq"))
     forms = (
-        folded.groupBy("folded", "word")
-        .agg(F.sum("occurrences").alias("form_count"))
+        word_count(named_rows(corpus))
+        .select(fold("word").alias("folded"), "word", F.col("occurrences").alias("form_count"))
         .groupBy("folded")
         .agg(
             F.sum("form_count").alias("occurrences"),
@@ -67,7 +49,7 @@ def folded_word_count(postings: DataFrame) -> DataFrame:
             best_by("word", "form_count").alias("usual_form"),
         )
     )
-    both = forms.join(reach, "folded")
+    both = forms.join(reach, "folded").where(F.col("folded") != "")
     return both.select("folded", "occurrences", "doc_freq", "forms", "usual_form")
 
 

@@ -26,10 +26,10 @@ def index_blocks(pairs: DataFrame, block_size: int = 128) -> DataFrame:
 def index_segments(pairs: DataFrame, segments: int) -> DataFrame:
     """(word, segment, docs): the index of each of `segments` disjoint sets of documents.
 
-    `pairs` are (word, doc) rows and may repeat. A list holds at most its segment's documents.
+    `pairs` are distinct (word, doc) rows. A list holds at most its segment's documents.
     """
     segment = F.pmod(F.xxhash64("doc"), F.lit(segments)).cast("int").alias("segment")
-    return pairs.groupBy("word", segment).agg(F.sort_array(F.collect_set("doc")).alias("docs"))
+    return pairs.groupBy("word", segment).agg(F.sort_array(F.collect_list("doc")).alias("docs"))
 
 
 def inverted_index(pairs: DataFrame) -> DataFrame:

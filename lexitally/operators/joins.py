@@ -8,13 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from lexitally.session import BROADCAST_LIMIT, limit_bytes, shuffle_partitions
+from lexitally.session import (
+    BROADCAST_LIMIT,
+    limit_bytes,
+    session_settings,
+    shuffle_partitions,
+    tasks_for,
+)
 from lexitally.sources.scratch import cached, checkpoint
 
 JoinKind = Literal["inner", "left", "semi", "anti"]
 
 _FIELD_BYTES = 8
-_SHARES_PER_TASK = 4
+_PIECES_PER_TASK = 4
+_SAMPLE_SHARE = 0.02
 
 
 def lookup(
@@ -56,54 +63,65 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that cuts each hot key of `rows` into pieces of a quarter task's load.
 
-    Only the hot keys' rows of `table` are copied, once per piece. The salt is a hash of the row,
-    so a task that is run again sends every row to the same place.
+    Only the hot keys' rows of `table` are copied, once per piece. A row's piece follows from its
+    hash, so a task that is run again sends every row to the same place.
     """
-    hot_keys = _hot_keys(rows, keys)
-    copies = _copy_per_piece(table, keys, hot_keys).hint("merge")
-    return _deal_to_pieces(rows, keys, hot_keys).join(copies, [*keys, "_salt"], how).drop("_salt")
+    salting = _Salting(rows, keys, shuffle_partitions(rows.sparkSession))
+    return salting.deal(rows).join(salting.copy(table).hint("merge"), salting.on, how).drop("_slot")
 
 
 @contextmanager
 def joined_repeatedly(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """For iterations: yield a function that inner-joins `rows` to a table of one row per `key`.
+    """For iterations: yield a function that inner-joins stored `rows` to a table by `key`.
 
     `rows` are salted as in `salted_join`, partitioned and cached once. Each join then moves only
-    the table.
+    the table, which must have one row per key.
     """
-    hot_keys = checkpoint(_hot_keys(rows, [key]))
-    on = [key, "_salt"]
-    salted = _deal_to_pieces(rows, [key], hot_keys)
-    placed = salted.repartition(shuffle_partitions(rows.sparkSession), *on).sortWithinPartitions(key)
+    spark = rows.sparkSession
+    tasks = tasks_for(spark, rows.count() * _FIELD_BYTES * len(rows.columns))
+    salting = _Salting(rows, [key], tasks)
+    placed = salting.deal(rows).repartition(tasks, *salting.on).sortWithinPartitions("_slot")
 
     def join(table: DataFrame) -> DataFrame:
-        copies = _copy_per_piece(table, [key], hot_keys)
-        return placed.join(copies.hint("shuffle_hash"), on).drop("_salt")
+        copies = salting.copy(table).repartition(tasks, *salting.on)
+        return placed.join(copies.hint("shuffle_hash"), salting.on).drop("_slot")
 
-    with cached(placed):
+    # Without stage numbers in their names, all iterations share one compiled and warmed-up class.
+    with session_settings(spark, {"spark.sql.codegen.useIdInClassName": "false"}), cached(placed):
         # The planner relies on a cache's partitioning only once the cache is filled.
         placed.count()
         yield join
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """(_key_hash, _pieces) of the keys that hold more than one share of the rows."""
-    shares = _SHARES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
-    pieces = F.ceil(F.col("count") / sizes.select(F.sum("count")).scalar() * shares).cast("int")
-    return sizes.select("_key_hash", pieces.alias("_pieces")).where(F.col("_pieces") > 1)
-
-
-def _deal_to_pieces(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:
-    return _with_salt(rows, keys, hot_keys, F.pmod(F.hash(*rows.columns), "_pieces") + 1)
-
-
-def _copy_per_piece(table: DataFrame, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:
-    return _with_salt(table, keys, hot_keys, F.explode(F.sequence(F.lit(1), "_pieces")))
+class _Salting:
+    """Finds the hot keys of `rows` and gives both sides of a join a `_slot` to meet in.
 
+    Hot keys are spotted in a sample, which bears on the balance of the join but not on its result.
+    """
 
-def _with_salt(side: DataFrame, keys: Sequence[str], hot_keys: DataFrame, salt: Column) -> DataFrame:
-    hashed = side.withColumn("_key_hash", F.xxhash64(*keys))
-    # Hot keys number at most a few per task, whatever the size of the data.
-    tagged = hashed.join(F.broadcast(hot_keys), "_key_hash", "left").fillna({"_pieces": 1})
-    return tagged.select(*side.columns, salt.alias("_salt"))
+    def __init__(self, rows: DataFrame, keys: Sequence[str], tasks: int):
+        self.on = ["_slot", *keys]
+        self._key_hash = F.xxhash64(*keys).alias("_key_hash")
+        sizes = rows.select(self._key_hash).sample(_SAMPLE_SHARE, seed=0).groupBy("_key_hash").count()
+        share = F.col("count") / sizes.select(F.sum("count")).scalar()
+        pieces = F.ceil(share * _PIECES_PER_TASK * tasks).cast("int").alias("_pieces")
+        # Only so many keys can each hold more than one piece: at most a few per task.
+        hot_keys = sizes.select("_key_hash", pieces).where(F.col("_pieces") > 1).toArrow()
+        self._hot_keys = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Put each row into one of its key's slots."""
+        return self._slotted(rows, F.pmod(F.hash(*rows.columns), "_pieces"))
+
+    def copy(self, table: DataFrame) -> DataFrame:
+        """Put each row into all of its key's slots."""
+        return self._slotted(table, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
+
+    def _slotted(self, side: DataFrame, piece: Column) -> DataFrame:
+        return (
+            side.select("*", self._key_hash)
+            .join(self._hot_keys, "_key_hash", "left")
+            .fillna({"_pieces": 1})
+            .withColumn("_piece", piece)
+            .select(*side.columns, F.col("_key_hash").bitwiseXOR(F.col("_piece")).alias("_slot"))
+        )

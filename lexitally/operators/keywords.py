@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lexitally.functions.numeric import exact_product, score_key
 from lexitally.operators.joins import lookup
 from lexitally.operators.ranking import top_per_group
+from lexitally.session import shuffle_partitions
 from lexitally.sources.scratch import checkpoint, materialize
 
 
@@ -65,9 +66,13 @@ def related_words(
     frequencies = checkpoint(
         pairs.groupBy("word").count().where(F.col("count") >= min_shared).toDF("word", "doc_freq")
     )
-    watched_in = lookup(pairs, frequencies.join(watched, "word", "semi"), "word")
-    others = lookup(pairs, frequencies, "word").select(
-        "doc", F.col("word").alias("related"), F.col("doc_freq").alias("related_freq")
+    watched_in = checkpoint(lookup(pairs, frequencies.join(watched, "word", "semi"), "word"))
+    alongside = lookup(pairs, watched_in.select("doc").distinct(), "doc", "semi")
+    others = (
+        lookup(alongside, frequencies, "word")
+        .select("doc", F.col("word").alias("related"), F.col("doc_freq").alias("related_freq"))
+        # A huge document holds most watched words, so its rows are spread before they multiply.
+        .repartition(shuffle_partitions(pairs.sparkSession), "related", "doc")
     )
     shared = (
         lookup(others, watched_in, "doc")

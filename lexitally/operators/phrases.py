@@ -1,14 +1,15 @@
 """The longest phrases that many documents share, in a number of steps logarithmic in their length.
 
-The working rows are *spans* (line_id, doc, start, length, phrase_id): places where a frequent
-phrase stands. A phrase is known by its length and id, and its id is drawn from those of its two
-parts, so a row is as small for a copied page as for two words.
+A line is read as its chain of overlapping word pairs, so the shortest phrase has length 1. The
+working rows are *spans* (line_id, doc, start, length, phrase_id): places where a frequent phrase
+stands. A phrase is known by its length and id, and its id is drawn from those of its two parts, so
+a row is as small for a copied page as for two words.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexitally.functions.text import words
+from lexitally.functions.text import ngrams, words
 from lexitally.operators.joins import lookup
 from lexitally.operators.tokenize import named_rows, tokens_in_context
 from lexitally.sources.scratch import checkpoint, materialize
@@ -25,16 +26,15 @@ def frequent_phrases(lines: DataFrame, min_docs: int) -> DataFrame:
     search for the longest frequent phrase that starts there.
     """
     lines = materialize(named_rows(lines).select("line_id", "doc", "text").distinct())
-    placed = lines.select("line_id", "doc", F.posexplode(words("text")).alias("start", "word"))
-    doublings = [_keep_frequent(placed.withColumn("length", F.lit(1)), ["word"], min_docs)]
-    while not doublings[-1].isEmpty():
-        doublings.append(_extend(doublings[-1], doublings[-1], min_docs))
+    pair = F.posexplode(ngrams("text", [2])).alias("start", "pair")
+    pairs = lines.select("line_id", "doc", pair, F.lit(1).alias("length"))
+    doublings = [_keep_frequent(pairs, ["pair"], min_docs)]
+    while not (doubled := _extend(doublings[-1], doublings[-1], min_docs)).isEmpty():
+        doublings.append(doubled)
 
     longest = doublings.pop()
-    for level, spans in reversed(list(enumerate(doublings))):
-        if not longest.isEmpty():
-            longest = _prefer(_extend(longest, spans, min_docs), longest)
-        longest = checkpoint(_prefer(longest, spans) if level > 0 else longest)
+    for spans in reversed(doublings):
+        longest = materialize(_prefer(_prefer(_extend(longest, spans, min_docs), longest), spans))
     return _drop_contained(_spell_out(_outermost(longest), lines))
 
 
@@ -56,7 +56,7 @@ def _extend(heads: DataFrame, tails: DataFrame, min_docs: int) -> DataFrame:
     follows = (F.col("tail.line_id") == F.col("head.line_id")) & (
         F.col("tail.start") == F.col("head.start") + F.col("head.length")
     )
-    joined = head.join(tail.hint("shuffle_hash"), follows).select(
+    joined = head.join(tail, follows).select(
         "head.line_id",
         "head.doc",
         "head.start",
@@ -90,9 +90,10 @@ def _outermost(longest: DataFrame) -> DataFrame:
 
 
 def _spell_out(phrases: DataFrame, lines: DataFrame) -> DataFrame:
-    phrase = F.array_join(F.slice(words("text"), F.col("start") + 1, "length"), " ")
+    size = F.col("length") + 1
+    phrase = F.array_join(F.slice(words("text"), F.col("start") + 1, size), " ")
     return lines.join(phrases, "line_id").select(
-        phrase.alias("phrase"), F.col("length").alias("phrase_size"), "doc_freq"
+        phrase.alias("phrase"), size.alias("phrase_size"), "doc_freq"
     )
 
 

@@ -7,19 +7,31 @@ word and document, which spreads even a document holding most of the corpus over
 """
 
 from collections.abc import Callable, Sequence
+from enum import Enum, auto
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import words
-from lexitally.operators.joins import fits_broadcast
 from lexitally.operators.tokenize import named_rows
-from lexitally.session import DOCUMENT_LIMIT, limit_bytes
-from lexitally.sources.scratch import checkpoint
+from lexitally.session import BROADCAST_LIMIT, DOCUMENT_LIMIT, limit_bytes, tasks_for
 
+# Turns the text of one line into an array of terms.
 Terms = Callable[[Column], Column]
 
-_LINE_OVERHEAD_BYTES = 16
+_ROW_OVERHEAD_BYTES = 16
+
+
+class Layout(Enum):
+    """How documents lie in a corpus, which decides the cheapest way to count each of them once."""
+
+    # A document's rows may be anywhere in a table. Right for any corpus.
+    SCATTERED = auto()
+    # The rows come from text files, which are costly to scan twice. Right for any corpus.
+    FILES = auto()
+    # Every document is exactly one row, so no text is shuffled. Overcounts on any other corpus.
+    ONE_ROW = auto()
 
 
 def postings(corpus: DataFrame) -> DataFrame:
@@ -27,20 +39,29 @@ def postings(corpus: DataFrame) -> DataFrame:
     return term_counts(named_rows(corpus), ["doc"])
 
 
-def held_words(corpus: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def held_words(
+    corpus: DataFrame,
+    within: Sequence[str] = (),
+    layout: Layout = Layout.SCATTERED,
+    terms: Terms = words,
+) -> DataFrame:
     """The distinct (word, *within, doc) rows; cheaper than `postings` if counts are not needed."""
-    keys = [*within, "doc"]
-    gathered, long_lines = _gather(named_rows(corpus), keys, words)
-    short = gathered.select(F.explode_outer(F.array_distinct("terms")).alias("word"), *keys)
-    long = long_lines.select(F.explode(words("text")).alias("word"), *keys).distinct()
-    return short.where(F.col("word").isNotNull()).unionByName(long)
+    lines, keys = named_rows(corpus), [*within, "doc"]
 
+    def each_once(rows: DataFrame, row_terms: Column) -> DataFrame:
+        return rows.select(F.explode(F.array_distinct(row_terms)).alias("word"), *keys)
 
-def term_counts(lines: DataFrame, keys: Sequence[str], terms: Terms = words) -> DataFrame:
-    """One row (word, *keys, occurrences) per term and group of lines; keys may be null.
+    line_terms = terms(F.col("text"))
+    if layout is Layout.ONE_ROW:
+        return each_once(lines, line_terms)
+    if layout is Layout.FILES:
+        return each_once(lines, line_terms).distinct()
+    gathered, long_lines = _gather(lines, keys, terms)
+    return each_once(gathered, F.col("terms")).union(each_once(long_lines, line_terms).distinct())
 
-    `terms` turns the text of one line into an array of terms.
-    """
+
+def term_counts(lines: DataFrame, keys: Sequence[str], terms: Terms = words) -> DataFrame:
+    """One row (word, *keys, occurrences) per term and group of lines; keys may be null."""
     gathered, long_lines = _gather(lines, keys, terms)
     long = (
         long_lines.select(F.explode(terms(F.col("text"))).alias("word"), *keys)
@@ -52,21 +73,37 @@ def term_counts(lines: DataFrame, keys: Sequence[str], terms: Terms = words) ->
 
 def _gather(lines: DataFrame, keys: Sequence[str], terms: Terms) -> tuple[DataFrame, DataFrame]:
     """Rows (*keys, terms) for the groups within the size limit, and the lines of all others."""
-    lines = lines.select(*keys, "text", F.xxhash64(*keys).alias("group_hash"))
-    size = F.sum(F.octet_length("text") + _LINE_OVERHEAD_BYTES).alias("size")
-    long_groups = checkpoint(
+    short_lines, long_lines = _split_by_size(lines.select(*keys, "text"), keys)
+    all_terms = F.flatten(F.transform(F.collect_list("text"), terms))
+    return short_lines.groupBy(*keys).agg(all_terms.alias("terms")), long_lines
+
+
+def _split_by_size(lines: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Measure the groups; return the short ones' lines, partitioned by group, and the long ones'.
+
+    If the long groups are too many to broadcast, all groups are treated as long.
+    """
+    spark = lines.sparkSession
+    lines = lines.withColumn("group_hash", F.xxhash64(*keys))
+    is_long = F.col("size") > limit_bytes(spark, DOCUMENT_LIMIT)
+    most_groups = limit_bytes(spark, BROADCAST_LIMIT) // _ROW_OVERHEAD_BYTES
+    # One row per long group, and one without a hash for all short groups together.
+    sizes = (
         lines.groupBy("group_hash")
-        .agg(size)
-        .where(F.col("size") > limit_bytes(lines.sparkSession, DOCUMENT_LIMIT))
-        .select("group_hash")
+        .agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES).alias("size"))
+        .groupBy(F.when(is_long, F.col("group_hash")).alias("group_hash"))
+        .agg(F.sum("size").alias("size"))
+        .limit(most_groups + 1)
+        .toArrow()
+    )
+    if sizes.num_rows > most_groups:
+        return lines.limit(0), lines
+    tasks = tasks_for(spark, pc.sum(sizes["size"], min_count=0).as_py())
+    long_groups = F.broadcast(spark.createDataFrame(sizes.select(["group_hash"]).drop_null()))
+    return (
+        lines.join(long_groups, "group_hash", "anti").repartition(tasks, *keys),
+        lines.join(long_groups, "group_hash", "semi"),
     )
-    if fits_broadcast(long_groups):
-        short_lines = lines.join(F.broadcast(long_groups), "group_hash", "anti")
-        long_lines = lines.join(F.broadcast(long_groups), "group_hash", "semi")
-    else:
-        short_lines, long_lines = lines.limit(0), lines
-    all_terms = F.flatten(F.transform(F.collect_list("text"), lambda text: terms(text)))
-    return short_lines.groupBy(*keys).agg(all_terms.alias("terms")), long_lines
 
 
 def _count_within_rows(gathered: DataFrame, keys: Sequence[str]) -> DataFrame:

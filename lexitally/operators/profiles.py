@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.numeric import best_by
 from lexitally.functions.text import words
-from lexitally.operators.counts import Layout, document_frequency, word_count
+from lexitally.operators.counts import document_frequency, word_count
 from lexitally.operators.joins import lookup
-from lexitally.operators.postings import postings
+from lexitally.operators.postings import Layout, postings
 from lexitally.operators.tokenize import named_rows, tokens
 from lexitally.session import shuffle_partitions
 from lexitally.sources.scratch import checkpoint, materialize

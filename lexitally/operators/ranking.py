@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexitally.operators.counts import Layout, document_frequency
+from lexitally.operators.counts import document_frequency
 from lexitally.operators.joins import lookup
+from lexitally.operators.postings import Layout
 from lexitally.operators.tokenize import document_names
 
 TOP_WORDS = 100

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import distinct_words, words
-from lexitally.operators.counts import Layout, document_frequency
+from lexitally.operators.counts import document_frequency
 from lexitally.operators.joins import lookup
+from lexitally.operators.postings import Layout
 from lexitally.operators.profiles import grain
 from lexitally.operators.ranking import TOP_WORDS, top_k
 from lexitally.operators.tokenize import named_rows, tokens
@@ -98,9 +99,10 @@ def approx_top_words(
     a plain count of every word.
     """
     held = named_rows(documents).select(F.explode(distinct_words("text")).alias("word"))
+    draw = F.xxhash64("doc", F.lit(seed)) / 2.0**64 + 0.5
     fraction = pilot_size / max(documents.count(), 1)
     while fraction <= 0.5:
-        nominees = _nominees(documents.sample(fraction, seed), k)
+        nominees = _nominees(documents.where(draw < fraction), k)
         if nominees is not None:
             held = lookup(held, nominees, "word", "semi")
             break

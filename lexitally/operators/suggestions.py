@@ -41,7 +41,7 @@ def spelling_suggestions(frequencies: DataFrame, min_common: int = 5) -> DataFra
     )
     offers = (
         _patterns(common, longer="common", shorter="rare")
-        .groupBy("edit", "pattern")
+        .groupBy("pattern", "edit")
         .agg(
             F.count("*").alias("fits"),
             F.max("doc_freq").alias("best_freq"),
@@ -49,7 +49,7 @@ def spelling_suggestions(frequencies: DataFrame, min_common: int = 5) -> DataFra
         )
     )
     asked = _patterns(rare, longer="rare", shorter="common").drop("doc_freq")
-    return lookup(asked, offers, ["edit", "pattern"]).groupBy("word").agg(
+    return lookup(asked, offers, ["pattern", "edit"]).groupBy("word").agg(
         best_by("best", "best_freq").alias("suggestion"),
         F.max("best_freq").alias("suggestion_doc_freq"),
         F.sum("fits").alias("candidates"),

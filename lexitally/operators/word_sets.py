@@ -2,12 +2,13 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitally.operators.joins import lookup
 from lexitally.operators.ordering import number_rows
-from lexitally.sources.scratch import materialize
+from lexitally.session import shuffle_partitions
+from lexitally.sources.scratch import checkpoint, materialize
 
 
 def frequent_word_sets(pairs: DataFrame, min_docs: int, max_size: int = 5) -> DataFrame:
@@ -22,45 +23,47 @@ def frequent_word_sets(pairs: DataFrame, min_docs: int, max_size: int = 5) -> Da
     """
     pairs = materialize(pairs)
     frequent_words = pairs.groupBy("word").count().where(F.col("count") >= min_docs)
-    items = materialize(
-        number_rows(frequent_words, [], ["count", "word"], "item").select("word", "item")
-    )
-    tails = (
+    items = checkpoint(number_rows(frequent_words, [], ["count", "word"], "item").drop("count"))
+    baskets = (
         lookup(pairs, items, "word")
         .groupBy("doc")
         .agg(F.sort_array(F.collect_list("item")).alias("tail"))
-        .groupBy(F.lit(0).cast("long").alias("set_id"), "tail")
+        .groupBy("tail")
         .agg(F.count("*").alias("docs"))
     )
-    sets = items.sparkSession.range(0, 1, 1, 1).select(
-        F.col("id").alias("set_id"), F.array().cast("array<string>").alias("words")
-    )
-    found = []
-    for size in range(1, max_size + 1):
-        steps = materialize(tails).select("*", F.posexplode("tail").alias("pos", "item"))
-        grown = _frequent_extensions(steps, sets, items, min_docs)
-        found.append(grown)
-        if size == max_size or grown.isEmpty():
-            break
-        sets = grown.select(F.col("grown_id").alias("set_id"), "words")
-        tails = _next_tails(steps, grown)
-    return (
-        reduce(DataFrame.unionByName, found)
-        .where(F.size("words") > 1)
-        .select(
-            F.array_join(F.sort_array("words"), " ").alias("word_set"),
-            F.size("words").alias("set_size"),
-            "doc_freq",
-        )
+    sets = items.select(F.col("item").alias("set_id"), F.array("word").alias("words"))
+    tails = _steps(_spread(baskets)).withColumnRenamed("item", "set_id")
+    found = [_frequent_extensions(tails, sets, items, min_docs)]
+    while len(found) + 1 < max_size and not found[-1].isEmpty():
+        tails = _spread(_next_tails(tails, found[-1]))
+        sets = found[-1].select(F.col("grown_id").alias("set_id"), "words")
+        found.append(_frequent_extensions(tails, sets, items, min_docs))
+    return reduce(DataFrame.unionByName, found).select(
+        F.array_join(F.sort_array("words"), " ").alias("word_set"),
+        F.size("words").alias("set_size"),
+        "doc_freq",
     )
 
 
+def _spread(tails: DataFrame) -> DataFrame:
+    """Tails are small but multiply, so they get more tasks than their size would suggest."""
+    return checkpoint(tails.repartition(shuffle_partitions(tails.sparkSession), *tails.columns))
+
+
+def _steps(tails: DataFrame) -> DataFrame:
+    """One row per `item` of a tail, with what follows that item as its tail."""
+    rest = F.slice("tail", F.col("pos") + 2, F.size("tail"))
+    placed = tails.select("*", F.posexplode("tail").alias("pos", "item"))
+    return placed.withColumn("tail", rest).drop("pos")
+
+
 def _frequent_extensions(
-    steps: DataFrame, sets: DataFrame, items: DataFrame, min_docs: int
+    tails: DataFrame, sets: DataFrame, items: DataFrame, min_docs: int
 ) -> DataFrame:
     """(set_id, item, grown_id, words, doc_freq): the frequent sets that are one word larger."""
     frequent = (
-        steps.groupBy("set_id", "item")
+        tails.select("set_id", "docs", F.explode("tail").alias("item"))
+        .groupBy("set_id", "item")
         .agg(F.sum("docs").alias("doc_freq"))
         .where(F.col("doc_freq") >= min_docs)
     )
@@ -77,15 +80,13 @@ def _frequent_extensions(
     )
 
 
-def _next_tails(steps: DataFrame, grown: DataFrame) -> DataFrame:
+def _next_tails(tails: DataFrame, grown: DataFrame) -> DataFrame:
     """(set_id, tail, docs) of the grown sets: what follows the new word and is itself frequent."""
-    siblings = grown.groupBy("set_id").agg(F.collect_list("item").alias("siblings"))
-    routes = grown.select("set_id", "item", "grown_id").join(siblings, "set_id")
-    rest = F.slice("tail", F.col("pos") + 2, F.size("tail"))
+    later = Window.partitionBy("set_id").orderBy(F.desc("item")).rowsBetween(Window.unboundedPreceding, -1)
+    routes = grown.select("set_id", "item", "grown_id", F.collect_list("item").over(later).alias("open"))
+    tail = F.array_intersect("tail", "open").alias("tail")
     return (
-        lookup(steps.withColumn("tail", rest), routes, ["set_id", "item"])
-        .groupBy(
-            F.col("grown_id").alias("set_id"), F.array_intersect("tail", "siblings").alias("tail")
-        )
+        lookup(_steps(tails), routes.where(F.size("open") > 0), ["set_id", "item"])
+        .groupBy(F.col("grown_id").alias("set_id"), tail)
         .agg(F.sum("docs").alias("docs"))
     )

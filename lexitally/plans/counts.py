@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lexitally.functions.text import WORD_PATTERN
 from lexitally.jobs import word_count as count_jobs
 from lexitally.operators import counts, tokenize
-from lexitally.operators.counts import Layout
-from lexitally.operators.postings import postings
+from lexitally.operators.postings import Layout, postings
 from lexitally.plans.inputs import corpus_lines, documents
 from lexitally.plans.sql_parts import DOCUMENTS, LINES, POSTINGS
 from lexitally.sources.scratch import scratch_path
@@ -85,7 +84,7 @@ FROM posting p GROUP BY word"""
 
 def folded_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts that ignore case and surrounding punctuation, with each word's written forms."""
-    return counts.folded_word_count(postings(corpus_lines(spark, tables_dir)))
+    return counts.folded_word_count(corpus_lines(spark, tables_dir))
 
 
 FOLDED_WORD_COUNT_SQL = rf"""
@@ -108,7 +107,7 @@ FROM spelled GROUP BY ALL"""
 def merge_count_outputs(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Add up `count_outputs` into `<path>/counts`; unusable lines go to `<path>/rejected`."""
     path = path or scratch_path(spark, "merged-counts")
-    lines = read_table(spark, tables_dir, "count_outputs")
+    lines = read_table(spark, tables_dir, "count_outputs", spread=True)
     return count_jobs.merge_count_outputs(lines, f"{path}/counts", f"{path}/rejected")
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexitally.operators import profiles
 from lexitally.operators.audit import audit_files
-from lexitally.operators.counts import Layout, document_frequency
+from lexitally.operators.counts import document_frequency
+from lexitally.operators.postings import Layout
 from lexitally.plans.inputs import corpus_lines, documents
 from lexitally.plans.sql_parts import DOCUMENTS, LINES, POSTINGS
 from lexitally.sources.tables import read_table
@@ -12,7 +13,7 @@ from lexitally.sources.tables import read_table
 
 def input_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which of `raw_files` a job would read, skip, merge by name, decode with losses or fail on."""
-    return audit_files(read_table(spark, tables_dir, "raw_files"))
+    return audit_files(read_table(spark, tables_dir, "raw_files", spread=True))
 
 
 def corpus_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from lexitally.jobs import top_words as ranking_jobs
 from lexitally.operators import ranking
-from lexitally.operators.counts import Layout, document_frequency
+from lexitally.operators.counts import document_frequency
 from lexitally.operators.index import posting_lengths
-from lexitally.operators.postings import postings
+from lexitally.operators.postings import Layout, postings
 from lexitally.plans.inputs import corpus_lines, documents, word_list
 from lexitally.plans.sql_parts import DOCUMENTS, LINES, POSTINGS, TOP_LISTING, WORD_LISTS
 from lexitally.sources.scratch import scratch_path
@@ -26,7 +26,8 @@ TOP_WORDS_SQL = f"WITH {DOCUMENTS}, {POSTINGS} {TOP_LISTING}"
 def top_words_via_index(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """The rows of `top_words`, ranked from an inverted index that is stored on the way."""
     path = path or scratch_path(spark, "index")
-    best = ranking_jobs.top_words_via_index(documents(spark, tables_dir), path)
+    corpus = documents(spark, tables_dir)
+    best = ranking_jobs.top_words_via_index(corpus, path, layout=Layout.ONE_ROW)
     return ranking.numbered_listing(best)
 
 

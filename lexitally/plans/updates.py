@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from lexitally.jobs.maintenance import ChangingIndex, FrequencyTable
 from lexitally.operators import changes
-from lexitally.operators.joins import lookup
 from lexitally.plans.inputs import corpus_lines
 from lexitally.plans.sql_parts import ACCEPTED_CHANGES, LINES, POSTINGS, words_of
 from lexitally.sources.scratch import scratch_path
@@ -29,9 +28,8 @@ def index_upsert(spark: SparkSession, tables_dir: str, path: str | None = None)
     index = ChangingIndex(spark, path or scratch_path(spark, "changing-index"))
     index.build(corpus_lines(spark, tables_dir))
     index.apply(read_table(spark, tables_dir, "doc_changes"))
-    gained = index.differences(since=0).where(F.col("step") > 0)
-    pairs = lookup(index.postings(), gained, ["word", "doc"], "left")
-    return pairs.select("word", "doc", F.col("step").isNotNull().alias("is_new"))
+    pairs = index.compared_with(version=0).where("held_now")
+    return pairs.select("word", "doc", (~F.col("held_before")).alias("is_new"))
 
 
 INDEX_UPSERT_SQL = f"""

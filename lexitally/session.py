@@ -11,6 +11,7 @@ BROADCAST_LIMIT = "spark.lexitally.broadcastLimitBytes"
 DOCUMENT_LIMIT = "spark.lexitally.documentLimitBytes"
 
 _DEFAULT_LIMITS = {BROADCAST_LIMIT: 64 << 20, DOCUMENT_LIMIT: 256 << 10}
+_BYTES_PER_TASK = 16 << 20
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -19,6 +20,8 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config(map=dict(settings or {}))
         .getOrCreate()
     )
@@ -35,6 +38,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, size_bytes: int) -> int:
+    """How many tasks to give data that grows as it is processed: at least one per core."""
+    wanted = max(size_bytes // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return min(wanted, shuffle_partitions(spark))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings within a block and restore the earlier values after it."""

@@ -11,20 +11,21 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read `<tables_dir>/<name>.parquet`.
 
-    Ask for `spread` when heavy work follows in the scan's own stage. A table with fewer row
-    groups than the cluster has cores is then dealt out over all cores; any larger table is left
-    as it is, so that no large corpus is shuffled for this.
+    Ask for `spread` when heavy work follows in the scan's own stage. A table that cannot keep
+    half of the cores busy, having too few splits or row groups, is then dealt out over all of them.
+    Any larger table is left as it is, so no large corpus is shuffled for this.
     """
     table = spark.read.parquet(f"{tables_dir}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if spread and _has_few_row_groups(table, cores) else table
+    return table.repartition(cores) if spread and _scans_with_at_most(table, cores // 2) else table
 
 
-def _has_few_row_groups(table: DataFrame, wanted: int) -> bool:
+def _scans_with_at_most(table: DataFrame, tasks: int) -> bool:
     files = table.inputFiles()
-    if len(files) >= wanted:
+    if len(files) > tasks:
         return False
-    return sum(filesystem.row_group_count(table.sparkSession, file) for file in files) < wanted
+    row_groups = sum(filesystem.row_group_count(table.sparkSession, file) for file in files)
+    return row_groups <= tasks or table.rdd.getNumPartitions() <= tasks
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Callable, Iterator
-from itertools import islice
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,10 +61,11 @@ class VersionedTable:
         """The stored rows that the newest version is merged from."""
         return self._scan(self._needed_folders())
 
-    def appended(self, version: int) -> DataFrame:
-        """The rows that were appended as `version`, for readers that follow the changes."""
-        folders = (f for f in self._finished_folders(version) if not f.is_full)
-        return self._scan([f for f in islice(folders, 1) if f.version == version])
+    def appended_after(self, version: int) -> DataFrame:
+        """The rows appended in later versions, for readers that follow the changes."""
+        later = takewhile(lambda folder: folder.version > version, self._finished_folders())
+        deltas = {folder.version: folder for folder in later if not folder.is_full}
+        return self._scan(list(deltas.values()))
 
     def append(self, version: int, rows: DataFrame) -> None:
         """Add `rows` as `version`, unless the table has reached that version."""

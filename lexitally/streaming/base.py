@@ -14,9 +14,11 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.blockCacheSizeMB": "64",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A changelog makes a batch's commit cheap and a restart dear, which suits a job that keeps running.
+_STATE_CHANGELOG = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -49,12 +51,12 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str = "1 minute") -> StreamingQuery:
         """Follow `stream` in the background, taking a batch every `interval`."""
-        with session_settings(self._spark, self._settings()):
+        with session_settings(self._spark, self._settings(_STATE_SETTINGS | _STATE_CHANGELOG)):
             return self._launch(stream, processingTime=interval)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Take everything that has arrived since the last run, then stop."""
-        with session_settings(self._spark, self._settings()):
+        with session_settings(self._spark, self._settings(_STATE_SETTINGS)):
             self._launch(stream, availableNow=True).awaitTermination()
 
     def _open_table(
@@ -62,10 +64,10 @@ class StreamJob(ABC):
     ) -> VersionedTable:
         return VersionedTable(self._spark, f"{self._path}/{name}", schema, merge)
 
-    def _settings(self) -> dict[str, str]:
+    def _settings(self, state_settings: dict[str, str]) -> dict[str, str]:
         # Left alone, a file stream starts a task for every single file just to look up its size.
         cores = str(self._spark.sparkContext.defaultParallelism)
-        defaults = {**_STATE_SETTINGS, _LISTING_TASKS: cores}
+        defaults = {**state_settings, _LISTING_TASKS: cores}
         return {key: self._spark.conf.get(key, value) for key, value in defaults.items()}
 
     def _launch(self, stream: DataFrame, **trigger) -> StreamingQuery:

@@ -147,7 +147,8 @@ class FirstSightings(StreamJob):
         return rows.groupBy("word").agg(first).select("word", "first.*")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return tokens(stream.where(F.col("written_at").isNotNull()), "written_at", "line_id", "doc")
+        word = F.explode(distinct_words("text")).alias("word")
+        return stream.dropna(subset="written_at").select(word, "written_at", "line_id", "doc")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table.append(batch_id, self._earliest(batch))
@@ -186,7 +187,7 @@ class SearchAlerts(StreamJob):
         seen = lookup(tokens(batch, "doc", "arrived_at"), searched, "word", "semi")
         self._arrivals.append(batch_id, self._first_arrivals(seen))
 
-        touched = self._arrivals.appended(batch_id).select("doc").distinct()
+        touched = self._arrivals.appended_after(batch_id - 1).select("doc").distinct()
         arrivals = lookup(self._arrivals.read_unmerged(), touched, "doc", "semi")
         matches = (
             lookup(self._first_arrivals(arrivals), self._required, "word")

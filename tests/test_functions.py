@@ -42,7 +42,7 @@ def test_words_match_their_definition(spark, texts):
 
 
 def test_ngrams_overlap_and_need_enough_words(spark):
-    found = _apply(spark, ngrams(words("value"), 3), ["a  b\tc d", "a b", None])
+    found = _apply(spark, ngrams("value", [3]), ["a  b\tc d", "a b", None])
     assert found == [["a b c", "b c d"], [], []]
 
 

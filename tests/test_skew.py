@@ -49,7 +49,7 @@ def test_lookup_is_a_join(spark, skewed, labels, how, limit):
     twice = labels.union(labels)
     with session_settings(spark, {BROADCAST_LIMIT: limit}):
         joined = lookup(facts, twice, "key", how)
-    assert ("_salt" in plan_of(joined)) == (limit == "0")
+    assert ("_slot" in plan_of(joined)) == (limit == "0")
     assert rows(joined) == rows(facts.join(twice, "key", how))
 
 

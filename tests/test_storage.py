@@ -104,7 +104,7 @@ class TestVersionedTable:
         for version in (0, 0, 1, 0, 1):
             table.append(version, one)
         assert rows(table.read()) == [("a", 2)]
-        assert rows(table.read(as_of=0)) == rows(table.appended(1)) == [("a", 1)]
+        assert rows(table.read(as_of=0)) == rows(table.appended_after(0)) == [("a", 1)]
 
     def test_a_failed_write_leaves_the_earlier_version(self, spark, table, one):
         table.append(0, one)
