@@ -1,6 +1,7 @@
 """The command line: `python -m lexitally [JOB] INPUT OUTPUT`. Exits with 0 on success, else 1."""
 
 import argparse
+import inspect
 import logging
 import sys
 import time
@@ -13,8 +14,12 @@ from lexitally.jobs.load import load_text_files
 from lexitally.jobs.resumable import resume_top_words
 from lexitally.jobs.word_count import word_count_job
 from lexitally.operators.postings import Layout
-from lexitally.operators.ranking import TOP_WORDS
+from lexitally.operators.ranking import TOP_WORDS, sort_by_word
+from lexitally.plans.catalog import all_queries
 from lexitally.session import build_session
+from lexitally.sources.filesystem import require_absent
+from lexitally.sources.listings import write_tsv
+from lexitally.sources.tables import save_table
 from lexitally.sources.text_files import read_corpus, watch_files
 from lexitally.streaming.files import FolderWordCount, NewFilesWordCount
 
@@ -59,7 +64,10 @@ def _word_count(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _count_new_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the files that are not counted yet to the word totals kept in OUTPUT."""
-    NewFilesWordCount(spark, args.output).catch_up(watch_files(spark, args.input))
+    job = NewFilesWordCount(spark, args.output)
+    job.catch_up(watch_files(spark, args.input))
+    if args.listing:
+        write_tsv(sort_by_word(job.result()), args.listing, "occurrences")
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,11 +81,21 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     load_text_files(spark, args.input, args.output)
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of Parquet tables; its rows go to OUTPUT/result."""
+    require_absent(spark, args.output)
+    query = all_queries()[args.name]
+    stores = "path" in inspect.signature(query).parameters
+    options = {"path": f"{args.output}/stored"} if stores else {}
+    save_table(query(spark, args.tables, **options), f"{args.output}/result")
+
+
 _OPTIONS = {
     "-k": {"type": int, "default": TOP_WORDS, "help": "words to list (default: %(default)s)"},
     "--table": {"help": "where to keep the frequencies (default: OUTPUT-doc-freq)"},
     "--index": {"help": "where to keep the index (default: OUTPUT-index)"},
     "--format": {"choices": ["parquet", "sequencefile"], "default": "parquet"},
+    "--listing": {"help": "a new folder in which to list the totals as text"},
     "--interval": {"default": "1 minute", "help": "time between batches (default: %(default)s)"},
 }
 
@@ -87,7 +105,7 @@ _JOBS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], list[
     "top-words-via-index": (_top_words_via_index, ["-k", "--index"]),
     "top-words-resume": (_top_words_resume, ["-k", "--table"]),
     "word-count": (_word_count, []),
-    "count-new-files": (_count_new_files, []),
+    "count-new-files": (_count_new_files, ["--listing"]),
     "watch": (_watch, ["--interval"]),
     "load": (_load, []),
 }
@@ -105,7 +123,22 @@ def _parse(argv: Sequence[str]) -> argparse.Namespace:
         for option in options:
             job.add_argument(option, **_OPTIONS[option])
         job.set_defaults(run=run)
-    if argv and argv[0] not in (*_JOBS, "-h", "--help"):
+
+    queries = all_queries()
+    summaries = (f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in queries.items())
+    job = jobs.add_parser(
+        "query",
+        help=_query.__doc__,
+        description=_query.__doc__,
+        epilog="\n".join(summaries),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    job.add_argument("name", metavar="NAME", choices=queries, help="one of the queries below")
+    job.add_argument("tables", metavar="TABLES", help="the folder of tables")
+    job.add_argument("output", metavar="OUTPUT", help="the folder to write")
+    job.set_defaults(run=_query)
+
+    if argv and argv[0] not in (*jobs.choices, "-h", "--help"):
         argv = [DEFAULT_JOB, *argv]
     return parser.parse_args(argv)
 

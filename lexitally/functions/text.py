@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 SEPARATORS = " \t\n\r\f"
 WORD_PATTERN = r"[^ \t\n\r\f]+"
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 # From the first to the last Unicode letter, mark or number.
 _WORD_CORE_PATTERN = r"(?s)[\p{L}\p{M}\p{N}](?:.*[\p{L}\p{M}\p{N}])?"
 
@@ -33,7 +35,8 @@ def distinct_words(text: Column | str) -> Column:
 def ngrams(text: Column | str, sizes: Sequence[int]) -> Column:
     """For each n in `sizes`, every run of n consecutive words, joined by single spaces."""
     # Passing the words through a lambda splits the text once rather than once per use.
-    return F.transform(F.array(words(text)), lambda line: F.concat(*(_runs(line, n) for n in sizes)))[0]
+    once = F.array(words(text))
+    return F.transform(once, lambda line: F.concat(*(_runs(line, n) for n in sizes)))[0]
 
 
 def _runs(line: Column, n: int) -> Column:

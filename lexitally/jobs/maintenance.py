@@ -19,7 +19,9 @@ class ChangingIndex:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.entries = VersionedTable(spark, f"{path}/entries", feed.ENTRY_SCHEMA, feed.live_entries)
+        self.entries = VersionedTable(
+            spark, f"{path}/entries", feed.ENTRY_SCHEMA, merge=feed.live_entries
+        )
         self.quarantine = VersionedTable(spark, f"{path}/rejected", feed.REJECTED_SCHEMA)
 
     def build(self, corpus: DataFrame) -> None:

@@ -22,7 +22,7 @@ from lexitally.operators.ranking import (
 from lexitally.session import shuffle_partitions
 from lexitally.sources.filesystem import require_absent
 from lexitally.sources.listings import read_tsv, write_tsv, write_tsv_per_group
-from lexitally.sources.scratch import checkpoint, materialize
+from lexitally.sources.scratch import checkpoint
 from lexitally.sources.stored import TableFormat, save_doc_freq, save_index
 from lexitally.sources.text_files import read_corpus
 
@@ -98,4 +98,4 @@ def rank_vocabulary(frequencies: DataFrame, output_path: str) -> DataFrame:
     """List every word and return the listing as (word, doc_freq, place, line_no)."""
     spark = frequencies.sparkSession
     write_tsv(sort_by_frequency(frequencies), output_path)
-    return with_places(materialize(read_tsv(spark, output_path, "doc_freq")))
+    return with_places(read_tsv(spark, output_path, "doc_freq"))

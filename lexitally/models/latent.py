@@ -26,17 +26,19 @@ class LatentSpace(NamedTuple):
 
     def documents(self) -> DataFrame:
         """(doc, coordinates): the rows of U S, whose inner products approximate the cosines."""
-        values, left = self.decomposition
-        placed = left.select("row_id", times("vector", np.diag(values))).toDF("doc_id", "vector")
-        return self._named(self.matrix.docs, "doc", placed)
+        return self._named(self.matrix.docs, "doc", self._scaled_left(self.decomposition.values))
 
     def words(self) -> DataFrame:
         """(word, coordinates): the rows of V. A text lies at the weighted sum of its words."""
-        values, left = self.decomposition
-        scaled = left.select("row_id", times("vector", np.diag(1 / values))).toDF("doc_id", "vector")
+        values = self.decomposition.values
+        scaled = self._scaled_left(1 / values)
         placed = project(self.matrix.entries, scaled, "doc_id", "word_id", len(values))
         return self._named(self.matrix.words, "word", placed)
 
+    def _scaled_left(self, factors: np.ndarray) -> DataFrame:
+        scaled = self.decomposition.left.select("row_id", times("vector", np.diag(factors)))
+        return scaled.toDF("doc_id", "vector")
+
     def _named(self, names: DataFrame, name: str, placed: DataFrame) -> DataFrame:
         coordinates = or_zeros("vector", len(self.decomposition.values)).alias("coordinates")
         return names.join(placed, f"{name}_id", "left").select(name, coordinates)

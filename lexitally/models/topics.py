@@ -2,7 +2,8 @@
 
 from typing import NamedTuple
 
-from pyspark.ml.clustering import LDA
+import pyarrow as pa
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -28,10 +29,10 @@ def learn_topics(
     stored_postings: DataFrame,
     topics: int = 8,
     words_per_topic: int = 25,
-    vocabulary_size: int = 20_000,
+    vocabulary_size: int = 10_000,
     max_doc_share: float = 0.15,
     batch_documents: int = 4000,
-    iterations: int = 25,
+    iterations: int = 20,
     seed: int = 1,
 ) -> TopicModel:
     """Fit topics by online variational Bayes, on about `batch_documents` per iteration.
@@ -59,27 +60,35 @@ def learn_topics(
         learningOffset=1.0,
         seed=seed,
     ).fit(vectors)
+    return TopicModel(
+        _leading_words(model, counter.vocabulary, words_per_topic), _mixes(model, vectors, docs)
+    )
 
-    vocabulary = spark.createDataFrame(enumerate(counter.vocabulary), "termIndices int, word string")
-    terms = F.posexplode(F.arrays_zip("termIndices", "termWeights"))
-    described = (
-        model.describeTopics(words_per_topic)
-        .select("topic", terms)
+
+def _leading_words(model: LDAModel, vocabulary: list[str], count: int) -> DataFrame:
+    described = model.describeTopics(count)
+    names = pa.table({"termIndices": range(len(vocabulary)), "word": vocabulary})
+    return (
+        described.select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")))
         .select("topic", "pos", "col.*")
-        .join(vocabulary, "termIndices")
+        .join(described.sparkSession.createDataFrame(names), "termIndices")
         .select(F.col("topic") + 1, F.col("pos") + 1, "word", "termWeights")
+        .toDF("topic_no", "place", "word", "weight")
     )
-    inferred = model.transform(vectors).select("doc", vector_to_array("topicDistribution").alias("mix"))
-    mix = F.coalesce("mix", F.array_repeat(F.lit(1 / topics), topics))
-    shares = docs.join(inferred, "doc", "left").select("doc", F.posexplode(mix))
-    return TopicModel(
-        described.toDF("topic_no", "place", "word", "weight"),
-        shares.select("doc", F.col("pos") + 1, "col").toDF("doc", "topic_no", "share"),
+
+
+def _mixes(model: LDAModel, vectors: DataFrame, docs: DataFrame) -> DataFrame:
+    inferred = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
+    even = F.array_repeat(F.lit(1 / model.getK()), model.getK())
+    return (
+        docs.join(inferred.select("doc", "mix"), "doc", "left")
+        .select("doc", F.posexplode(F.coalesce("mix", even)).alias("pos", "share"))
+        .select("doc", (F.col("pos") + 1).alias("topic_no"), "share")
     )
 
 
 def _bags(postings: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """(doc, bag) with n occurrences as 1 + log2(n) copies, so the vocabulary bounds a bag's size."""
+    """(doc, bag), with n occurrences as 1 + log2(n) copies so that no bag can grow large."""
     copies = F.array_repeat("word", (1 + F.log2("occurrences")).cast("int"))
     return (
         lookup(postings, vocabulary, "word", "semi")

@@ -21,7 +21,9 @@ class TermMatrix(NamedTuple):
     words: DataFrame
 
 
-def term_matrix(stored_postings: DataFrame, damped: bool = False, min_doc_freq: int = 1) -> TermMatrix:
+def term_matrix(
+    stored_postings: DataFrame, damped: bool = False, min_doc_freq: int = 1
+) -> TermMatrix:
     """Weigh occurrences, or if `damped` one plus their logarithm, by ln(N / doc_freq).
 
     Words in fewer than `min_doc_freq` documents get no weight.

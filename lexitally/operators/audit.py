@@ -9,11 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.functions.text import words
+from lexitally.functions.text import BYTE_ORDER_MARK, words
 from lexitally.operators.joins import lookup
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-
 
 def audit_files(files: DataFrame, piece_bytes: int = 4 << 20) -> DataFrame:
     """What a run over `folder/name` files would do with each file.
@@ -47,7 +45,7 @@ def _content_figures(files: DataFrame, piece_bytes: int) -> DataFrame:
     pieces = plain.unionByName(_gzip_pieces(files.where(compressed), piece_bytes))
 
     raw = F.col("content").cast("string")
-    has_bom = F.col("is_first") & raw.startswith(_BYTE_ORDER_MARK)
+    has_bom = F.col("is_first") & raw.startswith(BYTE_ORDER_MARK)
     decoded = F.substr(F.make_valid_utf8(raw), 1 + has_bom.cast("int"))
     text = F.col("text")
     open_line = (text != "") & ~text.endswith("\n") & ~text.endswith("\r")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lexitally.functions.dates import utc_week
 from lexitally.operators.counts import document_frequency
 from lexitally.operators.joins import lookup
+from lexitally.operators.ordering import rows_before
 from lexitally.operators.ranking import TOP_WORDS, best_first, top_per_group
 from lexitally.operators.tokenize import tokens
 from lexitally.sources.scratch import checkpoint
@@ -131,7 +132,7 @@ def top_words_history(corpus: DataFrame, changes: DataFrame, k: int = TOP_WORDS)
 
     by_word = Window.partitionBy("word").orderBy("week_no")
     levels = (
-        _frequency_steps(corpus, accepted)
+        _frequency_steps(corpus.select("doc", "text"), accepted)
         .groupBy("word", F.greatest("week_no", F.lit(1)).cast("int").alias("week_no"))
         .agg(F.sum("step").alias("step"))
         .withColumn("doc_freq", F.sum("step").over(by_word))
@@ -148,11 +149,7 @@ def _frequency_steps(corpus: DataFrame, accepted: DataFrame) -> DataFrame:
     """(word, week_no, step): changes of document frequency, with the corpus itself as week 0."""
     start = F.lit(0).cast("long").alias("week_no")
     changed_docs = checkpoint(accepted.select("doc").distinct())
-    later_weeks = (
-        Window.partitionBy("doc")
-        .orderBy(F.desc("week_no"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    later_weeks = rows_before(["doc"], F.desc("week_no"))
     next_reset = F.min(F.when(F.col("reset").isNotNull(), F.col("week_no"))).over(later_weeks)
     doc_weeks = (
         accepted.groupBy("doc", "week_no")
@@ -170,7 +167,7 @@ def _frequency_steps(corpus: DataFrame, accepted: DataFrame) -> DataFrame:
         .agg(F.min("week_no").alias("since"))
     )
     ends = F.stack(F.lit(2), "since", F.lit(1), "until", F.lit(-1)).alias("week_no", "step")
-    unchanged = document_frequency(lookup(corpus.select("doc", "text"), changed_docs, "doc", "anti"))
+    unchanged = document_frequency(lookup(corpus, changed_docs, "doc", "anti"))
     return (
         spans.select("word", ends)
         .dropna(subset="week_no")

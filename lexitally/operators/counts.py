@@ -49,7 +49,9 @@ def folded_word_count(corpus: DataFrame) -> DataFrame:
             best_by("word", "form_count").alias("usual_form"),
         )
     )
-    both = forms.join(reach, "folded").where(F.col("folded") != "")
+    # Both sides have the same keys. Any other join would pass the filter down into `forms`, which
+    # would then fold every single occurrence.
+    both = forms.join(reach, "folded", "full").where(F.col("folded") != "")
     return both.select("folded", "occurrences", "doc_freq", "forms", "usual_form")
 
 

@@ -60,8 +60,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _forms_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbor has no other neighbor."""
     ends = F.stack(F.lit(2), "high", F.lit(True), "low", F.lit(False)).alias("node", "is_high")
-    nodes = edges.select(ends).groupBy("node")
-    return nodes.agg((F.bool_or("is_high") & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
+    is_open = (F.bool_or("is_high") & (F.count("*") > 1)).alias("is_open")
+    return edges.select(ends).groupBy("node").agg(is_open).where("is_open").isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Joins that stay balanced when one word, document or folder holds a large share of the rows."""
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Literal
@@ -75,7 +76,7 @@ def joined_repeatedly(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame
     """For iterations: yield a function that inner-joins stored `rows` to a table by `key`.
 
     `rows` are salted as in `salted_join`, partitioned and cached once. Each join then moves only
-    the table, which must have one row per key.
+    the table, which must have one row per key. Results must be stored before the block ends.
     """
     spark = rows.sparkSession
     tasks = tasks_for(spark, rows.count() * _FIELD_BYTES * len(rows.columns))
@@ -83,13 +84,16 @@ def joined_repeatedly(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame
     placed = salting.deal(rows).repartition(tasks, *salting.on).sortWithinPartitions("_slot")
 
     def join(table: DataFrame) -> DataFrame:
-        copies = salting.copy(table).repartition(tasks, *salting.on)
-        return placed.join(copies.hint("shuffle_hash"), salting.on).drop("_slot")
-
-    # Without stage numbers in their names, all iterations share one compiled and warmed-up class.
-    with session_settings(spark, {"spark.sql.codegen.useIdInClassName": "false"}), cached(placed):
-        # The planner relies on a cache's partitioning only once the cache is filled.
-        placed.count()
+        return placed.join(salting.copy(table).hint("shuffle_hash"), salting.on).drop("_slot")
+
+    settings = {
+        # Every iteration has the same known shape, so planning each stage anew gains nothing.
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": str(tasks),
+        # Without stage numbers in their names, iterations share their compiled, warmed-up code.
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+    with session_settings(spark, settings), cached(placed):
         yield join
 
 
@@ -102,7 +106,8 @@ class _Salting:
     def __init__(self, rows: DataFrame, keys: Sequence[str], tasks: int):
         self.on = ["_slot", *keys]
         self._key_hash = F.xxhash64(*keys).alias("_key_hash")
-        sizes = rows.select(self._key_hash).sample(_SAMPLE_SHARE, seed=0).groupBy("_key_hash").count()
+        sample = rows.select(self._key_hash).sample(_SAMPLE_SHARE, seed=0)
+        sizes = sample.groupBy("_key_hash").count()
         share = F.col("count") / sizes.select(F.sum("count")).scalar()
         pieces = F.ceil(share * _PIECES_PER_TASK * tasks).cast("int").alias("_pieces")
         # Only so many keys can each hold more than one piece: at most a few per task.
@@ -111,7 +116,9 @@ class _Salting:
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Put each row into one of its key's slots."""
-        return self._slotted(rows, F.pmod(F.hash(*rows.columns), "_pieces"))
+        # A floating-point sum can differ in its last bit when a lost task is run again.
+        stable = [name for name, kind in rows.dtypes if not re.search("float|double", kind)]
+        return self._slotted(rows, F.pmod(F.hash(*stable), "_pieces"))
 
     def copy(self, table: DataFrame) -> DataFrame:
         """Put each row into all of its key's slots."""

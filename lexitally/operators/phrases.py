@@ -6,11 +6,12 @@ stands. A phrase is known by its length and id, and its id is drawn from those o
 a row is as small for a copied page as for two words.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import ngrams, words
 from lexitally.operators.joins import lookup
+from lexitally.operators.ordering import rows_before
 from lexitally.operators.tokenize import named_rows, tokens_in_context
 from lexitally.sources.scratch import checkpoint, materialize
 
@@ -75,7 +76,7 @@ def _prefer(spans: DataFrame, others: DataFrame) -> DataFrame:
 def _outermost(longest: DataFrame) -> DataFrame:
     """(length, doc_freq, line_id, start): one place of each phrase that no span reaches around."""
     end = F.col("start") + F.col("length")
-    earlier = Window.partitionBy("line_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = rows_before(["line_id"], "start")
     return (
         longest.withColumn("enclosed", F.max(end).over(earlier) >= end)
         .groupBy(*_PHRASE)

@@ -73,7 +73,8 @@ def term_counts(lines: DataFrame, keys: Sequence[str], terms: Terms = words) ->
 
 def _gather(lines: DataFrame, keys: Sequence[str], terms: Terms) -> tuple[DataFrame, DataFrame]:
     """Rows (*keys, terms) for the groups within the size limit, and the lines of all others."""
-    short_lines, long_lines = _split_by_size(lines.select(*keys, "text"), keys)
+    lines = lines.select(*keys, "text").where(F.col("text").isNotNull())
+    short_lines, long_lines = _split_by_size(lines, keys)
     all_terms = F.flatten(F.transform(F.collect_list("text"), terms))
     return short_lines.groupBy(*keys).agg(all_terms.alias("terms")), long_lines
 

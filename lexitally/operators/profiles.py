@@ -53,7 +53,7 @@ def corpus_summary(documents: DataFrame, first: str = "lang", second: str = "sou
             (F.col("postings") == 1).cast("int").alias("single_doc_words"),
         )
     )
-    total_even_if_empty = documents.sparkSession.range(0, 1, 1, 1).select(F.lit("all").alias("grain"))
+    total_even_if_empty = documents.sparkSession.sql("SELECT 'all' AS grain")
     measures = ["doc_count", "occurrences", "vocabulary", "postings", "single_doc_words"]
     return (
         sizes.unionByName(vocabularies, allowMissingColumns=True)

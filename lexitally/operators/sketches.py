@@ -5,18 +5,19 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.text import distinct_words, words
 from lexitally.operators.counts import document_frequency
-from lexitally.operators.joins import lookup
 from lexitally.operators.postings import Layout
 from lexitally.operators.profiles import grain
 from lexitally.operators.ranking import TOP_WORDS, top_k
 from lexitally.operators.tokenize import named_rows, tokens
 from lexitally.operators.trends import dated_rows
-from lexitally.sources.scratch import checkpoint
 
 # A count-min estimate exceeds the truth by over T/10000 with a chance below (10000/width)^depth.
 COUNT_MIN_DEPTH = 4
 COUNT_MIN_WIDTH = 1 << 17
 
+# A count expected to reach this falls to half of it only by five standard deviations.
+_LEAST_PILOT_CUTOFF = 100
+
 
 def _union_estimate() -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg("sketch"))
@@ -94,9 +95,9 @@ def approx_top_words(
     """(word, doc_freq_estimate): the top `k` of a corpus with one row per document, quickly.
 
     A random pilot of documents nominates words, and one pass over all documents counts only
-    those, so the vocabulary is never shuffled. The counts are exact; a leading word is missed
-    with a chance below one in a million. If the pilot cannot promise that, it is enlarged, up to
-    a plain count of every word.
+    those, so the vocabulary is never shuffled. The counts are exact, and a word clearly above the
+    cutoff is all but sure to be nominated. A pilot too small to promise that is enlarged, up to a
+    plain count of every word.
     """
     held = named_rows(documents).select(F.explode(distinct_words("text")).alias("word"))
     draw = F.xxhash64("doc", F.lit(seed)) / 2.0**64 + 0.5
@@ -104,20 +105,20 @@ def approx_top_words(
     while fraction <= 0.5:
         nominees = _nominees(documents.where(draw < fraction), k)
         if nominees is not None:
-            held = lookup(held, nominees, "word", "semi")
+            held = held.where(F.col("word").isin(nominees))
             break
         fraction *= 10
     counts = held.groupBy("word").agg(F.count("*").alias("doc_freq_estimate"))
     return top_k(counts, k, "doc_freq_estimate")
 
 
-def _nominees(pilot: DataFrame, k: int) -> DataFrame | None:
-    """The pilot's best 10k words, if any word left out has under half of a solid cutoff."""
-    least_cutoff = 100
-    best = checkpoint(top_k(document_frequency(pilot, layout=Layout.ONE_ROW), 10 * k))
-    counts = sorted((row.doc_freq for row in best.select("doc_freq").collect()), reverse=True)
-    counts += [0] * (10 * k - len(counts))
-    return best.select("word") if counts[k - 1] >= max(least_cutoff, 2 * counts[-1]) else None
+def _nominees(pilot: DataFrame, k: int) -> list[str] | None:
+    """The words with over half of the pilot's cutoff; None if that is too low or they too many."""
+    most = 10 * k
+    best = top_k(document_frequency(pilot, layout=Layout.ONE_ROW), most).collect()
+    cutoff = best[k - 1].doc_freq if len(best) >= k else 0
+    nominees = [row.word for row in best if 2 * row.doc_freq > cutoff]
+    return nominees if cutoff >= _LEAST_PILOT_CUTOFF and len(nominees) < most else None
 
 
 def update_frequent_words(summary: DataFrame, lines: DataFrame, counters: int) -> DataFrame:

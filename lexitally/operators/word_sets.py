@@ -2,14 +2,16 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.operators.joins import lookup
-from lexitally.operators.ordering import number_rows
-from lexitally.session import shuffle_partitions
+from lexitally.operators.ordering import number_rows, rows_before
+from lexitally.session import tasks_for
 from lexitally.sources.scratch import checkpoint, materialize
 
+_TAIL_BYTES = 256
+
 
 def frequent_word_sets(pairs: DataFrame, min_docs: int, max_size: int = 5) -> DataFrame:
     """(word_set, set_size, doc_freq) for sets of 2 to `max_size` words in `min_docs` documents.
@@ -23,7 +25,11 @@ def frequent_word_sets(pairs: DataFrame, min_docs: int, max_size: int = 5) -> Da
     """
     pairs = materialize(pairs)
     frequent_words = pairs.groupBy("word").count().where(F.col("count") >= min_docs)
-    items = checkpoint(number_rows(frequent_words, [], ["count", "word"], "item").drop("count"))
+    items = checkpoint(number_rows(frequent_words, [], ["count", "word"], "item"))
+    # Tails are small but multiply, so they get more tasks than their own size would suggest.
+    frequent_pairs = items.agg(F.sum("count")).collect()[0][0] or 0
+    tasks = tasks_for(pairs.sparkSession, frequent_pairs * _TAIL_BYTES)
+    items = items.drop("count")
     baskets = (
         lookup(pairs, items, "word")
         .groupBy("doc")
@@ -32,10 +38,10 @@ def frequent_word_sets(pairs: DataFrame, min_docs: int, max_size: int = 5) -> Da
         .agg(F.count("*").alias("docs"))
     )
     sets = items.select(F.col("item").alias("set_id"), F.array("word").alias("words"))
-    tails = _steps(_spread(baskets)).withColumnRenamed("item", "set_id")
+    tails = _steps(_spread(baskets, tasks)).withColumnRenamed("item", "set_id")
     found = [_frequent_extensions(tails, sets, items, min_docs)]
     while len(found) + 1 < max_size and not found[-1].isEmpty():
-        tails = _spread(_next_tails(tails, found[-1]))
+        tails = _spread(_next_tails(tails, found[-1]), tasks)
         sets = found[-1].select(F.col("grown_id").alias("set_id"), "words")
         found.append(_frequent_extensions(tails, sets, items, min_docs))
     return reduce(DataFrame.unionByName, found).select(
@@ -45,9 +51,8 @@ def frequent_word_sets(pairs: DataFrame, min_docs: int, max_size: int = 5) -> Da
     )
 
 
-def _spread(tails: DataFrame) -> DataFrame:
-    """Tails are small but multiply, so they get more tasks than their size would suggest."""
-    return checkpoint(tails.repartition(shuffle_partitions(tails.sparkSession), *tails.columns))
+def _spread(tails: DataFrame, tasks: int) -> DataFrame:
+    return checkpoint(tails.repartition(tasks, *tails.columns))
 
 
 def _steps(tails: DataFrame) -> DataFrame:
@@ -82,8 +87,8 @@ def _frequent_extensions(
 
 def _next_tails(tails: DataFrame, grown: DataFrame) -> DataFrame:
     """(set_id, tail, docs) of the grown sets: what follows the new word and is itself frequent."""
-    later = Window.partitionBy("set_id").orderBy(F.desc("item")).rowsBetween(Window.unboundedPreceding, -1)
-    routes = grown.select("set_id", "item", "grown_id", F.collect_list("item").over(later).alias("open"))
+    later_items = F.collect_list("item").over(rows_before(["set_id"], F.desc("item")))
+    routes = grown.select("set_id", "item", "grown_id", later_items.alias("open"))
     tail = F.array_intersect("tail", "open").alias("tail")
     return (
         lookup(_steps(tails), routes.where(F.size("open") > 0), ["set_id", "item"])

@@ -8,7 +8,7 @@ from lexitally.operators.postings import held_words, postings
 from lexitally.plans.inputs import corpus_lines
 from lexitally.plans.sql_parts import LINES, POSTINGS
 from lexitally.sources.scratch import scratch_path
-from lexitally.sources.stored import save_index
+from lexitally.sources.stored import save_index, save_index_blocks
 from lexitally.sources.tables import read_table
 
 
@@ -36,7 +36,7 @@ WORD_DOC_COUNTS_SQL = f"WITH {LINES}, {POSTINGS} SELECT * FROM posting"
 def index_blocks(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """The index of `corpus_lines` in blocks of 128 documents, to be fetched by word."""
     blocks = index.index_blocks(held_words(corpus_lines(spark, tables_dir)))
-    return save_index(blocks, path or scratch_path(spark, "index-blocks"))
+    return save_index_blocks(blocks, path or scratch_path(spark, "index-blocks"))
 
 
 INDEX_BLOCKS_SQL = f"""

@@ -11,7 +11,7 @@ from lexitally.sources.tables import read_table
 
 
 def all_words_search(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Store the index and find, per saved search, the documents with all its words and no barred."""
+    """Store the index and find the documents with all wanted and no barred words of each search."""
     index = word_doc_counts(spark, tables_dir, path)
     return search.all_words_search(index, read_table(spark, tables_dir, "saved_searches"))
 

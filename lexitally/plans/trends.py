@@ -34,7 +34,7 @@ WEEKLY_TOP_WORD_MOVES_SQL = f"""
 WITH {LINES},
 placed AS (
   SELECT week_start, word, count(DISTINCT doc) AS doc_freq,
-         row_number() OVER (PARTITION BY week_start ORDER BY count(DISTINCT doc) DESC, word) AS place
+         row_number() OVER (PARTITION BY week_start ORDER BY doc_freq DESC, word) AS place
   FROM occurrence WHERE doc IS NOT NULL AND week_start IS NOT NULL GROUP BY week_start, word)
 SELECT now.week_start, now.place, now.word, now.doc_freq, earlier.place AS previous_place
 FROM placed now

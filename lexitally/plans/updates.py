@@ -17,7 +17,8 @@ written AS (
 
 _FINAL_PAIRS = """final AS (
   SELECT DISTINCT word, doc FROM written w WHERE NOT EXISTS (
-    SELECT 1 FROM accepted a WHERE a.doc = w.doc AND a.step > w.step AND change_kind <> 'append'))"""
+    SELECT 1 FROM accepted a
+    WHERE a.doc = w.doc AND a.step > w.step AND change_kind <> 'append'))"""
 
 
 def index_upsert(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:

@@ -32,6 +32,11 @@ def limit_bytes(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run within this one machine's JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle can be spread over."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

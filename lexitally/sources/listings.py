@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexitally.functions.text import BYTE_ORDER_MARK
 from lexitally.sources.tables import MARK_SUCCESS
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-
 
 def _line(number: str) -> Column:
     """Built by hand, because the CSV writer would quote and escape some words."""
@@ -37,7 +36,8 @@ def write_tsv_per_group(
 def read_tsv(spark: SparkSession, path: str, number: str) -> DataFrame:
     """Read a listing as (line_no, word, `number`), counting lines through the files by name.
 
-    Lines are numbered within each file split, and only the splits' sizes are summed in order.
+    The lines are not shuffled. One scan sizes up the file splits, and a second one, which Spark
+    divides into the same tasks, adds each split's start to the order in which its lines are read.
     """
     split = ["file_name", "file_block_start"]
     lines = spark.read.text(path).select(
@@ -46,21 +46,23 @@ def read_tsv(spark: SparkSession, path: str, number: str) -> DataFrame:
         F.monotonically_increasing_id().alias("read_order"),
     )
     sizes = lines.groupBy(*split, "file_size").agg(
-        F.count("*").alias("lines"), F.sum(F.octet_length("value") + 1).alias("bytes")
+        F.count("*").alias("lines"),
+        F.min("read_order").alias("first_read"),
+        F.sum(F.octet_length("value") + 1).alias("bytes"),
     )
+    lines_before = F.sum("lines").over(Window.orderBy(*split)) - F.col("lines")
     unread_bytes = F.col("file_size") - F.sum("bytes").over(Window.partitionBy("file_name"))
+    # The text reader drops a leading U+FEFF, but in a listing that is part of the first word.
+    lacks_mark = unread_bytes == len(BYTE_ORDER_MARK.encode())
+    mark_dropped = lacks_mark & (F.col("file_block_start") == 0)
     splits = sizes.select(
-        *split,
-        (F.sum("lines").over(Window.orderBy(*split)) - F.col("lines")).alias("lines_before"),
-        # The text reader drops a leading U+FEFF, but in a listing that is part of the first word.
-        (unread_bytes == len(_BYTE_ORDER_MARK.encode())).alias("mark_dropped"),
+        *split, "first_read", lines_before.alias("lines_before"), mark_dropped.alias("mark_dropped")
     )
-    in_split = F.row_number().over(Window.partitionBy(*split).orderBy("read_order"))
-    numbered = lines.withColumn("in_split", in_split).join(splits, split)
-    starts_file = (F.col("file_block_start") == 0) & (F.col("in_split") == 1)
-    restored = F.when(F.col("mark_dropped") & starts_file, _BYTE_ORDER_MARK).otherwise("")
-    return numbered.select(
-        (F.col("lines_before") + F.col("in_split")).alias("line_no"),
+    in_split = F.col("read_order") - F.col("first_read")
+    restored = F.when(F.col("mark_dropped") & (in_split == 0), BYTE_ORDER_MARK).otherwise("")
+    # One short row per split is less than the plan of the scan itself holds.
+    return lines.join(F.broadcast(splits), split).select(
+        (F.col("lines_before") + in_split + 1).alias("line_no"),
         F.concat(restored, F.substring_index("value", "\t", 1)).alias("word"),
         F.substring_index("value", "\t", -1).cast("long").alias(number),
     )

@@ -28,6 +28,16 @@ def load_index(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def save_index_blocks(blocks: DataFrame, path: str) -> DataFrame:
+    """Store index blocks sorted across all files, so that a word lies in adjacent row groups."""
+    return save_table(blocks.orderBy("word", "block_no"), path)
+
+
+def fetch_blocks(spark: SparkSession, path: str, word: str, from_doc: str = "") -> DataFrame:
+    """One word's stored blocks that reach `from_doc`; the scan skips all other row groups."""
+    return load_index(spark, path).where((F.col("word") == word) & (F.col("last_doc") >= from_doc))
+
+
 def save_doc_freq(frequencies: DataFrame, path: str, format: TableFormat = "parquet") -> DataFrame:
     """Store (word, doc_freq) at the new path `path` and return the stored table.
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lexitally.session import session_settings
+from lexitally.session import is_local, session_settings
 from lexitally.sources.versioned import VersionedTable
 
 # Used where the session sets nothing else. RocksDB keeps state off the heap, so it can outgrow it.
@@ -68,7 +68,11 @@ class StreamJob(ABC):
         # Left alone, a file stream starts a task for every single file just to look up its size.
         cores = str(self._spark.sparkContext.defaultParallelism)
         defaults = {**state_settings, _LISTING_TASKS: cores}
-        return {key: self._spark.conf.get(key, value) for key, value in defaults.items()}
+        settings = {key: self._spark.conf.get(key, value) for key, value in defaults.items()}
+        if is_local(self._spark):
+            # Every partition commits a state store per batch; one machine needs only one per core.
+            settings["spark.sql.shuffle.partitions"] = cores
+        return settings
 
     def _launch(self, stream: DataFrame, **trigger) -> StreamingQuery:
         return (

@@ -103,7 +103,8 @@ class WindowTopWords(StreamJob):
             "line_id bigint, doc string, text string, written_at timestamp, arrived_at timestamp, "
             "reason string",
         )
-        self.table = self._open_table("panes", f"pane_no bigint, {_COUNTS_SCHEMA}", _sum_occurrences)
+        schema = f"pane_no bigint, {_COUNTS_SCHEMA}"
+        self.table = self._open_table("panes", schema, _sum_occurrences)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         delay = F.unix_micros("arrived_at") - F.unix_micros("written_at")
@@ -196,7 +197,8 @@ class SearchAlerts(StreamJob):
             .where(F.col("held") == F.col("required"))
             .select("search_id", "doc", "matched_at")
         )
-        self.table.append(batch_id, matches.join(self.table.read_unmerged(), matches.columns, "anti"))
+        raised = self.table.read_unmerged()
+        self.table.append(batch_id, matches.join(raised, matches.columns, "anti"))
 
 
 class HeavyHitters(StreamJob):
@@ -222,5 +224,5 @@ class HeavyHitters(StreamJob):
     def result(self) -> DataFrame:
         summary = self.table.read()
         total = summary.where(F.col("word").isNull()).select(F.sum("occurrences")).scalar()
-        heavy = summary.dropna(subset="word").where(F.col("occurrences") * 2 * self._one_in >= total)
-        return heavy.toDF("word", "occurrences_estimate")
+        is_heavy = F.col("word").isNotNull() & (F.col("occurrences") * 2 * self._one_in >= total)
+        return summary.where(is_heavy).toDF("word", "occurrences_estimate")

@@ -35,7 +35,8 @@ SCHEMAS = {
 
 WORDS = [
     *"The the, THE - ... null 007 a+b .* back\\slash \"quoted\" it's book look boo bok ok".split(),
-    *["a\x0bb", "no\xa0break", "e\u0301", "\xe9", "\uff21", "\U0001f33f", "\U0001f33fa", "end\u2028"],
+    *["a\x0bb", "no\xa0break", "é", "\xe9", "Ａ"],
+    *["\U0001f33f", "\U0001f33fa", "end "],
     *["ΟΔΟΣ", "İz", "\ufeffmark", "x" * 300, "x" * 299 + "y"],
     *(f"w{number}" for number in range(150)),
 ]

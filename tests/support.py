@@ -66,7 +66,7 @@ def _plain_type(kind: pa.DataType) -> pa.DataType:
 
 def _comparable(table: pa.Table) -> pa.Table:
     schema = pa.schema((field.name, _plain_type(field.type)) for field in table.schema)
-    keys = [f.name for f in schema if not (pa.types.is_floating(f.type) or pa.types.is_list(f.type))]
+    keys = [f.name for f in schema if f.type != pa.float64() and not pa.types.is_list(f.type)]
     return table.cast(schema).sort_by([(key, "ascending") for key in keys])
 
 

@@ -47,7 +47,8 @@ def test_ngrams_overlap_and_need_enough_words(spark):
 
 
 def test_fold_strips_only_outer_punctuation(spark):
-    forms = {'"It\'s,"': "it's", "(007)": "007", "E\u0301!": "e\u0301", "--": "", "A\u2028B.": "a\u2028b"}
+    forms = {'"It\'s,"': "it's", "(007)": "007", "--": ""}
+    forms |= {"É!": "é", "A B.": "a b"}
     assert _apply(spark, fold("value"), forms) == list(forms.values())
 
 

@@ -12,7 +12,6 @@ from lexitally.cli import main
 from lexitally.jobs.resumable import ensure_doc_freq, resume_top_words
 from lexitally.jobs.word_count import merge_count_outputs
 from lexitally.plans import rankings
-from lexitally.streaming.files import NewFilesWordCount
 from tests.support import corpus_of, frame_of, listing_text, rows, write_files
 
 FILES = {
@@ -82,10 +81,18 @@ def test_load_and_incremental_count(spark, source, output):
     assert rows(spark.read.parquet(f"{output}/lines")) == sorted(
         ("in", name, line) for name, text in FILES.items() for line in text.splitlines()
     )
-    for _ in range(2):
-        assert main(["count-new-files", source, f"{output}/totals"]) == 0
-    totals = rows(NewFilesWordCount(spark, f"{output}/totals").result())
-    assert "".join(f"{word}\t{n}\n" for word, n, _ in totals) == WORD_COUNTS
+    for run in ("first", "second"):
+        listing = f"{output}/{run}"
+        assert main(["count-new-files", source, f"{output}/totals", "--listing", listing]) == 0
+        assert listing_text(listing) == WORD_COUNTS
+
+
+def test_a_ready_made_query_runs_by_name(spark, odd_dir, output):
+    assert main(["query", "ranked_vocabulary", odd_dir, output]) == 0
+    result = rows(spark.read.parquet(f"{output}/result").select("line_no", "word", "doc_freq"))
+    assert listing_text(f"{output}/stored") == "".join(f"{word}\t{n}\n" for _, word, n in result)
+    assert main(["query", "ranked_vocabulary", odd_dir, output]) == 1
+    assert (main(["query", "unheard_of", odd_dir, output]), main(["query", "--help"])) == (1, 0)
 
 
 @pytest.mark.parametrize("job", [*RANKING_JOBS, "word-count", "load"])
@@ -97,7 +104,9 @@ def test_failures_exit_with_1_and_touch_nothing(source, output, tmp_path, job):
     assert (_names(tmp_path), listing_text(output)) == ({"in", "out"}, "mine")
 
 
-@pytest.mark.parametrize(("job", "option"), [("top-words", "--table"), ("top-words-via-index", "--index")])
+@pytest.mark.parametrize(
+    ("job", "option"), [("top-words", "--table"), ("top-words-via-index", "--index")]
+)
 def test_nothing_is_ranked_unless_storing_succeeds(source, output, tmp_path, job, option):
     assert main([job, source, output, option, source]) == 1
     # A damaged file, made up for the test.

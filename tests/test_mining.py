@@ -18,7 +18,9 @@ from tests.support import corpus_of, frame_of, ordered, rows
 @pytest.mark.parametrize("alphabet", ["ab", "abcd"])
 def test_frequent_phrases_among_many_overlapping_ones(spark, alphabet):
     rng = random.Random(8)
-    lines = [(f"d{rng.randrange(12)}", rng.choices(alphabet, k=rng.randrange(40))) for _ in range(40)]
+    lines = [
+        (f"d{rng.randrange(12)}", rng.choices(alphabet, k=rng.randrange(40))) for _ in range(40)
+    ]
     holders = defaultdict(set)
     for doc, words in lines:
         for start, end in combinations(range(len(words)), 2):
@@ -43,7 +45,7 @@ def test_word_sets_stop_at_their_largest_size_among_copies(spark):
     rng = random.Random(9)
     baskets = [rng.sample("abcdefghijkl", rng.randrange(9)) for _ in range(40)] + ["abcdefgh"] * 20
     counts = Counter(
-        chosen for held in baskets for size in range(2, 6) for chosen in combinations(sorted(held), size)
+        chosen for held in baskets for n in range(2, 6) for chosen in combinations(sorted(held), n)
     )
     corpus = corpus_of(spark, [(str(no), word) for no, held in enumerate(baskets) for word in held])
     assert rows(frequent_word_sets(held_words(corpus), 4)) == ordered(
@@ -86,9 +88,10 @@ def test_spelling_suggestions_count_each_candidate_once(spark):
     frequencies = {word: rng.choice([1, 1, 2, 5, 5, 9]) for word in spellings}
     long = "xy" * 1500
     frequencies |= {long: 6, long[1:]: 1, long + "y": 1, f"yx{long[2:]}": 1, f"{long[:-1]}z": 1}
+    common = sorted((-n, word) for word, n in frequencies.items() if n >= 5)
     expected = []
     for word in (word for word, n in frequencies.items() if n == 1):
-        fits = sorted((-n, w) for w, n in frequencies.items() if n >= 5 and _one_edit_apart(word, w))
+        fits = [(rank, other) for rank, other in common if _one_edit_apart(word, other)]
         if fits:
             expected.append((word, fits[0][1], -fits[0][0], len(fits)))
     found = spelling_suggestions(frame_of(spark, frequencies.items(), DOC_FREQ_SCHEMA))

@@ -26,7 +26,8 @@ def _planted_tables(mislabel_held_out: bool = False) -> dict[str, list[tuple]]:
         for _ in range(3):
             words = [f"{rng.choice([topic, topic, 'z'])}{rng.randrange(25)}" for _ in range(12)]
             texts.append((f"{topic}{number}", " ".join(words)))
-        labels.append((f"{topic}{number}", "h" if held_out and mislabel_held_out else topic, held_out))
+        label = "h" if held_out and mislabel_held_out else topic
+        labels.append((f"{topic}{number}", label, held_out))
     lines = [(no, "folder", doc, 0, text, START, START) for no, (doc, text) in enumerate(texts)]
     return {"corpus_lines": lines, "doc_topics": labels}
 
@@ -76,7 +77,7 @@ def test_latent_index_matches_a_dense_decomposition(spark, odd_dir, tmp_path):
     values = np.array([value for _, value in found])
     np.testing.assert_allclose(values, np.linalg.svd(matrix, compute_uv=False)[:10], rtol=0.01)
 
-    stored = [dict(rows(spark.read.parquet(str(tmp_path / name)))) for name in ("words", "documents")]
+    stored = [dict(rows(spark.read.parquet(f"{tmp_path}/{of}"))) for of in ("words", "documents")]
     assert [list(table) for table in stored] == [list(words), list(docs)]
     word_points, doc_points = (np.array(list(table.values())) for table in stored)
     np.testing.assert_allclose(word_points.T @ word_points, np.eye(10), atol=1e-6)
@@ -85,8 +86,13 @@ def test_latent_index_matches_a_dense_decomposition(spark, odd_dir, tmp_path):
 
 @pytest.mark.parametrize(
     "matrix",
-    [np.outer([1, 2, 3], [1, 1]), np.eye(40), np.repeat(np.tri(3, 50), 20, axis=0)],
-    ids=["rank one", "all equal", "copies"],
+    [
+        np.outer([1, 2, 3], [1, 1]),
+        np.eye(40),
+        np.repeat(np.tri(3, 50), 20, axis=0),
+        np.diag([1.03] + [1] * 999),
+    ],
+    ids=["rank one", "all equal", "copies", "one barely stands out"],
 )
 def test_svd_of_degenerate_matrices(spark, matrix):
     entries = [(row, col, float(value)) for (row, col), value in np.ndenumerate(matrix) if value]
@@ -109,7 +115,8 @@ def test_classifier_learns_from_training_labels_alone(spark, planted_dir, tmp_pa
 def test_classifier_on_held_out_sample_documents(spark):
     tables_dir = sample_tables("sf0.1")
     predicted = {doc: topic for doc, _, topic in rows(learning.topic_classifier(spark, tables_dir))}
-    truth = sql_rows("SELECT doc, topic FROM doc_topics WHERE held_out AND topic NOTNULL", tables_dir)
+    held_out = "SELECT doc, topic FROM doc_topics WHERE held_out AND topic IS NOT NULL"
+    truth = sql_rows(held_out, tables_dir)
     assert np.mean([predicted[doc] == topic for doc, topic in truth if doc in predicted]) >= 0.7
 
 
@@ -126,8 +133,10 @@ def test_clusters_recover_planted_topics(spark, planted_dir, tmp_path):
     del assigned["stranger"]
     assert _purity(assigned) >= 0.8
     assert rows(spark.read.parquet(str(tmp_path / "purity"))) == [(400, _purity(assigned))]
-    for cluster_no, _, word, *_ in rows(spark.read.parquet(f"{tmp_path}/keywords").where("place = 1")):
-        assert word == "unheard" or word[0] in {d[0] for d, no in assigned.items() if no == cluster_no}
+    headwords = spark.read.parquet(f"{tmp_path}/keywords").where("place = 1")
+    for cluster_no, _, word, *_ in rows(headwords):
+        topics = {doc[0] for doc, number in assigned.items() if number == cluster_no}
+        assert word == "unheard" or word[0] in topics
 
 
 def test_topic_model_recovers_planted_topics(spark, planted_dir):

@@ -1,25 +1,21 @@
 """Every ready-made query that has a SQL definition returns what that SQL returns."""
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
-from lexitally import plans
 from lexitally.plans import counts, rankings
+from lexitally.plans.catalog import all_queries
 from tests.support import assert_same_table, plan_of, run_sql, sample_tables
 
 
 def _defined_queries() -> list:
+    same_rows = {"top_words_via_index": "top_words", "top_words_via_doc_freq": "top_words"}
     found = []
-    for listed in pkgutil.iter_modules(plans.__path__):
-        module = importlib.import_module(f"{plans.__name__}.{listed.name}")
-        for constant, sql in vars(module).items():
-            if constant.endswith("_SQL"):
-                name = constant.removesuffix("_SQL").lower()
-                found.append(pytest.param(getattr(module, name), sql, id=name))
-    for variant in (rankings.top_words_via_index, rankings.top_words_via_doc_freq):
-        found.append(pytest.param(variant, rankings.TOP_WORDS_SQL, id=variant.__name__))
+    for name, query in all_queries().items():
+        constant = f"{same_rows.get(name, name).upper()}_SQL"
+        if sql := getattr(inspect.getmodule(query), constant, None):
+            found.append(pytest.param(query, sql, id=name))
     return found
 
 

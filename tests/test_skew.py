@@ -95,12 +95,18 @@ def test_pages_are_full_and_in_order_across_ranges(skewed, uncoalesced):
 
 @pytest.mark.parametrize(
     "limits",
-    [{}, {DOCUMENT_LIMIT: "200"}, {DOCUMENT_LIMIT: "0"}, {DOCUMENT_LIMIT: "0", BROADCAST_LIMIT: "0"}],
+    [
+        {},
+        {DOCUMENT_LIMIT: "200"},
+        {DOCUMENT_LIMIT: "0"},
+        {DOCUMENT_LIMIT: "0", BROADCAST_LIMIT: "0"},
+    ],
     ids=["all short", "some long", "all long", "too many long"],
 )
 def test_postings_do_not_depend_on_which_documents_count_as_long(spark, limits):
     lines = [(line[2], line[4]) for line in odd_lines(random.Random(1), 200)]
-    expected = Counter((w, doc) for doc, text in lines if doc is not None for w in split_words(text))
+    named = [(doc, text) for doc, text in lines if doc is not None]
+    expected = Counter((word, doc) for doc, text in named for word in split_words(text))
     corpus = corpus_of(spark, lines)
     with session_settings(spark, limits):
         assert rows(postings(corpus)) == ordered((*pair, n) for pair, n in expected.items())

@@ -3,15 +3,17 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lexitally import load_doc_freq, load_index, read_tsv, save_doc_freq, save_index, write_tsv
+from lexitally.operators.index import index_blocks
 from lexitally.session import session_settings
 from lexitally.sources.listings import write_tsv_per_group
 from lexitally.sources.scratch import CHECKPOINT_SETTING, scratch_path
-from lexitally.sources.stored import DOC_FREQ_SCHEMA
+from lexitally.sources.stored import DOC_FREQ_SCHEMA, fetch_blocks, save_index_blocks
 from lexitally.sources.tables import read_table
 from lexitally.sources.versioned import VersionedTable
 from tests.support import frame_of, listing_text, plan_of, rows, write_files
@@ -38,7 +40,7 @@ def test_each_group_gets_its_own_ordered_listing(spark, tmp_path):
     data = [(group, f"w{n}", n * 37 % 50) for n in range(50) for group in ("x", "y z", "b", "c")]
     frame = frame_of(spark, data, f"folder string, {DOC_FREQ_SCHEMA}")
     write_tsv_per_group(frame, str(tmp_path / "out"), "folder", "doc_freq", ["doc_freq"])
-    expected = "".join(f"w{n}\t{n * 37 % 50}\n" for n in sorted(range(50), key=lambda n: n * 37 % 50))
+    expected = "".join(f"{word}\t{n}\n" for n, word in sorted({(n, word) for _, word, n in data}))
     for group in ("x", "y z", "b", "c"):
         assert listing_text(tmp_path / "out" / f"folder={group}") == expected
 
@@ -77,6 +79,20 @@ def test_one_word_is_fetched_from_an_index_by_a_pushed_filter(spark, tmp_path):
         save_index(index, path)
 
 
+def test_a_words_blocks_lie_together_and_can_be_skipped(spark, tmp_path):
+    path = str(tmp_path / "blocks")
+    pairs = [(f"w{word}", f"d{doc}") for word in range(200) for doc in range(5)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        save_index_blocks(index_blocks(frame_of(spark, pairs, "word string, doc string"), 2), path)
+    assert rows(fetch_blocks(spark, path, "w77", from_doc="d3")) == [
+        ("w77", 2, "d2", "d3", ["d2", "d3"]),
+        ("w77", 3, "d4", "d4", ["d4"]),
+    ]
+    footers = [pq.read_metadata(file) for file in Path(path).glob("part-*")]
+    ranges = [footer.row_group(0).column(0).statistics for footer in footers]
+    assert sum(words.min <= "w77" <= words.max for words in ranges) <= 2 < len(ranges)
+
+
 def test_only_a_table_with_too_few_row_groups_is_spread(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     spark.range(0, 999, 1, 1).write.parquet(str(tmp_path / "few.parquet"))

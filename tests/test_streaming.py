@@ -19,7 +19,10 @@ from tests.odd_tables import SCHEMAS, odd_changes, odd_lines
 from tests.support import arrow_table, frame_of, ordered, rows, split_words, write_files
 
 LINES = odd_lines(random.Random(4), 300)
-DISTINCT_LINES = [(id, doc, split_words(text), *times) for id, _, doc, _, text, *times in set(LINES)]
+DISTINCT_LINES = [
+    (line_id, doc, split_words(text), written, arrived)
+    for line_id, _, doc, _, text, written, arrived in set(LINES)
+]
 
 
 def _forget_last_commit(job_path: Path) -> None:
@@ -134,7 +137,8 @@ class TestWatchedFolders:
     @staticmethod
     def deliver_twice(spark, tmp_path, first_job, second_job):
         inbox = tmp_path / "in"
-        write_files(inbox, {"x/a b%20.txt": "red red fox", "x/old/n": "no", "_new/n": "no", "n": "no"})
+        skipped = dict.fromkeys(["x/old/n", "_new/n", "n"], "no")
+        write_files(inbox, {"x/a b%20.txt": "red red fox", **skipped})
         first_job.catch_up(watch_files(spark, f"{inbox}/*/"))
         _forget_last_commit(tmp_path / "job")
         write_files(inbox, {"y/a b%20.txt": "red owl", "y/aged": "owl", "y/.hidden": "no"})
@@ -154,7 +158,8 @@ class TestWatchedFolders:
         first, second = date(2025, 3, 3), date(2025, 3, 10)
         totals = self.deliver_twice(spark, tmp_path, *jobs)
         assert totals == [("fox", 1, first), ("owl", 2, second), ("red", 3, second)]
-        counted = [(path.split("/in/")[1], week) for path, week in rows(jobs[1].counted_files.read())]
+        recorded = rows(jobs[1].counted_files.read())
+        counted = [(path.split("/in/")[1], week) for path, week in recorded]
         assert counted == [("x/a b%20.txt", first), ("y/a b%20.txt", second), ("y/aged", second)]
 
     def test_a_running_job_can_be_read(self, spark, tmp_path):
