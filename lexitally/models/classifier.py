@@ -58,7 +58,7 @@ def predict_topics(stored_postings: DataFrame, docs: DataFrame, model_path: str)
     topics = _topics_by_size(spark.read.parquet(f"{model_path}/topics"))
     scores = _doubles(F.sum(F.col("occurrences") * F.col("weights")[i]) for i in range(len(topics)))
     choices = (
-        lookup(stored_postings, spark.read.parquet(f"{model_path}/weights"), "word")
+        lookup(stored_postings, spark.read.parquet(f"{model_path}/weights"), "word", stored=True)
         .groupBy("doc")
         .agg(scores.alias("scores"))
         .select("doc", (F.array_position("scores", F.array_max("scores")) - 1).alias("choice"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lexitally.models.dense import or_zeros, times
 from lexitally.models.svd import Decomposition, project, truncated_svd
-from lexitally.models.weights import TermMatrix
+from lexitally.models.weights import TermMatrix, vector_length
 from lexitally.sources.scratch import checkpoint
 
 
@@ -51,9 +51,7 @@ def latent_space(matrix: TermMatrix, dimensions: int = 10, tolerance: float = 0.
     leaves U and S exactly as they are and makes every step far smaller.
     """
     entries = matrix.entries
-    shared = entries.where(F.col("doc_freq") > 1).select("doc_id", "word_id", "weight")
-    own = entries.where(F.col("doc_freq") == 1).groupBy("doc_id").agg(
-        F.min("word_id"), F.sqrt(F.sum(F.col("weight") * F.col("weight")))
-    )
+    shared = entries.where("doc_freq > 1").select("doc_id", "word_id", "weight")
+    own = entries.where("doc_freq = 1").groupBy("doc_id").agg(F.min("word_id"), vector_length())
     folded = shared.union(checkpoint(own)).toDF("row_id", "col_id", "weight")
     return LatentSpace(matrix, truncated_svd(folded, dimensions, tolerance))

@@ -1,4 +1,10 @@
-"""Documents on related subjects, by the cosine of their TF-IDF vectors."""
+"""Documents on related subjects, by the cosine of their TF-IDF vectors.
+
+This is an approximate nearest-neighbor search whose work is linear in the index. A word's
+*champions* are the documents in which it weighs most. A document meets the champions of its
+heaviest words, its *probes*. The few that it has most in common with, its *shortlist*, are then
+compared with it on all their words.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,58 +12,77 @@ from pyspark.sql import functions as F
 from lexitally.models.weights import TermMatrix
 from lexitally.operators.joins import lookup
 from lexitally.operators.ranking import top_per_group
+from lexitally.sources.scratch import checkpoint, materialize
+
+_PROBES = 64
+_CHAMPIONS = 8
+_WIDENING = 3
 
 
 def similar_documents(
-    matrix: TermMatrix, k: int = 5, probes: int = 64, champions: int = 8, shortlist: int = 6
+    matrix: TermMatrix, k: int = 5, min_quality: float = 0.83, audited: int = 64
 ) -> DataFrame:
     """(doc, similar_doc, similarity): up to `k` close documents each, with their true cosines.
 
-    This is an approximate nearest-neighbor search whose work is linear in the index. A word's
-    `champions` are the documents in which it weighs most. A document meets the champions of its
-    `probes` heaviest words, and the `shortlist` that it has most in common with are then compared
-    with it on all their words.
+    The search checks itself: `audited` random documents are compared with all others, and it is
+    widened until their similarities reach `min_quality` of the sum of their true best.
     """
-    shared = matrix.entries.where(F.col("doc_freq") > 1).drop("doc_freq")
-    candidates = _shortlists(shared, probes, champions, max(shortlist, k))
+    if min_quality >= 1:
+        raise ValueError("min_quality must be below 1")
+    entries = matrix.entries.where(F.col("doc_freq") > 1).drop("doc_freq")
+    # Ids are hashes, so the smallest are a random choice.
+    audit = checkpoint(matrix.docs.select("doc_id").orderBy("doc_id").limit(audited))
 
-    both_ways = F.stack(F.lit(2), "doc_id", "other_id", "other_id", "doc_id")
-    offers = (
-        _cosines(candidates, shared)
-        .select(both_ways.alias("doc_id", "other_id"), "similarity")
-        .dropDuplicates(["doc_id", "other_id"])
-    )
-    best = top_per_group(offers, ["doc_id"], [F.desc("similarity"), "other_id"], k)
-    names = matrix.docs.select("doc", "doc_id")
-    named = lookup(best.join(names, "doc_id"), names.toDF("similar_doc", "other_id"), "other_id")
+    def audited_total(neighbors: DataFrame) -> float:
+        total = lookup(neighbors, audit, "doc_id", "semi", stored=True).agg(F.sum("similarity"))
+        return total.collect()[0][0] or 0.0
+
+    audit_entries = lookup(entries, audit, "doc_id", "semi", stored=True)
+    exact = _closest(_inner_products(lookup(_as_other(entries), audit_entries, "word_id")), k)
+    wanted = min_quality * audited_total(exact)
+
+    breadth = 1
+    while audited_total(best := materialize(_search(entries, k, breadth))) < wanted:
+        breadth *= _WIDENING
+
+    others = matrix.docs.toDF("similar_doc", "other_id")
+    named = lookup(best.join(matrix.docs, "doc_id"), others, "other_id", stored=True)
     return named.select("doc", "similar_doc", "similarity")
 
 
-def _shortlists(entries: DataFrame, probes: int, champions: int, shortlist: int) -> DataFrame:
-    heaviest = top_per_group(entries, ["doc_id"], [F.desc("weight"), "word_id"], probes)
-    leaders = top_per_group(entries, ["word_id"], [F.desc("weight"), "doc_id"], champions)
-    met = (
-        lookup(heaviest.drop("place"), _as_other(leaders), "word_id")
-        .where(F.col("doc_id") != F.col("other_id"))
-        .groupBy("doc_id", "other_id")
-        .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("overlap"))
+def _search(entries: DataFrame, k: int, breadth: int) -> DataFrame:
+    probes = _heaviest(entries, "doc_id", "word_id", breadth * _PROBES)
+    champions = _heaviest(entries, "word_id", "doc_id", breadth * _CHAMPIONS)
+    met = _inner_products(lookup(probes, _as_other(champions), "word_id"))
+    shortlists = _closest(met, breadth * (k + 1)).drop("similarity")
+    # A document's own words are looked up in the others, so a huge one on every shortlist costs no
+    # more than any other.
+    cosines = _inner_products(
+        lookup(entries, shortlists, "doc_id").join(
+            _as_other(entries).hint("shuffle_hash"), ["other_id", "word_id"]
+        )
     )
-    best = top_per_group(met, ["doc_id"], [F.desc("overlap"), "other_id"], shortlist)
-    return best.select("doc_id", "other_id")
+    both_ways = F.stack(F.lit(2), "doc_id", "other_id", "other_id", "doc_id")
+    offers = cosines.select(both_ways.alias("doc_id", "other_id"), "similarity")
+    return _closest(offers.dropDuplicates(["doc_id", "other_id"]), k)
 
 
-def _cosines(shortlists: DataFrame, entries: DataFrame) -> DataFrame:
-    """Look each document's own words up in the documents on its shortlist.
+def _heaviest(entries: DataFrame, of: str, among: str, count: int) -> DataFrame:
+    return top_per_group(entries, [of], [F.desc("weight"), among], count).drop("place")
 
-    A huge document that is on every shortlist thus costs no more than any other.
-    """
+
+def _inner_products(shared_words: DataFrame) -> DataFrame:
     return (
-        lookup(entries, shortlists, "doc_id")
-        .join(_as_other(entries).hint("shuffle_hash"), ["other_id", "word_id"])
+        shared_words.where(F.col("doc_id") != F.col("other_id"))
         .groupBy("doc_id", "other_id")
         .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("similarity"))
     )
 
 
+def _closest(scored: DataFrame, count: int) -> DataFrame:
+    order = [F.desc("similarity"), "other_id"]
+    return top_per_group(scored, ["doc_id"], order, count).drop("place")
+
+
 def _as_other(entries: DataFrame) -> DataFrame:
-    return entries.select("word_id", "doc_id", "weight").toDF("word_id", "other_id", "other_weight")
+    return entries.withColumnsRenamed({"doc_id": "other_id", "weight": "other_weight"})

@@ -2,12 +2,13 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.operators.joins import lookup
 from lexitally.operators.keywords import word_rarity
-from lexitally.sources.scratch import materialize
+from lexitally.operators.tokenize import document_names
+from lexitally.sources.scratch import checkpoint, materialize
 
 
 class TermMatrix(NamedTuple):
@@ -15,7 +16,7 @@ class TermMatrix(NamedTuple):
 
     # (doc_id, word_id, doc_freq, weight) for every non-zero weight.
     entries: DataFrame
-    # (doc, doc_id, size) for every document with a word; `size` counts its entries.
+    # (doc, doc_id) for every document with a word.
     docs: DataFrame
     # (word, word_id) for every word.
     words: DataFrame
@@ -28,19 +29,24 @@ def term_matrix(
 
     Words in fewer than `min_doc_freq` documents get no weight.
     """
-    rarity = materialize(word_rarity(stored_postings))
+    docs = checkpoint(document_names(stored_postings).withColumn("doc_id", F.xxhash64("doc")))
+    rarity = checkpoint(word_rarity(stored_postings, docs.count()))
+    telling = rarity.where((F.col("doc_freq") >= min_doc_freq) & (F.col("idf") > 0))
     amount = 1 + F.ln("occurrences") if damped else F.col("occurrences")
-    weight = F.when(F.col("doc_freq") >= min_doc_freq, amount * F.col("idf")).otherwise(0.0)
-    weighted = lookup(stored_postings, rarity, "word").withColumn("weight", weight)
-    docs = materialize(
-        weighted.groupBy("doc").agg(
+    word_id = F.xxhash64("word").alias("word_id")
+    weighted = materialize(
+        lookup(stored_postings, telling, "word", stored=True).select(
             F.xxhash64("doc").alias("doc_id"),
-            F.count_if(F.col("weight") > 0).alias("size"),
-            F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"),
+            word_id,
+            "doc_freq",
+            (amount * F.col("idf")).alias("weight"),
         )
     )
-    word_id = F.xxhash64("word").alias("word_id")
-    entries = lookup(weighted.where(F.col("weight") > 0), docs.drop("size"), "doc").select(
-        "doc_id", word_id, "doc_freq", (F.col("weight") / F.col("norm")).alias("weight")
-    )
-    return TermMatrix(materialize(entries), docs.drop("norm"), rarity.select("word", word_id))
+    norms = weighted.groupBy("doc_id").agg(vector_length().alias("norm"))
+    scaled = lookup(weighted, norms, "doc_id").withColumn("weight", F.col("weight") / F.col("norm"))
+    return TermMatrix(materialize(scaled.drop("norm")), docs, rarity.select("word", word_id))
+
+
+def vector_length() -> Column:
+    """Aggregate: the Euclidean length of the weights."""
+    return F.sqrt(F.sum(F.col("weight") * F.col("weight")))

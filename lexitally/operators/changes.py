@@ -85,8 +85,8 @@ def _against_resets(entries: DataFrame) -> DataFrame:
     """Add the newest `reset` of the entry's document, and whether it has `changed` at all."""
     changed_docs = (
         entries.where(F.col("change_id").isNotNull())
-        .groupBy("doc", F.when(F.col("word").isNull(), _moment()).alias("reset"))
-        .count()
+        .select("doc", F.when(F.col("word").isNull(), _moment()).alias("reset"))
+        .distinct()
         .groupBy("doc")
         .agg(F.max("reset").alias("reset"), F.lit(True).alias("changed"))
     )
@@ -167,7 +167,7 @@ def _frequency_steps(corpus: DataFrame, accepted: DataFrame) -> DataFrame:
         .agg(F.min("week_no").alias("since"))
     )
     ends = F.stack(F.lit(2), "since", F.lit(1), "until", F.lit(-1)).alias("week_no", "step")
-    unchanged = document_frequency(lookup(corpus, changed_docs, "doc", "anti"))
+    unchanged = document_frequency(lookup(corpus, changed_docs, "doc", "anti", stored=True))
     return (
         spans.select("word", ends)
         .dropna(subset="week_no")

@@ -25,8 +25,9 @@ def word_centrality(lines: DataFrame, iterations: int = 20, damping: float = 0.8
         .withColumn("node", F.monotonically_increasing_id())
     )
     targets = nodes.select(F.col("word").alias("neighbor"), F.col("node").alias("target"))
+    senders = lookup(adjacent, nodes, "word", stored=True)
     links = materialize(
-        lookup(lookup(adjacent, nodes, "word"), targets, "neighbor").select(
+        lookup(senders, targets, "neighbor", stored=True).select(
             "node", "target", (F.col("together") / F.col("strength")).alias("share")
         )
     )
@@ -93,7 +94,7 @@ def document_links(
         .agg(F.sort_array(F.collect_list("doc")).alias("docs"))
         .select("docs")
     ).select("docs", F.posexplode("docs").alias("pos", "doc"))
-    rare_counts = holders.groupBy("doc").count()
+    rare_counts = checkpoint(holders.groupBy("doc").count())
     later_holders = F.slice("docs", F.col("pos") + 2, max_doc_freq)
     shared = (
         holders.select("doc", F.explode(later_holders).alias("other"))
@@ -102,7 +103,7 @@ def document_links(
         .where(F.col("shared") >= min_shared)
     )
     for end in ("doc", "other"):
-        sized = lookup(shared, rare_counts.toDF(end, "rare_words"), end)
+        sized = lookup(shared, rare_counts.toDF(end, "rare_words"), end, stored=True)
         enough = 100 * F.col("shared") >= min_percent * F.col("rare_words")
         shared = sized.where(enough).drop("rare_words")
     return shared.select("doc", "other")

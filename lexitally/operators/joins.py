@@ -26,15 +26,20 @@ _SAMPLE_SHARE = 0.02
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: JoinKind = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: JoinKind = "inner",
+    stored: bool = False,
 ) -> DataFrame:
     """Join `rows`, whose keys may be skewed, to `table`, which has few rows per key.
 
-    `table` is computed now and measured. Within the broadcast limit it is broadcast and `rows`
-    stay where they are; beyond it the two are joined by `salted_join`.
+    `table` is computed now, unless it is `stored` already, and measured. Within the broadcast limit
+    it is broadcast and `rows` stay where they are; beyond it the two are joined by `salted_join`.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    table = checkpoint(table)
+    if not stored:
+        table = checkpoint(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     return salted_join(rows, table, keys, how)

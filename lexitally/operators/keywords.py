@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from lexitally.functions.numeric import exact_product, score_key
 from lexitally.operators.joins import lookup
 from lexitally.operators.ranking import top_per_group
+from lexitally.operators.tokenize import document_names
 from lexitally.session import shuffle_partitions
 from lexitally.sources.scratch import checkpoint, materialize
 
 
-def word_rarity(stored_postings: DataFrame) -> DataFrame:
-    """(word, doc_freq, idf), where idf is ln(N / doc_freq) and N counts documents with words."""
-    documents = stored_postings.select(F.count_distinct("doc")).scalar()
+def word_rarity(stored_postings: DataFrame, documents: int) -> DataFrame:
+    """(word, doc_freq, idf), where idf is ln(`documents` / doc_freq)."""
     frequencies = stored_postings.groupBy("word").agg(F.count("*").alias("doc_freq"))
     return frequencies.withColumn("idf", F.ln(documents / F.col("doc_freq")))
 
@@ -20,7 +20,8 @@ def word_rarity(stored_postings: DataFrame) -> DataFrame:
 def document_keywords(postings: DataFrame, k: int = 10) -> DataFrame:
     """(doc, place, word, occurrences, score): each document's `k` best words by TF-IDF."""
     postings = materialize(postings)
-    weighted = lookup(postings, word_rarity(postings).select("word", "idf"), "word")
+    rarity = word_rarity(postings, document_names(postings).count())
+    weighted = lookup(postings, rarity.select("word", "idf"), "word")
     scored = weighted.withColumn("score", F.col("occurrences") * F.col("idf"))
     best = top_per_group(scored, ["doc"], [score_key("score", 6).desc(), "word"], k)
     return best.select("doc", "place", "word", "occurrences", "score")
@@ -69,13 +70,13 @@ def related_words(
     watched_in = checkpoint(lookup(pairs, frequencies.join(watched, "word", "semi"), "word"))
     alongside = lookup(pairs, watched_in.select("doc").distinct(), "doc", "semi")
     others = (
-        lookup(alongside, frequencies, "word")
+        lookup(alongside, frequencies, "word", stored=True)
         .select("doc", F.col("word").alias("related"), F.col("doc_freq").alias("related_freq"))
         # A huge document holds most watched words, so its rows are spread before they multiply.
         .repartition(shuffle_partitions(pairs.sparkSession), "related", "doc")
     )
     shared = (
-        lookup(others, watched_in, "doc")
+        lookup(others, watched_in, "doc", stored=True)
         .where(F.col("word") != F.col("related"))
         .groupBy("word", "related", (F.col("doc_freq") + F.col("related_freq")).alias("both_freqs"))
         .agg(F.count("*").alias("shared_docs"))

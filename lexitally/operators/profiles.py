@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.numeric import best_by
 from lexitally.functions.text import words
+from lexitally.operators.bitmaps import ItemBitmaps
 from lexitally.operators.counts import document_frequency, word_count
 from lexitally.operators.joins import lookup
 from lexitally.operators.postings import Layout, postings
@@ -137,36 +138,23 @@ def zipf_fit(lines: DataFrame) -> DataFrame:
 def folder_vocabulary_overlap(lines: DataFrame) -> DataFrame:
     """(folder_a, folder_b, shared_words, only_a, only_b, jaccard) for every two folders with words.
 
-    Words are first reduced to their set of folders, and words with the same set become one
-    weighted row. The result is the weighted product of that incidence matrix with itself; each
-    task sums its share of it before the shuffle, so no more than the result's size leaves a task.
+    The vocabularies are intersected as bitmaps, so a word that every folder has costs no more than
+    any other.
     """
     held = materialize(tokens(lines, "folder").distinct())
     folders = checkpoint(
         held.groupBy("folder")
         .agg(F.count("*").alias("size"))
-        .withColumn("no", F.row_number().over(Window.orderBy("folder")))
+        .withColumn("item", F.row_number().over(Window.orderBy("folder")) - 1)
     )
-    folder_sets = (
-        lookup(held, folders.select("folder", "no"), "folder")
-        .groupBy("word")
-        .agg(F.sort_array(F.collect_list("no")).alias("members"))
-        .groupBy("members")
-        .agg(F.count("*").alias("words"))
-    )
-    # A set of all folders that stands for no word gives folders that share nothing their row.
-    everyone = folders.select(
-        F.sequence(F.lit(1), F.max("no")).alias("members"), F.lit(0).alias("words")
-    )
-    later_members = F.slice("members", F.col("pos") + 2, F.size("members"))
+    members = lookup(held, folders.drop("size"), "folder", stored=True)
+    vocabulary = held.agg(F.approx_count_distinct("word")).collect()[0][0]
+    bitmaps = ItemBitmaps(members.withColumnRenamed("word", "member"), folders.count(), vocabulary)
     overlap = (
-        folder_sets.unionByName(everyone)
-        .select("*", F.posexplode("members").alias("pos", "no_a"))
-        .select("no_a", "words", F.explode(later_members).alias("no_b"))
-        .groupBy("no_a", "no_b")
-        .agg(F.sum("words").alias("shared_words"))
-        .join(folders.toDF("folder_a", "size_a", "no_a"), "no_a")
-        .join(folders.toDF("folder_b", "size_b", "no_b"), "no_b")
+        bitmaps.count_extensions(bitmaps.singletons(folders))
+        .withColumnRenamed("members", "shared_words")
+        .join(folders.toDF("folder_a", "size_a", "set_id"), "set_id")
+        .join(folders.toDF("folder_b", "size_b", "item"), "item")
     )
     shared = F.col("shared_words")
     return overlap.select(

@@ -77,8 +77,9 @@ def phrase_search(lines: DataFrame, searches: DataFrame) -> DataFrame:
         F.slice("line_words", F.col("pos") + 1, longest).alias("onward"),
     )
     return (
-        lookup(starts, phrases.withColumn("word", F.get("phrase", 0)), "word")
-        .where(F.slice("onward", 1, F.size("phrase")) == F.col("phrase"))
+        lookup(starts, phrases.withColumn("word", F.get("phrase", 0)), "word", stored=True)
+        # With plain equality the optimizer would cut `onward` for every word, to check it for null.
+        .where(F.slice("onward", 1, F.size("phrase")).eqNullSafe(F.col("phrase")))
         .select("search_id", "doc", "line_id", "pos")
         .distinct()
         .groupBy("search_id", "doc")

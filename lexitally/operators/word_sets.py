@@ -2,96 +2,57 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexitally.operators.bitmaps import ItemBitmaps
 from lexitally.operators.joins import lookup
-from lexitally.operators.ordering import number_rows, rows_before
-from lexitally.session import tasks_for
+from lexitally.operators.ordering import rows_before
+from lexitally.operators.tokenize import document_names
 from lexitally.sources.scratch import checkpoint, materialize
 
-_TAIL_BYTES = 256
-
 
 def frequent_word_sets(pairs: DataFrame, min_docs: int, max_size: int = 5) -> DataFrame:
     """(word_set, set_size, doc_freq) for sets of 2 to `max_size` words in `min_docs` documents.
 
     `pairs` are distinct (word, doc) rows, and `word_set` is the sorted words joined by spaces.
-
-    Sets grow by one word at a time. For each frequent set a document keeps a *tail*: its later
-    words that may still extend the set. Only frequent words enter a tail, rarest first, and a word
-    stays only while it extends the set frequently, so tails shrink at every size. Equal tails are
-    merged into one weighted row, and every count is combined on the map side.
+    With `min_docs` at a share s of all documents, the frequent words number at most 1/s times a
+    mean document's vocabulary, however large the corpus. Sets grow from them one word at a time,
+    rarest first, and a word is tried only while it has frequently extended the set's beginning.
     """
     pairs = materialize(pairs)
-    frequent_words = pairs.groupBy("word").count().where(F.col("count") >= min_docs)
-    items = checkpoint(number_rows(frequent_words, [], ["count", "word"], "item"))
-    # Tails are small but multiply, so they get more tasks than their own size would suggest.
-    frequent_pairs = items.agg(F.sum("count")).collect()[0][0] or 0
-    tasks = tasks_for(pairs.sparkSession, frequent_pairs * _TAIL_BYTES)
-    items = items.drop("count")
-    baskets = (
-        lookup(pairs, items, "word")
-        .groupBy("doc")
-        .agg(F.sort_array(F.collect_list("item")).alias("tail"))
-        .groupBy("tail")
-        .agg(F.count("*").alias("docs"))
+    item = (F.row_number().over(Window.orderBy("count", "word")) - 1).alias("item")
+    items = checkpoint(
+        pairs.groupBy("word").count().where(F.col("count") >= min_docs).select("word", item)
     )
-    sets = items.select(F.col("item").alias("set_id"), F.array("word").alias("words"))
-    tails = _steps(_spread(baskets, tasks)).withColumnRenamed("item", "set_id")
-    found = [_frequent_extensions(tails, sets, items, min_docs)]
-    while len(found) + 1 < max_size and not found[-1].isEmpty():
-        tails = _spread(_next_tails(tails, found[-1]), tasks)
-        sets = found[-1].select(F.col("grown_id").alias("set_id"), "words")
-        found.append(_frequent_extensions(tails, sets, items, min_docs))
+    held = lookup(pairs, items, "word", stored=True).withColumnRenamed("doc", "member")
+    bitmaps = ItemBitmaps(held, items.count(), document_names(pairs).count())
+
+    sets = bitmaps.singletons(items).withColumn("words", F.array("word"))
+    found = []
+    for _ in range(2, max_size + 1):
+        frequent = bitmaps.count_extensions(sets).where(F.col("members") >= min_docs)
+        found.append(materialize(_grow(sets, frequent, items)))
+        sets = found[-1].where(F.size("open") > 0)
     return reduce(DataFrame.unionByName, found).select(
         F.array_join(F.sort_array("words"), " ").alias("word_set"),
         F.size("words").alias("set_size"),
-        "doc_freq",
+        F.col("members").alias("doc_freq"),
     )
 
 
-def _spread(tails: DataFrame, tasks: int) -> DataFrame:
-    return checkpoint(tails.repartition(tasks, *tails.columns))
-
-
-def _steps(tails: DataFrame) -> DataFrame:
-    """One row per `item` of a tail, with what follows that item as its tail."""
-    rest = F.slice("tail", F.col("pos") + 2, F.size("tail"))
-    placed = tails.select("*", F.posexplode("tail").alias("pos", "item"))
-    return placed.withColumn("tail", rest).drop("pos")
-
-
-def _frequent_extensions(
-    tails: DataFrame, sets: DataFrame, items: DataFrame, min_docs: int
-) -> DataFrame:
-    """(set_id, item, grown_id, words, doc_freq): the frequent sets that are one word larger."""
-    frequent = (
-        tails.select("set_id", "docs", F.explode("tail").alias("item"))
-        .groupBy("set_id", "item")
-        .agg(F.sum("docs").alias("doc_freq"))
-        .where(F.col("doc_freq") >= min_docs)
-    )
-    return materialize(
-        frequent.join(sets, "set_id")
+def _grow(sets: DataFrame, frequent: DataFrame, items: DataFrame) -> DataFrame:
+    """The sets that are one word larger, each open to its later frequent siblings."""
+    later_siblings = F.collect_list("item").over(rows_before(["set_id"], F.desc("item")))
+    return (
+        frequent.withColumn("open", later_siblings)
+        .join(sets.select("set_id", "items", "words"), "set_id")
         .join(items, "item")
         .select(
-            "set_id",
-            "item",
-            F.monotonically_increasing_id().alias("grown_id"),
+            F.monotonically_increasing_id().alias("set_id"),
+            F.array_append("items", F.col("item")).alias("items"),
             F.array_append("words", F.col("word")).alias("words"),
-            "doc_freq",
+            "open",
+            "members",
         )
     )
-
-
-def _next_tails(tails: DataFrame, grown: DataFrame) -> DataFrame:
-    """(set_id, tail, docs) of the grown sets: what follows the new word and is itself frequent."""
-    later_items = F.collect_list("item").over(rows_before(["set_id"], F.desc("item")))
-    routes = grown.select("set_id", "item", "grown_id", later_items.alias("open"))
-    tail = F.array_intersect("tail", "open").alias("tail")
-    return (
-        lookup(_steps(tails), routes.where(F.size("open") > 0), ["set_id", "item"])
-        .groupBy(F.col("grown_id").alias("set_id"), tail)
-        .agg(F.sum("docs").alias("docs"))
-    )

@@ -185,13 +185,13 @@ class SearchAlerts(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         searched = self._required.select("word")
-        seen = lookup(tokens(batch, "doc", "arrived_at"), searched, "word", "semi")
+        seen = lookup(tokens(batch, "doc", "arrived_at"), searched, "word", "semi", stored=True)
         self._arrivals.append(batch_id, self._first_arrivals(seen))
 
         touched = self._arrivals.appended_after(batch_id - 1).select("doc").distinct()
         arrivals = lookup(self._arrivals.read_unmerged(), touched, "doc", "semi")
         matches = (
-            lookup(self._first_arrivals(arrivals), self._required, "word")
+            lookup(self._first_arrivals(arrivals), self._required, "word", stored=True)
             .groupBy("search_id", "required", "doc")
             .agg(F.count("*").alias("held"), F.max("arrived_at").alias("matched_at"))
             .where(F.col("held") == F.col("required"))

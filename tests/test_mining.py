@@ -41,7 +41,11 @@ def test_a_copied_page_is_one_phrase(spark):
     assert rows(frequent_phrases(corpus_of(spark, lines), 3)) == [(page, 700, 3)]
 
 
-def test_word_sets_stop_at_their_largest_size_among_copies(spark):
+@pytest.mark.parametrize("tiny_cells", [False, True])
+def test_word_sets_stop_at_their_largest_size_among_copies(spark, monkeypatch, tiny_cells):
+    if tiny_cells:
+        monkeypatch.setattr("lexitally.operators.bitmaps._BITS_PER_BLOCK", 16)
+        monkeypatch.setattr("lexitally.operators.bitmaps._CANDIDATES_PER_CHUNK", 50)
     rng = random.Random(9)
     baskets = [rng.sample("abcdefghijkl", rng.randrange(9)) for _ in range(40)] + ["abcdefgh"] * 20
     counts = Counter(

@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 
 from lexitally.models.embeddings import nearest_words
+from lexitally.models.similarity import similar_documents
 from lexitally.models.svd import truncated_svd
+from lexitally.models.weights import term_matrix
 from lexitally.plans import learning
-from lexitally.plans.indexes import WORD_DOC_COUNTS_SQL
+from lexitally.plans.indexes import WORD_DOC_COUNTS_SQL, word_doc_counts
 from tests.odd_tables import START, write_tables
 from tests.support import frame_of, rows, sample_tables, sql_rows
 
@@ -70,6 +72,15 @@ def test_similar_documents_have_true_cosines_close_to_the_best(spark, odd_dir, s
     assert similarities.sum() >= 0.8 * np.sort(cosines)[:, -5:].sum()
 
 
+def test_the_similarity_search_widens_until_it_is_good_enough(spark, planted_dir):
+    _, _, dense = _dense_matrix(planted_dir)
+    true_total = np.sort(dense @ dense.T - np.eye(len(dense)))[:, -5:].sum()
+    matrix = term_matrix(word_doc_counts(spark, planted_dir))
+    narrow, wide = (similar_documents(matrix, min_quality=q, audited=999) for q in (0, 0.995))
+    totals = [sum(row[2] for row in rows(found)) for found in (narrow, wide)]
+    assert totals[0] < 0.995 * true_total <= totals[1]
+
+
 def test_latent_index_matches_a_dense_decomposition(spark, odd_dir, tmp_path):
     docs, words, matrix = _dense_matrix(odd_dir)
     found = rows(learning.latent_semantic_index(spark, odd_dir, str(tmp_path)))
