@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.operators import changes as feed
+from lexitally.operators.joins import lookup
 from lexitally.operators.postings import postings
+from lexitally.operators.tokenize import document_names
 from lexitally.sources.scratch import checkpoint
 from lexitally.sources.stored import DOC_FREQ_SCHEMA
 from lexitally.sources.versioned import VersionedTable
@@ -51,6 +53,12 @@ class ChangingIndex:
         earlier, added = self.entries.read(as_of=version), self.entries.appended_after(version)
         return feed.pair_history(earlier, added)
 
+    def differences_from(self, version: int) -> DataFrame:
+        """The gained and lost pairs of `compared_with`, found among the changed documents alone."""
+        added = self.entries.appended_after(version)
+        earlier = lookup(self.entries.read(as_of=version), document_names(added), "doc", "semi")
+        return feed.pair_history(earlier, added).where(F.col("held_before") != F.col("held_now"))
+
 
 def _unseen(changes: DataFrame, table: VersionedTable) -> DataFrame:
     seen = table.read_unmerged().select("change_id").dropna().distinct()
@@ -72,7 +80,7 @@ class FrequencyTable:
             pairs = index.postings().select("word", F.lit(1).alias("doc_freq"))
             self.frequencies.replace(target, _net_frequencies(pairs))
         else:
-            moved = index.compared_with(reached).where(F.col("held_before") != F.col("held_now"))
+            moved = index.differences_from(reached)
             step = F.when(F.col("held_now"), 1).otherwise(-1).alias("doc_freq")
             self.frequencies.append(target, _net_frequencies(moved.select("word", step)))
 

@@ -50,6 +50,18 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def holds_only_folders(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a folder with subfolders but no files, hidden names aside."""
+    system, location = _resolve(spark, path)
+    found_folder = False
+    for status in system.listStatus(location) if system.exists(location) else []:
+        if not status.getPath().getName().startswith(("_", ".")):
+            if not status.isDirectory():
+                return False
+            found_folder = True
+    return found_folder
+
+
 @contextmanager
 def published_as(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a hidden path beside `path` to write to, and rename it if the block succeeds."""

@@ -4,7 +4,7 @@ An input path names a file, a folder or a wildcard that matches either; a traili
 only folders. A folder stands for the files directly within it. Names that start with `_` or `.`
 are skipped, whether found in a folder or by a wildcard. Compressed files are decompressed, a
 leading byte order mark is dropped, malformed UTF-8 becomes U+FFFD, and LF, CR and CRLF end a line.
-A missing path or an unreadable file is an error.
+A missing path, an unreadable file and a folder with nothing but subfolders are errors.
 """
 
 import re
@@ -26,6 +26,8 @@ _ANY_FILE_AGE = "36500d"
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per line: (file_path, folder, doc, text)."""
+    if filesystem.holds_only_folders(spark, path):
+        raise ValueError(f"{path} holds only folders; to read those, give '{path.rstrip('/')}/*/'")
     scan = spark.read.options(**_SCAN_OPTIONS).format("text").load(_without_hidden(path))
     return _tag_lines(scan, path)
 

@@ -96,6 +96,7 @@ def _odd_files() -> dict[str, bytes]:
         "one/two.gz": gzip.compress(b"\xef\xbb\xbfred ha") + gzip.compress(b"re\nowl\n"),
         "one/empty.gz": b"",
         "one/empty": b"",
+        "one/what?#*, \xe9 ": b"odd name",
         "one/_a=b": b"hidden",
         "one/.dot": b"hidden",
         "one/old/plain.txt": b"nested",

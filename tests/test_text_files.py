@@ -60,6 +60,11 @@ def test_an_empty_folder_has_no_lines(spark, tmp_path):
     assert read_corpus(spark, str(tmp_path)).count() == 0
 
 
+def test_a_folder_of_folders_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(ValueError, match="holds only folders"):
+        read_lines(spark, write_files(tmp_path, {"x/a": "word", "_SUCCESS": ""}))
+
+
 @pytest.mark.parametrize("name", ["absent", "absent*"])
 def test_a_missing_path_is_an_error(spark, tmp_path, name):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
