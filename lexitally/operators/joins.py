@@ -23,6 +23,8 @@ JoinKind = Literal["inner", "left", "semi", "anti"]
 _FIELD_BYTES = 8
 _PIECES_PER_TASK = 4
 _SAMPLE_SHARE = 0.02
+# Broadcasting a table's popular keys costs one more scan of the rows, which this share repays.
+_WORTHWHILE_SHARE = 0.3
 
 
 def lookup(
@@ -34,45 +36,32 @@ def lookup(
 ) -> DataFrame:
     """Join `rows`, whose keys may be skewed, to `table`, which has few rows per key.
 
-    `table` is computed now, unless it is `stored` already, and measured. Within the broadcast limit
-    it is broadcast and `rows` stay where they are; beyond it the two are joined by `salted_join`.
+    `table` is computed now, unless it is `stored` already, and measured. The join is the first of
+    these that the broadcast limit allows:
+
+    1. The table is broadcast, and no row moves.
+    2. Its most popular keys are broadcast. With words that spares most rows, and all hot keys.
+    3. All rows are shuffled, with each hot key cut into pieces of a quarter task's load.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    limit = limit_bytes(rows.sparkSession, BROADCAST_LIMIT)
     if not stored:
         table = checkpoint(table)
-    if fits_broadcast(table):
+    table_rows, table_bytes = measure(table)
+    if table_bytes <= limit:
         return rows.join(F.broadcast(table), keys, how)
-    return salted_join(rows, table, keys, how)
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the uncompressed size of `table`, measured by a scan, is within the limit."""
-    row_bytes = _value_bytes(F.struct(*table.columns), table.schema)
-    size = table.agg(F.sum(row_bytes)).collect()[0][0] or 0
-    return size <= limit_bytes(table.sparkSession, BROADCAST_LIMIT)
-
-
-def _value_bytes(value: Column, kind: DataType) -> Column:
-    slot = F.lit(_FIELD_BYTES).cast("long")
-    if isinstance(kind, StructType):
-        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
-    if isinstance(kind, ArrayType):
-        items = F.aggregate(value, slot, lambda n, item: n + _value_bytes(item, kind.elementType))
-        return slot + F.coalesce(items, F.lit(0))
-    if isinstance(kind, StringType | BinaryType):
-        return slot + F.coalesce(F.octet_length(value), F.lit(0))
-    return slot
-
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinKind = "inner"
-) -> DataFrame:
-    """A shuffle join that cuts each hot key of `rows` into pieces of a quarter task's load.
-
-    Only the hot keys' rows of `table` are copied, once per piece. A row's piece follows from its
-    hash, so a task that is run again sends every row to the same place.
-    """
-    salting = _Salting(rows, keys, shuffle_partitions(rows.sparkSession))
+    pieces = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    room = table_rows * limit // table_bytes
+    popular = _popular_keys(rows, keys, at_most=max(room, pieces))
+    if (popular.agg(F.sum("_share")).collect()[0][0] or 0) >= _WORTHWHILE_SHARE:
+        head = checkpoint(_among(table, keys, popular, "semi"))
+        if measure(head)[1] <= limit:
+            in_place = _among(rows, keys, popular, "semi").join(F.broadcast(head), keys, how)
+            shuffled = _among(rows, keys, popular, "anti").join(table.hint("merge"), keys, how)
+            return in_place.unionByName(shuffled)
+
+    salting = _Salting(keys, popular, pieces)
     return salting.deal(rows).join(salting.copy(table).hint("merge"), salting.on, how).drop("_slot")
 
 
@@ -80,12 +69,13 @@ def salted_join(
 def joined_repeatedly(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """For iterations: yield a function that inner-joins stored `rows` to a table by `key`.
 
-    `rows` are salted as in `salted_join`, partitioned and cached once. Each join then moves only
-    the table, which must have one row per key. Results must be stored before the block ends.
+    `rows` are partitioned, with hot keys cut into pieces, and cached once. Each join then moves
+    only the table, which must have one row per key. Results must be stored before the block ends.
     """
     spark = rows.sparkSession
     tasks = tasks_for(spark, rows.count() * _FIELD_BYTES * len(rows.columns))
-    salting = _Salting(rows, [key], tasks)
+    pieces = _PIECES_PER_TASK * tasks
+    salting = _Salting([key], _popular_keys(rows, [key], at_most=pieces), pieces)
     placed = salting.deal(rows).repartition(tasks, *salting.on).sortWithinPartitions("_slot")
 
     def join(table: DataFrame) -> DataFrame:
@@ -102,38 +92,71 @@ def joined_repeatedly(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame
         yield join
 
 
-class _Salting:
-    """Finds the hot keys of `rows` and gives both sides of a join a `_slot` to meet in.
+def measure(table: DataFrame) -> tuple[int, int]:
+    """The number of rows of `table` and its uncompressed size in bytes, by a scan."""
+    row_bytes = _value_bytes(F.struct(*table.columns), table.schema)
+    count, size = table.agg(F.count("*"), F.sum(row_bytes)).collect()[0]
+    return count, size or 0
 
-    Hot keys are spotted in a sample, which bears on the balance of the join but not on its result.
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(_FIELD_BYTES).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, slot, lambda n, item: n + _value_bytes(item, kind.elementType))
+        return slot + F.coalesce(items, F.lit(0))
+    if isinstance(kind, StringType | BinaryType):
+        return slot + F.coalesce(F.octet_length(value), F.lit(0))
+    return slot
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys).alias("_key_hash")
+
+
+def _popular_keys(rows: DataFrame, keys: Sequence[str], at_most: int) -> DataFrame:
+    """(_key_hash, _share) of the keys with 1/`at_most` of the rows; no more can have that many.
+
+    Shares are taken from a sample, which bears on the balance of a join but not on its result.
     """
+    sizes = rows.select(_key_hash(keys)).sample(_SAMPLE_SHARE, seed=0).groupBy("_key_hash").count()
+    # A key's first appearance in a sample says nothing about whether it will come again.
+    share = ((F.col("count") - 1) / sizes.select(F.sum("count")).scalar()).alias("_share")
+    return checkpoint(sizes.select("_key_hash", share).where(F.col("_share") * at_most >= 1))
+
+
+def _among(side: DataFrame, keys: Sequence[str], popular: DataFrame, how: JoinKind) -> DataFrame:
+    hashes = F.broadcast(popular.select("_key_hash"))
+    return side.select("*", _key_hash(keys)).join(hashes, "_key_hash", how).drop("_key_hash")
+
+
+class _Salting:
+    """Gives both sides of a join a `_slot` to meet in, of which a hot key has several."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], tasks: int):
+    def __init__(self, keys: Sequence[str], popular: DataFrame, pieces: int):
         self.on = ["_slot", *keys]
-        self._key_hash = F.xxhash64(*keys).alias("_key_hash")
-        sample = rows.select(self._key_hash).sample(_SAMPLE_SHARE, seed=0)
-        sizes = sample.groupBy("_key_hash").count()
-        share = F.col("count") / sizes.select(F.sum("count")).scalar()
-        pieces = F.ceil(share * _PIECES_PER_TASK * tasks).cast("int").alias("_pieces")
-        # Only so many keys can each hold more than one piece: at most a few per task.
-        hot_keys = sizes.select("_key_hash", pieces).where(F.col("_pieces") > 1).toArrow()
-        self._hot_keys = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
+        self._keys = keys
+        slots = F.ceil(F.col("_share") * pieces).cast("int").alias("_slots")
+        # Fewer than `pieces` keys can hold more than one piece each.
+        hot_keys = popular.select("_key_hash", slots).where(F.col("_slots") > 1).toArrow()
+        self._hot_keys = F.broadcast(popular.sparkSession.createDataFrame(hot_keys))
 
     def deal(self, rows: DataFrame) -> DataFrame:
-        """Put each row into one of its key's slots."""
-        # A floating-point sum can differ in its last bit when a lost task is run again.
+        """Put each row into one of its key's slots, the same one whenever its task is run again."""
+        # A floating-point sum can differ in its last bit from one run to the next.
         stable = [name for name, kind in rows.dtypes if not re.search("float|double", kind)]
-        return self._slotted(rows, F.pmod(F.hash(*stable), "_pieces"))
+        return self._slotted(rows, F.pmod(F.hash(*stable), "_slots"))
 
     def copy(self, table: DataFrame) -> DataFrame:
         """Put each row into all of its key's slots."""
-        return self._slotted(table, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
+        return self._slotted(table, F.explode(F.sequence(F.lit(0), F.col("_slots") - 1)))
 
-    def _slotted(self, side: DataFrame, piece: Column) -> DataFrame:
+    def _slotted(self, side: DataFrame, salt: Column) -> DataFrame:
         return (
-            side.select("*", self._key_hash)
+            side.select("*", _key_hash(self._keys))
             .join(self._hot_keys, "_key_hash", "left")
-            .fillna({"_pieces": 1})
-            .withColumn("_piece", piece)
-            .select(*side.columns, F.col("_key_hash").bitwiseXOR(F.col("_piece")).alias("_slot"))
+            .fillna({"_slots": 1})
+            .withColumn("_salt", salt)
+            .select(*side.columns, F.col("_key_hash").bitwiseXOR(F.col("_salt")).alias("_slot"))
         )

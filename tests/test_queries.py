@@ -29,7 +29,7 @@ def test_on_sample_tables(spark, query, sql):
 
 
 @each_query
-def test_on_odd_tables_without_broadcasts(spark, odd_dir, as_if_large, query, sql):
+def test_on_odd_tables_as_if_large(spark, odd_dir, as_if_large, query, sql):
     expected = run_sql(sql, odd_dir)
     assert expected.num_rows > 0
     assert_same_table(query(spark, odd_dir).toArrow(), expected)

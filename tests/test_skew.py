@@ -8,12 +8,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lexitally import Layout, document_frequency, held_words, postings
-from lexitally.operators.joins import fits_broadcast, joined_repeatedly, lookup, salted_join
+from lexitally.operators.joins import joined_repeatedly, lookup, measure
 from lexitally.operators.ordering import number_rows, paginate, running_total
 from lexitally.session import BROADCAST_LIMIT, DOCUMENT_LIMIT, session_settings
 from tests.odd_tables import odd_lines
 from tests.support import corpus_of, frame_of, ordered, plan_of, rows, split_words
 
+# The broadcast limits at which `lookup` joins the tables below in each of its ways.
+LIMITS = {"salted": "0", "split": "2000", "broadcast": "1000000"}
+
 
 @pytest.fixture
 def skewed(spark):
@@ -43,25 +46,28 @@ def _largest_share(frame) -> float:
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-@pytest.mark.parametrize("limit", ["0", "1000000"], ids=["salted", "broadcast"])
-def test_lookup_is_a_join(spark, skewed, labels, how, limit):
-    facts = skewed.withColumn("key", F.nullif("key", F.lit(7)))
+@pytest.mark.parametrize("strategy", LIMITS)
+def test_lookup_is_a_join(spark, skewed, labels, how, strategy):
+    facts = skewed.withColumn("key", F.when(F.col("id") % 9 > 0, F.col("key")))
     twice = labels.union(labels)
-    with session_settings(spark, {BROADCAST_LIMIT: limit}):
+    with session_settings(spark, {BROADCAST_LIMIT: LIMITS[strategy]}):
         joined = lookup(facts, twice, "key", how)
-    assert ("_slot" in plan_of(joined)) == (limit == "0")
+    plan = plan_of(joined)
+    assert ("_slot" in plan, "Union" in plan) == (strategy == "salted", strategy == "split")
     assert rows(joined) == rows(facts.join(twice, "key", how))
 
 
-def test_the_broadcast_limit_counts_bytes_within_nested_values(spark):
-    with session_settings(spark, {BROADCAST_LIMIT: "1000"}):
-        assert fits_broadcast(frame_of(spark, [(["x" * 400] * 2,), (None,)], "v array<string>"))
-        assert not fits_broadcast(frame_of(spark, [(["x" * 400] * 3,)], "v array<string>"))
+def test_a_tables_size_includes_bytes_within_nested_values(spark):
+    count, size = measure(frame_of(spark, [(["\xe9" * 400] * 2,), (None,)], "v array<string>"))
+    assert count == 2
+    assert 1600 < size < 1700
 
 
-def test_salting_spreads_a_hot_key(skewed, labels, uncoalesced):
+@pytest.mark.parametrize("strategy", ["salted", "split"])
+def test_a_hot_key_does_not_land_on_one_task(spark, skewed, labels, uncoalesced, strategy):
     assert _largest_share(skewed.join(labels.hint("merge"), "key")) > 0.5
-    assert _largest_share(salted_join(skewed, labels, ["key"])) < 0.2
+    with session_settings(spark, {BROADCAST_LIMIT: LIMITS[strategy]}):
+        assert _largest_share(lookup(skewed, labels, "key")) < 0.2
 
 
 def test_repeated_joins_spread_a_hot_key(skewed, labels, uncoalesced):
