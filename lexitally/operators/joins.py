@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from lexitally.session import (
     BROADCAST_LIMIT,
-    limit_bytes,
+    read_limit,
     session_settings,
     shuffle_partitions,
     tasks_for,
@@ -44,7 +44,7 @@ def lookup(
     3. All rows are shuffled, with each hot key cut into pieces of a quarter task's load.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    limit = limit_bytes(rows.sparkSession, BROADCAST_LIMIT)
+    limit = read_limit(rows.sparkSession, BROADCAST_LIMIT)
     if not stored:
         table = checkpoint(table)
     table_rows, table_bytes = measure(table)

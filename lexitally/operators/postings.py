@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.text import words
 from lexitally.operators.tokenize import named_rows
-from lexitally.session import BROADCAST_LIMIT, DOCUMENT_LIMIT, limit_bytes, tasks_for
+from lexitally.session import BROADCAST_LIMIT, DOCUMENT_LIMIT, read_limit, tasks_for
 
 # Turns the text of one line into an array of terms.
 Terms = Callable[[Column], Column]
@@ -86,8 +86,8 @@ def _split_by_size(lines: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Da
     """
     spark = lines.sparkSession
     lines = lines.withColumn("group_hash", F.xxhash64(*keys))
-    is_long = F.col("size") > limit_bytes(spark, DOCUMENT_LIMIT)
-    most_groups = limit_bytes(spark, BROADCAST_LIMIT) // _ROW_OVERHEAD_BYTES
+    is_long = F.col("size") > read_limit(spark, DOCUMENT_LIMIT)
+    most_groups = read_limit(spark, BROADCAST_LIMIT) // _ROW_OVERHEAD_BYTES
     # One row per long group, and one without a hash for all short groups together.
     sizes = (
         lines.groupBy("group_hash")

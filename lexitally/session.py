@@ -9,8 +9,10 @@ from pyspark.sql import SparkSession
 BROADCAST_LIMIT = "spark.lexitally.broadcastLimitBytes"
 # The largest document that is put together in one task.
 DOCUMENT_LIMIT = "spark.lexitally.documentLimitBytes"
+# The most appends to a versioned table before it is written out whole.
+APPEND_LIMIT = "spark.lexitally.appendsBeforeCompaction"
 
-_DEFAULT_LIMITS = {BROADCAST_LIMIT: 64 << 20, DOCUMENT_LIMIT: 256 << 10}
+_DEFAULT_LIMITS = {BROADCAST_LIMIT: 64 << 20, DOCUMENT_LIMIT: 256 << 10, APPEND_LIMIT: 16}
 _BYTES_PER_TASK = 16 << 20
 
 
@@ -27,8 +29,8 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     )
 
 
-def limit_bytes(spark: SparkSession, setting: str) -> int:
-    """The session's value of `BROADCAST_LIMIT` or `DOCUMENT_LIMIT`."""
+def read_limit(spark: SparkSession, setting: str) -> int:
+    """The session's value of one of the limits above."""
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 

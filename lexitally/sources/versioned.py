@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lexitally.session import APPEND_LIMIT, read_limit
 from lexitally.sources import filesystem
 from lexitally.sources.tables import save_table
 
@@ -39,13 +40,13 @@ class VersionedTable:
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        compact_after: int = 16,
+        compact_after: int | None = None,
     ):
         self._spark = spark
         self._path = path
         self._schema = schema
         self._merge = merge
-        self._compact_after = compact_after
+        self._compact_after = compact_after or read_limit(spark, APPEND_LIMIT)
 
     def version(self) -> int:
         """The newest finished version; -1 if there is none."""

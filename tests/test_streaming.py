@@ -1,4 +1,4 @@
-"""Streams against plain Python, fed in random order, restarted and made to replay a batch."""
+"""Streams against plain Python, fed in any order, with restarts, a replay and compaction."""
 
 import os
 import random
@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from lexitally.session import APPEND_LIMIT, session_settings
 from lexitally.sources.text_files import watch_files
 from lexitally.streaming import lines as line_jobs
 from lexitally.streaming.changes import IndexUpdates
@@ -47,7 +48,8 @@ def run(spark, tmp_path):
                 _forget_last_commit(path)
         return make_job(spark, str(path))
 
-    return feed_in_three_parts
+    with session_settings(spark, {APPEND_LIMIT: "2"}):
+        yield feed_in_three_parts
 
 
 def _top(counts: Counter, k: int) -> list[tuple]:
