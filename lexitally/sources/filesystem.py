@@ -24,6 +24,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """`path` as an absolute URI, with special characters percent-encoded."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at `path`."""
     system, location = _resolve(spark, path)
@@ -73,6 +79,12 @@ def published_as(spark: SparkSession, path: str) -> Iterator[str]:
         raise OSError(f"could not rename {draft_path} to {path}")
 
 
+def remove_now(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that this application made."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, folder: str) -> None:
     """Have a scratch folder that this application made removed when the application ends."""
     system, location = _resolve(spark, folder)

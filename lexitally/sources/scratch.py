@@ -2,17 +2,21 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexitally.session import is_local
+from lexitally.session import is_local, session_settings
 from lexitally.sources import filesystem
 from lexitally.sources.tables import save_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -44,6 +48,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Yield a function like `materialize` whose tables last only until the block ends.
+
+    Within the block, a query's shuffle files go as soon as it ends. A job of many steps then
+    needs the disk of its largest step, not of all of them together.
+    """
+    folder = scratch_path(spark, "workspace")
+    try:
+        with session_settings(spark, _RELEASE_SHUFFLES):
+            yield lambda rows: save_table(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        filesystem.remove_now(spark, folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now into a reliable checkpoint; quicker than a table if read whole."""
     _shared_folder(rows.sparkSession)
