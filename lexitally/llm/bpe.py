@@ -119,5 +119,6 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     Columns with these names are replaced. Rows are encoded where they lie, each on its own, so
     repeated rows stay repeated and an empty table stays empty.
     """
-    encoded = docs.withColumn("token_ids", codec.encode("text"))
+    # Through a plain projection, the optimizer would encode again for each function of the ids.
+    encoded = docs.withColumn("token_ids", F.explode(F.array(codec.encode("text"))))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
