@@ -44,7 +44,8 @@ NOTICES = {
     "released into the public domain": "public-domain",
 }
 TAG = "spdx-license-identifier"
-MALFORMED = "malformed-spdx"
+
+_UNREADABLE = Terms(UNKNOWN, ["malformed-spdx"], [])
 
 # Digits, letters and everything beyond ASCII make up words; all other bytes become spaces.
 _TO_WORD_BYTES = bytes(
@@ -62,7 +63,8 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
     license of its expression, in lower case, or one labeled `malformed-spdx`.
 
     `restriction` is that of the strictest notice or expression: 0 without any, then rising from
-    public domain to 1 for all rights reserved. A notice within a longer one does not count for it.
+    public domain to 1 for all rights reserved. A notice within a longer one, or within an
+    expression, does not count for it.
 
     A null or empty text has no words and no findings. Every row comes back, repeated ones too, and
     a column named `license` is replaced. An empty table gives an empty table.
@@ -75,6 +77,10 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
     return docs.withColumn("license", per_text(_Scanner(notices).scan, fields, "text"))
 
 
+def _words(text: bytes) -> list[bytes]:
+    return text.translate(_TO_WORD_BYTES).split()
+
+
 def _spaced(words: list[bytes]) -> str:
     """One character per byte, with a space on either side of each word."""
     return b" ".join([b"", *words, b""]).decode("latin-1")
@@ -85,7 +91,7 @@ class _Scanner:
         self._labels = dict(notices)
         self._automaton = ahocorasick.Automaton()
         for phrase in [*notices, TAG]:
-            if words := phrase.encode().translate(_TO_WORD_BYTES).split():
+            if words := _words(phrase.encode()):
                 self._automaton.add_word(_spaced(words), (phrase, len(words)))
         self._automaton.make_automaton()
 
@@ -99,24 +105,24 @@ class _Scanner:
         return sorted(matches, key=lambda match: (match[0], -match[1]))
 
     def scan(self, text: bytes) -> tuple[int, list[tuple[int, str, str]], float]:
-        plain = text.translate(_TO_WORD_BYTES)
-        words = plain.split()
+        words = _words(text)
         matches = self._matches(words)
-        word_ends = _word_ends(plain) if any(phrase == TAG for *_, phrase in matches) else []
+        word_ends = _word_ends(text) if any(phrase == TAG for *_, phrase in matches) else []
         findings, restriction, covered = set(), 0.0, -1
         for first, last, phrase in matches:
             if phrase != TAG:
-                label = self._labels[phrase]
-                terms = Terms(restriction_of(label) if last > covered else 0.0, [label])
+                labels = [self._labels[phrase]]
+                strictness = restriction_of(labels[0]) if last > covered else 0.0
             elif colon := _AFTER_TAG.match(text, word_ends[last]):
-                terms = evaluate(text, colon.end()) or Terms(UNKNOWN, [MALFORMED])
+                strictness, labels, expression = evaluate(text, colon.end()) or _UNREADABLE
+                last += len(_words(" ".join(expression).encode()))
             else:
                 continue
-            findings.update((first, phrase, label) for label in terms.licenses)
-            restriction, covered = max(restriction, terms.restriction), max(covered, last)
+            findings.update((first, phrase, label) for label in labels)
+            restriction, covered = max(restriction, strictness), max(covered, last)
         return len(words), sorted(findings), restriction
 
 
-def _word_ends(plain: bytes) -> list[int]:
-    in_word = np.frombuffer(plain + b" ", np.uint8) != ord(" ")
+def _word_ends(text: bytes) -> list[int]:
+    in_word = np.frombuffer(text.translate(_TO_WORD_BYTES) + b" ", np.uint8) != ord(" ")
     return (np.flatnonzero(in_word[:-1] & ~in_word[1:]) + 1).tolist()

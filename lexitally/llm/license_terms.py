@@ -47,10 +47,11 @@ _TOKEN = re.compile(rb"[ \t]*([()]|[a-z0-9]+(?:[.:-][a-z0-9]+)*\+?)", re.IGNOREC
 
 
 class Terms(NamedTuple):
-    """The `restriction` that an expression amounts to, and the `licenses` that it names."""
+    """An expression's `restriction`, its `licenses`, and its `words`, operators included."""
 
     restriction: float
     licenses: list[str]
+    words: list[str]
 
 
 def restriction_of(identifier: str) -> float:
@@ -83,7 +84,7 @@ def evaluate(text: bytes, start: int = 0) -> Terms | None:
         else:
             licenses.pop()
             values.append(WEAK_COPYLEFT if left == COPYLEFT else left)
-    return Terms(values[0], licenses)
+    return Terms(values[0], licenses, postfix)
 
 
 def _tokens(text: bytes, start: int) -> Iterator[str]:
