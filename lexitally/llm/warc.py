@@ -250,7 +250,7 @@ class _Bundles:
     """The bundle files of one archive, as tasks reach them."""
 
     def __init__(self, archive_uri: str):
-        self._uri = f"{archive_uri}/bundles"
+        self._uri = f"{archive_uri}/bundles".replace("s3a://", "s3://")
 
     def open(self, name: str) -> pa.NativeFile:
         store, path = pyarrow.fs.FileSystem.from_uri(self._uri)
