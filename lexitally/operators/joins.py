@@ -11,9 +11,11 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from lexitally.session import (
     BROADCAST_LIMIT,
+    in_session,
     read_limit,
     session_settings,
     shuffle_partitions,
+    side_session,
     tasks_for,
 )
 from lexitally.sources.scratch import cached, checkpoint
@@ -71,8 +73,10 @@ def joined_repeatedly(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame
 
     `rows` are partitioned, with hot keys cut into pieces, and cached once. Each join then moves
     only the table, which must have one row per key. Results must be stored before the block ends.
+    They belong to a session of their own, so the settings for iterating affect no other query.
     """
-    spark = rows.sparkSession
+    spark = side_session(rows.sparkSession)
+    rows = in_session(rows, spark)
     tasks = tasks_for(spark, rows.count() * _FIELD_BYTES * len(rows.columns))
     pieces = _PIECES_PER_TASK * tasks
     salting = _Salting([key], _popular_keys(rows, [key], at_most=pieces), pieces)

@@ -1,16 +1,19 @@
 """Spark sessions and the settings that the library reads from them."""
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The largest measured size of a table that is broadcast to the executors.
 BROADCAST_LIMIT = "spark.lexitally.broadcastLimitBytes"
 # The largest document that is put together in one task.
 DOCUMENT_LIMIT = "spark.lexitally.documentLimitBytes"
-# The most appends to a versioned table before it is written out whole.
+# The most folders of additions that a versioned table has before some are merged.
 APPEND_LIMIT = "spark.lexitally.appendsBeforeCompaction"
+# Whether gzip files may end in padding, at the price of unpacking them in Python.
+PADDED_GZIP = "spark.lexitally.allowPaddedGzip"
 
 _DEFAULT_LIMITS = {BROADCAST_LIMIT: 64 << 20, DOCUMENT_LIMIT: 256 << 10, APPEND_LIMIT: 16}
 _BYTES_PER_TASK = 16 << 20
@@ -51,6 +54,26 @@ def tasks_for(spark: SparkSession, size_bytes: int) -> int:
     return min(wanted, shuffle_partitions(spark))
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A copy of a session, whose settings can differ without affecting any other query."""
+    copy = spark.newSession()
+    for key, value in {**spark.conf.getAll, **(settings or {})}.items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    return copy
+
+
+def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows, to be computed under the settings of `session`."""
+    if rows.sparkSession is session:
+        return rows
+    name = f"lexitally_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings within a block and restore the earlier values after it."""

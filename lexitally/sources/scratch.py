@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexitally.session import is_local, session_settings
+from lexitally.session import in_session, is_local, side_session
 from lexitally.sources import filesystem
 from lexitally.sources.tables import save_table
 
@@ -52,13 +52,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 def workspace(spark: SparkSession) -> Iterator[Store]:
     """Yield a function like `materialize` whose tables last only until the block ends.
 
-    Within the block, a query's shuffle files go as soon as it ends. A job of many steps then
-    needs the disk of its largest step, not of all of them together.
+    The tables belong to a session in which a query's shuffle files go as soon as it ends. A job of
+    many steps then needs the disk of its largest step, not of all of them together.
     """
-    folder = scratch_path(spark, "workspace")
+    folder, session = scratch_path(spark, "workspace"), side_session(spark, _RELEASE_SHUFFLES)
     try:
-        with session_settings(spark, _RELEASE_SHUFFLES):
-            yield lambda rows: save_table(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda rows: save_table(in_session(rows, session), f"{folder}/{uuid.uuid4().hex}")
     finally:
         filesystem.remove_now(spark, folder)
 
