@@ -13,15 +13,13 @@ from lexitally.operators.keywords import distinctive_words
 from lexitally.sources.scratch import materialize
 
 
-def cluster_documents(
-    stored_postings: DataFrame, clusters: int = 8, min_doc_freq: int = 5, seed: int = 1
-) -> DataFrame:
+def cluster_documents(stored_postings: DataFrame, clusters: int = 8, seed: int = 1) -> DataFrame:
     """(doc, cluster_no) for every document with a word, numbered from 1.
 
-    Rare words and repetition mark single documents rather than subjects, so the first are left out
-    and the second is damped. Clusters need the subject dimensions only roughly.
+    All words take part, with damped weights. Clusters need the subject dimensions only roughly.
+    Documents that all have the same words form one cluster.
     """
-    matrix = term_matrix(stored_postings, damped=True, min_doc_freq=min_doc_freq)
+    matrix = term_matrix(stored_postings, damped=True)
     space = latent_space(matrix, dimensions=clusters + 2, tolerance=0.1)
     if len(space.decomposition.values) == 0:
         return matrix.docs.select("doc", F.lit(1).alias("cluster_no"))

@@ -6,50 +6,77 @@ heaviest words, its *probes*. The few that it has most in common with, its *shor
 compared with it on all their words.
 """
 
+from collections.abc import Sequence
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexitally.models.audits import reaches_share
 from lexitally.models.weights import TermMatrix
 from lexitally.operators.joins import lookup
 from lexitally.operators.ranking import top_per_group
+from lexitally.session import in_session, side_session
 from lexitally.sources.scratch import checkpoint, materialize
 
 _PROBES = 64
 _CHAMPIONS = 8
-_WIDENING = 3
+_WIDENING = 2
+# Each task cuts its rows to the limit per group before the shuffle, however wide the search gets.
+_ALWAYS_CUT_EARLY = {"spark.sql.optimizer.windowGroupLimitThreshold": str(2**31 - 1)}
 
 
 def similar_documents(
-    matrix: TermMatrix, k: int = 5, min_quality: float = 0.83, audited: int = 64
+    matrix: TermMatrix,
+    k: int = 5,
+    min_quality: float = 0.8,
+    audits: Sequence[int] = (128, 512, 2048),
+    max_breadth: int = 64,
 ) -> DataFrame:
     """(doc, similar_doc, similarity): up to `k` close documents each, with their true cosines.
 
-    The search checks itself: `audited` random documents are compared with all others, and it is
-    widened until their similarities reach `min_quality` of the sum of their true best.
+    The search checks itself on random documents that are compared with all others. It ends once
+    they show, with 99.9% confidence, that the similarities found reach `min_quality` of the sum of
+    the true best. While that is undecided the next larger of the `audits` is made; otherwise the
+    search is widened. Raises `ArithmeticError` rather than widen it beyond `max_breadth`.
     """
     if min_quality >= 1:
         raise ValueError("min_quality must be below 1")
-    entries = matrix.entries.where(F.col("doc_freq") > 1).drop("doc_freq")
-    # Ids are hashes, so the smallest are a random choice.
-    audit = checkpoint(matrix.docs.select("doc_id").orderBy("doc_id").limit(audited))
-
-    def audited_total(neighbors: DataFrame) -> float:
-        total = lookup(neighbors, audit, "doc_id", "semi", stored=True).agg(F.sum("similarity"))
-        return total.collect()[0][0] or 0.0
-
-    audit_entries = lookup(entries, audit, "doc_id", "semi", stored=True)
-    exact = _closest(_inner_products(lookup(_as_other(entries), audit_entries, "word_id")), k)
-    wanted = min_quality * audited_total(exact)
+    spark, population = matrix.docs.sparkSession, matrix.docs.count()
+    entries = in_session(matrix.entries, side_session(spark, _ALWAYS_CUT_EARLY))
+    entries = entries.where(F.col("doc_freq") > 1).drop("doc_freq")
+
+    @cache
+    def true_totals(size: int) -> DataFrame:
+        # Ids are hashes, so the smallest are a random choice.
+        audited = checkpoint(matrix.docs.select("doc_id").orderBy("doc_id").limit(size))
+        own_entries = lookup(entries, audited, "doc_id", "semi", stored=True)
+        exact = _closest(_inner_products(lookup(_as_other(entries), own_entries, "word_id")), k)
+        return checkpoint(audited.join(_totals(exact, "possible"), "doc_id", "left"))
+
+    def is_good_enough(found: DataFrame) -> bool:
+        for size in audits:
+            sample = true_totals(size).join(_totals(found, "reached"), "doc_id", "left").fillna(0)
+            if (verdict := reaches_share(sample, min_quality, population)) is not None:
+                return verdict
+        return False
 
     breadth = 1
-    while audited_total(best := materialize(_search(entries, k, breadth))) < wanted:
+    while not is_good_enough(best := materialize(_search(entries, k, breadth))):
         breadth *= _WIDENING
+        if breadth > max_breadth:
+            raise ArithmeticError(f"a quality of {min_quality} needs a breadth over {max_breadth}")
 
+    best = in_session(best, spark)
     others = matrix.docs.toDF("similar_doc", "other_id")
     named = lookup(best.join(matrix.docs, "doc_id"), others, "other_id", stored=True)
     return named.select("doc", "similar_doc", "similarity")
 
 
+def _totals(neighbors: DataFrame, name: str) -> DataFrame:
+    return neighbors.groupBy("doc_id").agg(F.sum("similarity").alias(name))
+
+
 def _search(entries: DataFrame, k: int, breadth: int) -> DataFrame:
     probes = _heaviest(entries, "doc_id", "word_id", breadth * _PROBES)
     champions = _heaviest(entries, "word_id", "doc_id", breadth * _CHAMPIONS)

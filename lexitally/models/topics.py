@@ -1,21 +1,28 @@
-"""Topics as weighted word lists, and each document's mix of them: latent Dirichlet allocation."""
+"""Topics as weighted word lists, and each document's mix of them.
 
+This is latent Dirichlet allocation, fitted by expectation maximization over all postings. The
+word-topic counts are a DataFrame with a row per word. Postings lie in shards of bounded size, and
+in each round a shard receives the rows of its own words and returns its part of the new counts.
+"""
+
+import math
+from collections.abc import Callable
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.operators.joins import lookup
-from lexitally.operators.ranking import top_k
+from lexitally.operators.ranking import top_per_group
 from lexitally.session import shuffle_partitions
-from lexitally.sources.scratch import checkpoint, materialize
+from lexitally.sources.scratch import materialize
 
-_TOPICS_SCHEMA = "topic_no int, place int, word string, weight double"
-_MIXES_SCHEMA = "doc string, topic_no int, share double"
+_SHARD_POSTINGS = 1 << 19
+_PIECE_POSTINGS = 1 << 12
+_MIX_PRIOR = 0.5
+_MIX_STEPS = 12
 
 
 class TopicModel(NamedTuple):
@@ -29,70 +36,99 @@ def learn_topics(
     stored_postings: DataFrame,
     topics: int = 8,
     words_per_topic: int = 25,
-    vocabulary_size: int = 10_000,
-    max_doc_share: float = 0.15,
-    batch_documents: int = 4000,
-    iterations: int = 20,
+    smoothing: float = 30.0,
+    iterations: int = 12,
     seed: int = 1,
 ) -> TopicModel:
-    """Fit topics by online variational Bayes, on about `batch_documents` per iteration.
+    """Fit topics to all words of all documents, with n occurrences counting as 1 + ln(n).
 
-    The model is a dense matrix over the `vocabulary_size` most widespread words, leaving out those
-    of one document and those of more than `max_doc_share` of all, which tell no topics apart. A
-    document without any of these words gets an even mix.
+    Every word gets `smoothing` made-up occurrences spread like the topics themselves, so that a
+    rare word does not tie its few documents to their random start. A document of very many words
+    is fitted in pieces, and its mix is their sum.
     """
     spark = stored_postings.sparkSession
-    docs = checkpoint(stored_postings.select("doc").distinct())
-    doc_count = docs.count()
-    frequencies = stored_postings.groupBy("word").agg(F.count("*").alias("doc_freq"))
-    telling = frequencies.where(F.col("doc_freq").between(2, max(2, max_doc_share * doc_count)))
-    bags = materialize(_bags(stored_postings, top_k(telling, vocabulary_size).select("word")))
-    if bags.isEmpty():
-        return TopicModel(*(spark.createDataFrame([], s) for s in (_TOPICS_SCHEMA, _MIXES_SCHEMA)))
-
-    counter = CountVectorizer(inputCol="bag", outputCol="features", vocabSize=vocabulary_size)
-    counter = counter.fit(bags)
-    vectors = counter.transform(bags).select("doc", "features")
-    model = LDA(
-        k=topics,
-        maxIter=iterations,
-        subsamplingRate=min(1.0, batch_documents / doc_count),
-        learningOffset=1.0,
-        seed=seed,
-    ).fit(vectors)
-    return TopicModel(
-        _leading_words(model, counter.vocabulary, words_per_topic), _mixes(model, vectors, docs)
-    )
-
-
-def _leading_words(model: LDAModel, vocabulary: list[str], count: int) -> DataFrame:
-    described = model.describeTopics(count)
-    names = pa.table({"termIndices": range(len(vocabulary)), "word": vocabulary})
+    shards = math.ceil(stored_postings.count() / _SHARD_POSTINGS)
+    shards = max(shards, spark.sparkContext.defaultParallelism)
+    cells = materialize(_cells(stored_postings, shards))
+    needs = materialize(cells.select("shard", "word_id").distinct())
+
+    def expected(model: DataFrame, per: str) -> DataFrame:
+        sizes = model.agg(_summed(topics)).first()[0]
+        sides = cells.drop("doc"), lookup(needs, model, "word_id", stored=True)
+        tasks = min(shards, shuffle_partitions(spark))
+        own, received = (side.repartitionById(tasks, "shard").groupBy("shard") for side in sides)
+        count = _expectation(np.array(sizes, np.float64), smoothing, per)
+        return own.cogroup(received).applyInArrow(count, f"{per} bigint, counts array<double>")
+
+    start = F.pmod(F.xxhash64("piece", F.lit(seed)), F.lit(topics))
+    one_topic = F.array(*(F.col("amount") * (start == t).cast("int") for t in range(topics)))
+    parts = cells.withColumn("counts", one_topic)
+    model = materialize(parts.groupBy("word_id").agg(_summed(topics)))
+    for _ in range(iterations):
+        model = materialize(expected(model, "word_id").groupBy("word_id").agg(_summed(topics)))
+
+    pieces = expected(model, "piece").join(cells.select("piece", "doc").distinct(), "piece")
+    mixes = _shares(pieces.groupBy("doc").agg(_summed(topics)))
+    words = stored_postings.select("word").distinct().withColumn("word_id", F.xxhash64("word"))
+    return TopicModel(_leading_words(words, model, topics, words_per_topic), mixes)
+
+
+def _cells(postings: DataFrame, shards: int) -> DataFrame:
+    """(shard, piece, doc, word_id, amount) for every posting."""
+    sizes = postings.groupBy("doc").agg(F.ceil(F.count("*") / _PIECE_POSTINGS).alias("pieces"))
+    word_id = F.xxhash64("word")
+    piece = F.xxhash64("doc", F.pmod(word_id, F.coalesce("pieces", F.lit(1))))
+    shard = F.pmod(piece, F.lit(shards)).cast("int")
     return (
-        described.select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")))
-        .select("topic", "pos", "col.*")
-        .join(described.sparkSession.createDataFrame(names), "termIndices")
-        .select(F.col("topic") + 1, F.col("pos") + 1, "word", "termWeights")
-        .toDF("topic_no", "place", "word", "weight")
+        lookup(postings, sizes.where("pieces > 1"), "doc", "left")
+        .select(shard, piece, "doc", word_id, 1 + F.ln("occurrences"))
+        .toDF("shard", "piece", "doc", "word_id", "amount")
     )
 
 
-def _mixes(model: LDAModel, vectors: DataFrame, docs: DataFrame) -> DataFrame:
-    inferred = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
-    even = F.array_repeat(F.lit(1 / model.getK()), model.getK())
-    return (
-        docs.join(inferred.select("doc", "mix"), "doc", "left")
-        .select("doc", F.posexplode(F.coalesce("mix", even)).alias("pos", "share"))
-        .select("doc", (F.col("pos") + 1).alias("topic_no"), "share")
-    )
-
-
-def _bags(postings: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """(doc, bag), with n occurrences as 1 + log2(n) copies so that no bag can grow large."""
-    copies = F.array_repeat("word", (1 + F.log2("occurrences")).cast("int"))
-    return (
-        lookup(postings, vocabulary, "word", "semi")
-        .repartition(shuffle_partitions(postings.sparkSession), "doc")
-        .groupBy("doc")
-        .agg(F.flatten(F.collect_list(copies)).alias("bag"))
+def _summed(topics: int) -> Column:
+    return F.array(*(F.sum(F.col("counts")[topic]) for topic in range(topics))).alias("counts")
+
+
+def _expectation(
+    topic_sizes: np.ndarray, smoothing: float, per: str
+) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function that fits a shard's mixes and sums its expected counts per word or per piece."""
+    topic_shares = (topic_sizes + _MIX_PRIOR) / (topic_sizes + _MIX_PRIOR).sum()
+
+    def expected_counts(cells: pa.Table, model: pa.Table) -> pa.Table:
+        cells, model = cells.sort_by("piece"), model.sort_by("word_id")
+        counts = model["counts"].combine_chunks().flatten().to_numpy().reshape(len(model), -1)
+        # How much likelier each word is within each topic than in the corpus at large.
+        lifts = (counts / topic_shares + smoothing).T / (counts.sum(axis=1) + smoothing)
+        lift = lifts.take(np.searchsorted(model["word_id"], cells["word_id"]), axis=1)
+        _, starts, lengths = np.unique(cells["piece"], return_index=True, return_counts=True)
+        amounts, mixes = cells["amount"].to_numpy(), np.ones((len(lifts), len(starts)))
+        for _ in range(_MIX_STEPS):
+            assigned = np.repeat(mixes, lengths, axis=1)
+            assigned *= lift
+            assigned *= amounts / assigned.sum(axis=0)
+            mixes = _MIX_PRIOR + np.add.reduceat(assigned, starts, axis=1)
+        keys, owners = np.unique(cells[per], return_inverse=True)
+        sums = np.stack([np.bincount(owners, of_topic) for of_topic in assigned], axis=1)
+        offsets = np.arange(len(keys) + 1, dtype=np.int32) * len(lifts)
+        return pa.table({per: keys, "counts": pa.ListArray.from_arrays(offsets, sums.ravel())})
+
+    return expected_counts
+
+
+def _shares(doc_counts: DataFrame) -> DataFrame:
+    total = F.aggregate("counts", F.lit(0.0), lambda so_far, count: so_far + count).alias("total")
+    each = doc_counts.select("doc", total, F.posexplode("counts"))
+    return each.selectExpr("doc", "pos + 1 AS topic_no", "col / total AS share")
+
+
+def _leading_words(words: DataFrame, model: DataFrame, topics: int, count: int) -> DataFrame:
+    weight = F.try_divide("col", F.get(model.select(_summed(topics)).scalar(), "pos"))
+    weights = (
+        words.join(model, "word_id")
+        .select("word", F.posexplode("counts"))
+        .select((F.col("pos") + 1).alias("topic_no"), "word", weight.alias("weight"))
     )
+    leading = top_per_group(weights, ["topic_no"], [F.desc("weight"), "word"], count)
+    return leading.select("topic_no", "place", "word", "weight")

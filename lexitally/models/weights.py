@@ -10,6 +10,9 @@ from lexitally.operators.keywords import word_rarity
 from lexitally.operators.tokenize import document_names
 from lexitally.sources.scratch import checkpoint, materialize
 
+# A word in this many documents counts half as much as a widespread one when weights are damped.
+_HALF_ATTESTED = 5
+
 
 class TermMatrix(NamedTuple):
     """A TF-IDF matrix whose non-zero rows have length 1. An id is a name's 64-bit hash."""
@@ -22,17 +25,16 @@ class TermMatrix(NamedTuple):
     words: DataFrame
 
 
-def term_matrix(
-    stored_postings: DataFrame, damped: bool = False, min_doc_freq: int = 1
-) -> TermMatrix:
-    """Weigh occurrences, or if `damped` one plus their logarithm, by ln(N / doc_freq).
+def term_matrix(stored_postings: DataFrame, damped: bool = False) -> TermMatrix:
+    """Weigh every word's occurrences by ln(N / doc_freq).
 
-    Words in fewer than `min_doc_freq` documents get no weight.
+    Repetition and rare words mark single documents rather than subjects. If `damped`, occurrences
+    count as one plus their logarithm, and a word counts less the fewer documents attest it.
     """
     docs = checkpoint(document_names(stored_postings).withColumn("doc_id", F.xxhash64("doc")))
     rarity = checkpoint(word_rarity(stored_postings, docs.count()))
-    telling = rarity.where((F.col("doc_freq") >= min_doc_freq) & (F.col("idf") > 0))
-    amount = 1 + F.ln("occurrences") if damped else F.col("occurrences")
+    telling = rarity.where(F.col("idf") > 0)
+    amount = damped_occurrences() if damped else F.col("occurrences")
     word_id = F.xxhash64("word").alias("word_id")
     weighted = materialize(
         lookup(stored_postings, telling, "word", stored=True).select(
@@ -47,6 +49,11 @@ def term_matrix(
     return TermMatrix(materialize(scaled.drop("norm")), docs, rarity.select("word", word_id))
 
 
+def damped_occurrences() -> Column:
+    """The damped count of a row with `occurrences` and `doc_freq`; positive for every word."""
+    return (1 + F.ln("occurrences")) / (1 + F.pow(_HALF_ATTESTED / F.col("doc_freq"), 2))
+
+
 def vector_length() -> Column:
     """Aggregate: the Euclidean length of the weights."""
     return F.sqrt(F.sum(F.col("weight") * F.col("weight")))

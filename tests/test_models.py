@@ -6,12 +6,16 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from lexitally.models.audits import reaches_share
 from lexitally.models.embeddings import nearest_words
 from lexitally.models.similarity import similar_documents
 from lexitally.models.svd import truncated_svd
+from lexitally.models.topics import learn_topics
 from lexitally.models.weights import term_matrix
 from lexitally.plans import learning
+from lexitally.plans.counts import WORD_COUNT_SQL
 from lexitally.plans.indexes import WORD_DOC_COUNTS_SQL, word_doc_counts
+from lexitally.plans.phrases import WORD_COOCCURRENCE_SQL
 from tests.odd_tables import START, write_tables
 from tests.support import frame_of, rows, sample_tables, sql_rows
 
@@ -76,11 +80,25 @@ def test_the_similarity_search_widens_until_it_is_good_enough(spark, planted_dir
     _, _, dense = _dense_matrix(planted_dir)
     true_total = np.sort(dense @ dense.T - np.eye(len(dense)))[:, -5:].sum()
     matrix = term_matrix(word_doc_counts(spark, planted_dir))
-    narrow, wide = (similar_documents(matrix, min_quality=q, audited=999) for q in (0, 0.995))
+    narrow, wide = (similar_documents(matrix, min_quality=q, audits=[999]) for q in (0, 0.995))
     totals = [sum(row[2] for row in rows(found)) for found in (narrow, wide)]
     assert totals[0] < 0.995 * true_total <= totals[1]
 
 
+@pytest.mark.parametrize(
+    ("hits", "drawn", "population", "verdict"),
+    [
+        (17, 20, 10**6, None),
+        (17, 20, 20, True),
+        (1700, 2000, 10**6, True),
+        (1500, 2000, 10**6, False),
+    ],
+)
+def test_an_audit_decides_only_what_its_sample_shows(spark, hits, drawn, population, verdict):
+    sample = spark.range(drawn).selectExpr(f"int(id < {hits}) AS reached", "1 AS possible")
+    assert reaches_share(sample, 0.8, population) is verdict
+
+
 def test_latent_index_matches_a_dense_decomposition(spark, odd_dir, tmp_path):
     docs, words, matrix = _dense_matrix(odd_dir)
     found = rows(learning.latent_semantic_index(spark, odd_dir, str(tmp_path)))
@@ -112,6 +130,12 @@ def test_svd_of_degenerate_matrices(spark, matrix):
     np.testing.assert_allclose(found.values, exact[exact > 1e-9][:10])
 
 
+def test_svd_refuses_to_return_unconverged_values(spark):
+    diagonal = spark.range(1, 500).selectExpr("id AS row_id", "id AS col_id", "sqrt(id) AS weight")
+    with pytest.raises(ArithmeticError):
+        truncated_svd(diagonal, 10, max_steps=1)
+
+
 def test_classifier_learns_from_training_labels_alone(spark, planted_dir, tmp_path):
     found = rows(learning.topic_classifier(spark, planted_dir, str(tmp_path / "model")))
     assert {("wordless", False, "a"), ("stranger", False, "a")} <= set(found)
@@ -150,6 +174,35 @@ def test_clusters_recover_planted_topics(spark, planted_dir, tmp_path):
         assert word == "unheard" or word[0] in topics
 
 
+def test_clusters_of_thousands_of_sample_documents_follow_their_topics(spark):
+    tables_dir = sample_tables("sf0.1")
+    truth = dict(sql_rows("SELECT doc, topic FROM doc_topics WHERE topic IS NOT NULL", tables_dir))
+    found = rows(learning.document_clusters(spark, tables_dir))
+    labeled = {(truth[doc], doc): cluster_no for doc, cluster_no in found if doc in truth}
+    assert len(labeled) >= 2000
+    assert _purity(labeled) >= _purity(dict.fromkeys(labeled, 1)) + 0.2
+
+
+def test_a_topic_of_only_rare_words_is_found_among_thousands_of_documents(spark):
+    rng = random.Random(14)
+    vocabularies = {"a": (5500, 2000), "b": (5500, 2000), "r": (3000, 500)}
+    held = [
+        (f"{topic}{word}", f"{topic}{doc}", 1)
+        for topic, (words, docs) in vocabularies.items()
+        for word in range(words)
+        for doc in rng.sample(range(docs), 14 if topic == "r" else 15)
+    ]
+    postings = frame_of(spark, held, "word string, doc string, occurrences bigint")
+    model = learn_topics(postings, topics=4, words_per_topic=20_000, iterations=16)
+    rare_mass = Counter()
+    for topic_no, _, word, weight in (listed := rows(model.topics)):
+        rare_mass[topic_no] += weight * (word[0] == "r")
+    assert len(listed) == 4 * 14_000
+    rare_topics = {topic_no for topic_no, mass in rare_mass.items() if mass > 0.8}
+    shares = [row[2] for row in rows(model.mixes) if row[0][0] == "r" and row[1] in rare_topics]
+    assert sum(shares) > 0.8 * 500
+
+
 def test_topic_model_recovers_planted_topics(spark, planted_dir):
     mixes = defaultdict(dict)
     for doc, topic_no, share, words, weights in rows(learning.topic_model(spark, planted_dir)):
@@ -163,6 +216,7 @@ def test_topic_model_recovers_planted_topics(spark, planted_dir):
 
 def test_word_neighbors_share_their_topic(spark, planted_dir):
     found = rows(learning.word_vectors(spark, planted_dir))
+    found.remove(("unheard", None, None, None))
     vectors = {word: np.array(vector) for word, vector, *_ in found}
     assert len(vectors) == 9 * 25
     for word, _, neighbors, similarities in found:
@@ -172,15 +226,26 @@ def test_word_neighbors_share_their_topic(spark, planted_dir):
     assert np.mean([near[0] == row[0][0] for row in found for near in row[2]]) >= 0.95
 
 
+def test_every_word_has_a_row_and_rare_words_can_be_neighbors(spark, odd_dir):
+    counts = dict(sql_rows(WORD_COUNT_SQL, odd_dir))
+    found = rows(learning.word_vectors(spark, odd_dir))
+    assert [word for word, *_ in found] == sorted(counts)
+    in_company = {word for word, *_ in sql_rows(WORD_COOCCURRENCE_SQL, odd_dir)}
+    assert {word for word, vector, *_ in found if vector} == in_company
+    assert any(counts[neighbor] == 1 for row in found for neighbor in row[2] or [])
+
+
 def test_nearest_words_across_many_blocks_are_mostly_the_true_ones(spark):
     rng = np.random.default_rng(13)
     points = np.repeat(rng.standard_normal((100, 12)), 20, axis=0) + rng.normal(0, 0.3, (2000, 12))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     cosines = points @ points.T - 2 * np.eye(2000)
-    data = [(str(number), True, point.tolist()) for number, point in enumerate(points)]
-    vectors = frame_of(spark, data, "word string, established boolean, vector array<double>")
-    found = rows(nearest_words(vectors, k=1, block_size=100))
+    data = [(str(number), point.tolist()) for number, point in enumerate(points)]
+    vectors = frame_of(spark, data, "word string, vector array<double>")
+    found = rows(nearest_words(vectors, k=1, min_recall=0.98, block_size=12))
     assert np.mean([near == [str(cosines[int(word)].argmax())] for word, near, _ in found]) >= 0.9
+    with pytest.raises(ArithmeticError, match="recall"):
+        nearest_words(vectors, k=1, min_recall=0.98, block_size=12, max_orderings=8)
 
 
 @pytest.mark.parametrize(
