@@ -1,5 +1,7 @@
 """Estimates from small summaries that can be stored and merged without the text."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,13 +12,15 @@ from lexitally.operators.profiles import grain
 from lexitally.operators.ranking import TOP_WORDS, top_k
 from lexitally.operators.tokenize import named_rows, tokens
 from lexitally.operators.trends import dated_rows
+from lexitally.session import shuffle_partitions
+from lexitally.sources.scratch import checkpoint
 
 # A count-min estimate exceeds the truth by over T/10000 with a chance below (10000/width)^depth.
 COUNT_MIN_DEPTH = 4
 COUNT_MIN_WIDTH = 1 << 17
 
-# A count expected to reach this falls to half of it only by five standard deviations.
-_LEAST_PILOT_CUTOFF = 100
+# A frequent-items summary is off by at most this many times the items read per slot.
+_SUMMARY_ERROR = 3.5
 
 
 def _union_estimate() -> Column:
@@ -89,36 +93,34 @@ def document_length_quantiles(lines: DataFrame, accuracy: int = 2000) -> DataFra
     return summary.select("folder", "doc_count", *quantiles)
 
 
-def approx_top_words(
-    documents: DataFrame, k: int = TOP_WORDS, pilot_size: int = 1500, seed: int = 1
-) -> DataFrame:
-    """(word, doc_freq_estimate): the top `k` of a corpus with one row per document, quickly.
+def approx_top_words(documents: DataFrame, k: int = TOP_WORDS, slots: int = 1 << 17) -> DataFrame:
+    """(word, doc_freq_estimate): the top `k` of a corpus with one row per document, within 5%.
 
-    A random pilot of documents nominates words, and one pass over all documents counts only
-    those, so the vocabulary is never shuffled. The counts are exact, and a word clearly above the
-    cutoff is all but sure to be nominated. A pilot too small to promise that is enlarged, up to a
-    plain count of every word.
+    Every task counts all its words in a frequent-items summary of `slots` places, a power of two,
+    and only the summaries are shuffled and merged. Their error is bounded by a share of all words
+    read, so it does not grow against the counts as the corpus does. If words are spread so evenly
+    that this bound is over 5% of the cutoff, they are counted exactly instead.
     """
     held = named_rows(documents).select(F.explode(distinct_words("text")).alias("word"))
-    draw = F.xxhash64("doc", F.lit(seed)) / 2.0**64 + 0.5
-    fraction = pilot_size / max(documents.count(), 1)
-    while fraction <= 0.5:
-        nominees = _nominees(documents.where(draw < fraction), k)
-        if nominees is not None:
-            held = held.where(F.col("word").isin(nominees))
-            break
-        fraction *= 10
-    counts = held.groupBy("word").agg(F.count("*").alias("doc_freq_estimate"))
-    return top_k(counts, k, "doc_freq_estimate")
-
-
-def _nominees(pilot: DataFrame, k: int) -> list[str] | None:
-    """The words with over half of the pilot's cutoff; None if that is too low or they too many."""
-    most = 10 * k
-    best = top_k(document_frequency(pilot, layout=Layout.ONE_ROW), most).collect()
-    cutoff = best[k - 1].doc_freq if len(best) >= k else 0
-    nominees = [row.word for row in best if 2 * row.doc_freq > cutoff]
-    return nominees if cutoff >= _LEAST_PILOT_CUTOFF and len(nominees) < most else None
+    counters, mergers = slots * 3 // 4, math.isqrt(shuffle_partitions(documents.sparkSession))
+    partial = held.withColumn("merger", F.spark_partition_id() % mergers).groupBy("merger").agg(
+        F.expr(f"approx_top_k_accumulate(word, {counters}) AS summary"), F.count("*").alias("read")
+    )
+    # More than k words are taken, so that the usual rule and not the summary decides ties.
+    leaders = f"approx_top_k_combine(summary, {counters}), {min(10 * k, counters)}"
+    # All rows are one group. Without any key, the merge fails in a task that has no rows.
+    merged = partial.groupBy(F.col("merger") >= 0).agg(
+        F.expr(f"approx_top_k_estimate({leaders}) AS leaders"), F.sum("read").alias("read")
+    )
+    estimates = merged.select(F.inline("leaders"), "read").toDF("word", "doc_freq", "read")
+    best = checkpoint(top_k(estimates, k))
+    error = F.when(F.col("read") > counters, _SUMMARY_ERROR * F.col("read") / slots).otherwise(0)
+    found, doubtful, overflowed = best.agg(
+        F.count("*"), F.count_if(21 * error > F.col("doc_freq")), F.max(error) > 0
+    ).first()
+    if doubtful or not found or (overflowed and found < k):
+        best = top_k(document_frequency(documents, layout=Layout.ONE_ROW), k)
+    return best.select("word", F.col("doc_freq").alias("doc_freq_estimate"))
 
 
 def update_frequent_words(summary: DataFrame, lines: DataFrame, counters: int) -> DataFrame:

@@ -6,7 +6,7 @@ from statistics import mean
 
 import pytest
 
-from lexitally.operators.sketches import COUNT_MIN_DEPTH, COUNT_MIN_WIDTH
+from lexitally.operators.sketches import COUNT_MIN_DEPTH, COUNT_MIN_WIDTH, approx_top_words
 from lexitally.plans import counts, estimates, rankings
 from lexitally.plans.sql_parts import LINES
 from tests.support import rows, sample_tables, sql_rows
@@ -56,6 +56,19 @@ def test_top_words(spark, tables_dir):
     assert rows(estimates.approx_top_words(spark, tables_dir)) == truth
 
 
+def test_top_words_come_from_an_overflowing_summary_alone(spark, monkeypatch):
+    monkeypatch.delattr("lexitally.operators.sketches.document_frequency")
+    text = "concat_ws(' ', 'all', if(id % 2 = 0, 'half', ''), if(id > 6000, 'late', ''), id)"
+    documents = spark.range(10_000).selectExpr("id", text).toDF("doc", "text")
+    found = approx_top_words(documents, k=3, slots=1024)
+    assert dict(rows(found)) == pytest.approx({"all": 10_000, "half": 5000, "late": 3999}, rel=0.05)
+
+
+def test_top_words_of_a_flat_vocabulary_keep_their_bound(spark):
+    documents = spark.range(3000).selectExpr("id AS doc", "string(id % 2999) AS text")
+    assert rows(approx_top_words(documents, k=2, slots=64)) == [("0", 2), ("1", 1)]
+
+
 def test_document_length_quantiles(spark, tables_dir):
     exact = f"""
         WITH {LINES} SELECT folder, sum(len(ws))::BIGINT AS length
