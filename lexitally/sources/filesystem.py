@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -56,6 +56,39 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under `folder`."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def files_named(spark: SparkSession, path: str, names: str) -> list[str]:
+    """The URIs of the files that `path` stands for whose name matches the wildcard `names`.
+
+    `path` may hold wildcards, and stands for the files it matches and those directly within the
+    folders it matches. Only files with such a name pass from the JVM to Python.
+    """
+    system, location = _resolve(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    matches = hadoop.FileUtil.stat2Paths(system.globStatus(location))
+    found = system.listStatus(matches, hadoop.GlobFilter(names)) if matches else []
+    return [status.getPath().toUri().toString() for status in found if status.isFile()]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def holds_only_folders(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a folder with subfolders but no files, hidden names aside."""
     system, location = _resolve(spark, path)

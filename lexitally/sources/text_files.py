@@ -9,10 +9,13 @@ A missing path, an unreadable file and a folder with nothing but subfolders are
 
 import re
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexitally.session import shuffle_partitions
 from lexitally.sources import filesystem
+from lexitally.sources.odd_files import odd_name_pattern, odd_name_wildcard, read_odd_files
 
 # Recursive lookup keeps Spark from taking a subfolder named `a=b` for a partition column.
 _SCAN_OPTIONS = {
@@ -22,6 +25,7 @@ _SCAN_OPTIONS = {
 }
 # By default a stream skips files that are a week older than the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
+_FILES_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
@@ -29,7 +33,12 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     if filesystem.holds_only_folders(spark, path):
         raise ValueError(f"{path} holds only folders; to read those, give '{path.rstrip('/')}/*/'")
     scan = spark.read.options(**_SCAN_OPTIONS).format("text").load(_without_hidden(path))
-    return _tag_lines(scan, path)
+    lines = _ordinary_lines(scan, path)
+    if uris := filesystem.files_named(spark, _without_hidden(path), odd_name_wildcard(spark)):
+        files = spark.createDataFrame(pa.table({"uri": uris}))
+        tasks = min(len(uris), shuffle_partitions(spark))
+        lines = lines.union(_odd_lines(files.repartition(tasks), path))
+    return lines
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
@@ -43,11 +52,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def watch_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """`read_files` as a stream that takes every file once, as it appears, however old it is."""
+    """`read_files` as a stream that takes every file once, as it appears, however old it is.
+
+    A file whose name ends in `._COPYING_` is still arriving, and is taken under its final name.
+    """
     reader = spark.readStream.options(**_SCAN_OPTIONS, maxFileAge=_ANY_FILE_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _tag_lines(reader.format("text").load(_without_hidden(path)), path)
+    lines = _ordinary_lines(reader.format("text").load(_without_hidden(path)), path)
+    reader = reader.format("binaryFile").option("pathGlobFilter", odd_name_wildcard(spark))
+    files = reader.schema(_FILES_SCHEMA).load(_without_hidden(path))
+    return lines.union(_odd_lines(files.select(F.col("_metadata.file_path").alias("uri")), path))
 
 
 def _without_hidden(path: str) -> str:
@@ -56,18 +71,31 @@ def _without_hidden(path: str) -> str:
     return re.sub(r"(?<![^/])[*?]", lambda wildcard: stand_ins[wildcard.group()], path)
 
 
-def _tag_lines(scan: DataFrame, path: str) -> DataFrame:
-    """Name each line's file. Conditions on `_metadata` prune files before any is opened."""
-    file_path, file_name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-    path_depth = filesystem.qualified(scan.sparkSession, path).count("/") + 1
-    wanted = _depth_at_most(file_path, path_depth + 1) & ~file_name.startswith("_")
-    if path.endswith("/"):
-        wanted &= ~_depth_at_most(file_path, path_depth)
-    folder = F.substring_index(F.substring_index(file_path, "/", -2), "/", 1)
-    return scan.where(wanted).select(
-        _percent_decoded(file_path).alias("file_path"),
+def _ordinary_lines(scan: DataFrame, path: str) -> DataFrame:
+    """Conditions on `_metadata` prune files before any is opened."""
+    spark, uri = scan.sparkSession, F.col("_metadata.file_path")
+    is_odd = F.col("_metadata.file_name").rlike(odd_name_pattern(spark))
+    return _tag_lines(scan.where(_is_input(spark, uri, path) & ~is_odd), uri)
+
+
+def _odd_lines(files: DataFrame, path: str) -> DataFrame:
+    uri = F.col("uri")
+    return _tag_lines(read_odd_files(files.where(_is_input(files.sparkSession, uri, path))), uri)
+
+
+def _is_input(spark: SparkSession, uri: Column, path: str) -> Column:
+    path_depth = filesystem.qualified(spark, path).count("/") + 1
+    is_hidden = F.left(F.substring_index(uri, "/", -1), F.lit(1)).isin("_", ".")
+    wanted = _depth_at_most(uri, path_depth + 1) & ~is_hidden
+    return wanted & ~_depth_at_most(uri, path_depth) if path.endswith("/") else wanted
+
+
+def _tag_lines(lines: DataFrame, uri: Column) -> DataFrame:
+    folder = F.substring_index(F.substring_index(uri, "/", -2), "/", 1)
+    return lines.select(
+        _percent_decoded(uri).alias("file_path"),
         _percent_decoded(folder).alias("folder"),
-        _percent_decoded(file_name).alias("doc"),
+        _percent_decoded(F.substring_index(uri, "/", -1)).alias("doc"),
         F.make_valid_utf8("value").alias("text"),
     )
 

@@ -1,12 +1,16 @@
 """Which files an input path stands for, and how their bytes become lines."""
 
+import bz2
 import gzip
+import zlib
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from lexitally.sources.text_files import read_corpus, read_files, read_lines
-from tests.support import rows, write_files
+from lexitally.operators.audit import audit_files
+from lexitally.session import PADDED_GZIP, session_settings
+from lexitally.sources.text_files import read_corpus, read_files, read_lines, watch_files
+from tests.support import frame_of, plan_of, rows, write_files
 
 
 # The malformed bytes below are made up for the test.
@@ -56,6 +60,41 @@ def test_input_paths(spark, tmp_path, pattern, expected):
     assert [text for (text,) in rows(read_lines(spark, root + pattern))] == expected
 
 
+def _streamed(spark, path: str, folder) -> list[tuple]:
+    writer = watch_files(spark, path).select("doc", "text").writeStream.trigger(availableNow=True)
+    writer.option("checkpointLocation", f"{folder}/state").start(f"{folder}/out").awaitTermination()
+    return rows(spark.read.parquet(f"{folder}/out"))
+
+
+def test_no_file_is_lost_or_misread_for_its_name(spark, tmp_path):
+    names = ["a.bz2", "a.deflate", "a.zst", "a.gzip", "a.GZ", "12:30 +%é.txt", "a._COPYING_", "a"]
+    files = {f"x/{name}": b"\xef\xbb\xbfone\r\ntwo\xff" for name in [*names, "_a.bz2", "y/a.bz2"]}
+    path = write_files(tmp_path / "in", {**files, "top.bz2": "skipped"}) + "/*/"
+    lines = ["one", "two\N{REPLACEMENT CHARACTER}"]
+    expected = sorted((name, line) for name in names for line in lines)
+    assert rows(read_corpus(spark, path)) == expected
+    assert _streamed(spark, path, tmp_path) == [row for row in expected if "COPYING" not in row[0]]
+    audited = audit_files(frame_of(spark, files.items(), "file_path string, file_bytes binary"))
+    inputs = audited.where("status = 'input'").select("doc", "line_count")
+    assert rows(inputs) == [(name, 2) for name in sorted(names)]
+
+
+def test_compressed_content_is_unpacked_and_padding_is_allowed_on_request(spark, tmp_path):
+    packers = {"a.bz2": bz2, "a.deflate": zlib, "a.GZ": gzip}
+    files = {name: packer.compress(b"word") for name, packer in packers.items()}
+    files["padded.gz"] = gzip.compress(b"word") + bytes(20)
+    root = write_files(tmp_path, files)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_corpus(spark, root).collect()
+    with session_settings(spark, {PADDED_GZIP: "true"}):
+        assert rows(read_corpus(spark, root)) == [(name, "word") for name in sorted(files)]
+
+
+def test_ordinary_names_are_read_without_python(spark, tmp_path):
+    root = write_files(tmp_path, {"a.txt": "word", "b.gz": gzip.compress(b"word")})
+    assert "Arrow" not in plan_of(read_corpus(spark, root))
+
+
 def test_an_empty_folder_has_no_lines(spark, tmp_path):
     assert read_corpus(spark, str(tmp_path)).count() == 0
 
