@@ -17,13 +17,14 @@ class ChangingIndex:
 
     A merge reads only the changes' text and appends their entries as a new version, so a stop
     leaves the earlier index readable. Readers skip overridden entries, and compaction drops them.
-    Rejected changes are kept, with a reason, in `quarantine`.
+    The ids of merged changes are kept in `applied`, and rejected changes in `quarantine`.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.entries = VersionedTable(
             spark, f"{path}/entries", feed.ENTRY_SCHEMA, merge=feed.live_entries
         )
+        self.applied = VersionedTable(spark, f"{path}/applied", "change_id bigint")
         self.quarantine = VersionedTable(spark, f"{path}/rejected", feed.REJECTED_SCHEMA)
 
     def build(self, corpus: DataFrame) -> None:
@@ -32,17 +33,22 @@ class ChangingIndex:
             self.entries.replace(0, feed.initial_entries(postings(corpus)))
 
     def apply(self, changes: DataFrame) -> None:
-        """Merge `changes`, which may be late, repeated or applied before.
-
-        A change that the entries do not name is either new or has no effect any more, so no other
-        record of applied changes is needed.
-        """
+        """Merge `changes`, which may be late, repeated or applied before."""
         rejected = _unseen(feed.rejected_changes(changes), self.quarantine)
         if not rejected.isEmpty():
             self.quarantine.append(self.quarantine.version() + 1, rejected)
-        accepted = _unseen(feed.accepted_changes(changes).distinct(), self.entries)
+        self._record_applied()
+        accepted = _unseen(feed.accepted_changes(changes).distinct(), self.applied)
         if not accepted.isEmpty():
             self.entries.append(self.entries.version() + 1, feed.change_entries(accepted))
+            self._record_applied()
+
+    def _record_applied(self) -> None:
+        """Copy the ids of the newest versions' changes; after a stop, those that were missed."""
+        recorded, newest = self.applied.version(), self.entries.version()
+        if recorded < newest:
+            wordless = self.entries.appended_after(recorded).where(F.col("word").isNull())
+            self.applied.append(newest, wordless.select("change_id"))
 
     def postings(self) -> DataFrame:
         """The current index as (word, doc, occurrences)."""
@@ -61,8 +67,7 @@ class ChangingIndex:
 
 
 def _unseen(changes: DataFrame, table: VersionedTable) -> DataFrame:
-    seen = table.read_unmerged().select("change_id").dropna().distinct()
-    return checkpoint(changes.join(seen, "change_id", "anti"))
+    return checkpoint(changes.join(table.read_unmerged(), "change_id", "anti"))
 
 
 class FrequencyTable:

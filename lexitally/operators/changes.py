@@ -18,7 +18,8 @@ from lexitally.operators.tokenize import tokens
 from lexitally.sources.scratch import checkpoint
 
 # An index entry is a posting with the change that brought it, or with nulls if it was there from
-# the start. An entry without a word records a reset.
+# the start. Every change also leaves one entry without a word: a reset, if its `occurrences` are
+# null too, or else a mere receipt.
 ENTRY_SCHEMA = "word string, doc string, occurrences bigint, changed_at timestamp, change_id bigint"
 REJECTED_SCHEMA = (
     "change_id bigint, doc string, change_kind string, text string, changed_at timestamp, "
@@ -78,14 +79,15 @@ def change_entries(accepted: DataFrame) -> DataFrame:
         .groupBy("word", *origin)
         .agg(F.count("*").alias("occurrences"))
     )
-    return added.unionByName(accepted.where(_resets()).select(*origin), allowMissingColumns=True)
+    wordless = accepted.select(*origin, F.when(~_resets(), 0).alias("occurrences"))
+    return added.unionByName(wordless, allowMissingColumns=True)
 
 
 def _against_resets(entries: DataFrame) -> DataFrame:
     """Add the newest `reset` of the entry's document, and whether it has `changed` at all."""
     changed_docs = (
         entries.where(F.col("change_id").isNotNull())
-        .select("doc", F.when(F.col("word").isNull(), _moment()).alias("reset"))
+        .select("doc", F.when(F.col("occurrences").isNull(), _moment()).alias("reset"))
         .distinct()
         .groupBy("doc")
         .agg(F.max("reset").alias("reset"), F.lit(True).alias("changed"))
@@ -94,7 +96,8 @@ def _against_resets(entries: DataFrame) -> DataFrame:
 
 
 def live_entries(entries: DataFrame) -> DataFrame:
-    """Drop overridden entries. Each document's newest reset stays, to override late arrivals."""
+    """Drop receipts and overridden entries. The newest reset stays, to override late arrivals."""
+    entries = entries.where("occurrences IS DISTINCT FROM 0")
     return _against_resets(entries).where(_outlasts_reset()).select(*entries.columns)
 
 

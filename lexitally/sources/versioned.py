@@ -12,26 +12,33 @@ from lexitally.session import APPEND_LIMIT, read_limit
 from lexitally.sources import filesystem
 from lexitally.sources.tables import save_table
 
-_FOLDER_NAME = re.compile(r"(\d+)-(delta|full)-[0-9a-f]+")
+_FOLDER_NAME = re.compile(r"(\d+)-(delta|full|since(\d+))-[0-9a-f]+")
+
+# A folder is rewritten only together with newer ones of at least this share of its size.
+_REWRITE_SHARE = 0.5
 
 
 class _Folder(NamedTuple):
     version: int
     is_full: bool
+    # The number of versions before its own whose additions the folder also holds.
+    reach: int
     path: str
 
 
 class VersionedTable:
-    """A folder of Parquet folders, each holding one version's additions or the whole table.
+    """A folder of Parquet folders, each holding some versions' additions or the whole table.
 
     A folder counts only once Spark has marked its write as finished, and every attempt gets a new
     folder. A stop in mid-write therefore leaves the earlier version readable, and writing a version
     a second time does nothing, which makes a streaming sink exactly-once.
 
     `merge` folds the rows of several versions into the table's rows, say by summing counts per
-    word, and must accept its own output. Appending costs only the appended rows. After
-    `compact_after` appends the merged table is written out, which bounds the work of a read.
-    One writer at a time is assumed.
+    word, and must accept its own output. Appending costs only the appended rows. Once a read needs
+    `compact_after` folders of additions, the newest are merged. An older folder, the whole table
+    included, joins them only if they are half its size, so small batches never rewrite a large
+    table. Files are sorted by `sort_by`, so that filters on it skip data. One writer at a time is
+    assumed.
     """
 
     def __init__(
@@ -41,12 +48,14 @@ class VersionedTable:
         schema: str,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         compact_after: int | None = None,
+        sort_by: str | None = None,
     ):
         self._spark = spark
         self._path = path
         self._schema = schema
         self._merge = merge
         self._compact_after = compact_after or read_limit(spark, APPEND_LIMIT)
+        self._sort_by = sort_by
 
     def version(self) -> int:
         """The newest finished version; -1 if there is none."""
@@ -65,7 +74,7 @@ class VersionedTable:
     def appended_after(self, version: int) -> DataFrame:
         """The rows appended in later versions, for readers that follow the changes."""
         later = takewhile(lambda folder: folder.version > version, self._finished_folders())
-        deltas = {folder.version: folder for folder in later if not folder.is_full}
+        deltas = {one.version: one for one in later if not one.is_full and not one.reach}
         return self._scan(list(deltas.values()))
 
     def append(self, version: int, rows: DataFrame) -> None:
@@ -75,7 +84,7 @@ class VersionedTable:
             return
         self._write(version, "delta", rows)
         if 1 + sum(not folder.is_full for folder in folders) >= self._compact_after:
-            self.compact()
+            self._merge_newest()
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make `rows` the whole table as `version`, unless the table has reached that version."""
@@ -90,36 +99,53 @@ class VersionedTable:
 
     def obsolete_folders(self, keep_from: int) -> list[str]:
         """Folders that no version from `keep_from` on needs, for a retention job to remove."""
-        oldest = min((folder.version for folder in self._needed_folders(keep_from)), default=0)
-        return [folder.path for folder in self._folders() if folder.version < oldest]
+        needed = self._needed_folders(keep_from)
+        older = (one for one in self._folders() if needed and one.version < needed[0].version)
+        kept = {folder.version for folder in needed}
+        return [folder.path for folder in older if folder.version not in kept]
+
+    def _merge_newest(self) -> None:
+        chosen, chosen_bytes = [], 0
+        for folder in self._needed_folders():
+            size = filesystem.size_in_bytes(self._spark, folder.path)
+            if (len(chosen) >= 2 or folder.is_full) and chosen_bytes < _REWRITE_SHARE * size:
+                break
+            chosen.append(folder)
+            chosen_bytes += size
+        if len(chosen) >= 2:
+            oldest = chosen[-1]
+            is_whole = oldest == self._needed_folders()[-1]
+            kind = "full" if is_whole else f"since{oldest.version - oldest.reach}"
+            self._write(chosen[0].version, kind, self._merge(self._scan(chosen)))
 
     def _scan(self, folders: list[_Folder]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*(folder.path for folder in folders))
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
+        rows = rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows
         save_table(rows, f"{self._path}/{version:010d}-{kind}-{uuid.uuid4().hex}")
 
     def _folders(self) -> list[_Folder]:
-        """All attempts, newest first, and within a version the whole table first."""
+        """All attempts, newest first, and within a version the one that holds most first."""
         names = filesystem.child_names(self._spark, self._path)
-        folders = (
-            _Folder(int(match[1]), match[2] == "full", f"{self._path}/{match[0]}")
-            for match in map(_FOLDER_NAME.fullmatch, names)
-            if match
-        )
+        folders = []
+        for match in filter(None, map(_FOLDER_NAME.fullmatch, names)):
+            version, kind, since = match.groups()
+            reach = int(version) - int(since or version)
+            folders.append(_Folder(int(version), kind == "full", reach, f"{self._path}/{match[0]}"))
         return sorted(folders, reverse=True)
 
-    def _finished_folders(self, as_of: int | None = None) -> Iterator[_Folder]:
+    def _finished_folders(self) -> Iterator[_Folder]:
+        return (one for one in self._folders() if filesystem.is_finished(self._spark, one.path))
+
+    def _needed_folders(self, as_of: int | None = None) -> list[_Folder]:
+        """Folders that hold each version once, back to the last that holds the whole table."""
+        needed: list[_Folder] = []
         for folder in self._folders():
             in_reach = as_of is None or folder.version <= as_of
             if in_reach and filesystem.is_finished(self._spark, folder.path):
-                yield folder
-
-    def _needed_folders(self, as_of: int | None = None) -> list[_Folder]:
-        """One folder per version, back to the last one that holds the whole table."""
-        needed: dict[int, _Folder] = {}
-        for folder in self._finished_folders(as_of):
-            needed.setdefault(folder.version, folder)
-            if folder.is_full:
-                break
-        return list(needed.values())
+                needed.append(folder)
+                if folder.is_full:
+                    break
+                as_of = folder.version - folder.reach - 1
+        return needed

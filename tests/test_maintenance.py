@@ -6,9 +6,10 @@ from collections import Counter
 import pytest
 
 from lexitally.jobs.maintenance import ChangingIndex, FrequencyTable
+from lexitally.sources.tables import read_table
 from tests.by_hand import apply_changes, rejected_ids
-from tests.odd_tables import SCHEMAS, odd_changes, odd_lines
-from tests.support import corpus_of, frame_of, ordered, rows
+from tests.odd_tables import SCHEMAS, START, odd_changes, odd_lines
+from tests.support import corpus_of, frame_of, ordered, rows, sample_tables
 
 LINES = [(line[2], line[4]) for line in odd_lines(random.Random(2), 80)]
 CHANGES = odd_changes(random.Random(3), 60)
@@ -41,16 +42,23 @@ def test_changes_may_come_in_any_order_and_overlap(spark, index, tmp_path):
 
 
 def test_applying_the_same_changes_twice_writes_nothing(spark, index, tmp_path):
-    index.apply(_feed(spark, CHANGES))
-    files = set(tmp_path.rglob("*"))
-    index.apply(_feed(spark, CHANGES))
-    assert set(tmp_path.rglob("*")) == files
+    wordless = [(id, "new", "append", text, START, START) for id, text in [(-1, None), (-2, " ")]]
+    feed = read_table(spark, sample_tables("sf0.01"), "doc_changes").union(_feed(spark, wordless))
+    index.apply(feed)
+    for _ in ("before compaction", "after it"):
+        files = set(tmp_path.rglob("*"))
+        index.apply(feed)
+        assert set(tmp_path.rglob("*")) == files
+        index.entries.compact()
 
 
-def test_a_stop_during_the_merge_leaves_the_earlier_index(spark, index, tmp_path):
+@pytest.mark.parametrize("unfinished", [["entries", "applied"], ["applied"]], ids=" and ".join)
+def test_a_stop_during_the_merge_loses_and_doubles_nothing(spark, index, tmp_path, unfinished):
     index.apply(_feed(spark, CHANGES))
-    next(tmp_path.glob("index/entries/*-delta-*/_SUCCESS")).unlink()
-    assert rows(index.postings()) == apply_changes(LINES, [])
+    for table in unfinished:
+        next(tmp_path.glob(f"index/{table}/*1-delta-*/_SUCCESS")).unlink()
+    merged = [] if "entries" in unfinished else CHANGES
+    assert rows(index.postings()) == apply_changes(LINES, merged)
     index.apply(_feed(spark, CHANGES))
     assert rows(index.postings()) == apply_changes(LINES, CHANGES)
     assert index.quarantine.read().count() == len(rejected_ids(CHANGES))
