@@ -1,4 +1,4 @@
-"""How many members sets of items have in common: documents of words, say, or words of folders.
+"""How many members sets of items have in common, such as the documents of sets of words.
 
 Members are dealt into blocks, and a block is kept as one bitmap per item. The common members of a
 set are the ones in the AND of its bitmaps, 64 of them per machine operation. No combinations of a
@@ -18,6 +18,8 @@ from lexitally.sources.scratch import checkpoint
 # About what a task takes at a time: the bits of a block, and the sets to count in that block.
 _BITS_PER_BLOCK = 1 << 23
 _CANDIDATES_PER_CHUNK = 1 << 20
+# The 64-bit masks that one array operation covers; few enough to stay in the processor's cache.
+_MASKS_PER_STEP = 1 << 16
 
 
 class ItemBitmaps:
@@ -49,25 +51,30 @@ class ItemBitmaps:
         )
 
     def count_extensions(self, sets: DataFrame) -> DataFrame:
-        """(set_id, item, members) for each row (set_id, items, open) and each of its open items."""
+        """(set_id, item, members) for each row (set_id, items, open) and each of its open items.
+
+        All sets must have the same number of items. An extension without members has no row.
+        """
         item_count, blocks = self._item_count, self._blocks
 
         def count(chunk: pa.Table, block: pa.Table) -> pa.Table:
             packed = block["bits"][0].as_py() if len(block) else b""
             bits = np.frombuffer(packed, np.uint64).reshape(item_count, -1)
-            open_items = chunk["open"].combine_chunks()
-            members = [np.zeros(0, np.int64)]
-            for items, extensions in zip(chunk["items"], open_items):
-                common = np.bitwise_and.reduce(bits[items.values.to_numpy()])
-                extended = bits[extensions.values.to_numpy()] & common
-                members.append(np.bitwise_count(extended).sum(axis=1, dtype=np.int64))
-            return pa.table(
-                {
-                    "set_id": chunk["set_id"].take(open_items.value_parent_indices()),
-                    "item": open_items.flatten(),
-                    "members": np.concatenate(members),
-                }
-            )
+            items, open_items = (chunk[name].combine_chunks() for name in ("items", "open"))
+            held = items.flatten().to_numpy().reshape(max(len(chunk), 1), -1)
+            owners = open_items.value_parent_indices().to_numpy()
+            extensions = open_items.flatten().to_numpy()
+            members = np.zeros(len(extensions), np.int64)
+            step = 1 + _MASKS_PER_STEP // (bits.shape[1] + 1)
+            for start in range(0, len(extensions), step):
+                part = slice(start, start + step)
+                first, last = owners[part][[0, -1]]
+                common = np.bitwise_and.reduce(bits[held[first : last + 1]], axis=1)
+                extended = bits[extensions[part]] & common[owners[part] - first]
+                members[part] = np.bitwise_count(extended).sum(axis=1)
+            set_ids = chunk["set_id"].take(owners)
+            counts = {"set_id": set_ids, "item": extensions, "members": members}
+            return pa.table(counts).filter(members > 0)
 
         candidates = sets.agg(F.sum(F.size("open"))).collect()[0][0] or 0
         chunks = 1 + candidates // _CANDIDATES_PER_CHUNK

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.numeric import best_by
 from lexitally.functions.text import words
-from lexitally.operators.bitmaps import ItemBitmaps
 from lexitally.operators.counts import document_frequency, word_count
 from lexitally.operators.joins import lookup
 from lexitally.operators.postings import Layout, postings
@@ -138,24 +137,26 @@ def zipf_fit(lines: DataFrame) -> DataFrame:
 def folder_vocabulary_overlap(lines: DataFrame) -> DataFrame:
     """(folder_a, folder_b, shared_words, only_a, only_b, jaccard) for every two folders with words.
 
-    The vocabularies are intersected as bitmaps, so a word that every folder has costs no more than
-    any other.
+    Words that are in the same set of folders are counted together before that set's pairs are
+    formed, so all the words that every folder has cost no more than one.
     """
     held = materialize(tokens(lines, "folder").distinct())
-    folders = checkpoint(
-        held.groupBy("folder")
-        .agg(F.count("*").alias("size"))
-        .withColumn("item", F.row_number().over(Window.orderBy("folder")) - 1)
-    )
-    members = lookup(held, folders.drop("size"), "folder", stored=True)
-    vocabulary = held.agg(F.approx_count_distinct("word")).collect()[0][0]
-    bitmaps = ItemBitmaps(members.withColumnRenamed("word", "member"), folders.count(), vocabulary)
-    overlap = (
-        bitmaps.count_extensions(bitmaps.singletons(folders))
-        .withColumnRenamed("members", "shared_words")
-        .join(folders.toDF("folder_a", "size_a", "set_id"), "set_id")
-        .join(folders.toDF("folder_b", "size_b", "item"), "item")
+    sizes = checkpoint(held.groupBy("folder").count())
+    folders = F.sort_array(F.collect_list("folder")).alias("folders")
+    sets = held.groupBy("word").agg(folders).groupBy("folders").count()
+    later = F.slice("folders", F.col("pos") + 2, F.size("folders")).alias("later")
+    pairs = (
+        # The set of all folders, with no words, gives a row to the pairs that share none.
+        sets.union(sizes.agg(folders, F.lit(0)))
+        .select("folders", "count", F.posexplode("folders").alias("pos", "folder_a"))
+        .groupBy("folder_a", later)
+        .agg(F.sum("count").alias("count"))
+        .select("folder_a", F.explode("later").alias("folder_b"), "count")
+        .groupBy("folder_a", "folder_b")
+        .agg(F.sum("count").alias("shared_words"))
     )
+    overlap = lookup(pairs, sizes.toDF("folder_a", "size_a"), "folder_a", stored=True)
+    overlap = lookup(overlap, sizes.toDF("folder_b", "size_b"), "folder_b", stored=True)
     shared = F.col("shared_words")
     return overlap.select(
         "folder_a",
