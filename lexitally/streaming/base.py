@@ -60,9 +60,13 @@ class StreamJob(ABC):
             self._launch(stream, availableNow=True).awaitTermination()
 
     def _open_table(
-        self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        name: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        sort_by: str | None = None,
     ) -> VersionedTable:
-        return VersionedTable(self._spark, f"{self._path}/{name}", schema, merge)
+        return VersionedTable(self._spark, f"{self._path}/{name}", schema, merge, sort_by=sort_by)
 
     def _settings(self, state_settings: dict[str, str]) -> dict[str, str]:
         # Left alone, a file stream starts a task for every single file just to look up its size.

@@ -10,6 +10,7 @@ from lexitally.operators.counts import word_count
 from lexitally.operators.tokenize import tokens
 from lexitally.sources.scratch import cached
 from lexitally.streaming.base import StreamJob
+from lexitally.streaming.combining import combine_in_task
 
 
 class NewFilesWordCount(StreamJob):
@@ -65,8 +66,9 @@ class FolderWordCount(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         occurrences = tokens(stream, F.lit(1).alias("occurrences"), F.lit(0).alias("doc_freq"))
+        pairs = stream.select(F.explode(distinct_words("text")).alias("word"), "doc")
         first_in_document = (
-            stream.select(F.explode(distinct_words("text")).alias("word"), "doc")
+            combine_in_task(pairs, pairs.columns)
             .dropDuplicates()
             .select("word", F.lit(0).alias("occurrences"), F.lit(1).alias("doc_freq"))
         )

@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexitally.functions.filters import is_among
 from lexitally.functions.text import distinct_words
 from lexitally.operators.counts import word_count
 from lexitally.operators.joins import lookup
@@ -19,12 +20,12 @@ from lexitally.operators.ranking import (
     top_k,
     top_per_group,
 )
-from lexitally.operators.search import required_words
 from lexitally.operators.sketches import update_frequent_words
-from lexitally.operators.tokenize import named_rows, tokens
+from lexitally.operators.tokenize import named_rows
 from lexitally.sources.scratch import cached
 from lexitally.sources.stored import DOC_FREQ_SCHEMA
 from lexitally.streaming.base import StreamJob
+from lexitally.streaming.combining import combine_in_task
 
 _COUNTS_SCHEMA = "word string, occurrences bigint"
 
@@ -64,7 +65,8 @@ class RunningTopWords(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         pairs = named_rows(stream).select(F.explode(distinct_words("text")).alias("word"), "doc")
-        return pairs.dropDuplicates().groupBy("word").agg(F.count("*").alias("doc_freq"))
+        first_votes = combine_in_task(pairs, pairs.columns).dropDuplicates()
+        return first_votes.groupBy("word").agg(F.count("*").alias("doc_freq"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         contenders = batch.unionByName(self.table.read())
@@ -80,6 +82,7 @@ class WindowTopWords(StreamJob):
 
     A window is `panes` consecutive panes, and each word is counted once, in its pane. Lines without
     a `written_at`, or that took longer than `max_delay` to arrive, go to `set_aside` instead.
+    A batch ranks anew only the windows that it adds to, from the counts of their panes alone.
     """
 
     def __init__(
@@ -104,7 +107,19 @@ class WindowTopWords(StreamJob):
             "reason string",
         )
         schema = f"pane_no bigint, {_COUNTS_SCHEMA}"
-        self.table = self._open_table("panes", schema, _sum_occurrences)
+        self._counts = self._open_table("panes", schema, _sum_occurrences, sort_by="pane_no")
+        self.table = self._open_table(
+            "rankings",
+            f"first_pane bigint, place int, {_COUNTS_SCHEMA}, batch_id bigint",
+            self._newest_rankings,
+        )
+
+    @staticmethod
+    def _newest_rankings(rows: DataFrame) -> DataFrame:
+        # A window's ranking only gets longer, so a newer one has all places of an older one.
+        newest = F.max(F.struct("batch_id", "word", "occurrences")).alias("newest")
+        latest = rows.groupBy("first_pane", "place").agg(newest)
+        return latest.select("first_pane", "place", "newest.*").select(*rows.columns)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         delay = F.unix_micros("arrived_at") - F.unix_micros("written_at")
@@ -117,18 +132,28 @@ class WindowTopWords(StreamJob):
             self.set_aside.append(batch_id, batch.where(F.col("reason").isNotNull()))
             pane_no = F.floor(F.unix_seconds("written_at") / self._pane_seconds)
             on_time = batch.where(F.col("reason").isNull()).withColumn("pane_no", pane_no)
-            self.table.append(batch_id, word_count(on_time, ["pane_no"]))
-
-    def result(self) -> DataFrame:
-        first_panes = F.sequence(F.col("pane_no") - (self._panes - 1), "pane_no")
+            counts = lookup(word_count(on_time, ["pane_no"]), self._stop_words, "word", "anti")
+            self._counts.append(batch_id, counts)
+        # A few panes per day of the times written, whatever the number of lines.
+        touched = self._counts.appended_after(batch_id - 1).select("pane_no").distinct().collect()
+        windows = {pane_no - back for (pane_no,) in touched for back in range(self._panes)}
+        rankings = self._rank(windows).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        self.table.append(batch_id, rankings)
+
+    def _rank(self, first_panes: set[int]) -> DataFrame:
+        needed = {first + step for first in first_panes for step in range(self._panes)}
+        containing = F.sequence(F.col("pane_no") - (self._panes - 1), "pane_no")
         windows = _sum_occurrences(
-            lookup(self.table.read_unmerged(), self._stop_words, "word", "anti").select(
-                F.explode(first_panes).alias("first_pane"), "word", "occurrences"
-            )
+            self._counts.read_unmerged()
+            .where(is_among("pane_no", needed))
+            .select(F.explode(containing).alias("first_pane"), "word", "occurrences")
+            .where(is_among("first_pane", first_panes))
         )
-        best = top_per_group(windows, ["first_pane"], best_first("occurrences"), self._k)
-        window_start = F.timestamp_seconds(F.col("first_pane") * self._pane_seconds)
-        return best.select(window_start.alias("window_start"), "place", "word", "occurrences")
+        return top_per_group(windows, ["first_pane"], best_first("occurrences"), self._k)
+
+    def result(self) -> DataFrame:
+        start = F.timestamp_seconds(F.col("first_pane") * self._pane_seconds).alias("window_start")
+        return self.table.read().select(start, "place", "word", "occurrences")
 
 
 class FirstSightings(StreamJob):
@@ -155,52 +180,6 @@ class FirstSightings(StreamJob):
         self.table.append(batch_id, self._earliest(batch))
 
 
-class SearchAlerts(StreamJob):
-    """One alert (search_id, doc, matched_at) once a document holds all words of a saved search.
-
-    Only the searched words are remembered, with their earliest arrival per document. A batch
-    rechecks just the documents in which it has seen such a word.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, searches: DataFrame):
-        super().__init__(spark, path)
-        self._required = required_words(searches)
-        self._arrivals = self._open_table(
-            "arrivals", "doc string, word string, arrived_at timestamp", self._first_arrivals
-        )
-        self.table = self._open_table(
-            "alerts", "search_id bigint, doc string, matched_at timestamp", self._first_alerts
-        )
-
-    @staticmethod
-    def _first_arrivals(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("doc", "word").agg(F.min("arrived_at").alias("arrived_at"))
-
-    @staticmethod
-    def _first_alerts(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("search_id", "doc").agg(F.min("matched_at").alias("matched_at"))
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return named_rows(stream).select("doc", "text", "arrived_at")
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        searched = self._required.select("word")
-        seen = lookup(tokens(batch, "doc", "arrived_at"), searched, "word", "semi", stored=True)
-        self._arrivals.append(batch_id, self._first_arrivals(seen))
-
-        touched = self._arrivals.appended_after(batch_id - 1).select("doc").distinct()
-        arrivals = lookup(self._arrivals.read_unmerged(), touched, "doc", "semi")
-        matches = (
-            lookup(self._first_arrivals(arrivals), self._required, "word", stored=True)
-            .groupBy("search_id", "required", "doc")
-            .agg(F.count("*").alias("held"), F.max("arrived_at").alias("matched_at"))
-            .where(F.col("held") == F.col("required"))
-            .select("search_id", "doc", "matched_at")
-        )
-        raised = self.table.read_unmerged()
-        self.table.append(batch_id, matches.join(raised, matches.columns, "anti"))
-
-
 class HeavyHitters(StreamJob):
     """(word, occurrences_estimate) of the words that make up over one in `one_in` of all words.
 

@@ -129,6 +129,14 @@ def write_files(root: Path, files: Mapping[str, str | bytes]) -> str:
     return str(root)
 
 
+def spoil_pages(parquet_file: Path) -> None:
+    """Deliberately corrupt all but the footer, so that a scan fails unless it skips the file."""
+    content = parquet_file.read_bytes()
+    footer_start = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+    parquet_file.write_bytes(content[:4].ljust(footer_start, b"\xff") + content[footer_start:])
+    parquet_file.with_name(f".{parquet_file.name}.crc").unlink()
+
+
 def listing_text(folder: Path | str) -> str:
     """The part files of a folder, joined in name order."""
     return b"".join(part.read_bytes() for part in sorted(Path(folder).glob("part-*"))).decode()

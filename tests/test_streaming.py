@@ -13,11 +13,21 @@ import pytest
 from lexitally.session import APPEND_LIMIT, session_settings
 from lexitally.sources.text_files import watch_files
 from lexitally.streaming import lines as line_jobs
+from lexitally.streaming.alerts import SearchAlerts
 from lexitally.streaming.changes import IndexUpdates
+from lexitally.streaming.combining import combine_in_task
 from lexitally.streaming.files import FolderWordCount, NewFilesWordCount
 from tests.by_hand import apply_changes, rejected_ids
-from tests.odd_tables import SCHEMAS, odd_changes, odd_lines
-from tests.support import arrow_table, frame_of, ordered, rows, split_words, write_files
+from tests.odd_tables import SCHEMAS, START, odd_changes, odd_lines
+from tests.support import (
+    arrow_table,
+    frame_of,
+    ordered,
+    rows,
+    split_words,
+    spoil_pages,
+    write_files,
+)
 
 LINES = odd_lines(random.Random(4), 300)
 DISTINCT_LINES = [
@@ -110,9 +120,35 @@ def test_one_alert_per_search_and_document(spark, run):
         if doc is not None and split_words(terms) and seen.keys() >= set(split_words(terms))
     ]
     saved = frame_of(spark, searches, "search_id bigint, terms string")
-    job = run(partial(line_jobs.SearchAlerts, searches=saved), LINES)
+    job = run(partial(SearchAlerts, searches=saved), LINES)
     assert rows(job.result()) == ordered(expected)
-    assert job.table.read_unmerged().distinct().count() == job.table.read_unmerged().count()
+    raised = rows(job.table.appended_after(-1))
+    assert [alert[:2] for alert in raised] == [alert[:2] for alert in ordered(expected)]
+    assert set(expected) - set(raised) <= set(rows(job.corrections.read())) != set()
+
+
+@pytest.mark.parametrize("history", ["alerts", "panes"])
+def test_a_small_batch_neither_reads_nor_rewrites_the_history(spark, tmp_path, history):
+    feed, path = tmp_path / "feed", str(tmp_path / "job")
+    feed.mkdir()
+    if history == "alerts":
+        searches = frame_of(spark, [(1, "the")], "search_id bigint, terms string")
+        job = SearchAlerts(spark, path, searches)
+    else:
+        job = line_jobs.WindowTopWords(spark, path, frame_of(spark, [], "word string"), panes=1)
+    later = START + timedelta(days=99)
+    for part, lines in enumerate([LINES, [(-1, "x", "later.txt", 0, "the", later, later)]]):
+        for stored in Path(path, history).glob("*/part-*"):
+            spoil_pages(stored)
+        pq.write_table(arrow_table(lines, SCHEMAS["corpus_lines"]), feed / f"{part}.parquet")
+        job.catch_up(spark.readStream.schema(SCHEMAS["corpus_lines"]).parquet(str(feed)))
+    assert job.table.appended_after(0).count() == 1
+
+
+def test_a_dominant_key_leaves_each_task_once(spark):
+    arrivals = spark.range(0, 90_000, 1, 3).selectExpr("if(id = 7, 'rare', 'hot') AS doc", "id")
+    expected = [("hot", 0), ("hot", 30_000), ("hot", 60_000), ("rare", 7)]
+    assert rows(combine_in_task(arrivals, ["doc"])) == expected
 
 
 def test_heavy_hitters_keep_their_bounds_in_fixed_space(run):
