@@ -6,6 +6,7 @@ import logging
 import sys
 import time
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -17,7 +18,7 @@ from lexitally.operators.postings import Layout
 from lexitally.operators.ranking import TOP_WORDS, sort_by_word
 from lexitally.plans.catalog import all_queries
 from lexitally.session import build_session
-from lexitally.sources.filesystem import require_absent
+from lexitally.sources.filesystem import qualified, require_absent
 from lexitally.sources.listings import write_tsv
 from lexitally.sources.tables import save_table
 from lexitally.sources.text_files import read_corpus, watch_files
@@ -52,9 +53,8 @@ def _top_words_via_index(spark: SparkSession, args: argparse.Namespace) -> None:
 def _top_words_resume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Like top-words, but can be started again after a stop and skips what is finished."""
     table = args.table or _beside_output(args, "doc-freq")
-    resume_top_words(
-        spark, lambda: read_corpus(spark, args.input), args.output, table, args.k, Layout.FILES
-    )
+    source, read = qualified(spark, args.input), partial(read_corpus, spark, args.input)
+    resume_top_words(spark, source, read, args.output, table, args.k, Layout.FILES)
 
 
 def _word_count(spark: SparkSession, args: argparse.Namespace) -> None:

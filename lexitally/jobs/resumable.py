@@ -9,42 +9,56 @@ from lexitally.operators.postings import Layout
 from lexitally.operators.ranking import TOP_WORDS, sort_by_frequency, top_k
 from lexitally.sources import filesystem
 from lexitally.sources.listings import write_tsv
-from lexitally.sources.stored import DOC_FREQ_SCHEMA
-from lexitally.sources.versioned import VersionedTable
+from lexitally.sources.origins import read_origin, record_origin
+from lexitally.sources.stored import REBUILT, finished_table, load_doc_freq, save_doc_freq
 
 
 def ensure_doc_freq(
     spark: SparkSession,
+    source: str,
     read_corpus: Callable[[], DataFrame],
     table_path: str,
     layout: Layout = Layout.SCATTERED,
 ) -> DataFrame:
     """The finished frequency table at `table_path`; the corpus is read only if there is none.
 
-    Every attempt writes to a subfolder of its own, so a half-written one is never read.
+    `source` names the corpus, and a table on record as made from another one is an error. A
+    half-written table is left as it is, and rebuilt in a subfolder where the loaders look for it.
     """
-    table = VersionedTable(spark, table_path, DOC_FREQ_SCHEMA)
-    if table.version() < 0:
-        table.replace(0, document_frequency(read_corpus(), layout=layout))
-    return table.read()
+    if folder := finished_table(spark, table_path):
+        if (made_from := read_origin(spark, folder).get("source", source)) != source:
+            raise FileExistsError(f"{table_path} holds the frequencies of {made_from}")
+        return load_doc_freq(spark, table_path)
+    names = filesystem.child_names(spark, table_path)
+    if not all(name.startswith(("part-", "_", ".")) for name in names):
+        raise FileExistsError(f"{table_path} holds something other than a table")
+    folder = f"{table_path}/{REBUILT}" if filesystem.exists(spark, table_path) else table_path
+    frequencies = document_frequency(read_corpus(), layout=layout)
+    with filesystem.published_as(spark, folder) as draft_path:
+        save_doc_freq(frequencies, draft_path)
+        record_origin(spark, draft_path, source=source)
+    return load_doc_freq(spark, table_path)
 
 
 def resume_top_words(
     spark: SparkSession,
+    source: str,
     read_corpus: Callable[[], DataFrame],
     output_path: str,
     table_path: str,
     k: int = TOP_WORDS,
     layout: Layout = Layout.SCATTERED,
 ) -> None:
-    """Do whatever is still to do of storing all frequencies and listing the top `k`.
+    """Do whatever is still to do of storing all frequencies of `source` and listing the top `k`.
 
-    A finished listing is left as it is. Anything else at `output_path` is not this job's and is an
-    error, because the listing takes that name only once it is whole.
+    That includes what `top_words_via_doc_freq_job` has left undone. A listing on record as made
+    from the same source with the same `k` is left as it is; anything else there is an error.
     """
-    if filesystem.is_finished(spark, output_path):
+    if read_origin(spark, output_path) == {"source": source, "k": k}:
         return
-    filesystem.require_absent(spark, output_path)
-    frequencies = ensure_doc_freq(spark, read_corpus, table_path, layout)
+    if filesystem.exists(spark, output_path):
+        raise FileExistsError(f"{output_path} exists and is not the top {k} of {source}")
+    frequencies = ensure_doc_freq(spark, source, read_corpus, table_path, layout)
     with filesystem.published_as(spark, output_path) as draft_path:
         write_tsv(sort_by_frequency(top_k(frequencies, k)), draft_path)
+        record_origin(spark, draft_path, source=source, k=k)

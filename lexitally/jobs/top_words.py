@@ -7,7 +7,7 @@ index, or every word's document frequency.
 from pyspark.sql import DataFrame, SparkSession
 
 from lexitally.operators.counts import document_frequency
-from lexitally.operators.index import index_frequencies, index_segments
+from lexitally.operators.index import index_segments, posting_lengths
 from lexitally.operators.postings import Layout, held_words
 from lexitally.operators.ranking import (
     LISTING_ORDER,
@@ -20,8 +20,9 @@ from lexitally.operators.ranking import (
     with_places,
 )
 from lexitally.session import shuffle_partitions
-from lexitally.sources.filesystem import require_absent
+from lexitally.sources.filesystem import qualified, require_absent
 from lexitally.sources.listings import read_tsv, write_tsv, write_tsv_per_group
+from lexitally.sources.origins import record_origin
 from lexitally.sources.scratch import checkpoint
 from lexitally.sources.stored import TableFormat, save_doc_freq, save_index
 from lexitally.sources.text_files import read_corpus
@@ -36,7 +37,7 @@ def top_words_via_index(
     """
     segments = shuffle_partitions(corpus.sparkSession)
     index = save_index(index_segments(held_words(corpus, layout=layout), segments), index_path)
-    return sort_by_frequency(top_k(index_frequencies(index), k))
+    return sort_by_frequency(top_k(posting_lengths(index), k))
 
 
 def top_words_via_doc_freq(
@@ -78,8 +79,11 @@ def top_words_via_doc_freq_job(
 ) -> None:
     """From text files to a listing of the top `k`, keeping all document frequencies."""
     require_absent(spark, output_path, table_path)
-    corpus = read_corpus(spark, input_path)
-    write_tsv(top_words_via_doc_freq(corpus, table_path, k, Layout.FILES, format), output_path)
+    corpus, source = read_corpus(spark, input_path), qualified(spark, input_path)
+    best = top_words_via_doc_freq(corpus, table_path, k, Layout.FILES, format)
+    record_origin(spark, table_path, source=source)
+    write_tsv(best, output_path)
+    record_origin(spark, output_path, source=source, k=k)
 
 
 def rank_each_group(

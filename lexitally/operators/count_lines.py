@@ -29,13 +29,18 @@ def rejected_count_lines(lines: DataFrame) -> DataFrame:
     return rejected.select("run_id", "line_no", "raw_line", "reason").distinct()
 
 
+def _valid_lines(lines: DataFrame) -> DataFrame:
+    valid = _parsed(lines).where(F.col("reason").isNull())
+    return valid.select("run_id", "line_no", "word", "count").distinct()
+
+
+def counts_per_run(lines: DataFrame) -> DataFrame:
+    """(run_id, word, occurrences) over the valid lines; copies of a line count once."""
+    return _valid_lines(lines).groupBy("run_id", "word").agg(F.sum("count").alias("occurrences"))
+
+
 def merge_count_lines(lines: DataFrame) -> DataFrame:
     """(word, occurrences, runs) over the valid lines; copies of a line count once."""
-    return (
-        _parsed(lines)
-        .where(F.col("reason").isNull())
-        .select("run_id", "line_no", "word", "count")
-        .distinct()
-        .groupBy("word")
-        .agg(F.sum("count").alias("occurrences"), F.count_distinct("run_id").alias("runs"))
+    return _valid_lines(lines).groupBy("word").agg(
+        F.sum("count").alias("occurrences"), F.count_distinct("run_id").alias("runs")
     )

@@ -4,9 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import words
-from lexitally.operators.ordering import paginate, running_total
+from lexitally.operators.ordering import (
+    pages_by_range,
+    paginate,
+    running_total,
+    split_by_group_size,
+)
 from lexitally.operators.tokenize import named_rows
 
+_PART_COLUMNS = {"segment", "block_no", "first_doc", "last_doc"}
+
 
 def index_blocks(pairs: DataFrame, block_size: int = 128) -> DataFrame:
     """(word, block_no, first_doc, last_doc, docs): each word's sorted documents, in blocks.
@@ -32,23 +39,42 @@ def index_segments(pairs: DataFrame, segments: int) -> DataFrame:
     return pairs.groupBy("word", segment).agg(F.sort_array(F.collect_list("doc")).alias("docs"))
 
 
-def inverted_index(pairs: DataFrame) -> DataFrame:
+def inverted_index(
+    pairs: DataFrame, most_docs: int | None = None, sort_limit: int = 1 << 18
+) -> DataFrame:
     """(word, docs): every word's whole sorted list in one row, from distinct (word, doc) rows.
 
-    Lists are built in parts on the map side, but the longest must fit into one value. Where it
+    A list of over `sort_limit` documents is sorted in ranges by many tasks, and one only joins the
+    ranges up. Finding such lists takes a pass, which is spared if `most_docs`, a bound on the
+    number of documents, rules them out. The longest list must still fit into one value; where it
     may not, use `index_segments` or `index_blocks`.
     """
+    if most_docs is not None and most_docs <= sort_limit:
+        return _sorted_lists(pairs)
+    short, long = split_by_group_size(pairs.select("word", "doc"), "word", sort_limit)
+    ranges = F.sort_array(F.collect_list(F.struct("page_no", "items")))
+    joined = (
+        pages_by_range(long, "word", "doc", sort_limit)
+        .groupBy("word")
+        .agg(F.flatten(ranges["items"]).alias("docs"))
+    )
+    return _sorted_lists(short).union(joined)
+
+
+def _sorted_lists(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("word").agg(F.sort_array(F.collect_list("doc")).alias("docs"))
 
 
 def posting_lengths(index: DataFrame) -> DataFrame:
-    """Replace each row's `docs` with `doc_freq`, the length of that list."""
-    return index.withColumn("doc_freq", F.size("docs").cast("long")).drop("docs")
-
+    """Replace `docs` with `doc_freq`, the length of the word's list.
 
-def index_frequencies(index: DataFrame) -> DataFrame:
-    """(word, doc_freq) from an index whose lists may be cut into segments or blocks."""
-    return posting_lengths(index).groupBy("word").agg(F.sum("doc_freq").alias("doc_freq"))
+    The segments or blocks of a list are added up to one row.
+    """
+    lengths = index.withColumn("doc_freq", F.size("docs").cast("long")).drop("docs")
+    if _PART_COLUMNS.isdisjoint(index.columns):
+        return lengths
+    whole = [name for name in lengths.columns if name not in {*_PART_COLUMNS, "doc_freq"}]
+    return lengths.groupBy(*whole).agg(F.sum("doc_freq").alias("doc_freq"))
 
 
 def positional_index(lines: DataFrame) -> DataFrame:

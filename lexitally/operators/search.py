@@ -1,18 +1,25 @@
 """Answer a whole table of searches (search_id, terms, without_terms) in one pass."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexitally.functions.filters import is_among
 from lexitally.functions.numeric import score_key
 from lexitally.functions.text import distinct_words, words
 from lexitally.operators.joins import lookup
+from lexitally.operators.ordering import running_total
 from lexitally.operators.ranking import top_per_group
 from lexitally.operators.tokenize import named_rows, tokens_in_context
+from lexitally.sources.scratch import checkpoint, materialize
 
 # The customary BM25 parameters: term-frequency saturation and length normalization.
 BM25_K1 = 1.2
 BM25_B = 0.75
 
+# Searches for more words than this leave little of an index to skip, and are only joined to it.
+_MOST_PUSHED_WORDS = 10_000
+_ZONE_WORDS = 4096
+
 
 def required_words(searches: DataFrame) -> DataFrame:
     """One row (search_id, required, word) per distinct word of `terms`; `required` counts them."""
@@ -22,45 +29,133 @@ def required_words(searches: DataFrame) -> DataFrame:
     )
 
 
+def _conditions(searches: DataFrame) -> DataFrame:
+    """`required_words`, and the words of `without_terms` with a null `required`."""
+    barred = searches.select("search_id", F.explode(distinct_words("without_terms")).alias("word"))
+    return required_words(searches).unionByName(barred, allowMissingColumns=True)
+
+
+def _searched_rows(index: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join a stored index to `wanted` by word, with those words pushed into the scan."""
+    wanted = checkpoint(wanted)
+    listed = wanted.select("word").distinct().limit(_MOST_PUSHED_WORDS + 1).collect()
+    if len(listed) <= _MOST_PUSHED_WORDS:
+        index = index.where(is_among("word", [word for (word,) in listed]))
+    return lookup(index, wanted, "word", stored=True)
+
+
+def _satisfying(hits: DataFrame, *measures: Column) -> DataFrame:
+    """(search_id, doc, *measures) where the hits are all required words and no barred one."""
+    satisfied = F.every(F.col("required").isNotNull()) & (F.count("*") == F.max("required"))
+    judged = hits.groupBy("search_id", "doc").agg(*measures, satisfied.alias("satisfied"))
+    return judged.where("satisfied").drop("satisfied")
+
+
 def all_words_search(index: DataFrame, searches: DataFrame) -> DataFrame:
     """(search_id, doc, hits) for documents with every word of `terms` and none of `without_terms`.
 
     `index` holds postings. `hits` sums the occurrences of the required words.
     """
-    barred = searches.select("search_id", F.explode(distinct_words("without_terms")).alias("word"))
-    conditions = required_words(searches).unionByName(barred, allowMissingColumns=True)
-    is_required = F.col("required").isNotNull()
-    satisfied = F.every(is_required) & (F.count("*") == F.max("required"))
+    found = _searched_rows(index, _conditions(searches))
+    return _satisfying(found, F.sum("occurrences").alias("hits"))
+
+
+def needed_blocks(blocks: DataFrame, searches: DataFrame) -> DataFrame:
+    """(search_id, required, word, block_no) of the index blocks that can affect each search.
+
+    Every match is in a block of the search's rarest required word, so any other block matters only
+    if its range of documents overlaps one of those. No list of documents is read for this.
+    """
+    heads = materialize(_searched_rows(blocks.drop("docs"), _conditions(searches)))
+    rarest = (
+        heads.dropna(subset="required")
+        .groupBy("search_id", "required", "word")
+        .count()
+        .groupBy("search_id", "required")
+        .agg(F.min(F.struct("count", "word"))["word"].alias("word"), F.count("*").alias("indexed"))
+        .where("indexed = required")
+    )
+    leads = lookup(heads, rarest, ["search_id", "required", "word"], "semi")
+
+    # The leads that a block overlaps are those begun by its end, less those ended before its start.
+    # Each of the two is a running count along the documents, so no pairs of blocks are formed.
+    def stops(rows: DataFrame, in_sweeps: str) -> DataFrame:
+        return rows.selectExpr("*", f"stack(2, {in_sweeps}) AS (sign, doc, turn, step)")
+
+    sweeps = stops(heads, "1, last_doc, 1, 0, -1, first_doc, 0, 0").unionByName(
+        stops(leads, "1, first_doc, 0, 1, -1, last_doc, 1, 1")
+    )
+    block = ["required", "word", "block_no"]
+    order = ["doc", "turn", *block]
     return (
-        lookup(index, conditions, "word")
-        .groupBy("search_id", "doc")
-        .agg(F.sum("occurrences").alias("hits"), satisfied.alias("satisfied"))
-        .where("satisfied")
-        .drop("satisfied")
+        running_total(sweeps, ["search_id", "sign"], order, F.col("step"), "leads_passed")
+        .where("step = 0")
+        .groupBy("search_id", *block)
+        .agg(F.sum(F.col("sign") * F.col("leads_passed")).alias("overlaps"))
+        .where("overlaps > 0")
+        .drop("overlaps")
     )
 
 
-def ranked_search(index: DataFrame, searches: DataFrame, k: int = 10) -> DataFrame:
-    """(search_id, place, doc, score): the `k` best documents by BM25, from stored postings."""
-    lengths = index.groupBy("doc").agg(F.sum("occurrences").alias("length"))
-    documents, mean_length = lengths.agg(F.count("*"), F.avg("length")).collect()[0]
-    wanted = required_words(searches).drop("required")
-    found = lookup(index, wanted.select("word").distinct(), "word", "semi")
+def block_search(blocks: DataFrame, searches: DataFrame) -> DataFrame:
+    """(search_id, doc) as in `all_words_search`, from the `needed_blocks` of a stored index."""
+    needed = materialize(needed_blocks(blocks, searches))
+    lists = _searched_rows(blocks, needed.select("word").distinct())
+    opened = lookup(lists, needed, ["word", "block_no"], stored=True)
+    return _satisfying(opened.withColumn("doc", F.explode("docs")))
+
+
+def bm25_weights(stored_postings: DataFrame) -> DataFrame:
+    """(word, doc, occurrences, weight): each posting with what it adds to a BM25 score."""
+    lengths = checkpoint(stored_postings.groupBy("doc").agg(F.sum("occurrences").alias("length")))
+    documents, mean_length = lengths.agg(F.count("*"), F.avg("length")).first()
     doc_freq = F.count("*")
-    rarity = found.groupBy("word").agg(
+    rarity = stored_postings.groupBy("word").agg(
         F.ln(1 + (documents - doc_freq + 0.5) / (doc_freq + 0.5)).alias("idf")
     )
     damping = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / F.lit(mean_length))
     weight = F.col("idf") * (BM25_K1 + 1) * F.col("occurrences") / (F.col("occurrences") + damping)
-    scores = (
-        lookup(lookup(found, lengths, "doc"), wanted.join(rarity, "word"), "word")
-        .groupBy("search_id", "doc")
-        .agg(F.sum(weight).alias("score"))
-    )
+    joined = lookup(lookup(stored_postings, lengths, "doc", stored=True), rarity, "word")
+    return joined.select("word", "doc", "occurrences", weight.alias("weight"))
+
+
+def ranked_search(index: DataFrame, searches: DataFrame, k: int = 10) -> DataFrame:
+    """(search_id, place, doc, score): the `k` best documents, by one scan of `bm25_weights`."""
+    found = _searched_rows(index, required_words(searches))
+    scores = found.groupBy("search_id", "doc").agg(F.sum("weight").alias("score"))
     best = top_per_group(scores, ["search_id"], [score_key("score", 6).desc(), "doc"], k)
     return best.select("search_id", "place", "doc", "score")
 
 
+def proximity_search(positions: DataFrame, searches: DataFrame, within: int = 10) -> DataFrame:
+    """(search_id, doc, span, first_word_no) where `within` words in a row hold all of `terms`.
+
+    `positions` is a stored positional index. `span` is the length of the shortest such stretch and
+    `first_word_no` the start of the first that short. A document is searched in overlapping zones,
+    so a long one is spread over many tasks.
+    """
+    word_no, zone_words = F.col("word_no"), max(_ZONE_WORDS, within)
+    zones = F.sequence(F.floor((word_no - within + 1) / zone_words), F.floor(word_no / zone_words))
+    ahead = Window.partitionBy("search_id", "doc", "zone").orderBy(word_no)
+    stretches = (
+        _searched_rows(positions, required_words(searches).where(F.col("required") <= within))
+        .select("search_id", "required", "doc", word_no, "word", F.explode(zones).alias("zone"))
+        .withColumn(
+            "hits",
+            F.collect_list(F.struct(word_no, "word")).over(ahead.rangeBetween(0, within - 1)),
+        )
+    )
+    held = F.array_distinct("hits.word")
+    completing = F.array_position("hits.word", F.element_at(held, -1)).cast("int")
+    span = (F.element_at("hits.word_no", completing) - word_no + 1).cast("int").alias("span")
+    return (
+        stretches.where(F.size(held) == F.col("required"))
+        .groupBy("search_id", "doc")
+        .agg(F.min(F.struct(span, word_no.alias("first_word_no"))).alias("shortest"))
+        .select("search_id", "doc", "shortest.*")
+    )
+
+
 def phrase_search(lines: DataFrame, searches: DataFrame) -> DataFrame:
     """(search_id, doc, hits, first_line_id) for documents with `terms` as a phrase within a line.
 

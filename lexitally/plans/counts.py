@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexitally.functions.text import WORD_PATTERN
 from lexitally.jobs import word_count as count_jobs
-from lexitally.operators import counts, tokenize
+from lexitally.operators import count_lines, counts, runs, tokenize
 from lexitally.operators.postings import Layout, postings
 from lexitally.plans.inputs import corpus_lines, documents
 from lexitally.plans.sql_parts import DOCUMENTS, LINES, POSTINGS
@@ -111,10 +111,37 @@ def merge_count_outputs(spark: SparkSession, tables_dir: str, path: str | None =
     return count_jobs.merge_count_outputs(lines, f"{path}/counts", f"{path}/rejected")
 
 
-MERGE_COUNT_OUTPUTS_SQL = rf"""
-SELECT word, sum(n)::BIGINT AS occurrences, count(DISTINCT run_id) AS runs
-FROM (
+_VALID_COUNTS = rf"""valid AS (
   SELECT DISTINCT run_id, line_no, split_part(raw_line, chr(9), 1) AS word,
          try_cast(split_part(raw_line, chr(9), 2) AS BIGINT) AS n
-  FROM count_outputs WHERE regexp_full_match(raw_line, '{WORD_PATTERN}\t[0-9]+'))
-WHERE n BETWEEN 1 AND 2147483647 GROUP BY word"""
+  FROM count_outputs
+  WHERE regexp_full_match(raw_line, '{WORD_PATTERN}\t[0-9]+') AND n BETWEEN 1 AND 2147483647)"""
+
+MERGE_COUNT_OUTPUTS_SQL = f"""
+WITH {_VALID_COUNTS}
+SELECT word, sum(n)::BIGINT AS occurrences, count(DISTINCT run_id) AS runs
+FROM valid GROUP BY word"""
+
+
+def count_output_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the words' shares moved from each run in `count_outputs` to the next."""
+    lines = read_table(spark, tables_dir, "count_outputs", spread=True)
+    return runs.count_drift(count_lines.counts_per_run(lines))
+
+
+COUNT_OUTPUT_DRIFT_SQL = f"""
+WITH {_VALID_COUNTS},
+shares AS (
+  SELECT run_id AS run, word, sum(n) / sum(sum(n)) OVER (PARTITION BY run_id) AS part
+  FROM valid GROUP BY run_id, word),
+step AS (
+  SELECT run_id, lag(run_id) OVER (ORDER BY run_id) AS previous_run_id
+  FROM (SELECT DISTINCT run_id FROM valid) QUALIFY previous_run_id IS NOT NULL),
+paired AS (
+  SELECT step.*, word, sum(if(run = run_id, part, 0)) AS p, sum(if(run < run_id, part, 0)) AS q
+  FROM step JOIN shares ON run BETWEEN previous_run_id AND run_id GROUP BY ALL)
+SELECT run_id, previous_run_id,
+       sum(if(p > 0, p * log2(2 * p / (p + q)), 0) + if(q > 0, q * log2(2 * q / (p + q)), 0)) / 2
+         AS divergence,
+       first(word ORDER BY round(abs(p - q), 9) DESC, word) AS top_mover
+FROM paired GROUP BY ALL"""

@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.operators import index
+from lexitally.operators import index, runs
 from lexitally.operators.postings import held_words, postings
 from lexitally.plans.inputs import corpus_lines
 from lexitally.plans.sql_parts import LINES, POSTINGS
 from lexitally.sources.scratch import scratch_path
-from lexitally.sources.stored import save_index, save_index_blocks
+from lexitally.sources.stored import save_index, save_searchable
 from lexitally.sources.tables import read_table
 
 
 def inverted_index(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Each word of `corpus_lines` with the sorted list of its documents and that list's length."""
-    lists = index.inverted_index(held_words(corpus_lines(spark, tables_dir)))
+    lines = corpus_lines(spark, tables_dir)
+    lists = index.inverted_index(held_words(lines), most_docs=lines.count())
     sized = lists.withColumn("doc_freq", F.size("docs").cast("long"))
     return save_index(sized, path or scratch_path(spark, "index"))
 
@@ -27,7 +28,7 @@ SELECT word, list(doc ORDER BY doc) AS docs, count(*) AS doc_freq FROM posting G
 def word_doc_counts(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """The flat index of `corpus_lines`: how often each word occurs in each document."""
     flat = postings(corpus_lines(spark, tables_dir))
-    return save_index(flat, path or scratch_path(spark, "postings"))
+    return save_searchable(flat, path or scratch_path(spark, "postings"), "doc")
 
 
 WORD_DOC_COUNTS_SQL = f"WITH {LINES}, {POSTINGS} SELECT * FROM posting"
@@ -36,7 +37,7 @@ WORD_DOC_COUNTS_SQL = f"WITH {LINES}, {POSTINGS} SELECT * FROM posting"
 def index_blocks(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """The index of `corpus_lines` in blocks of 128 documents, to be fetched by word."""
     blocks = index.index_blocks(held_words(corpus_lines(spark, tables_dir)))
-    return save_index_blocks(blocks, path or scratch_path(spark, "index-blocks"))
+    return save_searchable(blocks, path or scratch_path(spark, "index-blocks"), "block_no")
 
 
 INDEX_BLOCKS_SQL = f"""
@@ -50,7 +51,7 @@ GROUP BY ALL"""
 def positional_index(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Every occurrence in `corpus_lines` with its place in the document."""
     positions = index.positional_index(corpus_lines(spark, tables_dir))
-    return save_index(positions, path or scratch_path(spark, "positions"))
+    return save_searchable(positions, path or scratch_path(spark, "positions"), "doc", "word_no")
 
 
 POSITIONAL_INDEX_SQL = f"""
@@ -81,3 +82,25 @@ MERGE_STORED_INDEXES_SQL = """
 SELECT word, doc, count(DISTINCT run_id) AS runs
 FROM (SELECT run_id, word, unnest(docs) AS doc FROM stored_index)
 WHERE doc IS NOT NULL GROUP BY ALL"""
+
+
+def stored_index_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that each run in `stored_index` added, removed or changed."""
+    return runs.index_differences(read_table(spark, tables_dir, "stored_index"))
+
+
+STORED_INDEX_DIFF_SQL = """
+WITH step AS (
+  SELECT run_id, lag(run_id) OVER (ORDER BY run_id) AS previous_run_id
+  FROM (SELECT DISTINCT run_id FROM stored_index) QUALIFY previous_run_id IS NOT NULL),
+held AS (
+  SELECT step.*, doc, word, bool_or(run = run_id) AS is_held, bool_or(run < run_id) AS was_held
+  FROM step JOIN (SELECT run_id AS run, word, unnest(docs) AS doc FROM stored_index)
+    ON run BETWEEN previous_run_id AND run_id
+  WHERE doc IS NOT NULL GROUP BY ALL)
+SELECT run_id, previous_run_id, doc,
+       CASE WHEN NOT bool_or(was_held) THEN 'added' WHEN NOT bool_or(is_held) THEN 'removed'
+            WHEN bool_and(is_held = was_held) THEN 'unchanged' ELSE 'changed' END AS outcome,
+       count(*) FILTER (is_held AND was_held) AS kept_words,
+       count(*) FILTER (NOT was_held) AS added_words, count(*) FILTER (NOT is_held) AS removed_words
+FROM held GROUP BY run_id, previous_run_id, doc"""

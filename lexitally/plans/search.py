@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexitally.operators import neighbors, search, suggestions
 from lexitally.operators.counts import document_frequency
-from lexitally.plans.indexes import word_doc_counts
+from lexitally.operators.postings import postings
+from lexitally.plans.indexes import index_blocks, positional_index, word_doc_counts
 from lexitally.plans.inputs import corpus_lines, word_list
 from lexitally.plans.sql_parts import LINES, POSTINGS, WANTED_WORDS, WORD_LISTS, words_of
+from lexitally.sources.scratch import materialize, scratch_path
+from lexitally.sources.stored import save_searchable
 from lexitally.sources.tables import read_table
 
 
@@ -25,9 +28,42 @@ ANTI JOIN (SELECT search_id, doc FROM barred JOIN posting USING (word)) USING (s
 GROUP BY search_id, doc, required HAVING count(*) = required"""
 
 
+def index_block_search(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Store the index in blocks and answer each search from only the blocks that can affect it."""
+    blocks = index_blocks(spark, tables_dir, path)
+    return search.block_search(blocks, read_table(spark, tables_dir, "saved_searches"))
+
+
+INDEX_BLOCK_SEARCH_SQL = f"SELECT search_id, doc FROM ({ALL_WORDS_SEARCH_SQL})"
+
+
+def proximity_search(
+    spark: SparkSession, tables_dir: str, path: str | None = None, within: int = 10
+) -> DataFrame:
+    """Store all positions and find where each search's words stand within ten words."""
+    positions = positional_index(spark, tables_dir, path)
+    searches = read_table(spark, tables_dir, "saved_searches")
+    return search.proximity_search(positions, searches, within)
+
+
+PROXIMITY_SEARCH_SQL = f"""
+WITH {LINES}, {WANTED_WORDS},
+placed AS (
+  SELECT doc, word,
+         row_number() OVER (PARTITION BY doc ORDER BY folder, byte_offset, line_id, pos) AS word_no
+  FROM (SELECT DISTINCT * FROM occurrence WHERE doc IS NOT NULL)),
+nearest AS (
+  SELECT search_id, required, doc, word_no - back AS start, word, min(back) AS distance
+  FROM wanted JOIN placed USING (word), range(10) AS steps(back) GROUP BY ALL)
+SELECT search_id, doc, (max(distance) + 1)::INT AS span, start AS first_word_no
+FROM nearest GROUP BY search_id, required, doc, start HAVING count(*) = required
+QUALIFY row_number() OVER (PARTITION BY search_id, doc ORDER BY span, start) = 1"""
+
+
 def ranked_search(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Store the index and find the ten best documents by BM25 for each saved search."""
-    index = word_doc_counts(spark, tables_dir, path)
+    weighted = search.bm25_weights(materialize(postings(corpus_lines(spark, tables_dir))))
+    index = save_searchable(weighted, path or scratch_path(spark, "weighted-postings"), "doc")
     return search.ranked_search(index, read_table(spark, tables_dir, "saved_searches"))
 
 

@@ -12,6 +12,8 @@ TableFormat = Literal["parquet", "sequencefile"]
 
 DOC_FREQ_SCHEMA = "word string, doc_freq bigint"
 MAX_INT32 = 2**31 - 1
+# The subfolder of a half-written table in which a restart writes the whole one.
+REBUILT = "_rebuilt"
 
 
 def save_index(index: DataFrame, path: str) -> DataFrame:
@@ -23,14 +25,29 @@ def save_index(index: DataFrame, path: str) -> DataFrame:
     return save_table(index.sortWithinPartitions("word"), path)
 
 
-def load_index(spark: SparkSession, path: str) -> DataFrame:
-    """Read all parts of an index that `save_index` stored."""
-    return spark.read.parquet(path)
+def save_searchable(index: DataFrame, path: str, *then_by: str) -> DataFrame:
+    """Store an index sorted by word across all files, so that a search reads few row groups.
+
+    The further columns `then_by` let the rows of a very common word span several tasks and files.
+    """
+    return save_table(index.orderBy("word", *then_by), path)
+
 
+def finished_table(spark: SparkSession, path: str) -> str | None:
+    """The folder with the completely written table of `path`, if there is one."""
+    folders = (path, f"{path}/{REBUILT}")
+    return next((folder for folder in folders if filesystem.is_finished(spark, folder)), None)
 
-def save_index_blocks(blocks: DataFrame, path: str) -> DataFrame:
-    """Store index blocks sorted across all files, so that a word lies in adjacent row groups."""
-    return save_table(blocks.orderBy("word", "block_no"), path)
+
+def _parts(spark: SparkSession, path: str) -> str:
+    if (folder := finished_table(spark, path)) is None:
+        raise FileNotFoundError(f"{path} holds no completely written table")
+    return folder
+
+
+def load_index(spark: SparkSession, path: str) -> DataFrame:
+    """Read all parts of a stored index. An unfinished one is an error."""
+    return spark.read.parquet(_parts(spark, path))
 
 
 def fetch_blocks(spark: SparkSession, path: str, word: str, from_doc: str = "") -> DataFrame:
@@ -55,11 +72,11 @@ def save_doc_freq(frequencies: DataFrame, path: str, format: TableFormat = "parq
 
 
 def load_doc_freq(spark: SparkSession, path: str, format: TableFormat = "parquet") -> DataFrame:
-    """Read (word, doc_freq) from every file of a stored table."""
+    """Read (word, doc_freq) from every file of a stored table. An unfinished one is an error."""
     _check_format(format)
     if format == "parquet":
-        return spark.read.schema(DOC_FREQ_SCHEMA).parquet(path)
-    records = spark.sparkContext.sequenceFile(path)
+        return load_index(spark, path).select("word", F.col("doc_freq").cast("long"))
+    records = spark.sparkContext.sequenceFile(_parts(spark, path))
     return spark.createDataFrame(records, DOC_FREQ_SCHEMA, verifySchema=False)
 
 

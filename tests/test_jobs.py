@@ -21,6 +21,7 @@ FILES = {
     "d.txt": "",
 }
 WORD_COUNTS = "Red\t1\nfox\t2\nfox.\t1\nhare\t1\nowl\t5\nred\t4\n"
+DOC_FREQ = {"Red": 1, "fox": 2, "fox.": 1, "hare": 1, "owl": 1, "red": 3}
 TOP_THREE = "Red\t1\nfox\t2\nred\t3\n"
 RANKING_JOBS = ["top-words", "top-words-direct", "top-words-via-index", "top-words-resume"]
 
@@ -55,7 +56,7 @@ def test_the_default_job_keeps_all_frequencies(spark, source, output, format):
     assert main([source, output, "-k", "3", "--format", format]) == 0
     assert listing_text(output) == TOP_THREE
     kept = dict(rows(lexitally.load_doc_freq(spark, f"{output}-doc-freq", format)))
-    assert kept == {"Red": 1, "fox": 2, "fox.": 1, "hare": 1, "owl": 1, "red": 3}
+    assert kept == DOC_FREQ
 
 
 def test_the_index_job_keeps_the_whole_index(spark, source, output, tmp_path):
@@ -63,6 +64,10 @@ def test_the_index_job_keeps_the_whole_index(spark, source, output, tmp_path):
     assert main(["top-words-via-index", source, output, "--index", index, "-k", "1"]) == 0
     kept = lexitally.load_index(spark, index).select("word", F.explode("docs"))
     assert rows(kept) == sorted({(w, name) for name, text in FILES.items() for w in text.split()})
+    frequencies = lexitally.posting_lengths(lexitally.load_index(spark, index))
+    assert rows(frequencies) == sorted(DOC_FREQ.items())
+    assert rows(lexitally.top_k(frequencies, 1)) == [("red", 3)]
+    assert listing_text(output) == "red\t3\n"
 
 
 def test_the_direct_job_keeps_nothing(source, output, tmp_path):
@@ -147,21 +152,40 @@ class TestResume:
     def unreadable():
         raise AssertionError("the text must not be read")
 
-    def test_a_half_written_table_is_rebuilt(self, spark, source, output, tmp_path):
-        table = str(tmp_path / "table")
-        ensure_doc_freq(spark, lambda: corpus_of(spark, [(d, "stale") for d in "abcd"]), table)
-        next(Path(table).glob("*/_SUCCESS")).unlink()
-        resume_top_words(spark, lambda: lexitally.read_corpus(spark, source), output, table, k=3)
+    def test_a_half_written_table_is_rebuilt(self, spark, source, output):
+        table, stale = f"{output}-doc-freq", corpus_of(spark, [(doc, "stale") for doc in "abcd"])
+        lexitally.save_doc_freq(lexitally.document_frequency(stale), table)
+        Path(table, "_SUCCESS").unlink()
+        assert main(["top-words-resume", source, output, "-k", "3"]) == 0
         assert listing_text(output) == TOP_THREE
+        assert dict(rows(lexitally.load_doc_freq(spark, table))) == DOC_FREQ
 
     def test_a_finished_table_and_output_are_reused(self, spark, source, output, tmp_path):
         table = str(tmp_path / "table")
-        ensure_doc_freq(spark, lambda: lexitally.read_corpus(spark, source), table)
-        resume_top_words(spark, self.unreadable, output, table, k=3)
+        ensure_doc_freq(spark, source, lambda: lexitally.read_corpus(spark, source), table)
+        resume_top_words(spark, source, self.unreadable, output, table, k=3)
         written = _names(output)
-        resume_top_words(spark, self.unreadable, output, table, k=1)
+        resume_top_words(spark, source, self.unreadable, output, table, k=3)
+        for other_source, k in [(source, 1), ("elsewhere", 3)]:
+            with pytest.raises(FileExistsError, match="is not the top"):
+                resume_top_words(spark, other_source, self.unreadable, output, table, k)
+        with pytest.raises(FileExistsError, match="holds the frequencies of"):
+            resume_top_words(spark, "elsewhere", self.unreadable, f"{output}2", table)
         assert (_names(output), listing_text(output)) == (written, TOP_THREE)
 
+    def test_the_default_jobs_table_and_output_are_recognized(self, source, output):
+        assert main([source, output, "-k", "3"]) == 0
+        write_files(Path(source), {f"later{number}": "unseen" for number in range(9)})
+        for target in (output, f"{output}2"):
+            options = ["-k", "3", "--table", f"{output}-doc-freq"]
+            assert main(["top-words-resume", source, target, *options]) == 0
+            assert listing_text(target) == TOP_THREE
+
+    def test_another_jobs_output_is_refused(self, source, output):
+        assert main(["word-count", source, output]) == 0
+        assert main(["top-words-resume", source, output]) == 1
+        assert listing_text(output) == WORD_COUNTS
+
 
 def test_merging_counts_sets_bad_lines_aside_with_a_reason(spark, output, tmp_path):
     # Damaged lines, made up for the test.

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lexitally import Layout, document_frequency, held_words, postings
+from lexitally.operators.index import inverted_index
 from lexitally.operators.joins import joined_repeatedly, lookup, measure
 from lexitally.operators.ordering import number_rows, paginate, running_total
 from lexitally.session import BROADCAST_LIMIT, DOCUMENT_LIMIT, session_settings
@@ -70,8 +71,10 @@ def test_a_hot_key_does_not_land_on_one_task(spark, skewed, labels, uncoalesced,
         assert _largest_share(lookup(skewed, labels, "key")) < 0.2
 
 
-def test_repeated_joins_spread_a_hot_key(skewed, labels, uncoalesced):
+def test_repeated_joins_spread_a_hot_key(spark, skewed, labels, uncoalesced):
+    settings = spark.conf.getAll
     with joined_repeatedly(skewed, "key") as join:
+        assert spark.conf.getAll == settings
         assert rows(join(labels)) == rows(skewed.join(labels, "key"))
         assert _largest_share(join(labels)) < 0.2
 
@@ -99,6 +102,13 @@ def test_pages_are_full_and_in_order_across_ranges(skewed, uncoalesced):
     assert rows(pages) == [(0, at // 300 + 1, members[at : at + 300]) for at in range(0, 4000, 300)]
 
 
+def test_a_long_list_put_together_from_ranges_is_the_sorted_list(skewed, uncoalesced):
+    pairs = skewed.toDF("word", "doc")
+    in_ranges = rows(inverted_index(pairs, sort_limit=100))
+    assert in_ranges[0] == (0, list(range(0, 8000, 2)))
+    assert in_ranges == rows(inverted_index(pairs, most_docs=8000))
+
+
 @pytest.mark.parametrize(
     "limits",
     [

@@ -12,8 +12,8 @@ from lexitally import load_doc_freq, load_index, read_tsv, save_doc_freq, save_i
 from lexitally.operators.index import index_blocks
 from lexitally.session import session_settings
 from lexitally.sources.listings import write_tsv_per_group
-from lexitally.sources.scratch import CHECKPOINT_SETTING, scratch_path
-from lexitally.sources.stored import DOC_FREQ_SCHEMA, fetch_blocks, save_index_blocks
+from lexitally.sources.scratch import CHECKPOINT_SETTING, scratch_path, workspace
+from lexitally.sources.stored import DOC_FREQ_SCHEMA, fetch_blocks, save_searchable
 from lexitally.sources.tables import read_table
 from lexitally.sources.versioned import VersionedTable
 from tests.support import frame_of, listing_text, plan_of, rows, write_files
@@ -55,6 +55,16 @@ def test_frequencies_come_back_as_stored(spark, tmp_path, format, data):
     assert rows(load_doc_freq(spark, path, format)) == data
 
 
+@pytest.mark.parametrize("load", [load_doc_freq, load_index])
+def test_an_unfinished_or_unknown_layout_is_not_loaded(spark, tmp_path, load):
+    save_doc_freq(frame_of(spark, AWKWARD, DOC_FREQ_SCHEMA), str(tmp_path / "table"))
+    with pytest.raises(FileNotFoundError):
+        load(spark, str(tmp_path))
+    (tmp_path / "table/_SUCCESS").unlink()
+    with pytest.raises(FileNotFoundError):
+        load(spark, str(tmp_path / "table"))
+
+
 def test_sequence_files_have_text_keys_and_32_bit_values(spark, tmp_path):
     save_doc_freq(frame_of(spark, AWKWARD, DOC_FREQ_SCHEMA), str(tmp_path / "t"), "sequencefile")
     header = next((tmp_path / "t").glob("part-*")).read_bytes()[:80]
@@ -83,7 +93,8 @@ def test_a_words_blocks_lie_together_and_can_be_skipped(spark, tmp_path):
     path = str(tmp_path / "blocks")
     pairs = [(f"w{word}", f"d{doc}") for word in range(200) for doc in range(5)]
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        save_index_blocks(index_blocks(frame_of(spark, pairs, "word string, doc string"), 2), path)
+        blocks = index_blocks(frame_of(spark, pairs, "word string, doc string"), 2)
+        save_searchable(blocks, path, "block_no")
     assert rows(fetch_blocks(spark, path, "w77", from_doc="d3")) == [
         ("w77", 2, "d2", "d3", ["d2", "d3"]),
         ("w77", 3, "d4", "d4", ["d4"]),
@@ -139,6 +150,28 @@ class TestVersionedTable:
         obsolete = {int(Path(path).name[:10]) for path in table.obsolete_folders(keep_from=6)}
         assert obsolete == {0, 1, 2, 3, 4}
 
+    def test_small_appends_do_not_rewrite_a_large_table(self, spark, table, one, tmp_path):
+        table.replace(0, spark.range(50_000).selectExpr("string(id) AS word", "id AS doc_freq"))
+        for version in range(1, 9):
+            table.append(version, one)
+            assert len({Path(file).parent for file in table.read_unmerged().inputFiles()}) <= 3
+        assert len(list(tmp_path.glob("*-full-*"))) == 1
+        for version in (2, 4, 8):
+            assert rows(table.read(as_of=version).where("word = 'a'")) == [("a", version)]
+        assert rows(table.appended_after(2)) == [("a", 1)] * 6
+        in_use = {Path(file).parent.name for file in table.read_unmerged().inputFiles()}
+        assert in_use.isdisjoint(Path(path).name for path in table.obsolete_folders(keep_from=6))
+
+
+def test_a_workspace_leaves_no_tables_and_changes_no_setting(spark):
+    settings = spark.conf.getAll
+    with workspace(spark) as store:
+        stored = store(spark.range(3))
+        files = [Path(file.removeprefix("file:")) for file in stored.inputFiles()]
+        assert rows(stored) == [(0,), (1,), (2,)]
+        assert spark.conf.getAll == settings
+    assert files and not any(file.exists() for file in files)
+
 
 def _session_stub(master: str, settings: dict[str, str], checkpoint_dir: str | None):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: checkpoint_dir)
