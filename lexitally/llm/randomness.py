@@ -2,8 +2,6 @@
 
 import math
 import string
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,9 +32,14 @@ _POOLS = [_UPPER, "aeiou", "bcdfghjklmnpqrstvwxyz", _DIGITS + "+/-_"]
 
 
 def inferred_alphabet(token: Column) -> Column:
-    """The smallest of the `ENCODINGS` that holds every character of `token`, or null."""
+    """The smallest of the `ENCODINGS` that holds every character of `token`, or null.
+
+    A token without a digit is held against an alphabet with both cases. Any long word fits base32,
+    where it would look almost even, while a true base32 key next to never lacks digits.
+    """
+    shown = F.when(token.rlike("[0-9]"), token).otherwise(F.concat(token, F.lit("aA")))
     alphabets = F.lit(list(ENCODINGS.values()))
-    return F.get(F.filter(alphabets, lambda alphabet: F.btrim(token, alphabet) == ""), 0)
+    return F.get(F.filter(alphabets, lambda alphabet: F.btrim(shown, alphabet) == ""), 0)
 
 
 def randomness(token: Column) -> Column:

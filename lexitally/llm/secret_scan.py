@@ -37,6 +37,7 @@ KNOWN_PATTERNS = [
 ]
 RANDOM = "random"
 KINDS = [*(known.kind for known in KNOWN_PATTERNS), RANDOM]
+MARKER = "[SECRET]"
 
 _TOKEN = r"[A-Za-z0-9+/_-]{20,}"
 _MIN_BITS = 80
@@ -71,7 +72,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
 
 
 def redact_secrets(
-    docs: DataFrame, marker: str = "[SECRET]", false_discovery_rate: float = 0.01
+    docs: DataFrame, marker: str = MARKER, false_discovery_rate: float = 0.01
 ) -> DataFrame:
     """`docs` with `marker` in place of each span that `find_secrets` reports in `text`.
 
