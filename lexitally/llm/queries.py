@@ -159,9 +159,10 @@ def archive_round_trip(spark: SparkSession, tables_dir: str, path: str | None =
     responses = records.where("record_type = 'response'")
     revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
     holders = lookup(responses, revisits.select("holder").distinct(), "holder", "semi")
-    holders = holders.withColumnRenamed("page_id", "refers_to").drop("record_type")
-    resolved = responses.unionByName(lookup(revisits, holders, "holder", "left"), True)
-    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    holders = holders.withColumnRenamed("page_id", "refers_to").drop("record_type").distinct()
+    resolved = lookup(revisits, holders, "holder", "left")
+    pages = responses.unionByName(resolved, allowMissingColumns=True)
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 ARCHIVE_ROUND_TRIP_SQL = """
