@@ -2,7 +2,6 @@
 
 import random
 import re
-from collections.abc import Mapping
 from fractions import Fraction
 from itertools import combinations
 
@@ -44,7 +43,7 @@ def jaccard(first: set, second: set) -> Fraction:
     return Fraction(len(first & second), len(first | second) or 1)
 
 
-def groups_by_all_pairs(texts: Mapping[int, str | None], width: int, percent: int) -> dict[int, int]:
+def groups_by_all_pairs(texts: dict[int, str | None], width: int, percent: int) -> dict[int, int]:
     """The smallest id that each id is linked to."""
     sets = {doc_id: shingles(text, width) for doc_id, text in texts.items()}
     smallest = {doc_id: doc_id for doc_id in texts}

@@ -32,7 +32,8 @@ def test_cutting_at_every_safe_boundary_changes_no_token(spark, rank_file, plain
     rng = random.Random(1)
     pieces = [*" \t\n\r\x1c\x85\xa0'.,/:1é世あ。\0🌿", "  ", "'s", "'ll", "the", "<|endoftext|>"]
     texts = ["".join(rng.choices(pieces, k=60)) for _ in range(500)]
-    texts += [f"a{gap}{end}" for gap in (" " * 5000, "\n " * 3000 + "\n") for end in ("", "b", "'s")]
+    gaps = [" " * 5000, "\n " * 3000 + "\n"]
+    texts += [f"a{gap}{end}" for gap in gaps for end in ("", "b", "'s")]
     codec = BytePairCodec(spark, rank_file, chunk_chars=1)
     encoded = frame_of(spark, enumerate(texts), DOCS).select("doc_id", codec.encode("text"))
     assert [ids for _, ids in rows(encoded)] == [plain.encode_ordinary(text) for text in texts]

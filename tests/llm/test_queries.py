@@ -61,7 +61,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     bad = {number: junk(rng) for number in range(400, 460)}
     odd = [(500, None), (501, ""), (None, prose(rng, 20)), (2, clean[2]), (502, prose(rng, 20_000))]
     documents = [
-        (doc_id, text, "web" if (doc_id or 0) % 10 else None, None, 1, 2)
+        (doc_id, text, "web" if (doc_id or 0) % 10 else None, len(text or ""), 1, 2)
         for doc_id, text in [*(clean | leaky | copies | bad).items(), *odd]
     ]
     labels = [(doc_id, int(doc_id not in bad)) for doc_id, *_ in documents]

@@ -24,7 +24,7 @@ PAGES = [
     *((n, "http://short.test/", "x" * 99) for n in (31, 32)),
     (33, None, None),
     (34, "", ""),
-    (35, "http://b.test/a b\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"),
+    (35, "http://b.test/a b\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n"),
     (36, "http://long.test/", "long " * 500_000),
 ]
 
