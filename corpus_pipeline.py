@@ -5,12 +5,15 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the ta
 and empty tables is stated with its operator in `lexitally.llm`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.llm import mixing, near_duplicates, quality, secret_scan
 from lexitally.llm.bpe import encode_documents
 from lexitally.llm.queries import multilingual_codec, training_labels
+from lexitally.session import build_session
 from lexitally.sources.scratch import materialize
 from lexitally.sources.tables import read_table, save_table
 
@@ -28,8 +31,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a marker in place of each secret, and count the characters anew. No document goes."""
-    return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Put a marker in place of each secret and correct `n_chars`. Other rows stay as they are."""
+    redacted = secret_scan.redact_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return redacted
+    recounted = F.when(F.col("text").contains(secret_scan.MARKER), F.length("text"))
+    return redacted.withColumn("n_chars", F.coalesce(recounted, "n_chars"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         result = stage(spark, docs, sf_dir)
         docs = save_table(result, f"{output_dir}/{name}") if output_dir else materialize(result)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder that gets a new table for each stage")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.tables, arguments.output)
