@@ -2,7 +2,7 @@
 
 This is latent Dirichlet allocation, fitted by expectation maximization over all postings. The
 word-topic counts are a DataFrame with a row per word. Postings lie in shards of bounded size, and
-in each round a shard receives the rows of its own words and returns its part of the new counts.
+in each step a shard receives the rows of its own words and returns its part of the new counts.
 """
 
 import math
@@ -47,8 +47,8 @@ def learn_topics(
     is fitted in pieces, and its mix is their sum.
     """
     spark = stored_postings.sparkSession
-    shards = math.ceil(stored_postings.count() / _SHARD_POSTINGS)
-    shards = max(shards, spark.sparkContext.defaultParallelism)
+    size = stored_postings.count()
+    shards = max(math.ceil(size / _SHARD_POSTINGS), spark.sparkContext.defaultParallelism)
     cells = materialize(_cells(stored_postings, shards))
     needs = materialize(cells.select("shard", "word_id").distinct())
 
@@ -64,7 +64,7 @@ def learn_topics(
     one_topic = F.array(*(F.col("amount") * (start == t).cast("int") for t in range(topics)))
     parts = cells.withColumn("counts", one_topic)
     model = materialize(parts.groupBy("word_id").agg(_summed(topics)))
-    for _ in range(iterations):
+    for _ in range(iterations if size else 0):
         model = materialize(expected(model, "word_id").groupBy("word_id").agg(_summed(topics)))
 
     pieces = expected(model, "piece").join(cells.select("piece", "doc").distinct(), "piece")
