@@ -73,14 +73,15 @@ def _without_hidden(path: str) -> str:
 
 def _ordinary_lines(scan: DataFrame, path: str) -> DataFrame:
     """Conditions on `_metadata` prune files before any is opened."""
-    spark, uri = scan.sparkSession, F.col("_metadata.file_path")
-    is_odd = F.col("_metadata.file_name").rlike(odd_name_pattern(spark))
-    return _tag_lines(scan.where(_is_input(spark, uri, path) & ~is_odd), uri)
+    spark, uri, name = scan.sparkSession, F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    is_odd = name.rlike(odd_name_pattern(spark))
+    return _tag_lines(scan.where(_is_input(spark, uri, path) & ~is_odd), uri, name)
 
 
 def _odd_lines(files: DataFrame, path: str) -> DataFrame:
     uri = F.col("uri")
-    return _tag_lines(read_odd_files(files.where(_is_input(files.sparkSession, uri, path))), uri)
+    lines = read_odd_files(files.where(_is_input(files.sparkSession, uri, path)))
+    return _tag_lines(lines, uri, F.substring_index(uri, "/", -1))
 
 
 def _is_input(spark: SparkSession, uri: Column, path: str) -> Column:
@@ -90,12 +91,12 @@ def _is_input(spark: SparkSession, uri: Column, path: str) -> Column:
     return wanted & ~_depth_at_most(uri, path_depth) if path.endswith("/") else wanted
 
 
-def _tag_lines(lines: DataFrame, uri: Column) -> DataFrame:
+def _tag_lines(lines: DataFrame, uri: Column, name: Column) -> DataFrame:
     folder = F.substring_index(F.substring_index(uri, "/", -2), "/", 1)
     return lines.select(
         _percent_decoded(uri).alias("file_path"),
         _percent_decoded(folder).alias("folder"),
-        _percent_decoded(F.substring_index(uri, "/", -1)).alias("doc"),
+        _percent_decoded(name).alias("doc"),
         F.make_valid_utf8("value").alias("text"),
     )
 

@@ -52,7 +52,8 @@ def test_only_blocks_that_overlap_the_rarest_word_are_opened(spark):
     blocks = index_blocks(frame_of(spark, pairs, "word string, doc string"), block_size=2)
     searches = _searches(spark, ("the rare", "not"), ("the absent", None))
     needed = search.needed_blocks(blocks, searches).select("word", "block_no")
-    assert rows(needed) == [("not", 2), ("rare", 1), ("rare", 2), ("the", 2), ("the", 3), ("the", 6)]
+    opened = {"not": [2], "rare": [1, 2], "the": [2, 3, 6]}
+    assert rows(needed) == [(word, block_no) for word in opened for block_no in opened[word]]
     assert rows(search.block_search(blocks, searches)) == [(0, "d"), (0, "k")]
 
 

@@ -101,7 +101,8 @@ def test_related_words(spark, tables):
 
 def test_ranked_search(spark, tables):
     fox, red = log(10 / 3), log(10 / 7)
-    expected = [(1, 1, "a", fox * 2.2 / 2.65 + red * 4.4 / 3.65), (1, 2, "b", red), (1, 3, "c", red)]
+    both = fox * 2.2 / 2.65 + red * 4.4 / 3.65
+    expected = [(1, 1, "a", both), (1, 2, "b", red), (1, 3, "c", red)]
     _assert_close(search.ranked_search(spark, tables), expected)
 
 
