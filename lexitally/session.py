@@ -17,6 +17,8 @@ PADDED_GZIP = "spark.lexitally.allowPaddedGzip"
 
 _DEFAULT_LIMITS = {BROADCAST_LIMIT: 64 << 20, DOCUMENT_LIMIT: 256 << 10, APPEND_LIMIT: 16}
 _BYTES_PER_TASK = 16 << 20
+# Otherwise executors keep a class loader and Python workers for every side session ever made.
+_SHARED_WORKERS = {"spark.sql.artifact.isolation.enabled": "false"}
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -57,7 +59,8 @@ def tasks_for(spark: SparkSession, size_bytes: int) -> int:
 def side_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A copy of a session, whose settings can differ without affecting any other query."""
     copy = spark.newSession()
-    for key, value in {**spark.conf.getAll, **(settings or {})}.items() - copy.conf.getAll.items():
+    wanted = {**spark.conf.getAll, **_SHARED_WORKERS, **(settings or {})}
+    for key, value in wanted.items() - copy.conf.getAll.items():
         copy.conf.set(key, value)
     return copy
 

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexitally.session import in_session, is_local, side_session
+from lexitally.session import is_local, session_settings
 from lexitally.sources import filesystem
 from lexitally.sources.tables import save_table
 
@@ -52,12 +52,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 def workspace(spark: SparkSession) -> Iterator[Store]:
     """Yield a function like `materialize` whose tables last only until the block ends.
 
-    The tables belong to a session in which a query's shuffle files go as soon as it ends. A job of
-    many steps then needs the disk of its largest step, not of all of them together.
+    The shuffle files behind a table go as soon as it is written. A job of many steps then needs
+    the disk of its largest step, not of all of them together.
     """
-    folder, session = scratch_path(spark, "workspace"), side_session(spark, _RELEASE_SHUFFLES)
+    folder = scratch_path(spark, "workspace")
+
+    def store(rows: DataFrame) -> DataFrame:
+        # Not in a side session, for which every executor would start further Python workers.
+        with session_settings(spark, _RELEASE_SHUFFLES):
+            return save_table(rows, f"{folder}/{uuid.uuid4().hex}")
+
     try:
-        yield lambda rows: save_table(in_session(rows, session), f"{folder}/{uuid.uuid4().hex}")
+        yield store
     finally:
         filesystem.remove_now(spark, folder)
 
