@@ -26,7 +26,6 @@ from lexitally.llm.columns import per_text
 from lexitally.llm.shingles import scramble, shingle_set
 from lexitally.operators.graphs import connected_components
 from lexitally.operators.joins import lookup
-from lexitally.session import in_session
 from lexitally.sources.scratch import Store, materialize, workspace
 
 _BLOCK_SHINGLES = 1 << 19
@@ -83,14 +82,13 @@ def linked_groups(texts: DataFrame, signer: Signer, rule: LinkRule) -> DataFrame
         seats = _seats_in_open_buckets(members, _placed(anchored, settled, rule), store)
         roots = connected_components(copies.union(settled).union(_verify(seats, sets, rule)))
         component = F.coalesce("root", "doc")
-        groups = materialize(
+        return materialize(
             sketches.groupBy("doc")
             .agg(F.max("n_shingles").alias("n_shingles"), F.count("*").alias("n_rows"))
             .join(roots.toDF("doc", "root"), "doc", "left")
             .select("doc", "n_shingles", component, F.col("doc") == component, "n_rows")
             .toDF("doc_id", "n_shingles", "component_id", "kept", "n_rows")
         )
-    return in_session(groups, texts.sparkSession)
 
 
 def _sketches(texts: DataFrame, signer: Signer, rule: LinkRule) -> DataFrame:
