@@ -11,37 +11,42 @@ from lexitally.llm.columns import let, per_text
 from lexitally.llm.linking import LinkRule, linked_groups
 from lexitally.llm.shingles import shingle_set
 
-_SHINGLES_PER_STEP = 256
-# A fingerprint keeps the last 16 bits of each coordinate; unequal ones agree once in 65,536 times.
+_SHINGLES_PER_STEP = 512
 _STORED = np.dtype(">u2")
 
 
 @dataclass(frozen=True)
 class UniversalMinHash:
-    """A signature of `size` coordinates, each the least value of its own random hash function.
+    """A signature of `size` coordinates, each the least value under its own random permutation.
 
-    The functions are (a * x + b) mod 2**64 div 2**32 of a shingle's 32-bit hash x, a strongly
-    universal family (Dietzfelbinger, 1996).
+    The permutations are (a * x + b) mod 2**32 of a shingle's 32-bit hash x, with a odd. Their high
+    bits, which decide the least, are a universal hash family (Dietzfelbinger et al., 1997).
     """
 
     size: int = 128
     seed: int = 0
 
     @cached_property
-    def _coefficients(self) -> np.ndarray:
+    def _coefficients(self) -> tuple[np.ndarray, np.ndarray]:
         # The raw stream of a bit generator is the same in every version of numpy.
-        return np.random.PCG64(self.seed).random_raw((2, self.size))
+        factors, offsets = np.random.PCG64(self.seed).random_raw((2, self.size)).astype(np.uint32)
+        return factors | 1, offsets
 
     def sign(self, shingles: np.ndarray) -> np.ndarray:
         """The signature of a set of 64-bit hashes."""
         factors, offsets = self._coefficients
-        keys = (shingles >> 32)[:, None]
-        least = np.full(self.size, np.iinfo(np.uint64).max, np.uint64)
+        keys = (shingles >> 32).astype(np.uint32)[:, None]
+        least = np.full(self.size, 0xFFFFFFFF, np.uint32)
         for start in range(0, len(keys), _SHINGLES_PER_STEP):
             values = keys[start : start + _SHINGLES_PER_STEP] * factors
             values += offsets
             np.minimum(least, values.min(axis=0), out=least)
-        return (least >> 32).astype(np.uint32)
+        return least
+
+
+def _stored_bits(signature: np.ndarray) -> bytes:
+    """The last 16 bits of each coordinate; those of unequal ones agree once in 65,536 times."""
+    return signature.astype(_STORED).tobytes()
 
 
 def fingerprint(
@@ -54,7 +59,7 @@ def fingerprint(
     """
 
     def digits(content: bytes) -> str:
-        return minhash.sign(shingle_set(content, shingle_words)).astype(_STORED).tobytes().hex()
+        return _stored_bits(minhash.sign(shingle_set(content, shingle_words))).hex()
 
     return per_text(digits, "string", text)
 
@@ -76,13 +81,17 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return let(F.array(F.unhex(first), F.unhex(second)), agreement)
 
 
-def fingerprint_classes(
+def fingerprint_documents(
     docs: DataFrame, rule: LinkRule = LinkRule(), minhash: UniversalMinHash = UniversalMinHash()
 ) -> DataFrame:
-    """(doc_id, class_id) for each id of `docs` (doc_id, text): the smallest id it is linked to.
+    """(doc_id, fingerprint, class_id) for each id of `docs` (doc_id, text).
 
     Documents are joined on the bands of their signatures, and each link is verified by the Jaccard
-    index of the whole shingle sets. A text without words is a class of its own. Rows without an id
-    are left out, rows with the same id are one document, and other columns are ignored.
+    index of the whole shingle sets. `class_id` is the smallest id that links lead to; a text
+    without words is a class of its own. Rows without an id are left out, rows with the same id are
+    one document with the least of their fingerprints, and other columns are ignored. An empty
+    table gives an empty table.
     """
-    return linked_groups(docs, minhash, rule).selectExpr("doc_id", "component_id AS class_id")
+    groups = linked_groups(docs, minhash, rule, _stored_bits)
+    digits = F.lower(F.hex("packed")).alias("fingerprint")
+    return groups.select("doc_id", digits, F.col("component_id").alias("class_id"))

@@ -12,6 +12,7 @@ the corpus, so its pairs are never listed:
 No bucket is capped, so the groups are those that comparing all pairs of every bucket would give.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import Protocol
@@ -40,6 +41,10 @@ class Signer(Protocol):
     def sign(self, shingles: np.ndarray) -> np.ndarray: ...
 
 
+# Turns a signature into what is to be kept of it.
+Packer = Callable[[np.ndarray], bytes | None]
+
+
 @dataclass(frozen=True)
 class LinkRule:
     """When two documents are linked, and how carefully links are searched for.
@@ -63,16 +68,19 @@ class LinkRule:
         raise ValueError(f"{signature_size} coordinates are too few for {self}")
 
 
-def linked_groups(texts: DataFrame, signer: Signer, rule: LinkRule) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept, n_rows) for each id of `texts` (doc_id, text).
+def linked_groups(
+    texts: DataFrame, signer: Signer, rule: LinkRule, pack: Packer = lambda _: None
+) -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept, n_rows, packed) per id of `texts` (doc_id, text).
 
     `component_id` is the smallest id that links lead to, and that document is the one `kept`. A
     null or blank text has no shingles and no links. Rows without an id are left out. The `n_rows`
-    rows of one id are one document, which is linked through any of their texts.
+    rows of one id are one document, which is linked through any of their texts. `packed` is what
+    `pack` makes of the signature, for callers that would otherwise have to read the texts again.
     """
     texts = texts.select(F.col("doc_id").alias("doc"), "text").dropna(subset="doc")
     with workspace(texts.sparkSession) as store:
-        sketches = store(_sketches(texts, signer, rule))
+        sketches = store(_sketches(texts, signer, rule, pack))
         originals, copies = _split_off_copies(sketches.where("n_shingles > 0"), store)
         members = store(_bucket_members(originals))
         anchored = store(_anchors(members))
@@ -84,33 +92,35 @@ def linked_groups(texts: DataFrame, signer: Signer, rule: LinkRule) -> DataFrame
         component = F.coalesce("root", "doc")
         return materialize(
             sketches.groupBy("doc")
-            .agg(F.max("n_shingles").alias("n_shingles"), F.count("*").alias("n_rows"))
+            .agg(F.max("n_shingles"), F.count("*"), F.min("packed"))
+            .toDF("doc", "n_shingles", "n_rows", "packed")
             .join(roots.toDF("doc", "root"), "doc", "left")
-            .select("doc", "n_shingles", component, F.col("doc") == component, "n_rows")
-            .toDF("doc_id", "n_shingles", "component_id", "kept", "n_rows")
+            .select("doc", "n_shingles", component, F.col("doc") == component, "n_rows", "packed")
+            .toDF("doc_id", "n_shingles", "component_id", "kept", "n_rows", "packed")
         )
 
 
-def _sketches(texts: DataFrame, signer: Signer, rule: LinkRule) -> DataFrame:
-    """(doc, n_shingles, digest, buckets): a digest of the whole set, and a key for each band."""
+def _sketches(texts: DataFrame, signer: Signer, rule: LinkRule, pack: Packer) -> DataFrame:
+    """(doc, n_shingles, digest, buckets, packed), with a digest of the set and a key per band."""
     width = rule.band_width(signer.size)
     places = np.arange(signer.size // width * width, dtype=np.uint64) << 32
 
-    def sketch(text: bytes) -> tuple[int, bytes, np.ndarray]:
+    def sketch(text: bytes) -> tuple[int, bytes, np.ndarray, bytes | None]:
         shingles = shingle_set(text, rule.shingle_words)
-        cells = scramble(signer.sign(shingles)[: len(places)] | places)
+        signature = signer.sign(shingles)
+        cells = scramble(signature[: len(places)] | places)
         buckets = cells.reshape(-1, width).sum(axis=1).view(np.int64)
-        return len(shingles), xxh3_128_digest(shingles.tobytes()), buckets
+        return len(shingles), xxh3_128_digest(shingles.tobytes()), buckets, pack(signature)
 
-    fields = "struct<n_shingles: bigint, digest: binary, buckets: array<bigint>>"
+    fields = "struct<n_shingles: bigint, digest: binary, buckets: array<bigint>, packed: binary>"
     return texts.select("doc", F.inline(F.array(per_text(sketch, fields, "text"))))
 
 
 def _shingle_sets(texts: DataFrame, rule: LinkRule) -> DataFrame:
-    def packed(text: bytes) -> bytes:
+    def set_bytes(text: bytes) -> bytes:
         return shingle_set(text, rule.shingle_words).tobytes()
 
-    return texts.select("doc", per_text(packed, "binary", "text").alias("shingles"))
+    return texts.select("doc", per_text(set_bytes, "binary", "text").alias("shingles"))
 
 
 def _split_off_copies(sketches: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
@@ -204,7 +214,7 @@ def _verify(seats: DataFrame, sets: DataFrame, rule: LinkRule) -> DataFrame:
 
     def spanning_forest(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("left", "descending"), ("doc", "ascending")])
-        shingles = [np.frombuffer(packed, np.uint64) for packed in tile["shingles"].to_pylist()]
+        shingles = [np.frombuffer(members, np.uint64) for members in tile["shingles"].to_pylist()]
         left, right = tile["left"].to_numpy(), tile["right"].to_numpy()
         roots = _roots(len(tile), *_similar_pairs(shingles, left, right, threshold))
         return pa.table({"doc": tile["doc"], "root": tile["doc"].take(roots)})

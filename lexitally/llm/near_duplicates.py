@@ -55,7 +55,7 @@ def near_duplicate_groups(
     whole texts, however long. A null or blank text is a group of its own, and rows without an id
     are left out. The `n_rows` rows of one id are one document. Other columns are ignored.
     """
-    return linked_groups(docs, minhash, rule)
+    return linked_groups(docs, minhash, rule).drop("packed")
 
 
 def drop_near_duplicates(

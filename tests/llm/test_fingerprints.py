@@ -5,7 +5,12 @@ import random
 import numpy as np
 import pytest
 
-from lexitally.llm.fingerprints import UniversalMinHash, fingerprint, fingerprint_classes, likeness
+from lexitally.llm.fingerprints import (
+    UniversalMinHash,
+    fingerprint,
+    fingerprint_documents,
+    likeness,
+)
 from tests.llm.made_up import DOCS, edited, groups_by_all_pairs, jaccard, made_up_words, shingles
 from tests.support import frame_of, rows
 
@@ -34,11 +39,11 @@ def test_equal_short_and_wordless_texts(spark):
     assert rows(found) == [("f" * 512, None, None)]
 
 
-def test_a_signature_is_the_minimum_of_each_hash_function():
+def test_a_signature_is_the_minimum_under_each_permutation():
     members = np.random.default_rng(2).integers(0, 2**64, 700, np.uint64)
     factors, offsets = np.random.PCG64(0).random_raw((2, 8)).tolist()
     expected = [
-        min((a * (x >> 32) + b) % 2**64 >> 32 for x in members.tolist())
+        min(((a | 1) * (x >> 32) + b) % 2**32 for x in members.tolist())
         for a, b in zip(factors, offsets)
     ]
     assert UniversalMinHash(size=8).sign(members).tolist() == expected
@@ -50,5 +55,7 @@ def test_classes_are_those_of_all_pairs_when_nothing_can_be_broadcast(spark, as_
     copies = [edited(rng, words, rng.randint(0, 3)) for words in originals * 4 + originals[:1] * 30]
     texts = dict(enumerate([*map(" ".join, copies), None, "", ""]))
     data = [(*row, 9) for row in [*texts.items(), (0, texts[0]), (None, texts[0])]]
-    found = fingerprint_classes(frame_of(spark, data, f"{DOCS}, class_id int"))
-    assert rows(found) == sorted(groups_by_all_pairs(texts, 5, 80).items())
+    found = fingerprint_documents(frame_of(spark, data, f"{DOCS}, class_id int"))
+    assert rows(found.drop("fingerprint")) == sorted(groups_by_all_pairs(texts, 5, 80).items())
+    one_by_one = frame_of(spark, texts.items(), DOCS).select("doc_id", fingerprint("text"))
+    assert rows(found.drop("class_id")) == rows(one_by_one)
