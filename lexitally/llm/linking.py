@@ -31,6 +31,7 @@ from lexitally.sources.scratch import Store, materialize, workspace
 
 _BLOCK_SHINGLES = 1 << 19
 _MATRIX_CELLS = 1 << 22
+_BLOCKS_PER_LIST = 1 << 16
 
 
 class Signer(Protocol):
@@ -82,12 +83,12 @@ def linked_groups(
     with workspace(texts.sparkSession) as store:
         sketches = store(_sketches(texts, signer, rule, pack))
         originals, copies = _split_off_copies(sketches.where("n_shingles > 0"), store)
-        members = store(_bucket_members(originals))
-        anchored = store(_anchors(members))
+        members = store(_bucket_members(originals, store))
+        anchored = store(_anchors(members, store))
         wanted = lookup(texts, anchored.select("doc"), "doc", "semi", stored=True)
         sets = store(_shingle_sets(wanted, rule))
-        settled = store(_verify(_seats_beside_anchors(anchored, rule), sets, rule))
-        seats = _seats_in_open_buckets(members, _placed(anchored, settled, rule), store)
+        settled = store(_verify(_seats_beside_anchors(anchored, rule, store), sets, rule))
+        seats = _seats_in_open_buckets(members, _placed(anchored, settled, rule, store), store)
         roots = connected_components(copies.union(settled).union(_verify(seats, sets, rule)))
         component = F.coalesce("root", "doc")
         return materialize(
@@ -125,59 +126,60 @@ def _shingle_sets(texts: DataFrame, rule: LinkRule) -> DataFrame:
 
 def _split_off_copies(sketches: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     """The sketches of the first document with each set, and (doc, root) for all the others."""
-    firsts = (
+    firsts = store(
         sketches.groupBy("digest")
         .agg(F.min("doc").alias("root"), F.max("doc").alias("last"))
         .where("root != last")
         .drop("last")
     )
-    copies = store(lookup(sketches.select("doc", "digest"), firsts, "digest").where("doc != root"))
-    originals = lookup(sketches, copies, ["doc", "digest"], "anti", stored=True)
-    return originals, copies.select("doc", "root")
+    rooted = lookup(sketches, firsts, "digest", "left", stored=True)
+    copies = rooted.where("doc != root").select("doc", "root")
+    return rooted.where("root IS NULL OR doc = root"), copies
 
 
-def _bucket_members(sketches: DataFrame) -> DataFrame:
+def _bucket_members(sketches: DataFrame, store: Store) -> DataFrame:
     """(bucket, doc, n_shingles, reach) in buckets of two or more; `reach` sums their sizes."""
     members = sketches.select("doc", "n_shingles", F.explode("buckets").alias("bucket"))
-    sizes = members.groupBy("bucket").count().where("count > 1")
-    reach = F.sum("count").over(Window.partitionBy("doc")).alias("reach")
-    return lookup(members, sizes, "bucket").select("bucket", "doc", "n_shingles", reach)
+    sizes = store(members.groupBy("bucket").count().where("count > 1"))
+    reach = F.sum("count").over(Window.partitionBy("doc"))
+    return lookup(members, sizes, "bucket", stored=True).withColumn("reach", reach).drop("count")
 
 
-def _anchors(members: DataFrame) -> DataFrame:
+def _anchors(members: DataFrame, store: Store) -> DataFrame:
     """(doc, n_shingles, anchor). The greatest reach marks the most typical of many near copies."""
     hubs = members.groupBy("bucket").agg(F.min(F.struct(-F.col("reach"), "doc")).alias("hub"))
     return (
-        lookup(members, hubs, "bucket")
+        lookup(members, store(hubs), "bucket", stored=True)
         .groupBy("doc")
         .agg(F.max("n_shingles").alias("n_shingles"), F.min("hub")["doc"].alias("anchor"))
     )
 
 
-def _in_blocks(docs: DataFrame, group: list[str], rule: LinkRule) -> DataFrame:
+def _in_blocks(docs: DataFrame, group: list[str], rule: LinkRule, store: Store) -> DataFrame:
     """Add `block`, which cuts each group into parts with few enough documents and shingles."""
     load = F.greatest(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1 / rule.block_docs))
     large = docs.groupBy(*group).agg(F.ceil(F.sum(load)).alias("parts")).where("parts > 1")
     part = F.pmod(F.xxhash64("doc"), F.coalesce("parts", F.lit(1)))
-    return lookup(docs, large, group, "left").withColumn("block", F.xxhash64(*group, part))
+    sized = lookup(docs, store(large), group, "left", stored=True)
+    return sized.withColumn("block", F.xxhash64(*group, part))
 
 
-def _seats_beside_anchors(anchored: DataFrame, rule: LinkRule) -> DataFrame:
+def _seats_beside_anchors(anchored: DataFrame, rule: LinkRule, store: Store) -> DataFrame:
     """(tile, doc, left, right): tiles of an anchor on the left and its followers on the right."""
-    followers = _in_blocks(anchored.where("doc != anchor"), ["anchor"], rule)
+    followers = _in_blocks(anchored.where("doc != anchor"), ["anchor"], rule, store)
     anchors = followers.select("block", "anchor", F.lit(True), F.lit(False)).distinct()
     seats = followers.select("block", "doc", F.lit(False), F.lit(True)).union(anchors)
     return seats.toDF("tile", "doc", "left", "right")
 
 
-def _placed(anchored: DataFrame, settled: DataFrame, rule: LinkRule) -> DataFrame:
+def _placed(anchored: DataFrame, settled: DataFrame, rule: LinkRule, store: Store) -> DataFrame:
     """(doc, label, block). Documents with equal labels are known to be linked."""
     labeled = (
         anchored.join(settled.distinct(), "doc", "left")
         .withColumn("label", F.coalesce("root", "doc"))
         .withColumn("settled", F.col("label") == F.col("anchor"))
     )
-    return _in_blocks(labeled, ["anchor", "settled"], rule).select("doc", "label", "block")
+    return _in_blocks(labeled, ["anchor", "settled"], rule, store).select("doc", "label", "block")
 
 
 def _seats_in_open_buckets(members: DataFrame, placed: DataFrame, store: Store) -> DataFrame:
@@ -185,26 +187,36 @@ def _seats_in_open_buckets(members: DataFrame, placed: DataFrame, store: Store)
     members = store(members.join(placed, "doc"))
     label_range = [F.min("label").alias("low"), F.max("label").alias("high")]
     hub = F.min(F.struct(-F.col("reach"), "doc", "label"))
-    open_buckets = members.groupBy("bucket").agg(hub["label"].alias("lead"), *label_range)
-    members = lookup(members, open_buckets.where("low != high").drop("low", "high"), "bucket")
+    open_buckets = store(
+        members.groupBy("bucket")
+        .agg(hub["label"].alias("lead"), F.count("*").alias("size"), *label_range)
+        .where("low != high")
+        .drop("low", "high")
+    )
+    members = lookup(members, open_buckets, "bucket", stored=True)
     members = members.withColumn("leading", F.col("label") == F.col("lead"))
 
     # Most of a large bucket has the leading label. With that in the join key, those documents
     # are not even tried against the blocks that hold nothing else.
     faces_leading = F.when(F.col("leading"), F.lit([False])).otherwise(F.lit([False, True]))
-    blocks = (
-        members.groupBy("bucket", F.col("block").alias("other"))
+    list_count = 1 + (open_buckets.agg(F.max("size")).first()[0] or 0) // _BLOCKS_PER_LIST
+    block_lists = store(
+        members.groupBy("bucket", "block")
         .agg(F.bool_and("leading").alias("leading"), *label_range)
         .withColumn("leading", F.explode(faces_leading))
+        .groupBy("bucket", "leading", F.pmod("block", F.lit(list_count)).alias("list_no"))
+        .agg(F.collect_list(F.struct("block", "low", "high")).alias("blocks"))
     )
-    block, other = F.col("block"), F.col("other")
+    label, block, other = map(F.col, ("label", "block", "other"))
+    faced = F.filter("blocks", lambda its: (its["low"] != label) | (its["high"] != label))["block"]
     tile = F.xxhash64(F.least(block, other), F.greatest(block, other))
     return (
-        lookup(members, blocks, ["bucket", "leading"])
-        .where("low != label OR high != label")
+        lookup(members, block_lists, ["bucket", "leading"], stored=True)
+        .groupBy("doc", "block", "list_no")
+        .agg(F.array_distinct(F.flatten(F.collect_list(faced))).alias("others"))
+        .withColumn("other", F.explode("others"))
         .select(tile, "doc", block <= other, block >= other)
         .toDF("tile", "doc", "left", "right")
-        .distinct()
     )
 
 
