@@ -54,7 +54,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     edges = materialize(edges.where("high != low").distinct())
     while not _forms_stars(edges):
-        edges = materialize(_small_star(checkpoint(_large_star(edges))))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges.toDF("node", "root")
 
 
@@ -67,16 +67,17 @@ def _forms_stars(edges: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's low end to that end's smallest neighbor, if it has a smaller one."""
-    least = edges.groupBy("high").agg(F.min("low")).toDF("low", "least")
-    moved = lookup(edges, least, "low", "left")
+    least = materialize(edges.groupBy("high").agg(F.min("low")).toDF("low", "least"))
+    moved = lookup(edges, least, "low", "left", stored=True)
     return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and all its smaller neighbors to the smallest of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    least = materialize(edges.groupBy("high").agg(F.min("low").alias("least")))
     tied = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return lookup(edges, least, "high").select(tied, "least").toDF("high", "low").distinct()
+    joined = lookup(edges, least, "high", stored=True)
+    return joined.select(tied, "least").toDF("high", "low").distinct()
 
 
 def document_links(
