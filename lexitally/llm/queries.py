@@ -148,12 +148,12 @@ def archive_round_trip(spark: SparkSession, tables_dir: str, path: str | None =
     if not path:
         filesystem.remove_at_exit(spark, folder)
     records = materialize(
-        warc.read_archive(spark, folder).select(
+        warc.read_archive(spark, folder, payloads=False).select(
             "page_id",
             "record_type",
             F.coalesce("refers_to", "record_id").alias("holder"),
-            F.length("payload").cast("long").alias("payload_bytes"),
-            F.sha2("payload", 256).alias("payload_digest"),
+            "payload_bytes",
+            "payload_digest",
         )
     )
     responses = records.where("record_type = 'response'")

@@ -55,6 +55,7 @@ _RECORDS = pa.schema(
         "record_type": pa.string(),
         "refers_to": pa.string(),
         "payload_digest": pa.string(),
+        "payload_bytes": pa.int64(),
         "payload": pa.binary(),
     }
 )
@@ -111,10 +112,12 @@ def archive_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{folder}/index")
 
 
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """(record_id, page_id, url, record_type, refers_to, payload_digest, payload) of all records.
+def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
+    """(record_id, page_id, url, record_type, refers_to, payload_digest, payload_bytes, payload).
 
-    A revisit has an empty payload, and in `refers_to` the id of the record that holds it.
+    A revisit has an empty payload, and in `refers_to` the id of the record that holds it. Every
+    other payload is checked against its digest, and a mismatch is an error. Without `payloads`
+    they are still read and checked, but not returned.
     """
     bundles = _Bundles(filesystem.uri(spark, folder))
 
@@ -126,7 +129,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
                     yield from _parse_records(reader.frame(number))
 
     names = archive_index(spark, folder).select("bundle").distinct()
-    return _read(names.repartition(shuffle_partitions(spark)), whole_bundles)
+    return _read(names.repartition(shuffle_partitions(spark)), whole_bundles, payloads)
 
 
 def fetch_records(record_ids: DataFrame, folder: str) -> DataFrame:
@@ -149,7 +152,7 @@ def fetch_records(record_ids: DataFrame, folder: str) -> DataFrame:
     wanted = record_ids.select("record_id").distinct()
     places = lookup(archive_index(spark, folder), wanted, "record_id", "semi")
     places = places.repartition(shuffle_partitions(spark), "bundle", "frame")
-    return _read(places.sortWithinPartitions("bundle", "frame"), chosen_records)
+    return _read(places.sortWithinPartitions("bundle", "frame"), chosen_records, payloads=True)
 
 
 def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -214,14 +217,19 @@ def _parse_records(content: bytes) -> Iterator[dict]:
         block_start = head_end + len(_BLANK_LINE)
         block_end = block_start + int(fields["Content-Length"])
         payload_start = content.index(_BLANK_LINE, block_start) + len(_BLANK_LINE)
+        payload = content[payload_start:block_end]
+        digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
+        if fields["WARC-Type"] == "response" and hashlib.sha256(payload).hexdigest() != digest:
+            raise ValueError(f"the payload of {fields['WARC-Record-ID']} differs from its digest")
         yield {
             "record_id": fields["WARC-Record-ID"].strip("<>"),
             "page_id": int(fields["WARC-Page-ID"]) if "WARC-Page-ID" in fields else None,
             "url": fields["WARC-Target-URI"],
             "record_type": fields["WARC-Type"],
             "refers_to": fields.get("WARC-Refers-To", "").strip("<>") or None,
-            "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"),
-            "payload": content[payload_start:block_end],
+            "payload_digest": digest,
+            "payload_bytes": len(payload),
+            "payload": payload,
         }
         start = block_end + len(_BLANK_LINE)
 
@@ -232,18 +240,22 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(start, 256).to_pylist()
 
 
-def _read(work: DataFrame, records_of: Callable[[Iterator[dict]], Iterator[dict]]) -> DataFrame:
+def _read(
+    work: DataFrame, records_of: Callable[[Iterator[dict]], Iterator[dict]], payloads: bool
+) -> DataFrame:
+    schema = _RECORDS if payloads else _RECORDS.remove(_RECORDS.get_field_index("payload"))
+
     def read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, size = [], 0
         for record in records_of(_rows(batches)):
             records.append(record)
             size += len(record["payload"]) + len(record["url"]) + len(record["payload_digest"])
             if size >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(records, _RECORDS)
+                yield pa.RecordBatch.from_pylist(records, schema)
                 records, size = [], 0
-        yield pa.RecordBatch.from_pylist(records, _RECORDS)
+        yield pa.RecordBatch.from_pylist(records, schema)
 
-    return work.mapInArrow(read_records, from_arrow_schema(_RECORDS))
+    return work.mapInArrow(read_records, from_arrow_schema(schema))
 
 
 class _Bundles:

@@ -81,6 +81,18 @@ def test_a_fetch_reads_only_the_frames_that_it_needs(spark, archive, tmp_path):
         read_archive(spark, str(copy)).collect()
 
 
+def test_a_payload_that_differs_from_its_digest_is_an_error(spark, archive, tmp_path):
+    copy = shutil.copytree(archive, tmp_path / "copy")
+    for bundle in copy.glob("bundles/*"):
+        content = zstandard.ZstdDecompressor().stream_reader(bundle.read_bytes()).readall()
+        writer = SeekableWriter(frame_bytes=1)
+        # One payload is deliberately corrupted for the test, within a valid frame.
+        writer.append(content.replace(b"long long", b"long lung", 1))
+        bundle.write_bytes(writer.finish())
+    with pytest.raises(Exception, match="differs from its digest"):
+        read_archive(spark, str(copy), payloads=False).collect()
+
+
 def test_what_a_lost_task_leaves_behind_is_not_read(spark, archive, tmp_path):
     copy = shutil.copytree(archive, tmp_path / "copy")
     shutil.copy(next(copy.glob("bundles/*")), copy / "bundles/orphan.warc.zst")
