@@ -1,7 +1,8 @@
 """Building blocks for operators that add columns to a caller's table."""
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,9 @@ from pyspark.sql.types import DataType
 
 from lexitally.operators.joins import lookup
 
+# Enough text to repay a call into numpy, and little enough for its arrays to stay in the cache.
+_BATCH_BYTES = 1 << 18
+
 
 def or_empty(text: Column | str) -> Column:
     """`text`, with the empty string for null."""
@@ -29,14 +33,34 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def per_text(function: Callable[[bytes], object], result: str, text: Column | str) -> Column:
     """`function` of each text's UTF-8 bytes, as the SQL type `result`. Null counts as empty."""
+    return per_batch(partial(map, function), result, text)
+
+
+def per_batch(
+    function: Callable[[list[bytes]], Iterable], result: str, text: Column | str
+) -> Column:
+    """Like `per_text`, for a `function` that takes several whole texts and gives a value each."""
     arrow_type = to_arrow_type(DataType.fromDDL(result))
 
     def apply_to_texts(texts: pa.Array) -> pa.Array:
-        return pa.array([function(text.as_py()) for text in texts], arrow_type)
+        values = [value for batch in _batches(texts) for value in function(batch)]
+        return pa.array(values, arrow_type)
 
     return F.arrow_udf(apply_to_texts, result)(or_empty(text).cast("binary"))
 
 
+def _batches(texts: pa.Array) -> Iterator[list[bytes]]:
+    batch, size = [], 0
+    for text in texts:
+        batch.append(text.as_py())
+        size += len(batch[-1])
+        if size >= _BATCH_BYTES:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
 def free_name(rows: DataFrame, name: str) -> str:
     """`name`, lengthened until no column of `rows` has it."""
     taken = {column.lower() for column in rows.columns}

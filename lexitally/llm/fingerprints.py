@@ -7,11 +7,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.llm.columns import let, per_text
+from lexitally.llm.columns import let, per_batch
 from lexitally.llm.linking import LinkRule, linked_groups
-from lexitally.llm.shingles import shingle_set
+from lexitally.llm.shingles import all_runs, word_hashes
 
-_SHINGLES_PER_STEP = 512
 _STORED = np.dtype(">u2")
 
 
@@ -32,16 +31,22 @@ class UniversalMinHash:
         factors, offsets = np.random.PCG64(self.seed).random_raw((2, self.size)).astype(np.uint32)
         return factors | 1, offsets
 
-    def sign(self, shingles: np.ndarray) -> np.ndarray:
-        """The signature of a set of 64-bit hashes."""
-        factors, offsets = self._coefficients
-        keys = (shingles >> 32).astype(np.uint32)[:, None]
-        least = np.full(self.size, 0xFFFFFFFF, np.uint32)
-        for start in range(0, len(keys), _SHINGLES_PER_STEP):
-            values = keys[start : start + _SHINGLES_PER_STEP] * factors
-            values += offsets
-            np.minimum(least, values.min(axis=0), out=least)
-        return least
+    def sign(self, sets: list[np.ndarray]) -> np.ndarray:
+        """A row with the signature of each set of 64-bit hashes. Repeated members do no harm.
+
+        Each permutation runs over the members of all sets at once, which suits vector units.
+        """
+        keys = (np.concatenate(sets) >> 32).astype(np.uint32)
+        sizes = np.array([len(shingles) for shingles in sets])
+        starts = (np.cumsum(sizes) - sizes)[sizes > 0]
+        values, least = np.empty_like(keys), np.empty((self.size, len(starts)), np.uint32)
+        for factor, offset, coordinate in zip(*self._coefficients, least):
+            np.multiply(keys, factor, out=values)
+            values += offset
+            np.minimum.reduceat(values, starts, out=coordinate)
+        signatures = np.full((len(sets), self.size), 0xFFFFFFFF, np.uint32)
+        signatures[sizes > 0] = least.T
+        return signatures
 
 
 def _stored_bits(signature: np.ndarray) -> bytes:
@@ -58,10 +63,11 @@ def fingerprint(
     fingerprint of all `f`.
     """
 
-    def digits(content: bytes) -> str:
-        return _stored_bits(minhash.sign(shingle_set(content, shingle_words))).hex()
+    def digits(texts: list[bytes]) -> list[str]:
+        shingles = [all_runs(hashes, shingle_words) for hashes in word_hashes(texts)]
+        return [_stored_bits(signature).hex() for signature in minhash.sign(shingles)]
 
-    return per_text(digits, "string", text)
+    return per_batch(digits, "string", text)
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:

@@ -12,7 +12,7 @@ the corpus, so its pairs are never listed:
 No bucket is capped, so the groups are those that comparing all pairs of every bucket would give.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import Protocol
@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from lexitally.llm.columns import per_text
-from lexitally.llm.shingles import scramble, shingle_set
+from lexitally.llm.columns import per_batch
+from lexitally.llm.shingles import scramble, shingle_sets
 from lexitally.operators.graphs import connected_components
 from lexitally.operators.joins import lookup
 from lexitally.sources.scratch import Store, materialize, workspace
@@ -39,7 +39,7 @@ class Signer(Protocol):
 
     size: int
 
-    def sign(self, shingles: np.ndarray) -> np.ndarray: ...
+    def sign(self, sets: list[np.ndarray]) -> np.ndarray: ...
 
 
 # Turns a signature into what is to be kept of it.
@@ -106,22 +106,22 @@ def _sketches(texts: DataFrame, signer: Signer, rule: LinkRule, pack: Packer) ->
     width = rule.band_width(signer.size)
     places = np.arange(signer.size // width * width, dtype=np.uint64) << 32
 
-    def sketch(text: bytes) -> tuple[int, bytes, np.ndarray, bytes | None]:
-        shingles = shingle_set(text, rule.shingle_words)
-        signature = signer.sign(shingles)
-        cells = scramble(signature[: len(places)] | places)
-        buckets = cells.reshape(-1, width).sum(axis=1).view(np.int64)
-        return len(shingles), xxh3_128_digest(shingles.tobytes()), buckets, pack(signature)
+    def sketch(batch: list[bytes]) -> Iterator[tuple[int, bytes, np.ndarray, bytes | None]]:
+        sets = shingle_sets(batch, rule.shingle_words)
+        signatures = signer.sign(sets)
+        cells = scramble(signatures[:, : len(places)] | places)
+        buckets = cells.reshape(len(sets), -1, width).sum(axis=2).view(np.int64)
+        return zip(map(len, sets), map(xxh3_128_digest, sets), buckets, map(pack, signatures))
 
     fields = "struct<n_shingles: bigint, digest: binary, buckets: array<bigint>, packed: binary>"
-    return texts.select("doc", F.inline(F.array(per_text(sketch, fields, "text"))))
+    return texts.select("doc", F.inline(F.array(per_batch(sketch, fields, "text"))))
 
 
 def _shingle_sets(texts: DataFrame, rule: LinkRule) -> DataFrame:
-    def set_bytes(text: bytes) -> bytes:
-        return shingle_set(text, rule.shingle_words).tobytes()
+    def set_bytes(batch: list[bytes]) -> list[bytes]:
+        return [shingles.tobytes() for shingles in shingle_sets(batch, rule.shingle_words)]
 
-    return texts.select("doc", per_text(set_bytes, "binary", "text").alias("shingles"))
+    return texts.select("doc", per_batch(set_bytes, "binary", "text").alias("shingles"))
 
 
 def _split_off_copies(sketches: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:

@@ -34,15 +34,16 @@ class CirculantMinHash:
         scatter, values = random.permutation(places), random.permutation(places)
         return scatter, sliding_window_view(np.append(values, values[: self.size - 1]), self.size)
 
-    def sign(self, shingles: np.ndarray) -> np.ndarray:
-        """The signature of a set of 64-bit hashes."""
+    def sign(self, sets: list[np.ndarray]) -> np.ndarray:
+        """A row with the signature of each set of 64-bit hashes."""
         scatter, under_shifts = self._permutations
-        members = scatter[shingles >> (64 - self.universe_bits)]
-        least = np.full(self.size, np.iinfo(np.uint32).max, np.uint32)
-        for start in range(0, len(members), _SHINGLES_PER_STEP):
-            values = under_shifts[members[start : start + _SHINGLES_PER_STEP]]
-            np.minimum(least, values.min(axis=0), out=least)
-        return least
+        signatures = np.full((len(sets), self.size), np.iinfo(np.uint32).max, np.uint32)
+        for shingles, least in zip(sets, signatures):
+            members = scatter[shingles >> (64 - self.universe_bits)]
+            for start in range(0, len(members), _SHINGLES_PER_STEP):
+                values = under_shifts[members[start : start + _SHINGLES_PER_STEP]]
+                np.minimum(least, values.min(axis=0), out=least)
+        return signatures
 
 
 def near_duplicate_groups(

@@ -1,5 +1,7 @@
 """Texts as sets of hashed word sequences."""
 
+from itertools import pairwise
+
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
@@ -7,6 +9,8 @@ from xxhash import xxh3_64_intdigest
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_FACTOR = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_FACTOR = np.uint64(0x94D049BB133111EB)
+# Masks for the first 0 to 8 bytes of a little-endian integer.
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -21,24 +25,54 @@ def hash_each(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def distinct_runs(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A hash of each distinct run of `width` consecutive hashes, or of all if there are fewer."""
-    if not len(hashes):
-        return hashes
-    width = min(width, len(hashes))
+def word_hashes(texts: list[bytes]) -> list[np.ndarray]:
+    """A 64-bit hash of each word of each whole text, in order.
+
+    Words are separated by ASCII white space, and A to Z count as a to z. All texts are handled as
+    one array. A word of up to 16 bytes is told by its length and its first and last eight bytes, so
+    only longer ones become Python objects.
+    """
+    joined = b" ".join([b"", *texts, b" " * 8]).lower()
+    codes = np.frombuffer(joined, np.uint8)
+    blank = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
+    starts, ends = (np.flatnonzero(blank[1:] != blank[:-1]) + 1).reshape(-1, 2).T
+    lengths = ends - starts
+
+    eight_from = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+    heads = eight_from[starts] & _FIRST_BYTES.take(lengths, mode="clip")
+    hashes = scramble(heads + lengths.astype(np.uint64) * _STEP)
+    longer = np.flatnonzero(lengths > 8)
+    hashes[longer] = scramble(hashes[longer] + eight_from[ends[longer] - 8])
+    longest = longer[lengths[longer] > 16]
+    spans = zip(starts[longest].tolist(), ends[longest].tolist())
+    hashes[longest] = hash_each([joined[start:end] for start, end in spans])
+
+    bounds = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)]))
+    return [hashes[first:last] for first, last in pairwise(bounds.tolist())]
+
+
+def all_runs(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each run of `width` consecutive hashes, or of all if there are fewer."""
+    width = max(1, min(width, len(hashes)))
     count = len(hashes) - width + 1
     runs = hashes[:count].copy()
     for offset in range(1, width):
         runs *= _STEP
         runs += hashes[offset : offset + count]
+    return runs
+
+
+def distinct_runs(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The distinct values of `all_runs`, sorted."""
+    runs = all_runs(hashes, width)
     runs.sort()
-    return runs[np.concatenate(([True], runs[1:] != runs[:-1]))]
+    repeats = np.flatnonzero(runs[1:] == runs[:-1])
+    return np.delete(runs, repeats) if len(repeats) else runs
 
 
-def shingle_set(text: bytes, width: int) -> np.ndarray:
-    """The distinct `width`-word shingles of a whole text, as 64-bit hashes.
+def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
+    """The distinct `width`-word shingles of each whole text, as sorted 64-bit hashes.
 
-    Words are separated by ASCII white space, and A to Z count as a to z. A text of fewer words has
-    them all as its one shingle; a text without words has none.
+    A text of fewer words has them all as its one shingle; a text without words has none.
     """
-    return distinct_runs(hash_each(text.lower().split()), width)
+    return [distinct_runs(hashes, width) for hashes in word_hashes(texts)]

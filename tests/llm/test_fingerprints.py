@@ -40,13 +40,18 @@ def test_equal_short_and_wordless_texts(spark):
 
 
 def test_a_signature_is_the_minimum_under_each_permutation():
-    members = np.random.default_rng(2).integers(0, 2**64, 700, np.uint64)
+    rng = np.random.default_rng(2)
+    sets = [rng.integers(0, 2**64, size, np.uint64) for size in (0, 700, 0, 1, 30, 0)]
     factors, offsets = np.random.PCG64(0).random_raw((2, 8)).tolist()
     expected = [
-        min(((a | 1) * (x >> 32) + b) % 2**32 for x in members.tolist())
-        for a, b in zip(factors, offsets)
+        [
+            min((((a | 1) * (x >> 32) + b) % 2**32 for x in members.tolist()), default=2**32 - 1)
+            for a, b in zip(factors, offsets)
+        ]
+        for members in sets
     ]
-    assert UniversalMinHash(size=8).sign(members).tolist() == expected
+    assert UniversalMinHash(size=8).sign(sets).tolist() == expected
+    assert UniversalMinHash(size=8).sign(sets[:1]).tolist() == expected[:1]
 
 
 def test_classes_are_those_of_all_pairs_when_nothing_can_be_broadcast(spark, as_if_large):

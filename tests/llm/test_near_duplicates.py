@@ -11,7 +11,7 @@ from lexitally.llm.near_duplicates import (
     drop_near_duplicates,
     near_duplicate_groups,
 )
-from lexitally.llm.shingles import shingle_set
+from lexitally.llm.shingles import shingle_sets
 from tests.llm.made_up import DOCS, edited, groups_by_all_pairs, jaccard, made_up_words, shingles
 from tests.support import frame_of, ordered, rows
 
@@ -49,8 +49,8 @@ def test_no_link_is_lost_or_invented_when_all_documents_share_every_bucket(spark
     class Constant:
         size = 8
 
-        def sign(self, _):
-            return np.zeros(self.size, np.uint32)
+        def sign(self, sets):
+            return np.zeros((len(sets), self.size), np.uint32)
 
     rng = random.Random(2)
     originals = [made_up_words(rng, 80) for _ in range(20)]
@@ -75,10 +75,10 @@ def test_dropping_keeps_one_row_per_group_with_all_its_columns(spark):
 def test_every_coordinate_comes_from_a_shift_of_the_same_permutation():
     minhash = CirculantMinHash(size=16, universe_bits=4)
     singletons = np.arange(16, dtype=np.uint64)[:, None] << 60
-    signatures = np.array([minhash.sign(member) for member in singletons])
+    signatures = minhash.sign(list(singletons))
     assert sorted(signatures[0]) == list(range(16))
     assert set(map(tuple, signatures)) == {tuple(np.roll(signatures[0], by)) for by in range(16)}
-    assert (minhash.sign(singletons[:3, 0]) == signatures[:3].min(axis=0)).all()
+    assert (minhash.sign([singletons[:3, 0]]) == signatures[:3].min(axis=0)).all()
 
 
 @pytest.mark.parametrize("edits", [0, 20, 100, 1000])
@@ -86,7 +86,7 @@ def test_signatures_agree_as_often_as_the_sets(edits):
     rng, minhash = random.Random(4), CirculantMinHash(size=2048)
     words = made_up_words(rng, 1000)
     texts = [" ".join(words), " ".join(edited(rng, words, edits))]
-    first, second = (minhash.sign(shingle_set(text.encode(), 5)) for text in texts)
+    first, second = minhash.sign(shingle_sets([text.encode() for text in texts], 5))
     exact = jaccard(*(shingles(text, 5) for text in texts))
     assert np.mean(first == second) == pytest.approx(float(exact), abs=0.04)
 
