@@ -7,10 +7,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.llm.columns import let, per_batch
+from lexitally.llm.columns import attach, let, per_batch
 from lexitally.llm.linking import LinkRule, linked_groups
 from lexitally.llm.shingles import all_runs, word_hashes
 
+# The last 16 bits of a coordinate are kept; those of unequal ones agree once in 65,536 times.
 _STORED = np.dtype(">u2")
 
 
@@ -49,11 +50,6 @@ class UniversalMinHash:
         return signatures
 
 
-def _stored_bits(signature: np.ndarray) -> bytes:
-    """The last 16 bits of each coordinate; those of unequal ones agree once in 65,536 times."""
-    return signature.astype(_STORED).tobytes()
-
-
 def fingerprint(
     text: Column | str, shingle_words: int = 5, minhash: UniversalMinHash = UniversalMinHash()
 ) -> Column:
@@ -65,7 +61,7 @@ def fingerprint(
 
     def digits(texts: list[bytes]) -> list[str]:
         shingles = [all_runs(hashes, shingle_words) for hashes in word_hashes(texts)]
-        return [_stored_bits(signature).hex() for signature in minhash.sign(shingles)]
+        return [bits.tobytes().hex() for bits in minhash.sign(shingles).astype(_STORED)]
 
     return per_batch(digits, "string", text)
 
@@ -90,14 +86,16 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 def fingerprint_documents(
     docs: DataFrame, rule: LinkRule = LinkRule(), minhash: UniversalMinHash = UniversalMinHash()
 ) -> DataFrame:
-    """(doc_id, fingerprint, class_id) for each id of `docs` (doc_id, text).
+    """`docs` (doc_id, text) with the `fingerprint` of each row's text and its `class_id`.
 
     Documents are joined on the bands of their signatures, and each link is verified by the Jaccard
     index of the whole shingle sets. `class_id` is the smallest id that links lead to; a text
-    without words is a class of its own. Rows without an id are left out, rows with the same id are
-    one document with the least of their fingerprints, and other columns are ignored. An empty
-    table gives an empty table.
+    without words is a class of its own.
+
+    Every row comes back, repeated ones too. Rows with the same id share a class, and a row without
+    an id has none. Columns with the two new names are replaced. An empty table stays empty.
     """
-    groups = linked_groups(docs, minhash, rule, _stored_bits)
-    digits = F.lower(F.hex("packed")).alias("fingerprint")
-    return groups.select("doc_id", digits, F.col("component_id").alias("class_id"))
+    copies = linked_groups(docs, minhash, rule).where("NOT kept").select("doc_id", "component_id")
+    printed = docs.withColumn("fingerprint", fingerprint("text", rule.shingle_words, minhash))
+    classed = attach(printed, F.col("doc_id"), copies.toDF("key", "class_id"))
+    return classed.withColumn("class_id", F.coalesce("class_id", "doc_id"))

@@ -12,7 +12,7 @@ the corpus, so its pairs are never listed:
 No bucket is capped, so the groups are those that comparing all pairs of every bucket would give.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import Protocol
@@ -42,10 +42,6 @@ class Signer(Protocol):
     def sign(self, sets: list[np.ndarray]) -> np.ndarray: ...
 
 
-# Turns a signature into what is to be kept of it.
-Packer = Callable[[np.ndarray], bytes | None]
-
-
 @dataclass(frozen=True)
 class LinkRule:
     """When two documents are linked, and how carefully links are searched for.
@@ -69,19 +65,16 @@ class LinkRule:
         raise ValueError(f"{signature_size} coordinates are too few for {self}")
 
 
-def linked_groups(
-    texts: DataFrame, signer: Signer, rule: LinkRule, pack: Packer = lambda _: None
-) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept, n_rows, packed) per id of `texts` (doc_id, text).
+def linked_groups(texts: DataFrame, signer: Signer, rule: LinkRule) -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept, n_rows) for each id of `texts` (doc_id, text).
 
     `component_id` is the smallest id that links lead to, and that document is the one `kept`. A
     null or blank text has no shingles and no links. Rows without an id are left out. The `n_rows`
-    rows of one id are one document, which is linked through any of their texts. `packed` is what
-    `pack` makes of the signature, for callers that would otherwise have to read the texts again.
+    rows of one id are one document, which is linked through any of their texts.
     """
     texts = texts.select(F.col("doc_id").alias("doc"), "text").dropna(subset="doc")
     with workspace(texts.sparkSession) as store:
-        sketches = store(_sketches(texts, signer, rule, pack))
+        sketches = store(_sketches(texts, signer, rule))
         originals, copies = _split_off_copies(sketches.where("n_shingles > 0"), store)
         members = store(_bucket_members(originals, store))
         anchored = store(_anchors(members, store))
@@ -93,27 +86,25 @@ def linked_groups(
         component = F.coalesce("root", "doc")
         return materialize(
             sketches.groupBy("doc")
-            .agg(F.max("n_shingles"), F.count("*"), F.min("packed"))
-            .toDF("doc", "n_shingles", "n_rows", "packed")
+            .agg(F.max("n_shingles").alias("n_shingles"), F.count("*").alias("n_rows"))
             .join(roots.toDF("doc", "root"), "doc", "left")
-            .select("doc", "n_shingles", component, F.col("doc") == component, "n_rows", "packed")
-            .toDF("doc_id", "n_shingles", "component_id", "kept", "n_rows", "packed")
+            .select("doc", "n_shingles", component, F.col("doc") == component, "n_rows")
+            .toDF("doc_id", "n_shingles", "component_id", "kept", "n_rows")
         )
 
 
-def _sketches(texts: DataFrame, signer: Signer, rule: LinkRule, pack: Packer) -> DataFrame:
-    """(doc, n_shingles, digest, buckets, packed), with a digest of the set and a key per band."""
+def _sketches(texts: DataFrame, signer: Signer, rule: LinkRule) -> DataFrame:
+    """(doc, n_shingles, digest, buckets), with a digest of the set and a key per band."""
     width = rule.band_width(signer.size)
     places = np.arange(signer.size // width * width, dtype=np.uint64) << 32
 
-    def sketch(batch: list[bytes]) -> Iterator[tuple[int, bytes, np.ndarray, bytes | None]]:
+    def sketch(batch: list[bytes]) -> Iterator[tuple[int, bytes, np.ndarray]]:
         sets = shingle_sets(batch, rule.shingle_words)
-        signatures = signer.sign(sets)
-        cells = scramble(signatures[:, : len(places)] | places)
+        cells = scramble(signer.sign(sets)[:, : len(places)] | places)
         buckets = cells.reshape(len(sets), -1, width).sum(axis=2).view(np.int64)
-        return zip(map(len, sets), map(xxh3_128_digest, sets), buckets, map(pack, signatures))
+        return zip(map(len, sets), map(xxh3_128_digest, sets), buckets)
 
-    fields = "struct<n_shingles: bigint, digest: binary, buckets: array<bigint>, packed: binary>"
+    fields = "struct<n_shingles: bigint, digest: binary, buckets: array<bigint>>"
     return texts.select("doc", F.inline(F.array(per_batch(sketch, fields, "text"))))
 
 

@@ -12,7 +12,7 @@ from lexitally.llm.fingerprints import (
     likeness,
 )
 from tests.llm.made_up import DOCS, edited, groups_by_all_pairs, jaccard, made_up_words, shingles
-from tests.support import frame_of, rows
+from tests.support import frame_of, ordered, rows
 
 
 def _likenesses(spark, pairs: list[tuple]) -> list[float]:
@@ -59,8 +59,12 @@ def test_classes_are_those_of_all_pairs_when_nothing_can_be_broadcast(spark, as_
     originals = [made_up_words(rng, 120) for _ in range(10)]
     copies = [edited(rng, words, rng.randint(0, 3)) for words in originals * 4 + originals[:1] * 30]
     texts = dict(enumerate([*map(" ".join, copies), None, "", ""]))
-    data = [(*row, 9) for row in [*texts.items(), (0, texts[0]), (None, texts[0])]]
-    found = fingerprint_documents(frame_of(spark, data, f"{DOCS}, class_id int"))
-    assert rows(found.drop("fingerprint")) == sorted(groups_by_all_pairs(texts, 5, 80).items())
-    one_by_one = frame_of(spark, texts.items(), DOCS).select("doc_id", fingerprint("text"))
-    assert rows(found.drop("class_id")) == rows(one_by_one)
+    data = [*texts.items(), (0, texts[0]), (1, "another text of this id"), (None, texts[0])]
+    schema = f"{DOCS}, key string, class_id int, fingerprint int"
+    docs = frame_of(spark, [(*row, "k", 9, 9) for row in data], schema)
+    found = fingerprint_documents(docs).select("doc_id", "text", "key", "fingerprint", "class_id")
+    classes = groups_by_all_pairs(texts, 5, 80)
+    prints = dict(rows(docs.select("text", fingerprint("text"))))
+    assert rows(found) == ordered(
+        (doc_id, text, "k", prints[text], classes.get(doc_id)) for doc_id, text in data
+    )

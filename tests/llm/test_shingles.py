@@ -8,7 +8,7 @@ from lexitally.llm.shingles import shingle_sets, word_hashes
 from tests.llm.made_up import shingles
 
 # All six separators, the characters next to them, and words around 8 and 16 bytes.
-_PIECES = [*" \t\n\v\f\r", *"\0\b\x0e\x1f!\xa0", *"aAbéÉ🌿", "a b ", "abcdefg", "ABCDEFGHijklmno"]
+_PIECES = [*" \t\n\v\f\r", *"\0\b\x0e\x1f!\xa0", *"aAbéÉ🌿", "a b ", "a" * 7, "A" * 15]
 _TEXTS = st.lists(st.sampled_from(_PIECES), max_size=30).map("".join)
 
 
