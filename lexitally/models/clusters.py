@@ -20,7 +20,7 @@ def cluster_documents(stored_postings: DataFrame, clusters: int = 8, seed: int =
     Documents that all have the same words form one cluster.
     """
     matrix = term_matrix(stored_postings, damped=True)
-    space = latent_space(matrix, dimensions=clusters + 2, tolerance=0.1)
+    space = latent_space(matrix, dimensions=clusters + 2, tolerance=0.1, with_words=False)
     if len(space.decomposition.values) == 0:
         return matrix.docs.select("doc", F.lit(1).alias("cluster_no"))
     features = array_to_vector(unit_length("coordinates")).alias("features")

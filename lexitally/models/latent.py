@@ -3,12 +3,13 @@
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.models.dense import or_zeros, times
-from lexitally.models.svd import Decomposition, project, truncated_svd
+from lexitally.models.dense import or_zeros
+from lexitally.models.svd import Decomposition, truncated_svd
 from lexitally.models.weights import TermMatrix, vector_length
+from lexitally.operators.joins import lookup
 from lexitally.sources.scratch import checkpoint
 
 
@@ -26,25 +27,36 @@ class LatentSpace(NamedTuple):
 
     def documents(self) -> DataFrame:
         """(doc, coordinates): the rows of U S, whose inner products approximate the cosines."""
-        return self._named(self.matrix.docs, "doc", self._scaled_left(self.decomposition.values))
+        values, left, _ = self.decomposition
+        placed = left.select("row_id", _scaled(values)).toDF("doc_id", "vector")
+        return self._named(self.matrix.docs, "doc", placed)
 
     def words(self) -> DataFrame:
         """(word, coordinates): the rows of V. A text lies at the weighted sum of its words."""
-        values = self.decomposition.values
-        scaled = self._scaled_left(1 / values)
-        placed = project(self.matrix.entries, scaled, "doc_id", "word_id", len(values))
+        values, left, right = self.decomposition
+        if right is None:
+            raise ValueError("this space was made without its words")
+        # The folded words are placed by their one document.
+        own = self.matrix.entries.where("doc_freq = 1").withColumnRenamed("doc_id", "row_id")
+        unfolded = lookup(own, left, "row_id", stored=True).select(
+            "word_id", F.transform("vector", lambda x: x * F.col("weight"))
+        )
+        shared = right.toDF("word_id", "vector").join(own, "word_id", "anti")
+        placed = shared.union(unfolded).withColumn("vector", _scaled(1 / values))
         return self._named(self.matrix.words, "word", placed)
 
-    def _scaled_left(self, factors: np.ndarray) -> DataFrame:
-        scaled = self.decomposition.left.select("row_id", times("vector", np.diag(factors)))
-        return scaled.toDF("doc_id", "vector")
-
     def _named(self, names: DataFrame, name: str, placed: DataFrame) -> DataFrame:
         coordinates = or_zeros("vector", len(self.decomposition.values)).alias("coordinates")
         return names.join(placed, f"{name}_id", "left").select(name, coordinates)
 
 
-def latent_space(matrix: TermMatrix, dimensions: int = 10, tolerance: float = 0.01) -> LatentSpace:
+def _scaled(factors: np.ndarray) -> Column:
+    return F.zip_with("vector", F.lit(factors.tolist()).cast("array<double>"), lambda x, y: x * y)
+
+
+def latent_space(
+    matrix: TermMatrix, dimensions: int = 10, tolerance: float = 0.01, with_words: bool = True
+) -> LatentSpace:
     """Find the strongest `dimensions` of `matrix`, with singular values within `tolerance`.
 
     Most words are in one document only. Folding each document's own words into a single column
@@ -54,4 +66,5 @@ def latent_space(matrix: TermMatrix, dimensions: int = 10, tolerance: float = 0.
     shared = entries.where("doc_freq > 1").select("doc_id", "word_id", "weight")
     own = entries.where("doc_freq = 1").groupBy("doc_id").agg(F.min("word_id"), vector_length())
     folded = shared.union(checkpoint(own)).toDF("row_id", "col_id", "weight")
-    return LatentSpace(matrix, truncated_svd(folded, dimensions, tolerance))
+    sides = ["left", "right"] if with_words else ["left"]
+    return LatentSpace(matrix, truncated_svd(folded, dimensions, tolerance, sides=sides))

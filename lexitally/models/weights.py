@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lexitally.operators.joins import lookup
 from lexitally.operators.keywords import word_rarity
 from lexitally.operators.tokenize import document_names
-from lexitally.sources.scratch import checkpoint, materialize
+from lexitally.sources.scratch import checkpoint, materialize, releasing_shuffles, workspace
 
 # A word in this many documents counts half as much as a widespread one when weights are damped.
 _HALF_ATTESTED = 5
@@ -31,22 +31,25 @@ def term_matrix(stored_postings: DataFrame, damped: bool = False) -> TermMatrix:
     Repetition and rare words mark single documents rather than subjects. If `damped`, occurrences
     count as one plus their logarithm, and a word counts less the fewer documents attest it.
     """
-    docs = checkpoint(document_names(stored_postings).withColumn("doc_id", F.xxhash64("doc")))
-    rarity = checkpoint(word_rarity(stored_postings, docs.count()))
-    telling = rarity.where(F.col("idf") > 0)
+    spark = stored_postings.sparkSession
     amount = damped_occurrences() if damped else F.col("occurrences")
     word_id = F.xxhash64("word").alias("word_id")
-    weighted = materialize(
-        lookup(stored_postings, telling, "word", stored=True).select(
-            F.xxhash64("doc").alias("doc_id"),
-            word_id,
-            "doc_freq",
-            (amount * F.col("idf")).alias("weight"),
+    with releasing_shuffles(spark), workspace(spark) as store:
+        docs = checkpoint(document_names(stored_postings).withColumn("doc_id", F.xxhash64("doc")))
+        rarity = materialize(word_rarity(stored_postings, docs.count()))
+        telling = rarity.where(F.col("idf") > 0)
+        weighted = store(
+            lookup(stored_postings, telling, "word", stored=True).select(
+                F.xxhash64("doc").alias("doc_id"),
+                word_id,
+                "doc_freq",
+                (amount * F.col("idf")).alias("weight"),
+            )
         )
-    )
-    norms = weighted.groupBy("doc_id").agg(vector_length().alias("norm"))
-    scaled = lookup(weighted, norms, "doc_id").withColumn("weight", F.col("weight") / F.col("norm"))
-    return TermMatrix(materialize(scaled.drop("norm")), docs, rarity.select("word", word_id))
+        norms = weighted.groupBy("doc_id").agg(vector_length().alias("norm"))
+        unit = F.col("weight") / F.col("norm")
+        scaled = lookup(weighted, norms, "doc_id").withColumn("weight", unit)
+        return TermMatrix(materialize(scaled.drop("norm")), docs, rarity.select("word", word_id))
 
 
 def damped_occurrences() -> Column:
