@@ -24,6 +24,7 @@ _DEFAULT_LIMITS = {
     SHARD_LIMIT: 192 << 20,
 }
 _BYTES_PER_TASK = 16 << 20
+_ROWS_PER_TASK = 2 << 20
 # Otherwise executors keep a class loader and Python workers for every side session ever made.
 _SHARED_WORKERS = {"spark.sql.artifact.isolation.enabled": "false"}
 
@@ -63,6 +64,11 @@ def tasks_for(spark: SparkSession, size_bytes: int) -> int:
     return min(wanted, shuffle_partitions(spark))
 
 
+def tasks_for_rows(spark: SparkSession, rows: int) -> int:
+    """How many tasks can sort or group narrow rows in memory, whatever the session's partitions."""
+    return max(1 + rows // _ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
+
+
 def side_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A copy of a session, whose settings can differ without affecting any other query."""
     copy = spark.newSession()
