@@ -1,12 +1,13 @@
 """Topics as weighted word lists, and each document's mix of them.
 
 This is latent Dirichlet allocation, fitted by expectation maximization over all postings. The
-word-topic counts are a DataFrame with a row per word. Postings lie in shards of bounded size, and
-in each step a shard receives the rows of its own words and returns its part of the new counts.
+word-topic counts are partitioned by word. Postings stay in shards of bounded size, and in each
+step a shard receives the counts of its own words and returns its part of the new counts.
 """
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,10 +17,19 @@ from pyspark.sql import functions as F
 
 from lexitally.operators.joins import lookup
 from lexitally.operators.ranking import top_per_group
-from lexitally.session import shuffle_partitions
+from lexitally.operators.shards import (
+    Parts,
+    ReadColumn,
+    SparseRows,
+    as_lists,
+    each,
+    sharded,
+    sparse_rows,
+)
 from lexitally.sources.scratch import materialize
 
-_SHARD_POSTINGS = 1 << 19
+# The postings that one array operation covers; few enough to stay in the processor's cache.
+_STEP_POSTINGS = 1 << 12
 _PIECE_POSTINGS = 1 << 12
 _MIX_PRIOR = 0.5
 _MIX_STEPS = 12
@@ -32,6 +42,12 @@ class TopicModel(NamedTuple):
     mixes: DataFrame
 
 
+class _Shard(NamedTuple):
+    # The occurrences of the words in each piece.
+    pieces: SparseRows
+    start_topics: np.ndarray
+
+
 def learn_topics(
     stored_postings: DataFrame,
     topics: int = 8,
@@ -46,43 +62,43 @@ def learn_topics(
     rare word does not tie its few documents to their random start. A document of very many words
     is fitted in pieces, and its mix is their sum.
     """
-    spark = stored_postings.sparkSession
-    size = stored_postings.count()
-    shards = max(math.ceil(size / _SHARD_POSTINGS), spark.sparkContext.defaultParallelism)
-    cells = materialize(_cells(stored_postings, shards))
-    needs = materialize(cells.select("shard", "word_id").distinct())
-
-    def expected(model: DataFrame, per: str) -> DataFrame:
-        sizes = model.agg(_summed(topics)).first()[0]
-        sides = cells.drop("doc"), lookup(needs, model, "word_id", stored=True)
-        tasks = min(shards, shuffle_partitions(spark))
-        own, received = (side.repartitionById(tasks, "shard").groupBy("shard") for side in sides)
-        count = _expectation(np.array(sizes, np.float64), smoothing, per)
-        return own.cogroup(received).applyInArrow(count, f"{per} bigint, counts array<double>")
-
+    cells = _cells(stored_postings)
     start = F.pmod(F.xxhash64("piece", F.lit(seed)), F.lit(topics))
-    one_topic = F.array(*(F.col("amount") * (start == t).cast("int") for t in range(topics)))
-    parts = cells.withColumn("counts", one_topic)
-    model = materialize(parts.groupBy("word_id").agg(_summed(topics)))
-    for _ in range(iterations if size else 0):
-        model = materialize(expected(model, "word_id").groupBy("word_id").agg(_summed(topics)))
-
-    pieces = expected(model, "piece").join(cells.select("piece", "doc").distinct(), "piece")
+    # Both are small numbers, and take less room as one.
+    coded = cells.select("piece", "word_id", (F.col("occurrences") * topics + start).alias("code"))
+
+    with sharded(coded, F.col("piece"), partial(_pack, topics)) as shards:
+
+        def expected(count: Callable, counts: Parts) -> Parts:
+            sizes = counts.values().map(lambda own: own.sum(axis=1)).fold(np.zeros(topics), np.add)
+            shares = (sizes + _MIX_PRIOR) / (sizes + _MIX_PRIOR).sum()
+            received = shards.spread(counts, np.float32)
+            return each(partial(count, shares, smoothing), shards.packed, received)
+
+        counts = shards.keep(shards.gather(shards.packed.map(partial(_start, topics))))
+        for _ in range(iterations if not stored_postings.isEmpty() else 0):
+            earlier = counts
+            counts = shards.keep(shards.gather(expected(_word_counts, earlier), np.float32))
+            shards.drop(earlier)
+        model = materialize(shards.by_key(counts, "word_id bigint, counts array<double>"))
+        by_piece = expected(_piece_counts, counts)
+        pieces = materialize(shards.frame(by_piece, "piece bigint, counts array<double>"))
+
+    pieces = pieces.join(cells.select("piece", "doc").distinct(), "piece")
     mixes = _shares(pieces.groupBy("doc").agg(_summed(topics)))
     words = stored_postings.select("word").distinct().withColumn("word_id", F.xxhash64("word"))
     return TopicModel(_leading_words(words, model, topics, words_per_topic), mixes)
 
 
-def _cells(postings: DataFrame, shards: int) -> DataFrame:
-    """(shard, piece, doc, word_id, amount) for every posting."""
+def _cells(postings: DataFrame) -> DataFrame:
+    """(piece, doc, word_id, occurrences) for every posting."""
     sizes = postings.groupBy("doc").agg(F.ceil(F.count("*") / _PIECE_POSTINGS).alias("pieces"))
     word_id = F.xxhash64("word")
     piece = F.xxhash64("doc", F.pmod(word_id, F.coalesce("pieces", F.lit(1))))
-    shard = F.pmod(piece, F.lit(shards)).cast("int")
     return (
         lookup(postings, sizes.where("pieces > 1"), "doc", "left")
-        .select(shard, piece, "doc", word_id, 1 + F.ln("occurrences"))
-        .toDF("shard", "piece", "doc", "word_id", "amount")
+        .select(piece, "doc", word_id, "occurrences")
+        .toDF("piece", "doc", "word_id", "occurrences")
     )
 
 
@@ -90,31 +106,64 @@ def _summed(topics: int) -> Column:
     return F.array(*(F.sum(F.col("counts")[topic]) for topic in range(topics))).alias("counts")
 
 
-def _expectation(
-    topic_sizes: np.ndarray, smoothing: float, per: str
-) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """A function that fits a shard's mixes and sums its expected counts per word or per piece."""
-    topic_shares = (topic_sizes + _MIX_PRIOR) / (topic_sizes + _MIX_PRIOR).sum()
-
-    def expected_counts(cells: pa.Table, model: pa.Table) -> pa.Table:
-        cells, model = cells.sort_by("piece"), model.sort_by("word_id")
-        counts = model["counts"].combine_chunks().flatten().to_numpy().reshape(len(model), -1)
-        # How much likelier each word is within each topic than in the corpus at large.
-        lifts = (counts / topic_shares + smoothing).T / (counts.sum(axis=1) + smoothing)
-        lift = lifts.take(np.searchsorted(model["word_id"], cells["word_id"]), axis=1)
-        _, starts, lengths = np.unique(cells["piece"], return_index=True, return_counts=True)
-        amounts, mixes = cells["amount"].to_numpy(), np.ones((len(lifts), len(starts)))
+def _pack(topics: int, read: ReadColumn) -> tuple[pa.Array, _Shard]:
+    words, coded = sparse_rows(read, "piece", "word_id", "code")
+    occurrences = coded.values // topics
+    pieces = coded._replace(values=occurrences.astype(np.min_scalar_type(occurrences.max())))
+    return words, _Shard(pieces, coded.values[coded.lengths.cumsum() - 1] % topics)
+
+
+def _amounts(occurrences: np.ndarray) -> np.ndarray:
+    return 1 + np.log(occurrences, dtype=np.float64)
+
+
+def _start(topics: int, shard: _Shard) -> np.ndarray:
+    """The counts per topic and word if every piece belongs to its one random topic."""
+    pieces, counts = shard.pieces, np.zeros((topics, shard.pieces.width))
+    cells = np.repeat(shard.start_topics * pieces.width, pieces.lengths) + pieces.columns
+    np.add.at(counts.reshape(-1), cells, _amounts(pieces.values))
+    return counts
+
+
+def _assignments(
+    topic_shares: np.ndarray, smoothing: float, pieces: SparseRows, counts: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Fit a few pieces at a time; yield their words and their counts per posting and per piece."""
+    # How much likelier each word is within each topic than in the corpus at large.
+    lifts = np.ascontiguousarray(counts.T) / topic_shares
+    lifts += smoothing
+    lifts /= counts.sum(axis=0, dtype=np.float64)[:, None] + smoothing
+    offsets = np.concatenate([[0], pieces.lengths.cumsum()])
+    _, firsts = np.unique(offsets[:-1] // _STEP_POSTINGS, return_index=True)
+    for first, end in pairwise([*firsts, len(pieces.ids)]):
+        postings = slice(offsets[first], offsets[end])
+        starts, lengths = offsets[first:end] - offsets[first], pieces.lengths[first:end]
+        words, amounts = pieces.columns[postings], _amounts(pieces.values[postings])
+        lift, mixes = lifts.take(words, axis=0).T.copy(), np.ones((len(counts), len(starts)))
         for _ in range(_MIX_STEPS):
             assigned = np.repeat(mixes, lengths, axis=1)
             assigned *= lift
             assigned *= amounts / assigned.sum(axis=0)
-            mixes = _MIX_PRIOR + np.add.reduceat(assigned, starts, axis=1)
-        keys, owners = np.unique(cells[per], return_inverse=True)
-        sums = np.stack([np.bincount(owners, of_topic) for of_topic in assigned], axis=1)
-        offsets = np.arange(len(keys) + 1, dtype=np.int32) * len(lifts)
-        return pa.table({per: keys, "counts": pa.ListArray.from_arrays(offsets, sums.ravel())})
-
-    return expected_counts
+            by_piece = np.add.reduceat(assigned, starts, axis=1)
+            mixes = _MIX_PRIOR + by_piece
+        yield words, assigned, by_piece
+
+
+def _word_counts(
+    topic_shares: np.ndarray, smoothing: float, shard: _Shard, counts: np.ndarray
+) -> np.ndarray:
+    sums = np.zeros(counts.shape)
+    for words, assigned, _ in _assignments(topic_shares, smoothing, shard.pieces, counts):
+        for of_topic, amounts in zip(sums, assigned):
+            np.add.at(of_topic, words, amounts)
+    return sums
+
+
+def _piece_counts(
+    topic_shares: np.ndarray, smoothing: float, shard: _Shard, counts: np.ndarray
+) -> list:
+    fitted = _assignments(topic_shares, smoothing, shard.pieces, counts)
+    return [shard.pieces.ids, as_lists(np.hstack([by_piece for *_, by_piece in fitted]).T)]
 
 
 def _shares(doc_counts: DataFrame) -> DataFrame:
