@@ -1,15 +1,27 @@
 """The graph of adjacent words and the graph of documents that share rare words."""
 
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.operators.joins import joined_repeatedly, lookup
+from lexitally.operators.joins import lookup
 from lexitally.operators.neighbors import neighbor_counts
 from lexitally.operators.postings import held_words
+from lexitally.operators.shards import ReadColumn, each, numbered, sharded
 from lexitally.operators.tokenize import document_names
-from lexitally.sources.scratch import checkpoint, materialize
+from lexitally.sources.scratch import checkpoint, materialize, workspace
+
+
+class _Links(NamedTuple):
+    """A shard of links, each once, between words that are numbered within the shard."""
 
-_STEPS_PER_PLAN = 5
+    one_end: np.ndarray
+    other_end: np.ndarray
+    weights: np.ndarray
+    words: int
 
 
 def word_centrality(lines: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -18,29 +30,37 @@ def word_centrality(lines: DataFrame, iterations: int = 20, damping: float = 0.8
     The links stay in place, those of a hub spread over several tasks, and each iteration moves
     only the scores.
     """
-    adjacent = neighbor_counts(lines, reach=1).where(F.col("word") != F.col("neighbor"))
-    nodes = materialize(
-        adjacent.groupBy("word")
-        .agg(F.sum("together").alias("strength"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    targets = nodes.select(F.col("word").alias("neighbor"), F.col("node").alias("target"))
-    senders = lookup(adjacent, nodes, "word", stored=True)
-    links = materialize(
-        lookup(senders, targets, "neighbor", stored=True).select(
-            "node", "target", (F.col("together") / F.col("strength")).alias("share")
-        )
-    )
-    uniform = 1 / max(nodes.count(), 1)
-    scores = nodes.select("node", F.lit(uniform).alias("score"))
-    new_score = (1 - damping) * uniform + damping * F.sum(F.col("score") * F.col("share"))
-    with joined_repeatedly(links, "node") as links_with:
-        for step in range(1, iterations + 1):
-            received = links_with(scores).groupBy(F.col("target").alias("node"))
-            scores = received.agg(new_score.alias("score"))
-            if step % _STEPS_PER_PLAN == 0 or step == iterations:
-                scores = materialize(scores)
-    return nodes.join(scores, "node").select("word", "score")
+    with workspace(lines.sparkSession) as store:
+        adjacent = neighbor_counts(lines, 1, store).where(F.col("word") < F.col("neighbor"))
+        ends = [F.col(end).cast("binary") for end in ("word", "neighbor")]
+        with sharded(adjacent.select(*ends, "together"), F.xxhash64(*ends), _pack_links) as shards:
+            own = shards.packed.map(lambda links: _received(links, np.ones(links.words)))
+            strengths = shards.keep(shards.gather(own))
+            uniform = 1 / max(strengths.values().map(len).sum(), 1)
+            least = (1 - damping) * uniform
+            scores = shards.keep(strengths.map(lambda sums: np.full(len(sums), uniform)))
+            for _ in range(iterations):
+                earlier = scores
+                offers = shards.spread(each(np.divide, earlier, strengths))
+                received = shards.gather(each(_received, shards.packed, offers))
+                scores = shards.keep(received.map(lambda sums: least + damping * sums))
+                shards.drop(earlier)
+            listed = shards.by_key(scores, "word binary, scores array<double>")
+            return materialize(listed.selectExpr("string(word) AS word", "scores[0] AS score"))
+
+
+def _pack_links(read: ReadColumn) -> tuple[pa.Array, _Links]:
+    words, ends = numbered(pa.chunked_array(read("word").chunks + read("neighbor").chunks))
+    weights = read("together").to_numpy()
+    compact = weights.astype(np.min_scalar_type(weights.max()))
+    return words, _Links(*np.split(ends, 2), compact, len(words))
+
+
+def _received(links: _Links, offers: np.ndarray) -> np.ndarray:
+    """Per word, the sum over its links of their weight times the offer at their other end."""
+    one, other, weights, words = links
+    forward = np.bincount(other, offers.take(one) * weights, words)
+    return forward + np.bincount(one, offers.take(other) * weights, words)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
