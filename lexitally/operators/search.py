@@ -1,6 +1,6 @@
 """Answer a whole table of searches (search_id, terms, without_terms) in one pass."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lexitally.functions.filters import is_among
@@ -10,6 +10,7 @@ from lexitally.operators.joins import lookup
 from lexitally.operators.ordering import running_total
 from lexitally.operators.ranking import top_per_group
 from lexitally.operators.tokenize import named_rows, tokens_in_context
+from lexitally.session import tasks_for_rows
 from lexitally.sources.scratch import checkpoint, materialize
 
 # The customary BM25 parameters: term-frequency saturation and length normalization.
@@ -44,10 +45,20 @@ def _searched_rows(index: DataFrame, wanted: DataFrame) -> DataFrame:
     return lookup(index, wanted, "word", stored=True)
 
 
+def _by_match(hits: DataFrame) -> GroupedData:
+    """Group the hits by search and document, with a bounded number of them in any task.
+
+    One file of an index can hold a very common word of many searches. Its hits seldom belong to
+    the same group, so combining them where they are read would only fill that task's memory.
+    """
+    match = ["search_id", "doc"]
+    return hits.repartition(tasks_for_rows(hits.sparkSession, hits.count()), *match).groupBy(*match)
+
+
 def _satisfying(hits: DataFrame, *measures: Column) -> DataFrame:
     """(search_id, doc, *measures) where the hits are all required words and no barred one."""
     satisfied = F.every(F.col("required").isNotNull()) & (F.count("*") == F.max("required"))
-    judged = hits.groupBy("search_id", "doc").agg(*measures, satisfied.alias("satisfied"))
+    judged = _by_match(hits).agg(*measures, satisfied.alias("satisfied"))
     return judged.where("satisfied").drop("satisfied")
 
 
@@ -122,7 +133,7 @@ def bm25_weights(stored_postings: DataFrame) -> DataFrame:
 def ranked_search(index: DataFrame, searches: DataFrame, k: int = 10) -> DataFrame:
     """(search_id, place, doc, score): the `k` best documents, by one scan of `bm25_weights`."""
     found = _searched_rows(index, required_words(searches))
-    scores = found.groupBy("search_id", "doc").agg(F.sum("weight").alias("score"))
+    scores = _by_match(found).agg(F.sum("weight").alias("score"))
     best = top_per_group(scores, ["search_id"], [score_key("score", 6).desc(), "doc"], k)
     return best.select("search_id", "place", "doc", "score")
 
