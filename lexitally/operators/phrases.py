@@ -9,14 +9,16 @@ a row is as small for a copied page as for two words.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.functions.text import ngrams, words
+from lexitally.functions.text import words
 from lexitally.operators.joins import lookup
 from lexitally.operators.ordering import rows_before
-from lexitally.operators.tokenize import named_rows, tokens_in_context
+from lexitally.operators.tokenize import named_rows, token_count, tokens_in_context
 from lexitally.sources.scratch import checkpoint, materialize
 
 _PLACE = ["line_id", "start"]
 _PHRASE = ["length", "phrase_id"]
+# On average a bucket of word pairs gets one in this many of the occurrences that a phrase needs.
+_BUCKET_SLACK = 4
 
 
 def frequent_phrases(lines: DataFrame, min_docs: int) -> DataFrame:
@@ -27,9 +29,7 @@ def frequent_phrases(lines: DataFrame, min_docs: int) -> DataFrame:
     search for the longest frequent phrase that starts there.
     """
     lines = materialize(named_rows(lines).select("line_id", "doc", "text").distinct())
-    pair = F.posexplode(ngrams("text", [2])).alias("start", "pair")
-    pairs = lines.select("line_id", "doc", pair, F.lit(1).alias("length"))
-    doublings = [_keep_frequent(pairs, ["pair"], min_docs)]
+    doublings = [_keep_frequent(_possible_pairs(lines, min_docs), ["pair"], min_docs)]
     while not (doubled := _extend(doublings[-1], doublings[-1], min_docs)).isEmpty():
         doublings.append(doubled)
 
@@ -39,6 +39,25 @@ def frequent_phrases(lines: DataFrame, min_docs: int) -> DataFrame:
     return _drop_contained(_spell_out(_outermost(longest), lines))
 
 
+def _possible_pairs(lines: DataFrame, min_docs: int) -> DataFrame:
+    """(line_id, doc, start, length, pair) wherever a word pair stands that may be frequent.
+
+    Occurrences are first counted by hash bucket, which tasks combine before the shuffle. A pair is
+    in no more documents than its bucket has occurrences, so no frequent pair is lost, and the great
+    mass of rare ones is never shuffled.
+    """
+    buckets = 1 + _BUCKET_SLACK * token_count(lines) // max(min_docs, 1)
+    pair = F.concat("word", F.lit(" "), F.get("line_words", F.col("pos") + 1)).alias("pair")
+    pairs = (
+        tokens_in_context(lines, "line_id", "doc")
+        .where(F.col("pos") + 1 < F.size("line_words"))
+        .select("line_id", "doc", F.col("pos").alias("start"), F.lit(1).alias("length"), pair)
+        .withColumn("bucket", F.pmod(F.xxhash64("pair"), F.lit(buckets)))
+    )
+    full = pairs.groupBy("bucket").count().where(F.col("count") >= min_docs).select("bucket")
+    return lookup(pairs, full, "bucket", "semi").drop("bucket")
+
+
 def _keep_frequent(candidates: DataFrame, parts: list[str], min_docs: int) -> DataFrame:
     """The spans of those candidates, told apart by `parts`, that enough documents hold."""
     identity = ["length", *parts]

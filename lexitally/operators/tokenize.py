@@ -26,6 +26,11 @@ def tokens(lines: DataFrame, *keep: Column | str) -> DataFrame:
     return lines.select(F.explode(words("text")).alias("word"), *keep)
 
 
+def token_count(lines: DataFrame) -> int:
+    """The number of all occurrences of words, which no index has more entries than."""
+    return lines.agg(F.sum(F.size(words("text")))).first()[0] or 0
+
+
 def word_doc_pairs(corpus: DataFrame) -> DataFrame:
     """One row (word, doc) per occurrence of a word in a document, repeats included."""
     return tokens(named_rows(corpus), "doc")
