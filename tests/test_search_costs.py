@@ -3,6 +3,8 @@
 from pyspark.sql import functions as F
 
 from lexitally.operators import search
+from lexitally.operators.index import index_blocks
+from lexitally.sources.scratch import materialize
 from tests.odd_tables import SCHEMAS
 from tests.support import frame_of, rows
 
@@ -22,3 +24,10 @@ def test_the_hits_of_a_common_word_are_grouped_in_bounded_tasks(spark, monkeypat
     sizes = _matches_per_task(spark, monkeypatch, search.all_words_search, _common_word(spark))
     assert sum(sizes) == 20_000
     assert max(sizes) < 1500
+
+
+def test_the_hits_in_blocks_are_grouped_in_bounded_tasks(spark, monkeypatch):
+    blocks = materialize(index_blocks(_common_word(spark)))
+    sizes = _matches_per_task(spark, monkeypatch, search.block_search, blocks)
+    assert sum(sizes) == 20_000
+    assert max(sizes) < 1500
