@@ -4,12 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import words
-from lexitally.operators.ordering import (
-    pages_by_range,
-    paginate,
-    running_total,
-    split_by_group_size,
-)
+from lexitally.operators.ordering import paginate, running_total, split_by_group_size
 from lexitally.operators.tokenize import named_rows
 
 _PART_COLUMNS = {"segment", "block_no", "first_doc", "last_doc"}
@@ -54,7 +49,7 @@ def inverted_index(
     short, long = split_by_group_size(pairs.select("word", "doc"), "word", sort_limit)
     ranges = F.sort_array(F.collect_list(F.struct("page_no", "items")))
     joined = (
-        pages_by_range(long, "word", "doc", sort_limit)
+        paginate(long, "word", "doc", sort_limit)
         .groupBy("word")
         .agg(F.flatten(ranges["items"]).alias("docs"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lexitally.operators import index, runs
 from lexitally.operators.postings import held_words, postings
+from lexitally.operators.tokenize import token_count
 from lexitally.plans.inputs import corpus_lines
 from lexitally.plans.sql_parts import LINES, POSTINGS
 from lexitally.sources.scratch import scratch_path
@@ -27,8 +28,8 @@ SELECT word, list(doc ORDER BY doc) AS docs, count(*) AS doc_freq FROM posting G
 
 def word_doc_counts(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """The flat index of `corpus_lines`: how often each word occurs in each document."""
-    flat = postings(corpus_lines(spark, tables_dir))
-    return save_searchable(flat, path or scratch_path(spark, "postings"), "doc")
+    lines, path = corpus_lines(spark, tables_dir), path or scratch_path(spark, "postings")
+    return save_searchable(postings(lines), path, "doc", entries=token_count(lines))
 
 
 WORD_DOC_COUNTS_SQL = f"WITH {LINES}, {POSTINGS} SELECT * FROM posting"
@@ -36,8 +37,9 @@ WORD_DOC_COUNTS_SQL = f"WITH {LINES}, {POSTINGS} SELECT * FROM posting"
 
 def index_blocks(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """The index of `corpus_lines` in blocks of 128 documents, to be fetched by word."""
-    blocks = index.index_blocks(held_words(corpus_lines(spark, tables_dir)))
-    return save_searchable(blocks, path or scratch_path(spark, "index-blocks"), "block_no")
+    lines, path = corpus_lines(spark, tables_dir), path or scratch_path(spark, "index-blocks")
+    blocks = index.index_blocks(held_words(lines))
+    return save_searchable(blocks, path, "block_no", entries=token_count(lines))
 
 
 INDEX_BLOCKS_SQL = f"""

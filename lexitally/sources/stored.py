@@ -5,6 +5,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexitally.session import tasks_for_rows
 from lexitally.sources import filesystem
 from lexitally.sources.tables import MARK_SUCCESS, save_table
 
@@ -25,12 +26,19 @@ def save_index(index: DataFrame, path: str) -> DataFrame:
     return save_table(index.sortWithinPartitions("word"), path)
 
 
-def save_searchable(index: DataFrame, path: str, *then_by: str) -> DataFrame:
+def save_searchable(
+    index: DataFrame, path: str, *then_by: str, entries: int | None = None
+) -> DataFrame:
     """Store an index sorted by word across all files, so that a search reads few row groups.
 
     The further columns `then_by` let the rows of a very common word span several tasks and files.
+    Given about how many `entries` the index has, every task gets no more than it sorts in memory.
     """
-    return save_table(index.orderBy("word", *then_by), path)
+    order = ["word", *then_by]
+    if entries is None:
+        return save_table(index.orderBy(*order), path)
+    ranged = index.repartitionByRange(tasks_for_rows(index.sparkSession, entries), *order)
+    return save_table(ranged.sortWithinPartitions(*order), path)
 
 
 def finished_table(spark: SparkSession, path: str) -> str | None:
