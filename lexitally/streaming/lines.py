@@ -13,6 +13,7 @@ from lexitally.functions.filters import is_among
 from lexitally.functions.text import distinct_words
 from lexitally.operators.counts import word_count
 from lexitally.operators.joins import lookup
+from lexitally.operators.postings import held_words
 from lexitally.operators.ranking import (
     TOP_WORDS,
     best_first,
@@ -21,11 +22,10 @@ from lexitally.operators.ranking import (
     top_per_group,
 )
 from lexitally.operators.sketches import update_frequent_words
-from lexitally.operators.tokenize import named_rows
+from lexitally.operators.tokenize import document_names, named_rows
 from lexitally.sources.scratch import cached
 from lexitally.sources.stored import DOC_FREQ_SCHEMA
 from lexitally.streaming.base import StreamJob
-from lexitally.streaming.combining import combine_in_task
 
 _COUNTS_SCHEMA = "word string, occurrences bigint"
 
@@ -52,27 +52,53 @@ class RunningWordCount(StreamJob):
 class RunningTopWords(StreamJob):
     """The top `k` by document frequency as (line_no, word, doc_freq), published after each batch.
 
+    A document counts once for a word, so the pairs counted so far are kept in a table. A batch
+    looks there only for the documents that it continues, and only in the batches that had them.
     Frequencies only grow, so the new top `k` is found among the old one and the words that the
-    batch has changed, without a look at the rest of the vocabulary.
+    batch has changed.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, path: str, k: int = TOP_WORDS):
         super().__init__(spark, path)
         self._k = k
+        self._documents = self._open_table("documents", "doc string, batch_id bigint")
+        self._counted = self._open_table(
+            "counted", "word string, doc string, batch_id bigint", sort_by="batch_id"
+        )
+        self._frequencies = self._open_table("frequencies", DOC_FREQ_SCHEMA, self._totals)
         self.table = self._open_table("ranking", DOC_FREQ_SCHEMA)
 
+    @staticmethod
+    def _totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("word").agg(F.sum("doc_freq").alias("doc_freq"))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        pairs = named_rows(stream).select(F.explode(distinct_words("text")).alias("word"), "doc")
-        first_votes = combine_in_task(pairs, pairs.columns).dropDuplicates()
-        return first_votes.groupBy("word").agg(F.count("*").alias("doc_freq"))
+        if self._frequencies.version() < self.table.version():
+            raise ValueError(f"{self._path} has a ranking without its counts; use a new path")
+        return named_rows(stream).select(F.col("doc").cast("string"), "text")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        contenders = batch.unionByName(self.table.read())
-        current = contenders.groupBy("word").agg(F.max("doc_freq").alias("doc_freq"))
+        stamp = F.lit(batch_id).cast("long").alias("batch_id")
+        self._documents.append(batch_id, document_names(batch).select("doc", stamp))
+        first_votes = self._not_counted(held_words(batch), batch_id)
+        self._counted.append(batch_id, first_votes.select("word", "doc", stamp))
+        votes = self._counted.appended_after(batch_id - 1).withColumn("doc_freq", F.lit(1))
+        self._frequencies.append(batch_id, self._totals(votes))
+
+        contenders = self._frequencies.appended_after(batch_id - 1).union(self.table.read())
+        current = self._totals(self._frequencies.read_unmerged().join(contenders, "word", "semi"))
         self.table.replace(batch_id, top_k(current, self._k))
 
+    def _not_counted(self, pairs: DataFrame, batch_id: int) -> DataFrame:
+        arrived = self._documents.appended_after(batch_id - 1)
+        continued = self._documents.read(as_of=batch_id - 1).join(arrived, "doc", "semi")
+        batches = [earlier for (earlier,) in continued.select("batch_id").distinct().collect()]
+        if not batches:
+            return pairs
+        counted = self._counted.read_unmerged().where(is_among("batch_id", batches))
+        known = lookup(counted, document_names(continued), "doc", "semi", stored=True)
+        return pairs.join(known.select("word", "doc"), ["word", "doc"], "anti")
+
     def result(self) -> DataFrame:
         return numbered_listing(self.table.read())
 

@@ -79,6 +79,18 @@ def test_top_words_count_each_document_once_and_are_published_per_batch(run):
     assert [job.table.read(as_of=batch).count() for batch in range(3)] == [20] * 3
 
 
+def test_top_words_look_up_only_the_documents_that_a_batch_continues(spark, tmp_path):
+    job = line_jobs.RunningTopWords(spark, str(tmp_path))
+    for batch_id, line in enumerate([("a", "red fox"), ("b", "red"), ("b", "red owl")]):
+        job.store(frame_of(spark, [line], "doc string, text string"), batch_id)
+        if batch_id == 0:
+            pair_files = list(tmp_path.glob("counted/*/part-*"))
+            assert pair_files
+            for file in pair_files:
+                spoil_pages(file)
+    assert rows(job.result()) == [(1, "fox", 1), (2, "owl", 1), (3, "red", 2)]
+
+
 def test_window_top_words_set_late_lines_aside(spark, run):
     windows, aside = defaultdict(Counter), []
     for line_id, _, words, written, arrived in DISTINCT_LINES:
