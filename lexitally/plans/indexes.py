@@ -52,8 +52,9 @@ GROUP BY ALL"""
 
 def positional_index(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Every occurrence in `corpus_lines` with its place in the document."""
-    positions = index.positional_index(corpus_lines(spark, tables_dir))
-    return save_searchable(positions, path or scratch_path(spark, "positions"), "doc", "word_no")
+    lines, path = corpus_lines(spark, tables_dir), path or scratch_path(spark, "positions")
+    positions = index.positional_index(lines)
+    return save_searchable(positions, path, "doc", "word_no", entries=token_count(lines))
 
 
 POSITIONAL_INDEX_SQL = f"""
