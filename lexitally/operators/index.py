@@ -1,10 +1,11 @@
 """Forms of the inverted index. Its flat form, a row per word and document, is `postings`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import words
 from lexitally.operators.ordering import paginate, running_total, split_by_group_size
+from lexitally.operators.postings import split_by_size
 from lexitally.operators.tokenize import named_rows
 
 _PART_COLUMNS = {"segment", "block_no", "first_doc", "last_doc"}
@@ -75,16 +76,21 @@ def posting_lengths(index: DataFrame) -> DataFrame:
 def positional_index(lines: DataFrame) -> DataFrame:
     """(doc, word_no, word, line_id): every occurrence with its place in the document, from 1.
 
-    A document reads by folder, byte offset and line id. Repeated rows count once.
+    A document reads by folder, byte offset and line id. Repeated rows count once. The text of a
+    short document is shuffled once; only long ones are numbered in ranges, by many tasks.
     """
     reading_order = ["folder", "byte_offset", "line_id"]
-    sized = (
-        named_rows(lines)
-        .select("doc", *reading_order, "text")
-        .distinct()
-        .withColumn("length", F.size(words("text")))
+    columns = ["doc", *reading_order, "text"]
+    with_text = named_rows(lines).select(*columns).dropna(subset="text")
+    short, long = (
+        part.select(*columns).distinct().withColumn("length", F.size(words("text")))
+        for part in split_by_size(with_text, ["doc"])
+    )
+    in_order = Window.partitionBy("doc").orderBy(*reading_order)
+    so_far = F.sum("length").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    placed = short.withColumn("words_so_far", so_far).unionByName(
+        running_total(long, ["doc"], reading_order, F.col("length"), "words_so_far")
     )
-    placed = running_total(sized, ["doc"], reading_order, F.col("length"), "words_so_far")
     occurrences = placed.select("*", F.posexplode(words("text")).alias("pos", "word"))
     word_no = F.col("words_so_far") - F.col("length") + F.col("pos") + 1
     return occurrences.select("doc", word_no.alias("word_no"), "word", "line_id")

@@ -74,12 +74,12 @@ def term_counts(lines: DataFrame, keys: Sequence[str], terms: Terms = words) ->
 def _gather(lines: DataFrame, keys: Sequence[str], terms: Terms) -> tuple[DataFrame, DataFrame]:
     """Rows (*keys, terms) for the groups within the size limit, and the lines of all others."""
     lines = lines.select(*keys, "text").where(F.col("text").isNotNull())
-    short_lines, long_lines = _split_by_size(lines, keys)
+    short_lines, long_lines = split_by_size(lines, keys)
     all_terms = F.flatten(F.transform(F.collect_list("text"), terms))
     return short_lines.groupBy(*keys).agg(all_terms.alias("terms")), long_lines
 
 
-def _split_by_size(lines: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_by_size(lines: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Measure the groups; return the short ones' lines, partitioned by group, and the long ones'.
 
     If the long groups are too many to broadcast, all groups are treated as long.
