@@ -65,7 +65,7 @@ def _word_count(spark: SparkSession, args: argparse.Namespace) -> None:
 def _count_new_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the files that are not counted yet to the word totals kept in OUTPUT."""
     job = NewFilesWordCount(spark, args.output)
-    job.catch_up(watch_files(spark, args.input))
+    job.catch_up(watch_files(spark, args.input, ledger=job.ledger(args.input)))
     if args.listing:
         write_tsv(sort_by_word(job.result()), args.listing, "occurrences")
 

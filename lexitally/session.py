@@ -14,6 +14,8 @@ DOCUMENT_LIMIT = "spark.lexitally.documentLimitBytes"
 APPEND_LIMIT = "spark.lexitally.appendsBeforeCompaction"
 # About the largest size of the rows that one task of an iteration holds.
 SHARD_LIMIT = "spark.lexitally.shardLimitBytes"
+# The longest stretch of a plain file that one task of a stream with a ledger reads.
+FILE_RANGE_LIMIT = "spark.lexitally.fileRangeLimitBytes"
 # Whether gzip files may end in padding, at the price of unpacking them in Python.
 PADDED_GZIP = "spark.lexitally.allowPaddedGzip"
 
@@ -22,6 +24,7 @@ _DEFAULT_LIMITS = {
     DOCUMENT_LIMIT: 256 << 10,
     APPEND_LIMIT: 16,
     SHARD_LIMIT: 192 << 20,
+    FILE_RANGE_LIMIT: 16 << 20,
 }
 _BYTES_PER_TASK = 16 << 20
 _ROWS_PER_TASK = 2 << 20

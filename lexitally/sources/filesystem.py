@@ -75,6 +75,17 @@ def files_named(spark: SparkSession, path: str, names: str) -> list[str]:
     return [status.getPath().toUri().toString() for status in found if status.isFile()]
 
 
+def wildcard_alternatives(spark: SparkSession, path: str) -> list[str]:
+    """Absolute paths that together match what `path` does, with no slash within braces."""
+    return list(spark._jvm.org.apache.hadoop.fs.GlobExpander.expand(qualified(spark, path)))
+
+
+def wildcard_pattern(spark: SparkSession, wildcard: str) -> str:
+    """A regular expression that is found in the names that `wildcard` matches."""
+    pattern = spark._jvm.org.apache.hadoop.fs.GlobPattern.compile(wildcard).pattern()
+    return rf"(?s)\A(?:{pattern})\z"
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file."""
     system, location = _resolve(spark, path)

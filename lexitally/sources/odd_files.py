@@ -52,6 +52,16 @@ def odd_name_pattern(spark: SparkSession) -> str:
     return rf"({'|'.join(_endings(spark))})\z|:"
 
 
+def unpacked(file: pa.NativeFile, path: str) -> pa.NativeFile | gzip.GzipFile:
+    """The content of `file`, unpacked if `path` ends in `.gz` or it is plainly compressed."""
+    head = file.read_at(10, 0)
+    file.seek(0)
+    if path.endswith(".gz") or head.startswith(_GZIP_SIGNATURE):
+        return gzip.GzipFile(fileobj=file)
+    codec = next((name for name, start in _SIGNATURES.items() if re.match(start, head)), "")
+    return pa.CompressedInputStream(file, codec) if codec else file
+
+
 def read_odd_files(uris: DataFrame) -> DataFrame:
     """(uri, value) for each line of the files named in the one column of `uris`.
 
@@ -61,14 +71,7 @@ def read_odd_files(uris: DataFrame) -> DataFrame:
     def pieces(uri: str) -> Iterator[list[str]]:
         store, path = pyarrow.fs.FileSystem.from_uri(quote(uri, safe="%/:@"))
         with store.open_input_file(path) as file:
-            head = file.read(10)
-            file.seek(0)
-            codec = next((name for name, start in _SIGNATURES.items() if re.match(start, head)), "")
-            if path.endswith(".gz") or head.startswith(_GZIP_SIGNATURE):
-                content = gzip.GzipFile(fileobj=file)
-            else:
-                content = pa.CompressedInputStream(file, codec) if codec else file
-            with io.TextIOWrapper(content, "utf-8-sig", "replace") as text:
+            with io.TextIOWrapper(unpacked(file, path), "utf-8-sig", "replace") as text:
                 while lines := text.readlines(_PIECE_CHARS):
                     yield [line.removesuffix("\n") for line in lines]
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from lexitally.session import shuffle_partitions
 from lexitally.sources import filesystem
 from lexitally.sources.odd_files import odd_name_pattern, odd_name_wildcard, read_odd_files
+from lexitally.sources.scratch import cached
+from lexitally.sources.task_files import LISTING_SCHEMA, file_name, list_files, read_listed
 
 # Recursive lookup keeps Spark from taking a subfolder named `a=b` for a partition column.
 _SCAN_OPTIONS = {
@@ -51,11 +53,23 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_files(spark, path).select("text")
 
 
-def watch_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_files(
+    spark: SparkSession, path: str, files_per_batch: int | None = None, ledger: str | None = None
+) -> DataFrame:
     """`read_files` as a stream that takes every file once, as it appears, however old it is.
 
     A file whose name ends in `._COPYING_` is still arriving, and is taken under its final name.
+
+    Without a `ledger`, the driver holds the names of all files and lists them again for every
+    batch. With one, tasks do that work: the files now at `path` are entered in that folder, the
+    stream follows its entries, and later files come with the next call of `enter_new_files`.
     """
+    if ledger is not None:
+        enter_new_files(spark, path, ledger, files_per_batch)
+        reader = spark.readStream.options(**_SCAN_OPTIONS, maxFileAge=_ANY_FILE_AGE)
+        if files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", 1)
+        return read_listed(reader.schema(LISTING_SCHEMA).parquet(ledger))
     reader = spark.readStream.options(**_SCAN_OPTIONS, maxFileAge=_ANY_FILE_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -65,6 +79,28 @@ def watch_files(spark: SparkSession, path: str, files_per_batch: int | None = No
     return lines.union(_odd_lines(files.select(F.col("_metadata.file_path").alias("uri")), path))
 
 
+def enter_new_files(
+    spark: SparkSession, path: str, ledger: str, files_per_part: int | None = None
+) -> None:
+    """Add the input files of `path` that the table at `ledger` lacks, as (file_path, size).
+
+    An entry never changes, so a batch that is replayed has the files that it had the first time.
+    One writer at a time is assumed.
+    """
+    is_input = ~file_name().rlike(r"^[_.]|[.]_COPYING_\z")
+    files = list_files(spark, _without_hidden(path)).where(is_input).dropDuplicates(["file_path"])
+    additions = sum(name.isdigit() for name in filesystem.child_names(spark, ledger))
+    if additions:
+        known = spark.read.options(**_SCAN_OPTIONS).schema(LISTING_SCHEMA).parquet(ledger)
+        # A broadcast would take the known names through the driver.
+        files = files.join(known.hint("merge"), "file_path", "anti")
+    with cached(files):
+        if not additions or files.count():
+            writer = files.hint("rebalance").write.option("maxRecordsPerFile", files_per_part or 0)
+            with filesystem.published_as(spark, f"{ledger}/{additions:010d}") as draft_path:
+                writer.parquet(draft_path)
+
+
 def _without_hidden(path: str) -> str:
     """Keep a wildcard at the start of a name from matching `_` or `.`."""
     stand_ins = {"*": "{,[^._]*}", "?": "[^._]"}

@@ -8,17 +8,34 @@ from pyspark.sql import functions as F
 from lexitally.functions.text import distinct_words
 from lexitally.operators.counts import word_count
 from lexitally.operators.tokenize import tokens
+from lexitally.sources import filesystem
 from lexitally.sources.scratch import cached
+from lexitally.sources.task_files import is_reachable
 from lexitally.streaming.base import StreamJob
 from lexitally.streaming.combining import combine_in_task
 
 
-class NewFilesWordCount(StreamJob):
+class FileJob(StreamJob):
+    """A job whose stream is made by `watch_files`."""
+
+    def ledger(self, input_path: str) -> str | None:
+        """The ledger to watch `input_path` with, which lasts as long as the job's checkpoint.
+
+        A job that began without one has none, nor has one whose input only Spark can open.
+        """
+        folder = f"{self._path}/ledger"
+        if filesystem.exists(self._spark, folder):
+            return folder
+        has_begun = filesystem.exists(self._spark, f"{self._path}/checkpoint")
+        return folder if not has_begun and is_reachable(self._spark, input_path) else None
+
+
+class NewFilesWordCount(FileJob):
     """Word totals (word, occurrences, last_week) to which each run adds only the new files.
 
     Make the job with the date that a scheduled run stands for and call `catch_up`. `last_week` is
-    the Monday of the last run that added to the word. The checkpoint records every file taken, and
-    `counted_files` shows those with lines as a table.
+    the Monday of the last run that added to the word. The ledger, or else the checkpoint, records
+    every file taken, and `counted_files` shows those with lines as a table.
     """
 
     def __init__(self, spark: SparkSession, path: str, run_date: date | None = None):

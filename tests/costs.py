@@ -14,6 +14,8 @@ class Costs:
     shuffled_bytes: int = 0
     # The size of the shuffle files that are still on disk afterwards.
     left_bytes: int = 0
+    # The size of the results that tasks have sent to the driver.
+    result_bytes: int = 0
 
 
 @contextmanager
@@ -31,6 +33,7 @@ def measured(spark: SparkSession) -> Iterator[Costs]:
             stage = context.statusStore().lastStageAttempt(stage_id)
             costs.shuffled_rows += stage.shuffleWriteRecords()
             costs.shuffled_bytes += stage.shuffleWriteBytes()
+            costs.result_bytes += stage.resultSize()
 
 
 def _shuffle_files(spark: SparkSession) -> dict[Path, int]:
