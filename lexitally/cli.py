@@ -72,8 +72,9 @@ def _count_new_files(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep word counts and document frequencies in OUTPUT current until stopped."""
-    job = FolderWordCount(spark, args.output)
-    job.start(watch_files(spark, args.input), args.interval).awaitTermination()
+    spark.streams.resetTerminated()
+    with FolderWordCount(spark, args.output).watching(args.input, args.interval):
+        spark.streams.awaitAnyTermination()
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:

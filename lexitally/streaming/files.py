@@ -1,5 +1,7 @@
 """Jobs over text files as they are delivered. Their stream is `sources.text_files.watch_files`."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,7 @@ from lexitally.operators.tokenize import tokens
 from lexitally.sources import filesystem
 from lexitally.sources.scratch import cached
 from lexitally.sources.task_files import is_reachable
+from lexitally.sources.text_files import enter_new_files, watch_files
 from lexitally.streaming.base import StreamJob
 from lexitally.streaming.combining import combine_in_task
 
@@ -29,6 +32,28 @@ class FileJob(StreamJob):
         has_begun = filesystem.exists(self._spark, f"{self._path}/checkpoint")
         return folder if not has_begun and is_reachable(self._spark, input_path) else None
 
+    @contextmanager
+    def watching(self, input_path: str, interval: str = "1 minute") -> Iterator[None]:
+        """Within this block, look for new files every `interval` and take them in the background.
+
+        One stream keeps the ledger current and another follows it. `awaitAnyTermination` of the
+        session's streams raises the error of either.
+        """
+        spark, ledger = self._spark, self.ledger(input_path)
+        with ExitStack() as running:
+            counting = self.start(watch_files(spark, input_path, ledger=ledger), interval)
+            running.callback(counting.stop)
+            if ledger is not None:
+                ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+                listing = (
+                    ticks.writeStream.option("checkpointLocation", f"{self._path}/ticks")
+                    .trigger(processingTime=interval)
+                    .foreachBatch(lambda *_: enter_new_files(spark, input_path, ledger))
+                    .start()
+                )
+                running.callback(listing.stop)
+            yield
+
 
 class NewFilesWordCount(FileJob):
     """Word totals (word, occurrences, last_week) to which each run adds only the new files.
@@ -62,7 +87,7 @@ class NewFilesWordCount(FileJob):
             self.table.append(batch_id, word_count(batch).withColumn("last_week", self._week))
 
 
-class FolderWordCount(StreamJob):
+class FolderWordCount(FileJob):
     """Running (word, occurrences, doc_freq) of watched folders.
 
     A base name can come again in a later delivery, so the state remembers which documents have

@@ -4,6 +4,7 @@ import bz2
 import gzip
 import os
 import random
+import time
 from datetime import date
 
 import pytest
@@ -11,7 +12,7 @@ import pytest
 from lexitally.session import FILE_RANGE_LIMIT, session_settings
 from lexitally.sources.task_files import list_files, read_listed
 from lexitally.sources.text_files import enter_new_files, read_files, watch_files
-from lexitally.streaming.files import NewFilesWordCount
+from lexitally.streaming.files import FolderWordCount, NewFilesWordCount
 from tests.costs import measured
 from tests.support import rows, write_files
 
@@ -120,3 +121,24 @@ def _bytes_to_the_driver_per_file(spark, tmp_path, make_job) -> float:
 
 def test_new_files_are_not_sent_to_the_driver(spark, tmp_path):
     assert _bytes_to_the_driver_per_file(spark, tmp_path, NewFilesWordCount) < 10
+
+
+def test_watched_files_are_not_sent_to_the_driver(spark, tmp_path):
+    assert _bytes_to_the_driver_per_file(spark, tmp_path, FolderWordCount) < 10
+
+
+def test_a_name_that_comes_again_after_a_stop_is_the_same_document(spark, tmp_path):
+    jobs = [FolderWordCount(spark, f"{tmp_path}/job") for _ in range(2)]
+    totals = _deliver_around_a_stop(spark, tmp_path, *jobs)
+    assert totals == [("fox", 1, 1), ("owl", 2, 2), ("red", 3, 1)]
+
+
+def test_a_watching_job_takes_files_that_come_later(spark, tmp_path):
+    job, inbox = FolderWordCount(spark, f"{tmp_path}/job"), tmp_path / "in"
+    with job.watching(write_files(inbox, {"_a": "red"}), "1 second"):
+        (inbox / "_a").rename(inbox / "a")
+        deadline = time.monotonic() + 180
+        while not rows(job.result()) and time.monotonic() < deadline:
+            time.sleep(1)
+    assert rows(job.result()) == [("red", 1, 1)]
+    assert spark.streams.active == []
