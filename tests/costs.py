@@ -16,6 +16,8 @@ class Costs:
     left_bytes: int = 0
     # The size of the results that tasks have sent to the driver.
     result_bytes: int = 0
+    # The rows that an average task has shuffled, in the stage where those are most.
+    shuffled_rows_per_task: float = 0
 
 
 @contextmanager
@@ -34,6 +36,8 @@ def measured(spark: SparkSession) -> Iterator[Costs]:
             costs.shuffled_rows += stage.shuffleWriteRecords()
             costs.shuffled_bytes += stage.shuffleWriteBytes()
             costs.result_bytes += stage.resultSize()
+            per_task = stage.shuffleWriteRecords() / max(stage.numTasks(), 1)
+            costs.shuffled_rows_per_task = max(costs.shuffled_rows_per_task, per_task)
 
 
 def _shuffle_files(spark: SparkSession) -> dict[Path, int]:

@@ -19,3 +19,12 @@ def test_pairs_are_shuffled_once_and_blocks_span_runs(spark):
         for block_no, docs in enumerate(batched(range(word, 6000, 3), 128), 1)
     ]
     assert costs.shuffled_rows < 1.2 * 6000
+
+
+def test_pairs_enter_the_shuffle_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr("lexitally.session._ROWS_PER_TASK", 1000)
+    count = 4000 * spark.sparkContext.defaultParallelism
+    with measured(spark) as costs:
+        blocks = rows(index_blocks(spark.range(count).selectExpr("'the' AS word", "id AS doc")))
+    assert [doc for *_, docs in blocks for doc in docs] == list(range(count))
+    assert costs.shuffled_rows_per_task <= 2000

@@ -6,7 +6,7 @@ from lexitally.operators import search
 from lexitally.operators.index import index_blocks
 from lexitally.sources.scratch import materialize
 from tests.odd_tables import SCHEMAS
-from tests.support import frame_of, rows
+from tests.support import frame_of, plan_of, rows
 
 
 def _matches_per_task(spark, monkeypatch, find, index) -> list[int]:
@@ -31,3 +31,14 @@ def test_the_hits_in_blocks_are_grouped_in_bounded_tasks(spark, monkeypatch):
     sizes = _matches_per_task(spark, monkeypatch, search.block_search, blocks)
     assert sum(sizes) == 20_000
     assert max(sizes) < 1500
+
+
+def test_the_hits_in_blocks_are_judged_without_hash_tables(spark):
+    lists = [("red", 1, "a", "c", ["a", "b", "c"]), ("fox", 1, "b", "b", ["b"])]
+    schema = "word string, block_no bigint, first_doc string, last_doc string, docs array<string>"
+    searches = [(1, "red fox", None), (2, "red", "fox"), (3, "red", "red")]
+    matches = search.block_search(
+        frame_of(spark, lists, schema), frame_of(spark, searches, SCHEMAS["saved_searches"])
+    )
+    assert rows(matches) == [(1, "b"), (2, "a"), (2, "c")]
+    assert "HashAggregate" not in plan_of(matches)
