proximity_search: read only the index pages that can hold a searched word

Symptom: After storing the positional index, a search read nearly all of it back, although its words were pushed into the scan.
Evidence: On 0.07 GB, the index scan read 12.9 of 13.4 million positions, three quarters of the 17.2 million rows read. Parquet holds a list of over ten words against a page only by its least and greatest word.
Fix: Let Parquet skip pages word by word while the matches are computed, and store the index in pages of 2,048 rows, so that a rare word costs a short page.
Effect: at 1 GB of input CPU 1978 -> 1811 s, shuffle 6.65 -> 6.64 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 2.63 GB, longest task 31 -> 38 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7959 -> 6722 s, shuffle 41.64 -> 41.65 GB, spill 0.00 -> 0.00 GB, read 22.10 -> 15.36 GB, longest task 49 -> 50 s, peak JVM execution memory of a task 629 -> 629 MB; with hot keys, at 1 GB of input CPU 1819 -> 1718 s, shuffle 6.89 -> 6.89 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 2.77 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -10,7 +10,7 @@ from lexitally.operators.joins import lookup
 from lexitally.operators.ordering import running_total
 from lexitally.operators.ranking import top_per_group
 from lexitally.operators.tokenize import named_rows, tokens_in_context
-from lexitally.session import tasks_for_rows
+from lexitally.session import session_settings, tasks_for_rows
 from lexitally.sources.scratch import checkpoint, materialize
 
 # The customary BM25 parameters: term-frequency saturation and length normalization.
@@ -21,6 +21,13 @@ BM25_B = 0.75
 _MOST_PUSHED_WORDS = 10_000
 _ZONE_WORDS = 4096
 
+_SKIP_PAGES_BY_WORD = {
+    # Of a longer list, Parquet reads every page between the least and the greatest word.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(_MOST_PUSHED_WORDS),
+    # A row group's dictionary would be unpacked once per word, and adds little in a sorted index.
+    "parquet.filter.dictionary.enabled": "false",
+}
+
 
 def required_words(searches: DataFrame) -> DataFrame:
     """One row (search_id, required, word) per distinct word of `terms`; `required` counts them."""
@@ -149,7 +156,8 @@ def proximity_search(positions: DataFrame, searches: DataFrame, within: int = 10
 
     `positions` is a stored positional index. `span` is the length of the shortest such stretch and
     `first_word_no` the start of the first that short. A document is searched in overlapping zones,
-    so a long one is spread over many tasks.
+    so a long one is spread over many tasks. The matches are computed now, from only those pages of
+    the index that can hold a searched word.
     """
     word_no, zone_words = F.col("word_no"), max(_ZONE_WORDS, within)
     zones = F.sequence(F.floor((word_no - within + 1) / zone_words), F.floor(word_no / zone_words))
@@ -165,12 +173,14 @@ def proximity_search(positions: DataFrame, searches: DataFrame, within: int = 10
     held = F.array_distinct("hits.word")
     completing = F.array_position("hits.word", F.element_at(held, -1)).cast("int")
     span = (F.element_at("hits.word_no", completing) - word_no + 1).cast("int").alias("span")
-    return (
+    matches = (
         stretches.where(F.size(held) == F.col("required"))
         .groupBy("search_id", "doc")
         .agg(F.min(F.struct(span, word_no.alias("first_word_no"))).alias("shortest"))
         .select("search_id", "doc", "shortest.*")
     )
+    with session_settings(positions.sparkSession, _SKIP_PAGES_BY_WORD):
+        return checkpoint(matches)
 
 
 def phrase_search(lines: DataFrame, searches: DataFrame) -> DataFrame:

@@ -8,10 +8,14 @@ from lexitally.operators.postings import held_words, postings
 from lexitally.operators.tokenize import token_count
 from lexitally.plans.inputs import corpus_lines
 from lexitally.plans.sql_parts import LINES, POSTINGS
+from lexitally.session import session_settings
 from lexitally.sources.scratch import scratch_path
 from lexitally.sources.stored import save_index, save_searchable
 from lexitally.sources.tables import read_table
 
+# A search reads a whole page for even the rarest word, and a page has 20,000 rows by default.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "2048"}
+
 
 def inverted_index(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Each word of `corpus_lines` with the sorted list of its documents and that list's length."""
@@ -54,7 +58,8 @@ def positional_index(spark: SparkSession, tables_dir: str, path: str | None = No
     """Every occurrence in `corpus_lines` with its place in the document."""
     lines, path = corpus_lines(spark, tables_dir), path or scratch_path(spark, "positions")
     positions = index.positional_index(lines)
-    return save_searchable(positions, path, "doc", "word_no", entries=token_count(lines))
+    with session_settings(spark, _SHORT_PAGES):
+        return save_searchable(positions, path, "doc", "word_no", entries=token_count(lines))
 
 
 POSITIONAL_INDEX_SQL = f"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass
 class Costs:
+    read_rows: int = 0
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
     # The size of the shuffle files that are still on disk afterwards.
@@ -33,6 +34,7 @@ def measured(spark: SparkSession) -> Iterator[Costs]:
     for stage_id in range(first_stage, context.dagScheduler().nextStageId()):
         if spark.sparkContext.statusTracker().getStageInfo(stage_id):
             stage = context.statusStore().lastStageAttempt(stage_id)
+            costs.read_rows += stage.inputRecords()
             costs.shuffled_rows += stage.shuffleWriteRecords()
             costs.shuffled_bytes += stage.shuffleWriteBytes()
             costs.result_bytes += stage.resultSize()

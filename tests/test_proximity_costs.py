@@ -1,11 +1,24 @@
-"""The index behind a proximity search is sorted in tasks of bounded size."""
+"""The index behind a proximity search is sorted in tasks of bounded size, and read in part."""
 
 import pyarrow.parquet as pq
 
 from lexitally.plans.search import PROXIMITY_SEARCH_SQL, proximity_search
-from tests.costs import random_lines
-from tests.odd_tables import write_tables
-from tests.support import assert_same_table, run_sql
+from tests.costs import measured, random_lines
+from tests.odd_tables import START, write_tables
+from tests.support import assert_same_table, rows, run_sql
+
+
+def _tables(folder, lines: list[tuple], terms: list[str | None]) -> str:
+    """Tables from lines (line_id, doc, text), with one search for each of `terms`."""
+    tables = {
+        "corpus_lines": [(no, "x", doc, no, text, START, START) for no, doc, text in lines],
+        "saved_searches": [(no, words, None) for no, words in enumerate(terms)],
+    }
+    return write_tables(folder, tables)
+
+
+def _numbered_words(start: int, count: int) -> str:
+    return " ".join(f"w{number:06}" for number in range(start, start + count))
 
 
 def test_the_sorting_tasks_grow_with_the_positions(spark, tmp_path, monkeypatch):
@@ -15,3 +28,27 @@ def test_the_sorting_tasks_grow_with_the_positions(spark, tmp_path, monkeypatch)
     found = proximity_search(spark, tables_dir, str(tmp_path / "index")).toArrow()
     assert_same_table(found, run_sql(PROXIMITY_SEARCH_SQL, tables_dir))
     assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("index/part-*")) < 1000
+
+
+def test_the_pages_between_searched_words_are_skipped(spark, tmp_path):
+    lines = [(no, f"d{no}", _numbered_words(100 * no, 100)) for no in range(4000)]
+    terms = [_numbered_words(10_000 * no, 9) for no in range(40)]
+    with measured(spark) as costs:
+        found = proximity_search(spark, _tables(tmp_path, lines, terms), str(tmp_path / "index"))
+        assert rows(found) == [(no, f"d{100 * no}", 9, 1) for no in range(40)]
+    assert spark.read.parquet(str(tmp_path / "index")).count() == 400_000
+    assert costs.read_rows < 150_000
+
+
+def test_ten_thousand_words_are_searched_at_once(spark, tmp_path):
+    lines = [(no, f"d{no}", _numbered_words(5 * no, 5)) for no in range(2000)]
+    found = proximity_search(spark, _tables(tmp_path, lines, [text for *_, text in lines]))
+    assert rows(found) == [(no, f"d{no}", 5, 1) for no in range(2000)]
+
+
+def test_null_blank_and_repeated_rows(spark, tmp_path):
+    lines = [(1, "a", "red"), (2, "a", None), (3, "a", " "), (4, "a", "old fox"), (5, None, "owl")]
+    tables_dir = _tables(tmp_path, 2 * lines, ["fox red fox", "owl", None, "", "fox"])
+    settings = spark.conf.getAll
+    assert rows(proximity_search(spark, tables_dir)) == [(0, "a", 3, 1), (4, "a", 1, 3)]
+    assert spark.conf.getAll == settings
